@@ -1,4 +1,4 @@
-"""Combine any number of conditions."""
+"""Conditions over any number of columns, and bounds on a value."""
 
 from collections.abc import Iterable
 from functools import reduce
@@ -19,3 +19,8 @@ def any_of(conditions: Iterable[Column]) -> Column:
 def all_present(columns: Iterable[str]) -> Column:
     """Whether none of the columns is null."""
     return all_of(F.col(name).isNotNull() for name in columns)
+
+
+def clamp(value: Column, low: float, high: float) -> Column:
+    """The nearest value within the bounds. Unlike with ``least`` and ``greatest``, null stays."""
+    return F.when(value < low, low).when(value > high, high).otherwise(value)

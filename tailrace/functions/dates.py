@@ -7,6 +7,9 @@ from itertools import pairwise
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+DAYS_IN_WEEK = 7
+WEEKS_IN_YEAR = 52
+
 _MICROS_PER_HOUR = 3_600_000_000
 
 
@@ -40,7 +43,7 @@ class DateRange:
         """The range widened to the ISO weeks that it touches."""
         return DateRange(
             self.start - timedelta(days=self.start.weekday()),
-            self.end + timedelta(days=-self.end.weekday() % 7),
+            self.end + timedelta(days=-self.end.weekday() % DAYS_IN_WEEK),
         )
 
 
@@ -63,3 +66,8 @@ def utc_hour(instant: Column | str) -> Column:
     """A timestamp cut down to its UTC hour."""
     micros = F.unix_micros(instant)
     return F.timestamp_micros(micros - F.pmod(micros, F.lit(_MICROS_PER_HOUR)))
+
+
+def utc_date(instant: Column | str) -> Column:
+    days = F.floor(F.unix_seconds(instant) / timedelta(days=1).total_seconds())
+    return F.date_from_unix_date(days.cast("int"))

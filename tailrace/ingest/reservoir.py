@@ -80,12 +80,15 @@ def rejected(records: DataFrame) -> DataFrame:
     return records.where(F.col("rejection").isNotNull())
 
 
+def accepted(records: DataFrame) -> DataFrame:
+    return records.where(F.col("rejection").isNull() & F.col("record").isNotNull())
+
+
 def winning_records(records: DataFrame, resource: Resource) -> DataFrame:
     """The newest accepted record of each key; all accepted records if there is no key."""
-    accepted = records.where(F.col("rejection").isNull() & F.col("record").isNotNull())
     if not resource.key:
-        return accepted
-    return first_per_group(accepted, _key_paths(resource), newest_first())
+        return accepted(records)
+    return first_per_group(accepted(records), _key_paths(resource), newest_first())
 
 
 def newest_first() -> list[Column]:

@@ -98,6 +98,12 @@ def weekly_precipitation(readings: DataFrame) -> DataFrame:
     return area_weeks(station_weeks(readings))
 
 
+def totals_by_monday(weeks: DataFrame) -> DataFrame:
+    """Area weeks keyed by their Monday, for joins that count weeks back from a date."""
+    monday = monday_of("week_start_date").alias("monday")
+    return weeks.select("el_area", monday, "weekly_precipitation_mm")
+
+
 def with_moving_average(weeks: DataFrame) -> DataFrame:
     recent = trailing_rows(MOVING_AVERAGE_WEEKS, ["el_area"], ["iso_year", "iso_week"])
     return weeks.withColumn(

@@ -4,6 +4,7 @@ from collections.abc import Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tailrace.functions.naming import quoted
 
@@ -17,3 +18,25 @@ def replace_by_key(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> D
     """Upsert: the batch's rows take the place of all stored rows that share a key with them."""
     kept = stored.join(batch, list(key), "left_anti").select(*map(quoted, stored.columns))
     return union_all([kept, batch])
+
+
+def changed_rows(before: DataFrame, after: DataFrame, key: Sequence[str]) -> DataFrame:
+    """A row per key that differs, with its ``change_kind`` and its values afterwards.
+
+    The kind is ``insert``, ``update`` or ``delete``. Null equals null.
+    """
+    values = F.struct(*(column for column in after.columns if column not in key))
+    old, new = F.col("old"), F.col("new")
+    kind = F.when(old.isNull(), "insert").when(new.isNull(), "delete").otherwise("update")
+    return (
+        before.select(*key, values.alias("old"))
+        .join(after.select(*key, values.alias("new")), list(key), "full")
+        .where(~old.eqNullSafe(new))
+        .select(*key, kind.alias("change_kind"), "new.*")
+    )
+
+
+def apply_changes(stored: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The stored rows with the result of ``changed_rows`` applied to them."""
+    is_deleted = F.col("change_kind").eqNullSafe("delete")
+    return replace_by_key(stored, changes, key).where(~is_deleted).drop("change_kind")
