@@ -9,7 +9,8 @@ class Location:
     """A file or folder on the cluster's storage, reached through Hadoop's ``FileSystem``."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
+        self._jvm = spark._jvm
+        self._path = self._hadoop("Path")(path)
         self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def exists(self) -> bool:
@@ -18,9 +19,6 @@ class Location:
     def is_file(self) -> bool:
         return self._fs.isFile(self._path)
 
-    def size_in_bytes(self) -> int:
-        return self._fs.getContentSummary(self._path).getLength()
-
     def has_match(self, pattern: str) -> bool:
         """Whether anything in this folder matches a glob pattern."""
         return len(self._glob(pattern)) > 0
@@ -29,6 +27,20 @@ class Location:
         """The names in this folder that match a glob pattern."""
         return [status.getPath().getName() for status in self._glob(pattern)]
 
+    def size_of_matches(self, pattern: str) -> int:
+        """The bytes in everything in this folder that matches a glob pattern."""
+        summaries = (self._fs.getContentSummary(status.getPath()) for status in self._glob(pattern))
+        return sum(summary.getLength() for summary in summaries)
+
+    def copy_into(self, folder: str) -> None:
+        """Copy this file, or the contents of this folder, into a folder that is not there yet."""
+        name = f"/{self._path.getName()}" if self.is_file() else ""
+        target, conf = self._hadoop("Path")(folder + name), self._fs.getConf()
+        remove_source = False
+        self._hadoop("FileUtil").copy(
+            self._fs, self._path, target.getFileSystem(conf), target, remove_source, conf
+        )
+
     def read_text(self) -> str:
         stream = self._fs.open(self._path)
         try:
@@ -43,6 +55,9 @@ class Location:
         finally:
             stream.close()
 
+    def _hadoop(self, class_name: str):
+        return getattr(self._jvm, f"org.apache.hadoop.fs.{class_name}")
+
     def _glob(self, pattern: str):
         return self._fs.globStatus(self._path.suffix(f"/{pattern}")) or []
 

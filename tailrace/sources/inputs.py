@@ -26,8 +26,9 @@ class InputTables:
     def path(self, table: str) -> str:
         return f"{self.folder}/{table}.parquet"
 
-    def size_in_bytes(self, table: str) -> int:
-        return Location(self.spark, self.path(table)).size_in_bytes()
+    def size_in_bytes(self, *tables: str) -> int:
+        """The size of those of the tables that are present."""
+        return Location(self.spark, self.folder).size_of_matches(f"{{{','.join(tables)}}}.parquet")
 
     def read(self, table: str) -> DataFrame:
         rows = self.spark.read.schema(TABLE_SCHEMAS[table]).parquet(self.path(table))

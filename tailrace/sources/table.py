@@ -9,12 +9,9 @@ from that copy and the next write finishes the overwrite. A table has one writer
 import json
 from collections.abc import Callable
 from datetime import date
-from enum import Enum
-from functools import cached_property
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tailrace.functions.dates import DateRange
@@ -24,39 +21,9 @@ from tailrace.sources.filesystem import Location, OwnFolder
 # The first days of some partitions; None stands for the whole table.
 Periods = set[date] | None
 
-# The partition of rows without a date. It also holds the schema of a table without rows.
-UNDATED = date(1970, 1, 1)
 
-
-class Grain(Enum):
-    """The span of one partition. A finer grain rewrites less per load but makes more files."""
-
-    YEAR = "year"
-    MONTH = "month"
-    DAY = "day"
-
-    @classmethod
-    def for_size(cls, size_in_bytes: int) -> "Grain":
-        """The finest grain at which a decade of data still fills some 256 MB per partition."""
-        if size_in_bytes >= 2**40:
-            return cls.DAY
-        return cls.MONTH if size_in_bytes >= 2**35 else cls.YEAR
-
-    @property
-    def column(self) -> str:
-        return f"period_{self.value}"
-
-    def period_of(self, day: Column) -> Column:
-        first_day = day if self is Grain.DAY else F.trunc(day, self.value)
-        return F.coalesce(first_day, F.lit(UNDATED))
-
-    def periods_in(self, days: DateRange) -> set[date]:
-        reset = {"year": {"month": 1, "day": 1}, "month": {"day": 1}, "day": {}}[self.value]
-        return {day.replace(**reset) for day in days.days()}
-
-
-class _Staged(NamedTuple):
-    """Complete new rows for some periods that are not yet known to be in the table."""
+class Staged(NamedTuple):
+    """Complete new rows for some periods, not yet known to be in the table."""
 
     folder: str
     periods: Periods
@@ -64,37 +31,66 @@ class _Staged(NamedTuple):
 
 
 class Table:
-    """A table without partitions, for data that every load replaces in full."""
+    """A table without partitions. ``day`` dates a row, for the methods that take a date range."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, day: Column | None = None):
         self.spark = spark
         self.path = path
+        self.day = day
         self._staging = f"{path}.staging"
         self._note = Location(spark, f"{self._staging}/pending.json")
-        self._written_schema: StructType | None = None
+        self._schema: StructType | None = None
 
     def exists(self) -> bool:
-        return Location(self.spark, self.path).has_match("[!_.]*") or self._staged() is not None
+        return Location(self.spark, self.path).has_match("[!_.]*") or self.staged() is not None
 
     def read(self, periods: Periods = None) -> DataFrame:
-        if staged := self._staged():
+        if staged := self.staged():
             return self._scan(staged.folder, staged.schema)
-        return self._scan(self.path, self._written_schema)
+        return self._scan(self.path, self._schema)
+
+    def read_days(self, days: DateRange) -> DataFrame:
+        return self.read(self.periods_in(days)).where(days.contains(self.day))
+
+    def periods_in(self, days: DateRange) -> Periods:
+        """The partitions that hold a range of days."""
+        return None
 
     def periods_of(self, rows: DataFrame) -> Periods:
-        """The partitions that ``rows`` belong to."""
+        """The partitions that some rows belong to."""
         return None
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the table with rows that do not derive from it."""
         self.recover()
         self._write(rows, self.path, "overwrite")
-        self._written_schema = rows.schema
+        self._schema = rows.schema
 
     def append(self, rows: DataFrame) -> None:
         self.recover()
         self._write(rows, self.path, "append")
-        self._written_schema = rows.schema
+        self._schema = rows.schema
+
+    def replace_days(
+        self, batch: DataFrame, days: DateRange, scope: DataFrame | None = None
+    ) -> None:
+        """Put ``batch`` in place of the rows dated in a range, creating the table if missing.
+
+        With a ``scope``, only rows that match one of its rows in all its columns give way.
+        """
+        if not self.exists() or self.read_days(days).isEmpty():
+            # The usual daily load. If it stops halfway, its rerun finds rows and rewrites.
+            self.append(batch)
+            return
+
+        def replace(stored: DataFrame) -> DataFrame:
+            parts = [stored.where(~days.contains(self.day)), batch]
+            if scope is not None:
+                in_range = stored.where(days.contains(self.day))
+                parts.append(in_range.join(scope, scope.columns, "left_anti"))
+            return union_all(parts)
+
+        self.rewrite(replace, self.periods_in(days))
 
     def merge(self, batch: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
         """Store ``combine(stored, batch)`` for the partitions that ``batch`` touches.
@@ -105,8 +101,9 @@ class Table:
         if not self.exists():
             self.overwrite(combine(batch.limit(0), batch))
             return
-        adds_columns = not set(batch.columns) <= set(self.read().columns)
-        periods = None if adds_columns else self.periods_of(batch)
+        periods = self.periods_of(batch)
+        if periods is not None and not set(batch.columns) <= set(self.read().columns):
+            periods = None
         self.rewrite(lambda stored: combine(stored, batch), periods)
 
     def rewrite(self, change: Callable[[DataFrame], DataFrame], periods: Periods = None) -> None:
@@ -117,7 +114,7 @@ class Table:
         rows = change(self.read(periods))
         folder = OwnFolder(self.spark, self._staging, "rows")
         try:
-            self._stage(rows, folder.path, periods)
+            self._write(self._confined(rows, periods), folder.path, "append")
         except Exception:
             folder.remove()
             raise
@@ -132,18 +129,18 @@ class Table:
 
     def recover(self) -> None:
         """Finish a rewrite whose rows are staged."""
-        if staged := self._staged():
+        if staged := self.staged():
             self._publish(staged)
-            self._written_schema = staged.schema
+            self._schema = staged.schema
             self._note.write_text("")
 
-    def _staged(self) -> _Staged | None:
+    def staged(self) -> Staged | None:
         """What the note promises. A missing, empty or half-written note promises nothing."""
         try:
             note = json.loads(self._note.read_text() if self._note.exists() else "")
         except json.JSONDecodeError:
             return None
-        return _Staged(
+        return Staged(
             f"{self._staging}/{note['folder']}",
             note["periods"] and set(map(date.fromisoformat, note["periods"])),
             StructType.fromJson(note["schema"]),
@@ -156,101 +153,8 @@ class Table:
     def _write(self, rows: DataFrame, folder: str, mode: str) -> None:
         rows.write.parquet(folder, mode)
 
-    def _stage(self, rows: DataFrame, folder: str, periods: Periods) -> None:
-        self._write(rows, folder, "append")
+    def _confined(self, rows: DataFrame, periods: Periods) -> DataFrame:
+        return rows
 
-    def _publish(self, staged: _Staged) -> None:
+    def _publish(self, staged: Staged) -> None:
         self._write(self.read(), self.path, "overwrite")
-
-
-class DatedTable(Table):
-    """A table partitioned by a date, of which a load rewrites only the periods that it touches.
-
-    ``grain`` applies to a new table. A stored table keeps the grain that it was created with.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, day: Column, grain: Grain):
-        super().__init__(spark, path)
-        self.day = day
-        self._grain_if_new = grain
-
-    @cached_property
-    def grain(self) -> Grain:
-        staged = self._staged()
-        folder = Location(self.spark, staged.folder if staged else self.path)
-        stored = (grain for grain in Grain if folder.has_match(f"{grain.column}=*"))
-        return next(stored, self._grain_if_new)
-
-    def read(self, periods: Periods = None) -> DataFrame:
-        period = F.col(self.grain.column)
-        rows = super().read()
-        if (staged := self._staged()) and staged.periods:
-            if untouched := self._periods_at(self.path) - staged.periods:
-                stored = self._scan(self.path, staged.schema)
-                rows = rows.unionByName(stored.where(period.isin(untouched)))
-        if periods is not None:
-            rows = rows.where(period.isin(periods))
-        return rows.drop(self.grain.column)
-
-    def read_days(self, days: DateRange) -> DataFrame:
-        """The rows dated in a range, read from its partitions only."""
-        return self.read(self.grain.periods_in(days)).where(days.contains(self.day))
-
-    def replace_days(
-        self, batch: DataFrame, days: DateRange, scope: DataFrame | None = None
-    ) -> None:
-        """Put ``batch`` in place of the rows dated in a range.
-
-        With a ``scope``, only rows that match one of its rows in all its columns give way.
-        """
-        if not self.exists() or self.read_days(days).isEmpty():
-            # The usual daily load. If it stops halfway, its rerun finds rows and rewrites.
-            self.append(batch)
-            return
-
-        def replace(stored: DataFrame) -> DataFrame:
-            parts = [stored.where(~days.contains(self.day)), batch]
-            if scope is not None:
-                in_range = stored.where(days.contains(self.day))
-                parts.append(in_range.join(scope, scope.columns, "left_anti"))
-            return union_all(parts)
-
-        self.rewrite(replace, self.grain.periods_in(days))
-
-    def periods_of(self, rows: DataFrame) -> Periods:
-        periods = rows.select(self.grain.period_of(self.day)).distinct()
-        return {period for (period,) in periods.collect()}
-
-    def _periods_at(self, folder: str) -> set[date]:
-        names = Location(self.spark, folder).matching_names(f"{self.grain.column}=*")
-        return {date.fromisoformat(name.partition("=")[2]) for name in names}
-
-    def _write(self, rows: DataFrame, folder: str, mode: str) -> None:
-        # Rebalancing gives few files per period and splits a large period over many tasks.
-        column = self.grain.column
-        dated = rows.withColumn(column, self.grain.period_of(self.day)).hint("rebalance", column)
-        dated.write.option("partitionOverwriteMode", "static").parquet(folder, mode, column)
-        if not Location(self.spark, folder).has_match(f"{column}=*"):
-            self._write_empty(rows, folder, UNDATED)
-
-    def _write_empty(self, like: DataFrame, folder: str, period: date) -> None:
-        like.limit(0).write.parquet(f"{folder}/{self.grain.column}={period}", "overwrite")
-
-    def _stage(self, rows: DataFrame, folder: str, periods: Periods) -> None:
-        if periods is not None:
-            # Publishing such a row would wipe the rest of a partition that was never read.
-            inside = self.grain.period_of(self.day).isin(periods)
-            rows = rows.where(F.assert_true(inside, "Row outside the rewritten periods").isNull())
-        super()._stage(rows, folder, periods)
-
-    def _publish(self, staged: _Staged) -> None:
-        column = self.grain.column
-        rows = self._scan(staged.folder, staged.schema)
-        replaced = self._periods_at(self.path)
-        if staged.periods:
-            replaced &= staged.periods
-        writer = rows.write.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.path, "overwrite", column)
-        # A dynamic overwrite leaves alone the partitions for which it has no rows.
-        for period in replaced - self.periods_of(rows):
-            self._write_empty(rows.drop(column), self.path, period)

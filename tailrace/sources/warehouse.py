@@ -9,11 +9,13 @@ from pyspark.sql import functions as F
 
 from tailrace.concurrency import map_concurrently
 from tailrace.functions.dates import strict_date
+from tailrace.sources.filesystem import Location
 from tailrace.sources.inputs import InputTables
 from tailrace.sources.literals import literal_rows
+from tailrace.sources.partitioned import Grain, open_dated_table
 from tailrace.sources.schemas import TABLE_SCHEMAS
 from tailrace.sources.scratch import scratch_folder
-from tailrace.sources.table import DatedTable, Grain, Table
+from tailrace.sources.table import Table
 
 # The raw tables that grow with time, and the day that places a row in a partition.
 _RAW_TABLE_DAYS = {
@@ -23,9 +25,12 @@ _RAW_TABLE_DAYS = {
 
 
 class Warehouse:
-    """Tables under ``root``, by area: ``raw``, ``marts``, ``live``, ``quarantine`` and so on."""
+    """Tables under ``root``, by area: ``raw``, ``marts``, ``live``, ``quarantine`` and so on.
 
-    def __init__(self, spark: SparkSession, root: str, grain: Grain = Grain.MONTH):
+    New tables that grow with time are partitioned by ``grain``, unless that is ``None``.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, grain: Grain | None = Grain.MONTH):
         self.spark = spark
         self.root = root
         self.grain = grain
@@ -33,10 +38,18 @@ class Warehouse:
 
     @classmethod
     def working_copy(cls, inputs: InputTables, *tables: str) -> "Warehouse":
-        """A new warehouse in scratch space that starts with copies of some input tables."""
-        grain = Grain.for_size(sum(map(inputs.size_in_bytes, tables)))
+        """A new warehouse in scratch space that starts with copies of some input tables.
+
+        Its grain suits the size of the inputs. Inputs too small to partition, under a gigabyte in
+        all, are copied as files.
+        """
+        grain = Grain.for_size(inputs.size_in_bytes(*TABLE_SCHEMAS))
         warehouse = cls(inputs.spark, scratch_folder(inputs.spark, "warehouse"), grain)
-        warehouse.import_tables(inputs, tables)
+        if grain:
+            warehouse.import_tables(inputs, tables)
+        else:
+            for table in tables:
+                Location(inputs.spark, inputs.path(table)).copy_into(warehouse.raw(table).path)
         return warehouse
 
     def import_tables(self, inputs: InputTables, tables: Iterable[str]) -> None:
@@ -52,7 +65,7 @@ class Warehouse:
             if dated_by is None:
                 self._tables[name] = Table(self.spark, path)
             else:
-                self._tables[name] = DatedTable(self.spark, path, dated_by, self.grain)
+                self._tables[name] = open_dated_table(self.spark, path, dated_by, self.grain)
         return self._tables[name]
 
     def raw(self, name: str) -> Table:
