@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tailrace.operators.ranking import first_per_group
-from tailrace.operators.series import day_block, day_mask, number_runs, runs_of_days
+from tailrace.operators.day_runs import day_block, day_mask, runs_of_days
+from tailrace.operators.series import number_runs
 
 LOW_STATUSES = ("historic_low", "below_normal")
 
@@ -52,10 +52,14 @@ def longest_spells(readings: DataFrame) -> DataFrame:
         ["station_id", "block"], ["dry", "rainy"], "kind", "mask"
     )
     series = ["station_id", "kind"]
-    spells = runs_of_days(masks, series).select(
-        *series,
-        F.col("first_day").alias("start_date"),
-        F.col("last_day").alias("end_date"),
-        (F.datediff("last_day", "first_day") + 1).alias("days"),
+    length = F.datediff("last_day", "first_day") + 1
+    longer_then_earlier = length.cast("bigint") * 2**32 - F.unix_date("first_day")
+    return (
+        runs_of_days(masks, series)
+        .groupBy(*series)
+        .agg(
+            F.max_by("first_day", longer_then_earlier).alias("start_date"),
+            F.max_by("last_day", longer_then_earlier).alias("end_date"),
+            F.max(length).alias("days"),
+        )
     )
-    return first_per_group(spells, series, [F.desc("days"), "start_date"])

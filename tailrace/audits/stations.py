@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tailrace.ingest.catalog import PLACE_IN_CATALOG
+from tailrace.operators.day_runs import day_block, day_mask, runs_of_days
 from tailrace.operators.ranking import first_per_group
-from tailrace.operators.series import day_block, day_mask, runs_of_days
+from tailrace.sources.scratch import materialize
 
 
 def gap_ranges(readings: DataFrame) -> DataFrame:
@@ -29,17 +30,7 @@ def attribute_history(precipitation: DataFrame) -> DataFrame:
 
     A day's attributes are those of its most recently loaded row.
     """
-    loaded = F.struct("ingested_at", "station_name", "el_area")
-    days = (
-        precipitation.groupBy("reference_time", "station_id")
-        .agg(F.max(loaded).alias("loaded"))
-        .select(
-            "station_id",
-            "loaded.station_name",
-            "loaded.el_area",
-            F.col("reference_time").alias("valid_from"),
-        )
-    )
+    days = _days_that_may_start_a_period(precipitation)
     history = Window.partitionBy("station_id").orderBy("valid_from")
     attributes = F.struct("station_name", "el_area")
     return (
@@ -72,3 +63,29 @@ def registry_findings(registry: DataFrame, entries: DataFrame, readings: DataFra
             "last_reading_date",
         )
     )
+
+
+def _days_that_may_start_a_period(precipitation: DataFrame) -> DataFrame:
+    """Station-days with their attributes, leaving out most that repeat the day before.
+
+    Changes are rare. A block of days in which a station has one name and area is represented by
+    its first day, and only the other blocks are settled day by day.
+    """
+    block = ["station_id", "block"]
+    readings = precipitation.select("*", day_block("reference_time"))
+    blocks = materialize(
+        readings.groupBy(*block, "station_name", "el_area")
+        .agg(F.min("reference_time").alias("valid_from"))
+        .groupBy(*block)
+        .agg(
+            (F.count("*") > 1).alias("is_mixed"),
+            *(F.min(name).alias(name) for name in ("station_name", "el_area", "valid_from")),
+        )
+    )
+    mixed_days = (
+        readings.join(blocks.where("is_mixed"), block, "left_semi")
+        .groupBy("reference_time", "station_id")
+        .agg(F.max(F.struct("ingested_at", "station_name", "el_area")).alias("latest"))
+        .select("station_id", "latest.station_name", "latest.el_area", "reference_time")
+    )
+    return blocks.where(~F.col("is_mixed")).drop("block", "is_mixed").union(mixed_days)

@@ -20,6 +20,12 @@ class DateRange:
     start: date
     end: date
 
+    @classmethod
+    def parse(cls, text: str) -> "DateRange":
+        """A range written as ``2024-12-23/2025-01-06``."""
+        start, _, end = text.partition("/")
+        return cls(date.fromisoformat(start), date.fromisoformat(end))
+
     @classmethod
     def day_before(cls, day: date) -> "DateRange":
         return cls(day - timedelta(days=1), day)

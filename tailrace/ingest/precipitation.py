@@ -15,6 +15,7 @@ from tailrace.ingest.requests import REQUEST_KEY, attempts_at
 from tailrace.ingest.responses import newest_attempts
 from tailrace.operators.checks import require_not_null
 from tailrace.sources.csv import write_csv
+from tailrace.sources.inputs import InputTables
 from tailrace.sources.scratch import materialize
 from tailrace.sources.warehouse import Warehouse
 
@@ -72,8 +73,7 @@ def read_batch(
 
 
 def load_range(
-    responses: DataFrame,
-    registry: DataFrame,
+    landed: InputTables,
     warehouse: Warehouse,
     days: DateRange,
     loaded_at: datetime,
@@ -84,7 +84,8 @@ def load_range(
     Nothing is written if a request failed, and an empty batch removes nothing. With ``areas``,
     only the rows of their registered stations give way. Loading twice equals loading once.
     """
-    batch = read_batch(responses, registry, days, areas)
+    registry = landed.read("station_registry")
+    batch = read_batch(landed.read("observation_responses"), registry, days, areas)
     if not batch.failed:
         load = "_".join([str(days), *(parse_area_codes(areas) if areas else [])])
         warehouse.quarantine("readings", load).overwrite(batch.rejected)
@@ -99,14 +100,11 @@ def load_range(
 
 
 def export_range(
-    responses: DataFrame,
-    registry: DataFrame,
-    folder: str,
-    days: DateRange,
-    areas: str | None = None,
+    landed: InputTables, folder: str, days: DateRange, areas: str | None = None
 ) -> Batch:
     """Write the readings of ``load_range`` to CSV instead, in place of an earlier export."""
-    batch = read_batch(responses, registry, days, areas)
+    registry = landed.read("station_registry")
+    batch = read_batch(landed.read("observation_responses"), registry, days, areas)
     if batch.rows_to_write:
         write_csv(batch.readings, folder)
     _report(batch, days, folder)

@@ -95,7 +95,7 @@ def ingest_precipitation_areas(
     inputs = InputTables(spark, data_dir)
     warehouse = Warehouse.working_copy(inputs, "precipitation")
     with suppress(NoStationsChosen):
-        _load(inputs, warehouse, days, areas)
+        precipitation.load_range(inputs, warehouse, days, defaults.LOAD_TIME, areas)
     return warehouse.read("precipitation")
 
 
@@ -105,7 +105,7 @@ def ingest_failure_gate(
     """The failed requests that hold a reload back, with the size of the table left untouched."""
     inputs = InputTables(spark, data_dir)
     warehouse = Warehouse.working_copy(inputs, "precipitation")
-    failures = _load(inputs, warehouse, days).failures
+    failures = precipitation.load_range(inputs, warehouse, days, defaults.LOAD_TIME).failures
     table_rows = warehouse.read("precipitation").count()
     return failures.withColumn("table_rows", F.lit(table_rows).cast("bigint"))
 
@@ -116,7 +116,7 @@ def backfill_precipitation_history(
     """A new raw table filled from the responses to station-year requests."""
     inputs = InputTables(spark, data_dir)
     warehouse = Warehouse.working_copy(inputs)
-    _load(inputs, warehouse, days)
+    precipitation.load_range(inputs, warehouse, days, defaults.LOAD_TIME)
     return warehouse.read("precipitation")
 
 
@@ -125,8 +125,7 @@ def export_precipitation_csv(
 ) -> DataFrame:
     """The readings of a backfill, written to CSV and read back."""
     folder = scratch_folder(spark, "export")
-    sources = _responses_and_registry(InputTables(spark, data_dir))
-    batch = precipitation.export_range(*sources, folder, days)
+    batch = precipitation.export_range(InputTables(spark, data_dir), folder, days)
     return read_csv(spark, folder, batch.readings.schema)
 
 
@@ -217,13 +216,6 @@ def _responses_and_registry(inputs: InputTables) -> tuple[DataFrame, DataFrame]:
     return inputs.read("observation_responses"), inputs.read("station_registry")
 
 
-def _load(
-    inputs: InputTables, warehouse: Warehouse, days: DateRange, areas: str | None = None
-) -> precipitation.Batch:
-    sources = _responses_and_registry(inputs)
-    return precipitation.load_range(*sources, warehouse, days, defaults.LOAD_TIME, areas)
-
-
 def _catalog(spark: SparkSession, data_dir: str) -> catalog.Catalog:
     return catalog.read_catalog(InputTables(spark, data_dir).read("catalog_responses"))
 

@@ -37,11 +37,9 @@ def number_rows(rows: DataFrame, keys: Sequence[str], order: Order, into: str) -
     A range sort cuts the groups into blocks, one or more per task. A row's number is its place in
     its block plus the sizes of the group's earlier blocks.
     """
-    blocks = materialize(
-        rows.orderBy(*keys, *order).withColumns(
-            {"_block": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
-        )
-    )
+    place = {"_block": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
+    blocks = materialize(rows.orderBy(*keys, *order).withColumns(place | {"_all": F.lit(True)}))
+    keys = keys or ["_all"]
     block_keys = [*keys, "_block"]
     rows_so_far = F.sum("_rows").over(Window.partitionBy(*keys).orderBy("_block"))
     offsets = (

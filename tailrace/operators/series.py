@@ -9,9 +9,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-# Days per bit mask. It stays clear of the sign bit, so that adding one cannot overflow.
-_BLOCK_DAYS = 60
-
 
 def same_week_last_year(*keys: str) -> WindowSpec:
     """The rows with the same ``iso_week`` in the preceding ``iso_year``.
@@ -39,48 +36,3 @@ def number_runs(rows: DataFrame, series: WindowSpec, continues: Column, into: st
     starts = rows.withColumn(into, F.when(continues, 0).otherwise(1))
     so_far = series.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return starts.withColumn(into, F.sum(into).over(so_far))
-
-
-def day_block(day: str) -> Column:
-    """The block of days that a date lies in, named ``block``."""
-    return F.floor(F.unix_date(day) / _BLOCK_DAYS).alias("block")
-
-
-def day_mask(day: str, where: Column | None = None) -> Column:
-    """Aggregate the dates of one ``day_block`` into a mask with a bit for each day that occurs."""
-    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), _place_in_block(day))
-    return F.bit_or(bit if where is None else F.when(where, bit).otherwise(0))
-
-
-def runs_of_days(masks: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The unbroken runs of days, as ``first_day`` and ``last_day``, of each series.
-
-    ``masks`` has a ``mask`` per series and ``block``. Shuffling masks rather than dates moves up
-    to sixty times fewer rows, and repeated dates cost nothing.
-    """
-    mask, place = F.col("mask"), F.col("place")
-    run_starts = mask.bitwiseAND(F.bitwise_not(F.shiftleft(mask, 1)))
-    from_start = F.call_function("shiftright", mask, place)
-    length = F.bit_count(from_start.bitwiseXOR(from_start + 1)) - 1
-    first = (F.col("block") * _BLOCK_DAYS + place).cast("int")
-    pieces = (
-        masks.repartition(*keys)
-        .withColumn("place", F.explode(F.sequence(F.lit(0), F.lit(_BLOCK_DAYS - 1))))
-        .where(F.bit_get(run_starts, place) == 1)
-        .select(*keys, first.alias("first"), (first + length - 1).alias("last"))
-    )
-    series = Window.partitionBy(*keys).orderBy("first")
-    crosses_blocks = F.lag("last").over(series) + 1 == F.col("first")
-    return (
-        number_runs(pieces, series, crosses_blocks, "run")
-        .groupBy(*keys, "run")
-        .agg(
-            F.date_from_unix_date(F.min("first")).alias("first_day"),
-            F.date_from_unix_date(F.max("last")).alias("last_day"),
-        )
-        .drop("run")
-    )
-
-
-def _place_in_block(day: str) -> Column:
-    return F.pmod(F.unix_date(day), F.lit(_BLOCK_DAYS))

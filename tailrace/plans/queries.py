@@ -94,8 +94,7 @@ def refresh_trends_after_reload(
     inputs = InputTables(spark, data_dir)
     warehouse = Warehouse.working_copy(inputs, "precipitation", "areas_elspot")
     refresh.rebuild_trends(warehouse)
-    sources = inputs.read("observation_responses"), inputs.read("station_registry")
-    load_range(*sources, warehouse, days, defaults.LOAD_TIME)
+    load_range(inputs, warehouse, days, defaults.LOAD_TIME)
     return refresh.refresh_trends(warehouse, days).select(
         *AREA_WEEK, "change_kind", "weekly_precipitation_mm", *TREND_MEASURES
     )

@@ -36,11 +36,10 @@ def run_daily(
     A failed load ends the run; failed checks are only reported. Every step can be repeated, so a
     stopped run is simply started again.
     """
-    sources = landed.read("observation_responses"), landed.read("station_registry")
     _, batch = run_concurrently(
         warehouse.spark,
         lambda: load_resources(landed.read("reservoir_responses"), warehouse),
-        lambda: load_range(*sources, warehouse, DateRange.day_before(run_date), loaded_at),
+        lambda: load_range(landed, warehouse, DateRange.day_before(run_date), loaded_at),
     )
     models = [] if batch.failed else build_models(warehouse, warehouse, Checks.REPORT)
     return DailyRun(batch, models)

@@ -5,18 +5,20 @@ Results do not depend on these settings; every job also runs on a session made e
 
 from collections.abc import Mapping
 
-from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
-DEFAULT_SETTINGS = {
+STARTUP_SETTINGS = {
     "spark.app.name": "tailrace",
     "spark.ui.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+SQL_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Joins on stations and areas carry no hints, as both grow with the data. Adaptive execution
-    # broadcasts a side that it has measured to be small and splits hot keys otherwise.
+    # broadcasts a side that it has measured to be small, and otherwise splits hot keys.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # A reading takes two or three bytes in Parquet, so a small file is already worth splitting.
     "spark.sql.files.openCostInBytes": "256k",
     # Streams accept rows however late they come, so their state has to live off the heap.
@@ -24,11 +26,14 @@ DEFAULT_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or join a session. ``settings`` take precedence over the defaults."""
-    conf = SparkConf().setAll(list({**DEFAULT_SETTINGS, **(settings or {})}.items()))
-    return SparkSession.builder.config(conf=conf).getOrCreate()
+    """Start or join a session. SQL settings given here or by the cluster are left as they are."""
+    spark = SparkSession.builder.config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
+    configured = spark.sparkContext.getConf()
+    for name, value in SQL_SETTINGS.items():
+        if not configured.contains(name) and name not in (settings or {}):
+            spark.conf.set(name, value)
+    return spark

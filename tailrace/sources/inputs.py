@@ -10,13 +10,6 @@ from tailrace.sources.schemas import TABLE_SCHEMAS
 # Spark does not split a scan finer than this by default.
 _SMALLEST_SPLIT_BYTES = 4 * 2**20
 
-# The tables of JSON bodies, each with a column that all attempts at one request share.
-_REQUEST_COLUMNS = {
-    "observation_responses": "station_id",
-    "catalog_responses": "page_number",
-    "reservoir_responses": "response_id",
-}
-
 
 @dataclass(frozen=True)
 class InputTables:
@@ -50,9 +43,9 @@ class InputTables:
 
         JSON shrinks some twenty times in Parquet, so one split can hold a lot of decoding.
         """
-        if table not in _REQUEST_COLUMNS:
+        if "body" not in rows.columns:
             return rows
         cores = self.spark.sparkContext.defaultParallelism
         if self.size_in_bytes(table) >= cores * _SMALLEST_SPLIT_BYTES:
             return rows
-        return rows.repartition(cores, _REQUEST_COLUMNS[table])
+        return rows.repartition(cores, "response_id")

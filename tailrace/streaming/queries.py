@@ -4,61 +4,44 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tailrace.sources.inputs import InputTables
 from tailrace.sources.warehouse import Warehouse
-from tailrace.streaming import readings, reservoir, responses, spans
+from tailrace.streaming.jobs import STREAM_JOBS
 
 
 def stream_ingest_precipitation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw readings after every landed response has been applied to them."""
-    inputs = InputTables(spark, data_dir)
-    return responses.ingest_responses(
-        inputs.stream("observation_responses"),
-        inputs.read("station_registry"),
-        Warehouse.working_copy(inputs, "precipitation", "areas_elspot"),
-    )
+    return _run(spark, data_dir, "precipitation", copied=("precipitation", "areas_elspot"))
 
 
 def stream_fetch_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ok, no-data and failed responses per hour and price area."""
-    inputs = InputTables(spark, data_dir)
-    return responses.update_fetch_health(
-        inputs.stream("observation_responses"),
-        inputs.read("station_registry"),
-        Warehouse.working_copy(inputs),
-    )
+    return _run(spark, data_dir, "fetch-health")
 
 
 def stream_precipitation_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly precipitation per area, built up from readings in order of arrival."""
-    inputs = InputTables(spark, data_dir)
-    warehouse = Warehouse.working_copy(inputs)
-    return readings.update_weekly_precipitation(inputs.stream("precipitation"), warehouse)
+    return _run(spark, data_dir, "weekly-precipitation")
 
 
 def stream_latest_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """One current reading per station and day, out of repeats, second sensors and late rows."""
-    inputs = InputTables(spark, data_dir)
-    warehouse = Warehouse.working_copy(inputs)
-    return readings.update_latest_readings(inputs.stream("precipitation"), warehouse)
+    return _run(spark, data_dir, "latest-readings")
 
 
 def stream_merge_reservoir_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weekly reservoir rows after every landed page has been upserted."""
-    inputs = InputTables(spark, data_dir)
-    warehouse = Warehouse.working_copy(inputs, "reservoir_stats")
-    return reservoir.merge_weekly_stats(inputs.stream("reservoir_responses"), warehouse)
+    return _run(spark, data_dir, "reservoir-stats", copied=("reservoir_stats",))
 
 
 def stream_fill_status_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weeks in which an area's fill status changed."""
-    inputs = InputTables(spark, data_dir)
-    return reservoir.update_status_changes(
-        inputs.stream("reservoir_stats"),
-        inputs.read("reservoir_min_max_median"),
-        Warehouse.working_copy(inputs),
-    )
+    return _run(spark, data_dir, "status-changes")
 
 
 def stream_unfinished_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """The logged spans that crashed or lost their start."""
+    return _run(spark, data_dir, "unfinished-spans")
+
+
+def _run(spark: SparkSession, data_dir: str, job: str, copied: tuple[str, ...] = ()) -> DataFrame:
     inputs = InputTables(spark, data_dir)
-    return spans.update_unfinished_spans(inputs.stream("run_spans"), Warehouse.working_copy(inputs))
+    return STREAM_JOBS[job].run(inputs, Warehouse.working_copy(inputs, *copied))

@@ -1,9 +1,6 @@
 """Compare query results with each other and with their DuckDB statements."""
 
-import importlib
-import inspect
 from collections import Counter
-from collections.abc import Callable
 from functools import cache
 from pathlib import Path
 
@@ -12,7 +9,6 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrame
 
-import tailrace
 from tailrace.crosscheck import expected_sql
 from tailrace.sources.schemas import TABLE_SCHEMAS
 
@@ -20,18 +16,6 @@ from tailrace.sources.schemas import TABLE_SCHEMAS
 _UNROUNDED = "correlation"
 
 
-def all_queries() -> dict[str, Callable]:
-    """The public functions of every package's ``queries`` module."""
-    packages = sorted(path.parent.name for path in Path(*tailrace.__path__).glob("*/queries.py"))
-    modules = [importlib.import_module(f"tailrace.{package}.queries") for package in packages]
-    return {
-        name: function
-        for module in modules
-        for name, function in inspect.getmembers(module, inspect.isfunction)
-        if function.__module__ == module.__name__ and not name.startswith("_")
-    }
-
-
 @cache
 def database(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-memory database with a folder's input tables as views."""
@@ -49,9 +33,9 @@ def bag(rows: DataFrame, *columns: str) -> Counter:
     return Counter(map(tuple, rows.select(*(columns or ["*"])).collect()))
 
 
-def assert_matches_sql(rows: DataFrame, name: str, data_dir: str) -> None:
+def assert_matches_sql(rows: DataFrame | pa.Table, name: str, data_dir: str) -> None:
     """The same columns, types and multiset of rows, with every rounded figure exactly equal."""
-    actual = rows.toArrow()
+    actual = rows if isinstance(rows, pa.Table) else rows.toArrow()
     expected = pa.table(database(data_dir).sql(expected_sql(name)))
     assert [(f.name, f.type) for f in actual.schema] == [(f.name, f.type) for f in expected.schema]
     assert len(actual) == len(expected)

@@ -6,6 +6,8 @@ import pytest
 from tailrace.session import build_session
 from tailrace.sources.inputs import InputTables
 from tailrace.sources.warehouse import Warehouse
+from tests.awkward import awkward_tables
+from tests.builders import land_all
 
 
 @pytest.fixture(scope="session")
@@ -14,6 +16,8 @@ def spark(tmp_path_factory):
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "6g",
+            # The tests run thousands of tiny jobs, on which the optimizing compiler is wasted.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
             "spark.log.level": "ERROR",
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.shuffle.partitions": "8",
@@ -32,6 +36,13 @@ def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def awkward_inputs(spark, tmp_path_factory) -> InputTables:
+    inputs = InputTables(spark, str(tmp_path_factory.mktemp("awkward")))
+    land_all(inputs, **awkward_tables())
+    return inputs
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))

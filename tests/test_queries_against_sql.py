@@ -1,13 +1,32 @@
+"""Every exact query returns what its DuckDB statement does, row for row."""
+
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tailrace.crosscheck import statement_files
-from tests.compare import all_queries, assert_matches_sql
+from tailrace.query_index import all_queries
+from tests.compare import assert_matches_sql
 
 QUERIES = all_queries()
 EXACT_QUERIES = [name for name in QUERIES if name in statement_files()]
 
 
+@pytest.fixture(scope="module", params=["supplied", "awkward"])
+def data_dir(request, data_root, awkward_inputs) -> str:
+    return str(data_root / "sf0.01") if request.param == "supplied" else awkward_inputs.folder
+
+
+@pytest.fixture(scope="module")
+def results(request, spark, data_dir):
+    """The selected queries, started ahead of their tests. One at a time would idle most cores."""
+    items = [item for item in request.session.items if item.module is request.module]
+    names = dict.fromkeys(item.callspec.params["name"] for item in items)
+    pool = ThreadPoolExecutor(4)
+    yield {n: pool.submit(lambda n: QUERIES[n](spark, data_dir).toArrow(), n) for n in names}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", EXACT_QUERIES)
-def test_query_matches_its_statement(spark, data_root, name):
-    data_dir = str(data_root / "sf0.01")
-    assert_matches_sql(QUERIES[name](spark, data_dir), name, data_dir)
+def test_query_matches_its_statement(results, data_dir, name):
+    assert_matches_sql(results[name].result(), name, data_dir)
