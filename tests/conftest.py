@@ -1,10 +1,12 @@
 import os
+from contextlib import ExitStack
 from pathlib import Path
 
 import pytest
 
 from tailrace.session import build_session
 from tailrace.sources.inputs import InputTables
+from tailrace.sources.partitioned import Grain
 from tailrace.sources.warehouse import Warehouse
 from tests.awkward import awkward_tables
 from tests.builders import land_all
@@ -52,3 +54,21 @@ def warehouse(spark, tmp_path) -> Warehouse:
 def inputs(spark, tmp_path) -> InputTables:
     """An empty input folder, which ``builders.land`` fills."""
     return InputTables(spark, str(tmp_path / "inputs"))
+
+
+@pytest.fixture
+def yearly_warehouse(spark, tmp_path):
+    """Open one warehouse, partitioned by year, anew on each call, as another process would."""
+    return lambda: Warehouse(spark, str(tmp_path / "warehouse"), Grain.YEAR)
+
+
+@pytest.fixture
+def set_conf(spark):
+    """Change session settings for one test."""
+    with ExitStack() as restore:
+
+        def change(name: str, value: str) -> None:
+            restore.callback(spark.conf.set, name, spark.conf.get(name))
+            spark.conf.set(name, value)
+
+        yield change
