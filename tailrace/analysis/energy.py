@@ -1,18 +1,15 @@
 """Stored energy over all areas, and how precipitation shows in the reservoirs."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tailrace.functions import exact
 from tailrace.functions.conditions import all_present
-from tailrace.functions.dates import monday_of
-from tailrace.models.precipitation import AREA_WEEK, totals_by_monday
+from tailrace.models.precipitation import AREA_WEEK, with_earlier_totals
 from tailrace.models.staging import ENERGY_PLACES, PERCENT_PLACES
 from tailrace.operators.series import same_week_last_year
 
-LAGS_IN_WEEKS = (0, 1, 2, 3, 4)
+MAX_LAG_WEEKS = 4
 
 
 def stored_energy(weeks: DataFrame) -> DataFrame:
@@ -37,22 +34,20 @@ def stored_energy(weeks: DataFrame) -> DataFrame:
 
 
 def lag_correlations(
-    reservoir_weeks: DataFrame, precipitation_weeks: DataFrame, lags: Sequence[int] = LAGS_IN_WEEKS
+    reservoir_weeks: DataFrame, precipitation_weeks: DataFrame, max_lag: int = MAX_LAG_WEEKS
 ) -> DataFrame:
     """Per area and lag, how a week's change in fill correlates with earlier precipitation.
 
     The correlation is null where either side does not vary.
     """
-    change, rain = F.col("fill_pct_change"), F.col("weekly_precipitation_mm")
-    lagged = (
-        reservoir_weeks.where(change.isNotNull())
-        .withColumn("lag_weeks", F.explode(F.lit(list(lags))))
-        .withColumn("monday", F.date_sub(monday_of("observation_date"), 7 * F.col("lag_weeks")))
-    )
+    change, rain = F.col("fill_pct_change"), F.col("rain")
+    lags = {f"rain_{lag}": lag for lag in range(max_lag + 1)}
+    weeks = with_earlier_totals(reservoir_weeks, precipitation_weeks, lags)
     # ``corr`` raises on a constant side, and rounding noise can hide that a side is constant.
     pearson = F.try_divide(F.covar_pop(change, rain), F.stddev_pop(change) * F.stddev_pop(rain))
     return (
-        lagged.join(totals_by_monday(precipitation_weeks), ["el_area", "monday"])
+        weeks.select("el_area", change, F.posexplode(F.array(*lags)).alias("lag_weeks", "rain"))
+        .where(change.isNotNull() & rain.isNotNull())
         .groupBy("el_area", "lag_weeks")
         .agg(
             F.count("*").alias("pairs"),

@@ -16,6 +16,11 @@ def precipitation_vs_normal(spark: SparkSession, data_dir: str) -> DataFrame:
     return seasons.precipitation_in_band(models.station_weekly(spark, data_dir))
 
 
+def filling_seasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each area's reservoirs turned in spring and peaked, and how far they rose, per year."""
+    return seasons.filling_seasons(models.reservoir_weeks(spark, data_dir))
+
+
 def low_fill_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The periods in which an area's reservoirs stayed below normal."""
     return episodes.low_fill_episodes(models.int_reservoir_enriched(spark, data_dir))

@@ -1,4 +1,4 @@
-"""Seasonal bands computed from the stored history.
+"""Seasonal bands and filling seasons, computed from the stored history.
 
 A band draws on one series and week number, a value or two per year, so exact medians are cheap.
 """
@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tailrace.functions import exact
 from tailrace.models.staging import MILLIMETRE_PLACES, PERCENT_PLACES
+from tailrace.operators.ranking import first_per_group
 
 
 def fill_bands(banded_weeks: DataFrame) -> DataFrame:
@@ -43,3 +44,27 @@ def precipitation_in_band(station_weeks: DataFrame) -> DataFrame:
         exact.median(total, MILLIMETRE_PLACES, over=all_years).alias("hist_median_mm"),
         F.max(total).over(all_years).alias("hist_max_mm"),
     ).withColumn("mm_vs_median", exact.difference(total, "hist_median_mm", MILLIMETRE_PLACES + 1))
+
+
+def filling_seasons(weeks: DataFrame) -> DataFrame:
+    """Each area's largest rise in fill within a calendar year, from its low to its later peak.
+
+    Of equal rises the one that ends first counts, from its earliest low.
+    """
+    day, fill = F.col("observation_date"), F.col("fill_pct")
+    season = ["el_area", "calendar_year"]
+    lowest_so_far = F.min(F.struct(fill, day)).over(Window.partitionBy(*season).orderBy(day))
+    rises = (
+        weeks.where(fill.isNotNull())
+        .withColumn("calendar_year", F.year(day))
+        .withColumn("low", lowest_so_far)
+        .select(
+            *season,
+            F.col("low.observation_date").alias("low_date"),
+            F.col("low.fill_pct").alias("low_fill_pct"),
+            day.alias("peak_date"),
+            fill.alias("peak_fill_pct"),
+            exact.difference(fill, "low.fill_pct", PERCENT_PLACES).alias("rise"),
+        )
+    )
+    return first_per_group(rises.where(F.col("rise") > 0), season, [F.desc("rise"), "peak_date"])

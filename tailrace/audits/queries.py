@@ -13,6 +13,13 @@ def reservoir_consistency_audit(spark: SparkSession, data_dir: str) -> DataFrame
     return reservoir.broken_rules(InputTables(spark, data_dir).read("reservoir_stats"))
 
 
+def reservoir_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored reservoir weeks whose fill the landed pages revise, as a preview of the merge."""
+    inputs = InputTables(spark, data_dir)
+    stats, pages = inputs.read("reservoir_stats"), inputs.read("reservoir_responses")
+    return reservoir.fill_revisions(stats, pages)
+
+
 def reconcile_landed_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The station-days on which the stored table disagrees with the newest landed responses."""
     inputs = InputTables(spark, data_dir)
@@ -25,6 +32,11 @@ def weekly_coverage_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     return readings.coverage_flags(models.station_weekly(spark, data_dir), registry)
 
 
+def reading_arrival_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late readings are loaded, per area and month, to tell how far back reloads must reach."""
+    return readings.arrival_lags(InputTables(spark, data_dir).read("precipitation"))
+
+
 def audit_station_registry(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which registered stations are closed, misplaced or silent."""
     inputs = InputTables(spark, data_dir)
@@ -40,6 +52,12 @@ def station_gap_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     return stations.gap_ranges(models.stg_precipitation(spark, data_dir))
 
 
+def plan_gap_reloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The station-year requests that would fill the holes in registered stations' records."""
+    registry = InputTables(spark, data_dir).read("station_registry")
+    return stations.gap_requests(station_gap_ranges(spark, data_dir), registry)
+
+
 def station_attribute_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """A station dimension with validity periods for renamed and moved stations."""
     return stations.attribute_history(InputTables(spark, data_dir).read("precipitation"))

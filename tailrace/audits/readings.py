@@ -1,14 +1,15 @@
-"""Audits of the readings: do they match what was landed, and how well do they cover a week?"""
+"""Audits of the readings: do they match what was landed, cover their weeks and come on time?"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tailrace.functions import exact
-from tailrace.functions.dates import DAYS_IN_WEEK
+from tailrace.functions.dates import DAYS_IN_WEEK, utc_date
 from tailrace.ingest import corrections
 from tailrace.ingest.corrections import STATION_DAY
 from tailrace.models.precipitation import AREA_WEEK, area_weeks
 from tailrace.models.staging import MILLIMETRE_PLACES
+from tailrace.operators.joins import broadcast_if_few
 from tailrace.sources.scratch import materialize
 
 
@@ -19,7 +20,8 @@ def reconcile(stored: DataFrame, responses: DataFrame) -> DataFrame:
     """
     reading = [*STATION_DAY, "precipitation_mm", "quality_code"]
     accepted = materialize(corrections.accepted(corrections.screen(responses)))
-    deciders = materialize(corrections.deciding_responses(corrections.claims(accepted)))
+    claims = corrections.claims(accepted)
+    deciders = broadcast_if_few(materialize(corrections.deciding_responses(claims)))
     landed = corrections.standing_readings(accepted, deciders)
     claimed = stored.join(deciders, STATION_DAY, "left_semi")
     both_sides = claimed.select(*reading, F.lit(True).alias("is_stored")).union(
@@ -68,3 +70,15 @@ def coverage_flags(station_weeks: DataFrame, registry: DataFrame) -> DataFrame:
         (F.col("avg_days_with_data") < DAYS_IN_WEEK).alias("is_incomplete"),
         spread.alias("spread_mm"),
     )
+
+
+def arrival_lags(precipitation: DataFrame) -> DataFrame:
+    """Per area and month measured, how many days after the fact its readings were loaded."""
+    lag = F.datediff(utc_date("ingested_at"), "reference_time")
+    return precipitation.groupBy("el_area", F.trunc("reference_time", "month").alias("month")).agg(
+        F.count_if(lag <= 1).alias("by_next_day"),
+        F.count_if(lag.between(2, DAYS_IN_WEEK)).alias("within_week"),
+        F.count_if(lag > DAYS_IN_WEEK).alias("later"),
+        F.count_if(lag.isNull()).alias("unstamped"),
+        F.max(lag).alias("max_lag_days"),
+    )

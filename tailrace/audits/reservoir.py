@@ -1,4 +1,4 @@
-"""Find raw reservoir rows whose supplied fields contradict each other."""
+"""Audits of raw reservoir rows: fields that contradict each other, and pending revisions."""
 
 from collections.abc import Callable
 from decimal import Decimal
@@ -6,7 +6,12 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tailrace.functions import exact
 from tailrace.functions.dates import iso_week_columns, strict_date
+from tailrace.ingest.reservoir import WEEKLY_STATS, decode_records, winning_records
+from tailrace.models.staging import PERCENT_PLACES
+from tailrace.operators.joins import broadcast_if_few
+from tailrace.sources.scratch import materialize
 
 # How far a supplied figure may lie from the one that its row implies.
 CHANGE_TOLERANCE = Decimal("0.0001")
@@ -36,16 +41,33 @@ def broken_rules(stats: DataFrame) -> DataFrame:
             ENERGY_TOLERANCE,
         ),
     }
-    repeated_weeks = stats.groupBy(*_WEEK).count().where(F.col("count") > 1)
+    repeated_weeks = materialize(stats.groupBy(*_WEEK).count().where(F.col("count") > 1))
     verdicts = F.array(*(F.when(is_broken, name) for name, is_broken in rules.items()))
     return (
-        stats.join(repeated_weeks, _WEEK, "left")
+        stats.join(broadcast_if_few(repeated_weeks), _WEEK, "left")
         .withColumn("day", strict_date(F.col("dato_id")))
         .select("dato_id", "omr_type", "omrnr", F.explode(verdicts).alias("rule"))
         .where(F.col("rule").isNotNull())
     )
 
 
+def fill_revisions(stats: DataFrame, pages: DataFrame) -> DataFrame:
+    """The stored weeks whose fill a load of the landed pages would change, and by how much."""
+    key = list(WEEKLY_STATS.key)
+    landed = winning_records(decode_records(pages, WEEKLY_STATS), WEEKLY_STATS).select("record.*")
+
+    def fills(rows: DataFrame, name: str) -> DataFrame:
+        return rows.select(*key, exact.percent("fyllingsgrad", PERCENT_PLACES).alias(name))
+
+    before, after = "stored_fill_pct", "landed_fill_pct"
+    return (
+        fills(stats, before)
+        .join(materialize(fills(landed, after)), key)
+        .where(~F.col(before).eqNullSafe(F.col(after)))
+        .withColumn("revision", exact.difference(after, before, PERCENT_PLACES))
+    )
+
+
 def _exceeds(deviation: Callable[..., Column], columns: list[str], tolerance: Decimal) -> Column:
     """Whether a deviation is beyond the tolerance. Decimals decide what doubles cannot."""
     excess = F.abs(deviation(*map(F.col, columns))) - float(tolerance)

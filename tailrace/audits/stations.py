@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tailrace.ingest.catalog import PLACE_IN_CATALOG
 from tailrace.operators.day_runs import day_block, day_mask, runs_of_days
+from tailrace.operators.joins import broadcast_if_few
 from tailrace.operators.ranking import first_per_group
 from tailrace.sources.scratch import materialize
 
@@ -25,6 +26,25 @@ def gap_ranges(readings: DataFrame) -> DataFrame:
     )
 
 
+def gap_requests(gaps: DataFrame, registry: DataFrame) -> DataFrame:
+    """One request per registered station and calendar year, spanning all its gaps in that year."""
+    year = F.col("year")
+    years = F.sequence(F.year("gap_from"), F.year(F.date_sub("gap_to", 1)))
+    start = F.greatest("gap_from", F.make_date(year, F.lit(1), F.lit(1)))
+    end = F.least("gap_to", F.make_date(year + 1, F.lit(1), F.lit(1)))
+    return (
+        gaps.join(registry, "station_id", "left_semi")
+        .withColumn("year", F.explode(years))
+        .groupBy("station_id", year)
+        .agg(
+            F.min(start).alias("chunk_from"),
+            F.max(end).alias("chunk_to"),
+            F.sum(F.datediff(end, start)).alias("missing_days"),
+        )
+        .drop("year")
+    )
+
+
 def attribute_history(precipitation: DataFrame) -> DataFrame:
     """Each station's names and areas with the periods in which they held.
 
@@ -83,7 +103,7 @@ def _days_that_may_start_a_period(precipitation: DataFrame) -> DataFrame:
         )
     )
     mixed_days = (
-        readings.join(blocks.where("is_mixed"), block, "left_semi")
+        readings.join(broadcast_if_few(blocks.where("is_mixed").select(*block)), block, "left_semi")
         .groupBy("reference_time", "station_id")
         .agg(F.max(F.struct("ingested_at", "station_name", "el_area")).alias("latest"))
         .select("station_id", "latest.station_name", "latest.el_area", "reference_time")

@@ -21,6 +21,7 @@ from tailrace.streaming.jobs import STREAM_JOBS
 COMMANDS = (
     commands.import_tables,
     commands.fetch_observations,
+    commands.fetch_gaps,
     commands.fetch_catalog,
     commands.fetch_reservoir,
     commands.load_precipitation,

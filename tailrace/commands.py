@@ -5,9 +5,11 @@ from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame
 
+from tailrace.audits.stations import gap_ranges, gap_requests
 from tailrace.functions.dates import DateRange
 from tailrace.ingest import catalog, fetch, precipitation, reservoir
 from tailrace.ingest.registry import stations_in_areas
+from tailrace.models.staging import stage_precipitation
 from tailrace.plans import quality, refresh
 from tailrace.plans.build import Checks, build_models
 from tailrace.plans.lineage import RAW_TABLES, open_models
@@ -37,6 +39,14 @@ def fetch_observations(
     return True
 
 
+def fetch_gaps(inputs: InputTables, warehouse: Warehouse, url: str) -> bool:
+    """Fetch the days that registered stations lack, for the precipitation stream to apply."""
+    gaps = gap_ranges(stage_precipitation(warehouse.read("precipitation")))
+    requests = gap_requests(gaps, inputs.read("station_registry"))
+    fetch.land_requests(requests, url, _weather_fetcher(), inputs)
+    return True
+
+
 def fetch_catalog(inputs: InputTables, url: str) -> bool:
     """Fetch the weather service's station list and land it in the input folder."""
     fetch.land_catalog(url, _weather_fetcher(), inputs)

@@ -3,15 +3,16 @@
 from datetime import date
 from math import tau
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tailrace.functions import exact
-from tailrace.functions.conditions import clamp
-from tailrace.functions.dates import DAYS_IN_WEEK, WEEKS_IN_YEAR, monday_of
-from tailrace.models.precipitation import totals_by_monday
+from tailrace.functions.conditions import all_present, clamp
+from tailrace.functions.dates import WEEKS_IN_YEAR
+from tailrace.models.precipitation import with_earlier_totals
 from tailrace.models.staging import PERCENT_PLACES
 from tailrace.operators import least_squares
+from tailrace.operators.series import weeks_earlier
 from tailrace.sources.scratch import materialize
 
 MIN_EXAMPLES = 52
@@ -29,28 +30,22 @@ def fill_response(reservoir_weeks: DataFrame, precipitation_weeks: DataFrame) ->
     The season is fitted alongside as a yearly wave. An area needs a year of examples, and its
     figures are null if they do not single out one best fit.
     """
-    rain = totals_by_monday(precipitation_weeks).select(
-        "el_area",
-        "monday",
-        F.col("weekly_precipitation_mm").alias("rain_now"),
-        _week_before(F.col("weekly_precipitation_mm"), "monday").alias("rain_before"),
-    )
-    season = _season(F.col("iso_week"))
-    features = ["rain_now", "rain_before", *season]
+    rain, season = {"rain_now": 0, "rain_before": 1}, _season(F.col("iso_week"))
     examples = (
-        reservoir_weeks.withColumns({"monday": monday_of("observation_date"), **season})
-        .join(rain, ["el_area", "monday"])
-        .dropna(subset=["fill_pct_change", "rain_before"])
+        with_earlier_totals(reservoir_weeks, precipitation_weeks, rain)
+        .where(all_present(["fill_pct_change", *rain]))
+        .withColumns(season)
     )
     model = F.when(F.col("model.is_unique"), F.col("model"))
+    terms = enumerate(["intercept", *rain, *season])
     return (
-        least_squares.cross_products(examples, ["el_area"], features, "fill_pct_change")
+        least_squares.cross_products(examples, ["el_area"], [*rain, *season], "fill_pct_change")
         .where(F.col("examples") >= MIN_EXAMPLES)
         .withColumn("model", least_squares.fit("products"))
         .select(
             "el_area",
             "examples",
-            *(model["coefficients"][n].alias(name) for n, name in enumerate(["intercept", *features])),
+            *(model["coefficients"][place].alias(name) for place, name in terms),
             model["rmse"].alias("rmse"),
         )
     )
@@ -91,25 +86,24 @@ def _forecast_inputs(
 ) -> tuple[DataFrame, list[str]]:
     """The weeks that have a week before, with what was known by then, and those features' names."""
     day = "observation_date"
-    rain_before = totals_by_monday(precipitation_weeks).withColumn(
-        "monday", F.date_add("monday", DAYS_IN_WEEK)
-    )
     fill, median = clamp(F.col("fill_pct"), 0, 100), clamp(F.col("median_fill_pct"), 0, 100)
-    rain = clamp(F.col("weekly_precipitation_mm"), 0, _MAX_WEEKLY_MM)
+    rain = clamp(F.col("rain_before"), 0, _MAX_WEEKLY_MM)
     features = {
-        "last_change": _week_before(F.col("change"), day),
-        "last_vs_median": _week_before(fill - median, day),
-        "usual_change": median - _week_before(median, day),
+        "last_change": _week_before(F.col("change")),
+        "last_vs_median": _week_before(fill - median),
+        "usual_change": median - _week_before(median),
         "rain": rain,
         "has_rain_data": rain.isNotNull().cast("double"),
         **_season(F.col("iso_week")),
     }
-    weeks = (
+    banded = (
         reservoir_weeks.where(F.col("fill_pct").isNotNull())
-        .withColumns({"iso_week": F.weekofyear(day), "monday": monday_of(day)})
+        .withColumn("iso_week", F.weekofyear(day))
         .join(bands, ["el_area", "iso_week"], "left")
-        .join(rain_before, ["el_area", "monday"], "left")
-        .withColumn("previous_fill_pct", _week_before(F.col("fill_pct"), day))
+    )
+    weeks = (
+        with_earlier_totals(banded, precipitation_weeks, {"rain_before": 1})
+        .withColumn("previous_fill_pct", _week_before(F.col("fill_pct")))
         .withColumn("change", fill - clamp(F.col("previous_fill_pct"), 0, 100))
         .withColumns({name: F.coalesce(value, F.lit(0.0)) for name, value in features.items()})
         .where(F.col("previous_fill_pct").isNotNull())
@@ -118,10 +112,9 @@ def _forecast_inputs(
     return weeks, list(features)
 
 
-def _week_before(value: Column, day: str) -> Column:
+def _week_before(value: Column) -> Column:
     """The value in the area's row exactly seven days earlier; null without such a row."""
-    by_day = Window.partitionBy("el_area").orderBy(F.unix_date(day))
-    return F.max(value).over(by_day.rangeBetween(-DAYS_IN_WEEK, -DAYS_IN_WEEK))
+    return F.max(value).over(weeks_earlier(1, ["el_area"], "observation_date"))
 
 
 def _season(week: Column) -> dict[str, Column]:

@@ -19,19 +19,21 @@ def impute_readings(precipitation: DataFrame, hold_out_every: int = HOLD_OUT_EVE
     """An estimate for every station-day that is unknown or held out.
 
     The estimate is the station's mean, scaled by how wet the day was at the other stations of the
-    area relative to their means. If none of them reported, it is the lesser of the station's
-    adjacent days. No held-out value is used anywhere.
+    area relative to their means. Square roots are averaged, so that one local downpour does not
+    drown out dry neighbours. If none of them reported, the estimate is the lesser of the
+    station's adjacent days. No held-out value is used anywhere.
     """
     days = materialize(_station_days(precipitation, hold_out_every))
     area_days = (
         days.where(F.col("role").isNull())
         .groupBy("area", "reference_time")
-        .agg((F.sum("actual_mm") / F.sum("usual_mm")).alias("wetness"))
+        .agg((F.avg(F.sqrt(F.col("actual_mm") / F.col("usual_mm"))) ** 2).alias("wetness"))
     )
     estimate = F.coalesce(F.col("wetness") * F.col("usual_mm"), "adjacent_mm", F.lit(0.0))
+    # There can be as many area-days as readings, however small their files are.
     return (
         days.where(F.col("role").isNotNull())
-        .join(area_days, ["area", "reference_time"], "left")
+        .join(area_days.hint("merge"), ["area", "reference_time"], "left")
         .select(*STATION_DAY, "role", "actual_mm", F.round(estimate, 3).alias("estimated_mm"))
     )
 

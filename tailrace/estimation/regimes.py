@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tailrace.concurrency import map_concurrently
+from tailrace.functions import exact
 from tailrace.functions.dates import WEEKS_IN_YEAR
+from tailrace.models.staging import PERCENT_PLACES
 from tailrace.sources.scratch import materialize
 
 REGIMES = 4
@@ -23,10 +25,12 @@ def seasonal_profiles(reservoir_weeks: DataFrame) -> DataFrame:
     weeks = reservoir_weeks.where(
         F.col("fill_pct").isNotNull() & F.col("iso_week").between(1, WEEKS_IN_YEAR)
     )
+    # Whole units add up the same in any order, so equal histories give equal profiles.
+    mean = exact.from_units(F.avg(exact.units("fill_pct", PERCENT_PLACES)), PERCENT_PLACES)
     by_week = F.sort_array(F.collect_list(F.struct("iso_week", "fill")))
     return (
         weeks.groupBy("el_area", "iso_week")
-        .agg(F.count("*").alias("rows"), F.avg("fill_pct").alias("fill"))
+        .agg(F.count("*").alias("rows"), mean.alias("fill"))
         .groupBy("el_area")
         .agg(F.sum("rows").alias("observations"), by_week["fill"].alias("profile"))
         .where(F.size("profile") == WEEKS_IN_YEAR)

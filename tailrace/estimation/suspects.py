@@ -55,7 +55,8 @@ def _cases(precipitation: DataFrame) -> DataFrame:
     others = F.col("readings") - F.col("copies")
     their_level = (F.col("levels") - level * F.col("copies")) / others
     their_band = F.ceil(clamp(their_level, 0, _TOP_LEVEL) / _LEVELS_PER_BAND)
-    return cases.join(area_days, ["area", "reference_time"]).withColumns(
+    # There can be as many area-days as readings, however small their files are.
+    return cases.join(area_days.hint("merge"), ["area", "reference_time"]).withColumns(
         {
             "own_class": F.when(value < 0, _NEGATIVE).otherwise(level),
             "area_class": F.when(others > 0, their_band).otherwise(_ALONE),

@@ -26,8 +26,9 @@ def accepted(screened: DataFrame) -> DataFrame:
 
 
 def claims(readings: DataFrame) -> DataFrame:
-    """The request, time and id of each response among the accepted readings."""
-    return readings.select(*REQUEST_KEY, "fetched_at", "response_id").distinct()
+    """Each request among accepted readings or earlier claims, with its newest response."""
+    responses = readings.select(*REQUEST_KEY, "fetched_at", "response_id").distinct()
+    return newest_attempts(responses, REQUEST_KEY)
 
 
 def deciding_responses(claims: DataFrame) -> DataFrame:
@@ -37,7 +38,7 @@ def deciding_responses(claims: DataFrame) -> DataFrame:
     claim of a busy station with every one of its rows.
     """
     days = F.explode(F.sequence("chunk_from", F.date_sub("chunk_to", 1)))
-    claimed = newest_attempts(claims, REQUEST_KEY).withColumn("reference_time", days)
+    claimed = claims.withColumn("reference_time", days)
     return newest_attempts(claimed, STATION_DAY).select(*STATION_DAY, "response_id")
 
 

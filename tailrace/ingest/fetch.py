@@ -1,4 +1,4 @@
-"""Fetch from the two services and land every answer, good or bad, for the loads to judge.
+"""Fetch from the two services and land every answer, good or bad, for the loads to read.
 
 Loads read only landed responses. Spark may run a task twice, and a load must see the same
 answers each time.
@@ -15,6 +15,7 @@ from tailrace.functions.dates import DateRange
 from tailrace.ingest.observations import DAILY_PRECIPITATION
 from tailrace.ingest.requests import REQUEST_KEY, open_requests, plan_requests
 from tailrace.operators.ranking import number_rows
+from tailrace.sources.filesystem import Location
 from tailrace.sources.http import Fetcher
 from tailrace.sources.inputs import InputTables
 from tailrace.sources.literals import literal_rows
@@ -44,16 +45,24 @@ def land_observations(
     """
     if resume:
         landed = _landed_table(landing, "observation_responses").read()
-        requests = open_requests(landed, stations, days).select(*REQUEST_KEY)
+        requests = open_requests(landed, stations, days)
     else:
         requests = plan_requests(stations, days)
+    return land_requests(requests, service_url, fetcher, landing)
+
+
+def land_requests(
+    requests: DataFrame, service_url: str, fetcher: Fetcher, landing: InputTables
+) -> int:
+    """Fetch the observations for any work list of stations and date ranges."""
     url = F.concat(
         F.lit(f"{service_url}?{urlencode(OBSERVATION_PARAMETERS)}&sources="),
         F.url_encode("station_id"),
         F.lit("&referencetime="),
         F.url_encode(F.concat_ws("/", "chunk_from", "chunk_to")),
     )
-    return land(requests.withColumn("url", url), fetcher, landing, "observation_responses")
+    addressed = requests.select(*REQUEST_KEY, url.alias("url"))
+    return land(addressed, fetcher, landing, "observation_responses")
 
 
 def land_catalog(service_url: str, fetcher: Fetcher, landing: InputTables) -> int:
@@ -88,13 +97,16 @@ def land(
     response_id = last_id + (number - 1) * fetcher.max_attempts + F.col("attempt") + 1
     request_count = numbered.count()
     for done in range(0, request_count, requests_per_commit):
-        attempts = fetcher.fetch(numbered.where(number.between(done + 1, done + requests_per_commit)))
-        table.append(attempts.withColumn("response_id", response_id).select(*landed.columns))
+        wave = numbered.where(number.between(done + 1, done + requests_per_commit))
+        attempts = fetcher.fetch(wave).withColumn("response_id", response_id)
+        table.append(attempts.select(*landed.columns))
     return request_count
 
 
 def _landed_table(landing: InputTables, name: str) -> Table:
     table = Table(landing.spark, landing.path(name))
+    if Location(landing.spark, table.path).is_file():
+        raise NotADirectoryError(f"{table.path} must be a folder to take further responses")
     if not table.exists():
         table.append(literal_rows(landing.spark, [], TABLE_SCHEMAS[name]))
     return table

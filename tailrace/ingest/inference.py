@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, StringType, VariantType
 
+from tailrace.functions.conditions import any_of
 from tailrace.functions.naming import snake_case_column, snake_case_names
 from tailrace.operators.strict_json import parse_single_value, with_column_once
 
@@ -15,8 +16,7 @@ MAX_INFERRED_FIELDS = 5_000
 
 def describe_fields(pages: DataFrame) -> DataFrame:
     """Each top-level field that ever has a value, with its column name, type and use."""
-    values = _records(pages).select("resource", F.inline(_field_kinds()))
-    kind_counts = values.where("kind is not null").groupBy("resource", "source_field", "kind").count()
+    kind_counts = _value_kinds(_records(pages)).groupBy("resource", "source_field", "kind").count()
     kinds = F.sort_array(F.collect_list("kind"))
     data_type = (
         F.when(F.size(kinds) == 1, kinds[0])
@@ -68,33 +68,33 @@ def _records(pages: DataFrame) -> DataFrame:
     def objects(value_type: DataType) -> Column:
         return parse_single_value(F.col("body"), ArrayType(MapType(StringType(), value_type)))
 
-    both = F.arrays_zip(objects(StringType()).alias("texts"), objects(VariantType()).alias("values"))
+    texts, values = objects(StringType()).alias("texts"), objects(VariantType()).alias("values")
     return (
-        with_column_once(pages, "records", both)
+        with_column_once(pages, "records", F.arrays_zip(texts, values))
         .where(F.forall("records", lambda record: record["texts"].isNotNull()))
         .select("resource", "response_id", F.posexplode("records").alias("record_index", "record"))
         .select("resource", *RECORD_ID, "record.*")
     )
 
 
-def _field_kinds() -> Column:
-    """A record's fields, each with the kind of JSON value it holds, or null for a null."""
-
-    def describe(name: Column) -> Column:
-        variant_type = F.schema_of_variant(F.col("values")[name])
-        text = F.col("texts")[name]
-        kind = (
-            F.when(text.isNull(), None)
-            .when(variant_type == "STRING", "string")
-            .when(text.isin("true", "false"), "boolean")
-            .when(text.startswith("["), "array")
-            .when(text.startswith("{"), "struct")
-            .when(text.rlike(r"^-?\d+$"), "bigint")
-            .otherwise("double")
-        )
-        return F.struct(name.alias("source_field"), kind.alias("kind"))
-
-    return F.transform(F.array_distinct(F.map_keys("texts")), describe)
+def _value_kinds(records: DataFrame) -> DataFrame:
+    """A row per field of a record that is not null, with the ``kind`` of JSON value it holds."""
+    fields = F.arrays_zip(
+        F.map_keys("texts").alias("source_field"),
+        F.map_values("texts").alias("text"),
+        F.map_values("values").alias("value"),
+    )
+    text = F.col("text")
+    kind = (
+        F.when(F.schema_of_variant("value") == "STRING", "string")
+        .when(text.isin("true", "false"), "boolean")
+        .when(text.startswith("["), "array")
+        .when(text.startswith("{"), "struct")
+        .when(any_of(map(text.contains, ".eE")), "double")
+        .otherwise("bigint")
+    )
+    values = records.select("resource", F.inline(fields)).where(text.isNotNull())
+    return values.withColumn("kind", kind)
 
 
 def _typed_record(types: dict[str, str]) -> Column:

@@ -1,4 +1,4 @@
-"""Decode the weather service's observation responses, judge them and flatten them to readings."""
+"""Sort the weather service's observation responses by outcome, and flatten them to readings."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F

@@ -11,8 +11,7 @@ from tailrace.functions.dates import DateRange
 from tailrace.ingest.observations import FAILED, READING_COLUMNS, readings_and_failures, rejection
 from tailrace.ingest.price_areas import parse_area_codes
 from tailrace.ingest.registry import stations_in_areas, with_station_details
-from tailrace.ingest.requests import REQUEST_KEY, attempts_at
-from tailrace.ingest.responses import newest_attempts
+from tailrace.ingest.requests import REQUEST_KEY, final_answers
 from tailrace.operators.checks import require_not_null
 from tailrace.sources.csv import write_csv
 from tailrace.sources.inputs import InputTables
@@ -22,6 +21,7 @@ from tailrace.sources.warehouse import Warehouse
 log = logging.getLogger(__name__)
 
 REQUIRED_COLUMNS = ["station_id", "station_name", "el_area", "reference_time"]
+EXPORT_NAME = "precipitation.csv"
 
 
 @dataclass(frozen=True)
@@ -53,8 +53,7 @@ def read_batch(
     A load of all stations keeps readings that name an unlisted station. A load of chosen
     ``areas`` rejects them, because it would not replace them on a rerun.
     """
-    stations = stations_in_areas(registry, areas)
-    taken = newest_attempts(attempts_at(responses, stations, days), REQUEST_KEY)
+    taken = final_answers(responses, stations_in_areas(registry, areas), days)
     is_wanted = F.lit(True) if areas is None else F.col("el_area").isin(parse_area_codes(areas))
     rows = materialize(
         with_station_details(readings_and_failures(taken), registry).withColumn(
@@ -102,12 +101,13 @@ def load_range(
 def export_range(
     landed: InputTables, folder: str, days: DateRange, areas: str | None = None
 ) -> Batch:
-    """Write the readings of ``load_range`` to CSV instead, in place of an earlier export."""
+    """Write the readings of ``load_range`` to CSV in a folder, in place of an earlier export."""
+    target = f"{folder}/{EXPORT_NAME}"
     registry = landed.read("station_registry")
     batch = read_batch(landed.read("observation_responses"), registry, days, areas)
     if batch.rows_to_write:
-        write_csv(batch.readings, folder)
-    _report(batch, days, folder)
+        write_csv(batch.readings, target)
+    _report(batch, days, target)
     return batch
 
 

@@ -38,9 +38,8 @@ def area_of_county(
 ) -> Column:
     """The first area with a county name anywhere in the upper-cased text; null if none has."""
     text = F.upper(county)
-    return F.coalesce(
-        *(F.when(any_of(map(text.contains, names)), area) for area, names in counties_by_area.items())
-    )
+    rules = counties_by_area.items()
+    return F.coalesce(*(F.when(any_of(map(text.contains, names)), area) for area, names in rules))
 
 
 def parse_area_codes(text: str) -> list[str]:

@@ -123,10 +123,12 @@ def backfill_precipitation_history(
 def export_precipitation_csv(
     spark: SparkSession, data_dir: str, days: DateRange = defaults.HISTORY
 ) -> DataFrame:
-    """The readings of a backfill, written to CSV and read back."""
+    """The readings of a backfill, written to CSV and read back; none if a request failed."""
     folder = scratch_folder(spark, "export")
     batch = precipitation.export_range(InputTables(spark, data_dir), folder, days)
-    return read_csv(spark, folder, batch.readings.schema)
+    if not batch.rows_to_write:
+        return batch.readings.limit(0)
+    return read_csv(spark, f"{folder}/{precipitation.EXPORT_NAME}", batch.readings.schema)
 
 
 def scan_station_catalog(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tailrace.functions.conditions import any_of
 from tailrace.functions.dates import DateRange
 from tailrace.ingest.observations import FAILED, triage
-from tailrace.ingest.responses import recency
+from tailrace.ingest.responses import newest_attempts, recency
 
 REQUEST_KEY = ["station_id", "chunk_from", "chunk_to"]
 
@@ -19,19 +19,29 @@ def plan_requests(stations: DataFrame, days: DateRange) -> DataFrame:
     )
 
 
-def attempts_at(responses: DataFrame, stations: DataFrame, days: DateRange) -> DataFrame:
-    """The responses to the planned requests. The dates go to the scan, which skips the rest."""
+def attempts_at(responses: DataFrame, days: DateRange) -> DataFrame:
+    """The responses for the pieces of a range. The dates go to the scan, which skips the rest."""
     is_planned = any_of(
         (F.col("chunk_from") == piece.start) & (F.col("chunk_to") == piece.end)
         for piece in days.yearly_pieces()
     )
-    return responses.where(is_planned).join(stations, "station_id", "left_semi")
+    return responses.where(is_planned)
+
+
+def final_answers(responses: DataFrame, stations: DataFrame, days: DateRange) -> DataFrame:
+    """The newest response to each planned request.
+
+    The choice is made on ids alone, so bodies are never sorted or gathered by station.
+    """
+    attempts = attempts_at(responses, days)
+    newest = newest_attempts(attempts, REQUEST_KEY).join(stations, "station_id", "left_semi")
+    return attempts.join(newest.select("response_id"), "response_id", "left_semi")
 
 
 def open_requests(responses: DataFrame, stations: DataFrame, days: DateRange) -> DataFrame:
     """The planned requests that were never answered or whose newest answer failed."""
     answered = (
-        triage(attempts_at(responses, stations, days))
+        triage(attempts_at(responses, days))
         .groupBy(*REQUEST_KEY)
         .agg(
             F.count("*").alias("attempts"),

@@ -1,7 +1,7 @@
--- uses: judged_responses
+-- uses: decoded_responses
 WITH days AS (
     SELECT response_id, unnest(json_extract(doc, '$.data[*]')) AS entry
-    FROM judged_responses
+    FROM decoded_responses
     WHERE outcome = 'ok'
 ), observed AS (
     SELECT response_id, split_part(entry ->> 'sourceId', ':', 1) AS station_id,

@@ -1,2 +1,3 @@
--- uses: judged_responses
-SELECT response_id, station_id, chunk_from, chunk_to, outcome, reason, message FROM judged_responses
+-- uses: decoded_responses
+SELECT response_id, station_id, chunk_from, chunk_to, outcome, reason, message
+FROM decoded_responses

@@ -4,6 +4,8 @@ Only the first step sees daily rows. It is combined within each task and spread
 weeks, so no area can overload a task. Windows come last, on a row per area and week.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,7 +13,13 @@ from tailrace.functions import exact
 from tailrace.functions.dates import iso_week_columns, monday_of
 from tailrace.models.areas import with_area_name
 from tailrace.models.staging import MILLIMETRE_PLACES as PLACES
-from tailrace.operators.series import same_week_last_year, trailing_rows, year_to_date
+from tailrace.operators.merge import union_all
+from tailrace.operators.series import (
+    same_week_last_year,
+    trailing_rows,
+    weeks_earlier,
+    year_to_date,
+)
 
 AREA_WEEK = ["el_area", "iso_year", "iso_week"]
 TALLY_KEY = ["el_area", "station_id", "monday"]
@@ -98,10 +106,24 @@ def weekly_precipitation(readings: DataFrame) -> DataFrame:
     return area_weeks(station_weeks(readings))
 
 
-def totals_by_monday(weeks: DataFrame) -> DataFrame:
-    """Area weeks keyed by their Monday, for joins that count weeks back from a date."""
-    monday = monday_of("week_start_date").alias("monday")
-    return weeks.select("el_area", monday, "weekly_precipitation_mm")
+def with_earlier_totals(
+    rows: DataFrame, weeks: DataFrame, weeks_back: Mapping[str, int]
+) -> DataFrame:
+    """Add, by column name, the area's total of the week so many before ``observation_date``.
+
+    Both tables are laid on one timeline per area, so any number of lags costs one shuffle.
+    """
+    totals = weeks.select(
+        "el_area",
+        monday_of("week_start_date").alias("_monday"),
+        F.col("weekly_precipitation_mm").alias("_total"),
+    )
+    timeline = union_all([rows.withColumn("_monday", monday_of("observation_date")), totals])
+    earlier = (
+        F.max("_total").over(weeks_earlier(count, ["el_area"], "_monday")).alias(name)
+        for name, count in weeks_back.items()
+    )
+    return timeline.select(*rows.columns, *earlier).where(F.col("observation_date").isNotNull())
 
 
 def with_moving_average(weeks: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tailrace.operators.joins import broadcast_if_few
 from tailrace.operators.merge import union_all
 from tailrace.sources.scratch import materialize
 
@@ -19,17 +20,19 @@ def walk_to_top(nodes: DataFrame, scope: Sequence[str]) -> DataFrame:
     the ``first_marked`` node on it. A walk that never ends is cyclic and has nulls for the three.
 
     Each pass joins every unfinished walk to the walk that starts where it stands, doubling its
-    length. Nothing is grouped by scope, so one scope may hold any share of the nodes.
+    length. Nothing is grouped by scope, and every join is between stored tables, which lets Spark
+    split the children of a hot parent over many tasks.
     """
     is_open = F.col("state").isNull()
-    walks = materialize(_first_steps(nodes, scope))
+    walks = materialize(_first_steps(materialize(nodes), scope))
     finished = []
     open_count, open_before = walks.where(is_open).count(), None
     # A pass always finishes the shortest walk that can end, so no progress leaves only cycles.
     while open_count not in (0, open_before):
         every_walk = union_all([*finished, walks])
         finished.append(walks.where(~is_open))
-        walks = materialize(_extend(walks.where(is_open), every_walk, scope))
+        open_walks = broadcast_if_few(walks.where(is_open), open_count)
+        walks = materialize(_extend(open_walks, every_walk, scope))
         open_count, open_before = walks.where(is_open).count(), open_count
     cyclic = walks.where(is_open).select(*scope, "id", F.lit(CYCLIC).alias("state"))
     return union_all([*finished, walks.where(~is_open), cyclic])

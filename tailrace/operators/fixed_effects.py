@@ -11,6 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tailrace.operators.joins import broadcast_if_few
 from tailrace.sources.scratch import materialize
 from tailrace.tasks import ship_with_tasks
 
@@ -21,6 +22,10 @@ MEMBERS_PER_BLOCK = 1_000
 # Scaled equations have eigenvalues from 0 to 1; one below this is zero but for rounding.
 _ZERO_EIGENVALUE = 1e-11
 
+# What the blocks of a group add up: vectors by period, and the entries of a matrix.
+_VECTORS = ("right_side", "weight", "total")
+_SUMS = ("entry", *_VECTORS)
+
 
 def member_effects(cells: DataFrame, members_per_block: int = MEMBERS_PER_BLOCK) -> DataFrame:
     """Each member's number of ``cells``, their ``mean``, and its ``effect`` within its group.
@@ -42,7 +47,7 @@ def member_effects(cells: DataFrame, members_per_block: int = MEMBERS_PER_BLOCK)
     if large_groups.isEmpty():
         effects = _solve_whole_groups(cells)
     else:
-        large_groups = materialize(large_groups)
+        large_groups = broadcast_if_few(materialize(large_groups))
         effects = _solve_whole_groups(cells.join(large_groups, "group", "left_anti")).unionByName(
             _solve_in_blocks(cells.join(large_groups, "group"))
         )
@@ -50,57 +55,60 @@ def member_effects(cells: DataFrame, members_per_block: int = MEMBERS_PER_BLOCK)
 
 
 def _solve_whole_groups(cells: DataFrame) -> DataFrame:
-    def effects(key: tuple[pa.Scalar, ...], group: pa.Table) -> pa.Table:
-        members, _, present, values = _grid(group)
-        solution = _least_solution(*_equations(present, values), weights=present.sum(axis=1))
-        return _table(key, member=members, effect=solution)
-
-    return cells.groupBy("group").applyInArrow(effects, "group string, member string, effect double")
+    schema = "group string, member string, effect double"
+    return cells.groupBy("group").applyInArrow(_group_effects, schema)
 
 
 def _solve_in_blocks(cells: DataFrame) -> DataFrame:
-    def block_equations(key: tuple[pa.Scalar, ...], block: pa.Table) -> pa.Table:
-        _, periods, present, values = _grid(block)
-        matrix, right_side = _equations(present.T, values.T)
-        # The upper triangle; the vectors travel on its diagonal.
-        row, column = np.nonzero(np.triu(matrix) + np.eye(len(periods)))
-        vectors = {"right_side": right_side, "weight": present.sum(0), "total": values.sum(0)}
-        return _table(
-            key,
-            period=periods[row],
-            other=periods[column],
-            entry=matrix[row, column],
-            **{name: vector[row] * (row == column) for name, vector in vectors.items()},
-        )
-
-    def levels(key: tuple[pa.Scalar, ...], entries: pa.Table) -> pa.Table:
-        periods, row = np.unique(entries["period"].to_numpy(), return_inverse=True)
-        column = np.searchsorted(periods, entries["other"].to_numpy())
-        matrix = np.zeros((len(periods), len(periods)))
-        matrix[row, column] = matrix[column, row] = entries["entry"].to_numpy()
-        right_side, weight, total = (np.bincount(row, entries[name].to_numpy()) for name in sums[1:])
-        # The least effects go with the levels that lie nearest to the plain period means.
-        means = total / weight
-        correction = _least_solution(matrix, right_side - matrix @ means, weight)
-        return _table(key, period=periods, level=means + correction)
-
-    sums = ["entry", "right_side", "weight", "total"]
-    entry_schema = "group string, period int, other int, " + ", ".join(f"{s} double" for s in sums)
-    period_levels = (
+    entry_schema = "group string, period int, other int, " + ", ".join(f"{s} double" for s in _SUMS)
+    levels = (
         cells.groupBy("group", F.pmod(F.xxhash64("member"), "blocks").alias("block"))
-        .applyInArrow(block_equations, entry_schema)
+        .applyInArrow(_block_equations, entry_schema)
         .groupBy("group", "period", "other")
-        .agg(*(F.sum(name).alias(name) for name in sums))
+        .agg(*(F.sum(name).alias(name) for name in _SUMS))
         .groupBy("group")
-        .applyInArrow(levels, "group string, period int, level double")
+        .applyInArrow(_period_levels, "group string, period int, level double")
     )
     return (
-        cells.join(period_levels, ["group", "period"])
+        cells.join(levels.hint("merge"), ["group", "period"])
         .groupBy("group", "member")
         .agg(F.avg(F.col("value") - F.col("level")).alias("effect"))
     )
 
 
+def _group_effects(key: tuple[pa.Scalar, ...], cells: pa.Table) -> pa.Table:
+    members, _, present, values = _grid(cells)
+    effects = _least_solution(*_equations(present, values), weights=present.sum(axis=1))
+    return _table(key, member=members, effect=effects)
+
+
+def _block_equations(key: tuple[pa.Scalar, ...], cells: pa.Table) -> pa.Table:
+    """The upper triangle of a block's matrix. The vectors travel on its diagonal."""
+    _, periods, present, values = _grid(cells)
+    matrix, right_side = _equations(present.T, values.T)
+    row, column = np.nonzero(np.triu(matrix) + np.eye(len(periods)))
+    vectors = zip(_VECTORS, (right_side, present.sum(axis=0), values.sum(axis=0)))
+    return _table(
+        key,
+        period=periods[row],
+        other=periods[column],
+        entry=matrix[row, column],
+        **{name: vector[row] * (row == column) for name, vector in vectors},
+    )
+
+
+def _period_levels(key: tuple[pa.Scalar, ...], entries: pa.Table) -> pa.Table:
+    periods, row = np.unique(entries["period"].to_numpy(), return_inverse=True)
+    column = np.searchsorted(periods, entries["other"].to_numpy())
+    matrix = np.zeros((len(periods), len(periods)))
+    matrix[row, column] = matrix[column, row] = entries["entry"].to_numpy()
+    right_side, weight, total = (np.bincount(row, entries[name].to_numpy()) for name in _VECTORS)
+    # The least effects go with the levels that lie nearest to the plain period means.
+    means = total / weight
+    correction = _least_solution(matrix, right_side - matrix @ means, weight)
+    return _table(key, period=periods, level=means + correction)
+
+
 def _grid(cells: pa.Table) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]:
     """Members, periods, and member-by-period matrices of presence and of values."""
     members = cells["member"].combine_chunks().dictionary_encode()
@@ -124,7 +132,8 @@ def _least_solution(matrix: np.ndarray, right_side: np.ndarray, weights: np.ndar
     scale = np.sqrt(weights)
     eigenvalues, vectors = np.linalg.eigh(matrix / np.outer(scale, scale))
     kept = eigenvalues > _ZERO_EIGENVALUE
-    return vectors[:, kept] @ (vectors[:, kept].T @ (right_side / scale) / eigenvalues[kept]) / scale
+    basis = vectors[:, kept] / scale[:, None]
+    return basis @ (basis.T @ right_side / eigenvalues[kept])
 
 
 def _table(key: tuple[pa.Scalar, ...], **columns: np.ndarray | pa.Array) -> pa.Table:

@@ -9,6 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tailrace.functions.dates import DAYS_IN_WEEK
+
 
 def same_week_last_year(*keys: str) -> WindowSpec:
     """The rows with the same ``iso_week`` in the preceding ``iso_year``.
@@ -31,6 +33,12 @@ def trailing_rows(count: int, keys: Sequence[str], order: Sequence[str]) -> Wind
     return Window.partitionBy(*keys).orderBy(*order).rowsBetween(1 - count, Window.currentRow)
 
 
+def weeks_earlier(count: int, keys: Sequence[str], day: str) -> WindowSpec:
+    """The rows dated exactly ``count`` weeks before this one."""
+    offset = -count * DAYS_IN_WEEK
+    return Window.partitionBy(*keys).orderBy(F.unix_date(day)).rangeBetween(offset, offset)
+
+
 def number_runs(rows: DataFrame, series: WindowSpec, continues: Column, into: str) -> DataFrame:
     """Give consecutive rows of a series one number for as long as ``continues`` is true."""
     starts = rows.withColumn(into, F.when(continues, 0).otherwise(1))

@@ -9,7 +9,15 @@ from pyspark.sql import DataFrame
 from tailrace.concurrency import map_concurrently
 from tailrace.models.reservoir import quarantine_undated
 from tailrace.plans import quality
-from tailrace.plans.lineage import MARTS, MODELS, RAW_TABLES, STAGES, Model, RawTables
+from tailrace.plans.lineage import (
+    MARTS,
+    MODELS,
+    RAW_TABLES,
+    STAGES,
+    Model,
+    RawTables,
+    publish_views,
+)
 from tailrace.sources.warehouse import Warehouse
 
 
@@ -56,7 +64,7 @@ def build_models(
             rows = warehouse.mart(model.name).read()
         elif model.name == "stg_reservoir_stats":
             quarantine_undated(rows, warehouse)
-        rows.createOrReplaceTempView(model.view_name)
+        publish_views({model.name: rows})
         results = [] if checks is Checks.SKIP else quality.run_checks({model.name: rows})
         outcomes[model.name] = outcome = ModelOutcome(model, rows.count(), tuple(results))
         if checks is not Checks.GATE or not outcome.failed_checks:

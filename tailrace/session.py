@@ -10,7 +10,10 @@ from pyspark.sql import SparkSession
 STARTUP_SETTINGS = {
     "spark.app.name": "tailrace",
     "spark.ui.enabled": "false",
+    # A build is dozens of short jobs. These cut the cost of planning and compiling each of them.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 SQL_SETTINGS = {

@@ -19,6 +19,9 @@ _DIALECT = {
 # A file with quoted line breaks cannot be split, so files are kept small enough for one task.
 _ROWS_PER_FILE = 2_000_000
 
+# What a finished or a stopped export leaves in its folder.
+_EXPORT_FILES = "{part-*.csv,_SUCCESS,_temporary,.*.crc}"
+
 
 def write_csv(rows: DataFrame, folder: str) -> None:
     """Write a folder of CSV files in place of an earlier export.
@@ -26,7 +29,7 @@ def write_csv(rows: DataFrame, folder: str) -> None:
     A folder that holds anything else is refused, so that a mistyped path destroys nothing.
     """
     target = Location(rows.sparkSession, folder)
-    foreign = set(target.matching_names("[!_.]*")) - set(target.matching_names("part-*.csv"))
+    foreign = set(target.matching_names("*")) - set(target.matching_names(_EXPORT_FILES))
     if foreign or target.is_file():
         raise FileExistsError(f"{folder} holds something other than an earlier CSV export")
     writer = rows.write.options(**_DIALECT, maxRecordsPerFile=_ROWS_PER_FILE)

@@ -1,6 +1,7 @@
 """The folder that jobs write to, and where each table lies in it."""
 
 from collections.abc import Iterable
+from urllib.parse import quote
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -77,7 +78,7 @@ class Warehouse:
 
     def quarantine(self, subject: str, load: str) -> Table:
         """Where one load puts the rows that it rejects. A rerun of the load replaces them."""
-        return self.table(f"quarantine/{subject}/load={load}")
+        return self.table(f"quarantine/{subject}/load={quote(load, safe='')}")
 
     def read(self, name: str) -> DataFrame:
         """A raw table's rows; none if nothing has been loaded into it yet."""

@@ -24,17 +24,20 @@ def merge_weekly_stats(pages: DataFrame, warehouse: Warehouse) -> DataFrame:
 
     Each row keeps the version of its record, so an older page that lands late loses to it.
     """
-    table = warehouse.raw(WEEKLY_STATS.name)
+    table, key = warehouse.raw(WEEKLY_STATS.name), list(WEEKLY_STATS.key)
 
     def keep_newest(stored: DataFrame, batch: DataFrame) -> DataFrame:
-        both = union_all([stored, batch])
-        return first_per_group(both, WEEKLY_STATS.key, resources.newest_first())
+        arrived = broadcast_if_few(batch.select(*key))
+        contested = union_all([stored.join(arrived, key, "left_semi"), batch])
+        winners = first_per_group(contested, key, resources.newest_first())
+        return union_all([stored.join(arrived, key, "left_anti"), winners])
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         quarantine = warehouse.quarantine(WEEKLY_STATS.name, f"stream_{batch_id}")
         with materialized(warehouse.spark, batch) as records:
             quarantine.overwrite(resources.rejected(records))
-            table.merge(resources.accepted(records).select("record.*", *VERSION_COLUMNS), keep_newest)
+            versioned = resources.accepted(records).select("record.*", *VERSION_COLUMNS)
+            table.merge(versioned, keep_newest)
 
     drain(resources.decode_records(pages, WEEKLY_STATS), warehouse, "reservoir_stats", apply)
     return table.read().drop(*RECORD_ID)

@@ -8,6 +8,7 @@ from tailrace.functions.dates import utc_date, utc_hour
 from tailrace.ingest import corrections
 from tailrace.ingest.observations import FAILED, NO_DATA, OK, READING_COLUMNS, triage
 from tailrace.ingest.registry import with_station_details
+from tailrace.operators.joins import broadcast_if_few
 from tailrace.operators.merge import union_all
 from tailrace.plans.refresh import rebuild_trends
 from tailrace.sources.scratch import materialized
@@ -59,30 +60,28 @@ def update_fetch_health(
 
 
 def _replace_claimed_days(readings: DataFrame, registry: DataFrame, warehouse: Warehouse) -> None:
-    first_day, end = readings.select(F.min("chunk_from"), F.max("chunk_to")).first()
-    if first_day is None:
-        return
-    # A batch that comes twice is listed twice, which does not change who the newest is.
-    arrived = corrections.claims(readings)
-    ledger = warehouse.table("live/response_claims")
-    ledger.append(arrived)
-    rivals = (
-        ledger.read()
-        .where((F.col("chunk_from") < end) & (F.col("chunk_to") > first_day))
-        .join(arrived.select("station_id").distinct(), "station_id", "left_semi")
-    )
-    won = corrections.deciding_responses(rivals).join(arrived, "response_id", "left_semi")
-
     table = warehouse.raw("precipitation")
-    with materialized(warehouse.spark, won) as won_days:
-        incoming = with_station_details(
-            corrections.standing_readings(readings, won_days), registry
-        ).select(*READING_COLUMNS, F.col("fetched_at").alias("ingested_at"))
+    with materialized(warehouse.spark, _days_won(readings, warehouse)) as days:
+        days = broadcast_if_few(days)
+        standing = with_station_details(corrections.standing_readings(readings, days), registry)
+        incoming = standing.select(*READING_COLUMNS, F.col("fetched_at").alias("ingested_at"))
 
         def replace(stored: DataFrame) -> DataFrame:
-            return union_all([incoming, stored.join(won_days, corrections.STATION_DAY, "left_anti")])
+            return union_all([incoming, stored.join(days, corrections.STATION_DAY, "left_anti")])
 
         if table.exists():
-            table.rewrite(replace, table.periods_of(won_days))
+            table.rewrite(replace, table.periods_of(days))
         else:
             table.overwrite(incoming)
+
+
+def _days_won(readings: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Enter a batch's claims in the ledger, and return the station-days that they now decide."""
+    ledger = warehouse.table("live/response_claims")
+    # A batch that comes twice is entered twice, which does not change who the newest is.
+    ledger.append(corrections.claims(readings))
+    first_day, end = readings.select(F.min("chunk_from"), F.max("chunk_to")).first()
+    nearby = ledger.read().where((F.col("chunk_from") < end) & (F.col("chunk_to") > first_day))
+    arrived = readings.select("station_id", "response_id").distinct()
+    rivals = corrections.claims(nearby).join(arrived, "station_id", "left_semi")
+    return corrections.deciding_responses(rivals).join(arrived, "response_id", "left_semi")

@@ -1,10 +1,19 @@
 """Where builds spend their time: by model or check, by statement and by run."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tailrace.functions.sketches import quantiles
-from tailrace.telemetry.spans import is_end, is_node_end, is_query_end, starts_and_ends
+from tailrace.telemetry.spans import (
+    NODE_PREFIX,
+    SPAN_KEY,
+    by_span,
+    is_end,
+    is_node_end,
+    is_query_end,
+    span_ancestry,
+    starts_and_ends,
+)
 
 
 def slowest_nodes(log: DataFrame) -> DataFrame:
@@ -21,13 +30,38 @@ def slowest_nodes(log: DataFrame) -> DataFrame:
 
 def slowest_statements(log: DataFrame) -> DataFrame:
     """Every finished SQL statement, slowest first and those without both times last."""
-    elapsed = F.unix_millis("end_time_unix_nano") - F.unix_millis("start_time_unix_nano")
-    statements = log.where(is_query_end()).withColumn("ms", elapsed)
+    statements = log.where(is_query_end()).withColumn("ms", _elapsed_ms())
     return _slowest_first(statements).select(
         F.col("span_name").alias("query"), F.col("attributes.query_outcome").alias("outcome"), "ms"
     )
 
 
+def statement_time_by_node(log: DataFrame) -> DataFrame:
+    """The number and time of the SQL statements under each model or check, retries included.
+
+    Statements that ran outside any node, or whose parents were lost, share a null ``node_name``.
+    """
+    statements = by_span(log.where(is_query_end())).agg(F.max(_elapsed_ms()).alias("ms"))
+    nodes = (
+        by_span(log.where(F.col("span_name").startswith(NODE_PREFIX)))
+        .agg(F.min("span_name").alias("node_name"))
+        .withColumnRenamed("span_id", "node_span_id")
+    )
+    node = ["trace_id", "node_span_id"]
+    return (
+        statements.join(span_ancestry(log), SPAN_KEY)
+        .groupBy(*node)
+        .agg(F.count("*").alias("count"), F.sum("ms").alias("sum"), F.max("ms").alias("max"))
+        .join(nodes, node, "left")
+        .groupBy("node_name")
+        .agg(
+            F.sum("count").alias("statements"),
+            F.sum("sum").alias("total_ms"),
+            F.max("max").alias("max_ms"),
+        )
+    )
+
+
 def node_percentiles(log: DataFrame) -> DataFrame:
     """The usual and the tail duration of each model and check, estimated over all builds."""
     duration = "attributes.duration_ms"
@@ -66,6 +100,11 @@ def run_summaries(log: DataFrame) -> DataFrame:
     )
 
 
+def _elapsed_ms() -> Column:
+    """Each time is cut down to whole milliseconds first."""
+    return F.unix_millis("end_time_unix_nano") - F.unix_millis("start_time_unix_nano")
+
+
 def _slowest_first(rows: DataFrame) -> DataFrame:
     """The span id only breaks ties, so that a common duration is not sorted by a single task."""
     return rows.orderBy(F.desc_nulls_last("ms"), "span_id")

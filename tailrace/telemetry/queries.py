@@ -31,5 +31,10 @@ def span_ancestry(spark: SparkSession, data_dir: str) -> DataFrame:
     return spans.span_ancestry(_log(spark, data_dir))
 
 
+def statement_time_by_node(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The time spent in SQL statements, charged to the model or check that caused them."""
+    return durations.statement_time_by_node(_log(spark, data_dir))
+
+
 def _log(spark: SparkSession, data_dir: str) -> DataFrame:
     return InputTables(spark, data_dir).read("run_spans")

@@ -31,10 +31,14 @@ def starts_and_ends(log: DataFrame) -> DataFrame:
     return log.where(F.col("record_type").isin(SPAN_START, SPAN_END))
 
 
+def by_span(log: DataFrame) -> GroupedData:
+    return starts_and_ends(log).where(all_present(SPAN_KEY)).groupBy(*SPAN_KEY)
+
+
 def span_progress(log: DataFrame) -> DataFrame:
     """A row per span, whose ``state`` is ``no_end``, ``no_start`` or, once it has both, null."""
     state = F.when(~F.bool_or(is_end()), "no_end").when(F.bool_and(is_end()), "no_start")
-    return _by_span(log).agg(
+    return by_span(log).agg(
         state.alias("state"),
         F.min("span_name").alias("span_name"),
         F.min("start_time_unix_nano").alias("started_at"),
@@ -43,7 +47,7 @@ def span_progress(log: DataFrame) -> DataFrame:
 
 def span_ancestry(log: DataFrame) -> DataFrame:
     """Each span with the top of its tree and the nearest model or check at or above it."""
-    spans = _by_span(log).agg(
+    spans = by_span(log).agg(
         F.min("parent_span_id").alias("parent"),
         F.bool_or(F.col("span_name").startswith(NODE_PREFIX)).alias("is_marked"),
     )
@@ -55,7 +59,3 @@ def span_ancestry(log: DataFrame) -> DataFrame:
         F.col("depth").cast("int"),
         F.col("first_marked").alias("node_span_id"),
     )
-
-
-def _by_span(log: DataFrame) -> GroupedData:
-    return starts_and_ends(log).where(all_present(SPAN_KEY)).groupBy(*SPAN_KEY)

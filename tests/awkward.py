@@ -180,7 +180,7 @@ def _reservoir_pages(random: Random):
 
 
 def _span_records(random: Random):
-    names = ["Node evaluated (a)", "Node evaluated (b)", "Query executed\n", " Query executed", None]
+    names = ["Node evaluated a", "Node evaluated b", "Query executed\n", " Query executed", None]
     times = [at(0) + timedelta(microseconds=n) for n in (0, 999, 1001, 5_000_000)] + [None]
     for _ in range(500):
         span = random.randrange(40)

@@ -109,4 +109,4 @@ def response(station: str, days: str, body: str | dict | list, **others) -> dict
 
 def page(resource: str, records: str | list, hours: float = 0) -> dict:
     body = records if isinstance(records, str) else json.dumps(records)
-    return {"response_id": next(_serial), "resource": resource, "loaded_at": at(hours), "body": body}
+    return dict(response_id=next(_serial), resource=resource, loaded_at=at(hours), body=body)

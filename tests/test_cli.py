@@ -67,6 +67,18 @@ def test_fetched_catalog_and_resources_are_loaded(run, warehouse, monkeypatch):
     assert warehouse.read("areas_elspot").count() == 2
 
 
+def test_a_gap_is_fetched_and_filled(run, inputs, warehouse, monkeypatch):
+    body = json.dumps({"data": [observed("A", "2024-01-02", 2.0)]})
+    monkeypatch.setattr(
+        "tailrace.commands.http_transport", lambda client_id: lambda url: (200, body)
+    )
+    land(inputs, "precipitation", [reading("A", "2024-01-03", 3.0)])
+    for line in ("import-tables IN WH", "fetch-gaps IN WH --url u", "stream precipitation IN WH"):
+        assert run(line) == 0, line
+    readings = warehouse.read("precipitation").orderBy("reference_time")
+    assert [row.precipitation_mm for row in readings.collect()] == [1.0, 2.0, 3.0]
+
+
 def test_a_query_can_be_saved(spark, run, tmp_path):
     assert run(f"query int_stations IN --save {tmp_path / 'saved'}") == 0
     assert spark.read.parquet(str(tmp_path / "saved")).collect() == [("A", "Station A", "NO1")]

@@ -5,7 +5,8 @@ import re
 import pytest
 
 from tailrace import defaults
-from tailrace.ingest.requests import attempts_at
+from tailrace.ingest.requests import final_answers
+from tailrace.operators.joins import MAX_BROADCAST_ROWS, broadcast_if_few
 from tailrace.query_index import all_queries
 from tailrace.reports import changes
 from tailrace.reports.selection import Selection
@@ -55,6 +56,14 @@ def test_the_trends_scan_the_readings_once_and_share_one_shuffle(spark, awkward_
     assert plan.count("Exchange") == 4
 
 
+def test_keys_are_broadcast_only_up_to_a_counted_limit(spark, plan_of):
+    def joined(count: int) -> str:
+        return plan_of(spark.range(10).join(broadcast_if_few(spark.range(count)), "id"))
+
+    assert "BroadcastHashJoin" in joined(MAX_BROADCAST_ROWS)
+    assert "SortMergeJoin" in joined(MAX_BROADCAST_ROWS + 1)
+
+
 def test_a_body_is_parsed_once(spark, awkward_inputs, plan_of):
     plan = plan_of(QUERIES["flatten_observations"](spark, awkward_inputs.folder))
     assert plan.count("from_json") == 1
@@ -62,7 +71,7 @@ def test_a_body_is_parsed_once(spark, awkward_inputs, plan_of):
 
 def test_a_load_skips_other_ranges_in_the_scan(awkward_inputs, plan_of):
     responses, stations = map(awkward_inputs.read, ["observation_responses", "station_registry"])
-    plan = plan_of(attempts_at(responses, stations, defaults.RELOAD))
+    plan = plan_of(final_answers(responses, stations, defaults.RELOAD))
     assert "EqualTo(chunk_from,2024-12-23)" in plan
 
 

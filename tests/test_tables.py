@@ -117,12 +117,13 @@ def test_awkward_text_survives_csv_and_replaces_an_earlier_export(spark, tmp_pat
     assert bag(read_csv(spark, str(tmp_path / "export"), exported.schema)) == Counter(rows)
 
 
-def test_csv_never_replaces_other_files(spark, tmp_path):
-    (tmp_path / "notes.txt").write_text("keep")
-    for target in (tmp_path, tmp_path / "notes.txt"):
+@pytest.mark.parametrize("name", ["notes.txt", ".hidden"])
+def test_csv_never_replaces_other_files(spark, tmp_path, name):
+    (tmp_path / name).write_text("keep")
+    for target in (tmp_path, tmp_path / name):
         with pytest.raises(FileExistsError):
             write_csv(frame(spark, SCHEMA, STORED), str(target))
-    assert (tmp_path / "notes.txt").read_text() == "keep"
+    assert (tmp_path / name).read_text() == "keep"
 
 
 def test_scratch_rows_lie_in_the_checkpoint_folder_until_their_block_ends(spark):
