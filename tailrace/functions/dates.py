@@ -64,8 +64,8 @@ def monday_of(day: Column | str) -> Column:
 
 
 def iso_week_columns(day: Column | str) -> dict[str, Column]:
-    """ISO 8601 week-year and week, by column name: 2021-01-03 is in week 53 of 2020."""
-    return {"iso_year": F.extract(F.lit("YEAROFWEEK"), day), "iso_week": F.weekofyear(day)}
+    """ISO 8601 year and week, by column name. A week belongs to the year of its Thursday."""
+    return {"iso_year": F.year(F.date_add(monday_of(day), 3)), "iso_week": F.weekofyear(day)}
 
 
 def utc_hour(instant: Column | str) -> Column:

@@ -41,6 +41,8 @@ def pooled_products(groups: DataFrame) -> np.ndarray:
 def solve(products: np.ndarray) -> tuple[np.ndarray, float, bool]:
     """The coefficients, intercept first, their root mean squared error, and if they are unique."""
     size = int(np.sqrt(2 * len(products)))
+    if not np.isfinite(products).all():
+        return np.full(size - 1, np.nan), np.nan, False
     sums = np.zeros((size, size))
     sums[np.triu_indices(size)] = products
     sums += np.triu(sums, 1).T

@@ -9,34 +9,37 @@ from tailrace.reports.selection import Selection, year_label
 
 RECENT_YEARS = 3
 
+LATEST_FILL_COLUMNS = [
+    "el_area",
+    "area_name",
+    "observation_date",
+    "fill_pct",
+    "fill_pct_prev_year",
+    "fill_pct_yoy_change",
+    "fill_status",
+    "hist_median_fill_pct",
+]
+LATEST_PRECIPITATION_COLUMNS = [
+    "el_area",
+    "area_name",
+    "week_start_date",
+    "weekly_precipitation_mm",
+    "precip_mm_prev_year",
+    "precip_yoy_change_mm",
+    "ytd_cumulative_precipitation_mm",
+]
+
 
 def latest_reservoir(reservoir: DataFrame) -> DataFrame:
     """Fill at the latest date of the whole table. An area that lags behind is absent."""
     latest = near_greatest(reservoir, "observation_date")
-    return latest.orderBy("el_area").select(
-        "el_area",
-        "area_name",
-        "observation_date",
-        "fill_pct",
-        "fill_pct_prev_year",
-        "fill_pct_yoy_change",
-        "fill_status",
-        "hist_median_fill_pct",
-    )
+    return latest.select(*LATEST_FILL_COLUMNS).orderBy("el_area")
 
 
 def latest_precipitation(precipitation: DataFrame) -> DataFrame:
     """The weeks that start on the latest day on which any area's week starts."""
     latest = near_greatest(precipitation, "week_start_date")
-    return latest.orderBy("el_area").select(
-        "el_area",
-        "area_name",
-        "week_start_date",
-        "weekly_precipitation_mm",
-        "precip_mm_prev_year",
-        "precip_yoy_change_mm",
-        "ytd_cumulative_precipitation_mm",
-    )
+    return latest.select(*LATEST_PRECIPITATION_COLUMNS).orderBy("el_area")
 
 
 def status_board(reservoir: DataFrame, precipitation: DataFrame) -> DataFrame:

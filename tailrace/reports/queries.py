@@ -7,16 +7,20 @@ pass those to the page functions that these queries call.
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tailrace import defaults
 from tailrace.models import events
 from tailrace.models import queries as models
 from tailrace.models.areas import with_area_name
+from tailrace.models.precipitation import precipitation_trends, weekly_precipitation
+from tailrace.operators.ranking import first_per_group
 from tailrace.plans.build import build_models
 from tailrace.plans.lineage import open_models, stored_marts
 from tailrace.reports import changes, options, overview, precipitation, publish, reservoir
 from tailrace.reports.selection import Selection
 from tailrace.sources.inputs import InputTables
+from tailrace.sources.scratch import materialize
 from tailrace.sources.warehouse import Warehouse
 
 EVERY_AREA = Selection(from_year=defaults.REPORT_FROM_YEAR, to_year=defaults.REPORT_TO_YEAR)
@@ -26,12 +30,16 @@ EVERYTHING = Selection()
 
 def latest_reservoir(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reservoir fill and status at the latest published date."""
-    return overview.latest_reservoir(models.rpt_reservoir_trends(spark, data_dir))
+    trends = models.rpt_reservoir_trends(spark, data_dir)
+    shown = trends.select(*overview.LATEST_FILL_COLUMNS)
+    return overview.latest_reservoir(_last_per_area(shown, "observation_date"))
 
 
 def latest_precipitation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest week's precipitation, against last year and for the year to date."""
-    return overview.latest_precipitation(models.rpt_precipitation_trends(spark, data_dir))
+    trends = models.rpt_precipitation_trends(spark, data_dir)
+    shown = trends.select(*overview.LATEST_PRECIPITATION_COLUMNS)
+    return overview.latest_precipitation(_last_per_area(shown, "week_start_date"))
 
 
 def area_status_board(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,21 +108,24 @@ def precipitation_timeline(
     spark: SparkSession, data_dir: str, selection: Selection = EVERY_AREA
 ) -> DataFrame:
     """Weekly precipitation by date, with its trend, last year's value and the wettest day."""
-    return precipitation.timeline(models.rpt_precipitation_trends(spark, data_dir), selection)
+    trends = _precipitation_trends(spark, data_dir, years=replace(selection, from_year=None))
+    return precipitation.timeline(trends, selection)
 
 
 def precip_yoy_series(
     spark: SparkSession, data_dir: str, selection: Selection = EVERY_AREA
 ) -> DataFrame:
     """The change in weekly precipitation from the year before, where there is one."""
-    return precipitation.year_over_year(models.rpt_precipitation_trends(spark, data_dir), selection)
+    trends = _precipitation_trends(spark, data_dir, years=replace(selection, from_year=None))
+    return precipitation.year_over_year(trends, selection)
 
 
 def precipitation_year_overlay(
     spark: SparkSession, data_dir: str, selection: Selection = EVERY_AREA
 ) -> DataFrame:
     """Weekly and cumulative precipitation of several years laid over one week axis."""
-    return precipitation.year_overlay(models.rpt_precipitation_trends(spark, data_dir), selection)
+    trends = _precipitation_trends(spark, data_dir, years=selection)
+    return precipitation.year_overlay(trends, selection)
 
 
 def precipitation_kpis(
@@ -137,7 +148,7 @@ def top_precipitation_weeks(
     spark: SparkSession, data_dir: str, selection: Selection = EVERY_AREA
 ) -> DataFrame:
     """The twenty wettest weeks per area name."""
-    weeks = events.precipitation_events(models.int_precipitation_weekly(spark, data_dir))
+    weeks = events.precipitation_events(_precipitation_weeks(spark, data_dir, years=selection))
     named = with_area_name(weeks, models.stg_areas(spark, data_dir))
     return changes.top_precipitation_weeks(named, selection)
 
@@ -215,3 +226,19 @@ def publish_report_pages(
     warehouse = Warehouse.working_copy(inputs)
     build_models(inputs, warehouse)
     return publish.write_pages(stored_marts(warehouse), warehouse, selection)
+
+
+def _precipitation_weeks(spark: SparkSession, data_dir: str, years: Selection) -> DataFrame:
+    readings = models.stg_precipitation(spark, data_dir)
+    return weekly_precipitation(readings.where(years.has_day("observation_date")))
+
+
+def _precipitation_trends(spark: SparkSession, data_dir: str, years: Selection) -> DataFrame:
+    """The trends from the readings of some years. Figures that look further back are cut short."""
+    weeks = _precipitation_weeks(spark, data_dir, years)
+    return precipitation_trends(weeks, models.stg_areas(spark, data_dir))
+
+
+def _last_per_area(trends: DataFrame, day: str) -> DataFrame:
+    """The only rows that can be the latest, stored so that the trends are computed just once."""
+    return materialize(first_per_group(trends, ["el_area"], [F.desc(day)]))

@@ -1,6 +1,8 @@
 """The choice of area and years that the report pages share."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,12 +24,11 @@ class Selection:
         return rows.where(name.isNotNull() if self.area_name is None else name == self.area_name)
 
     def has_year(self) -> Column:
-        condition = F.lit(True)
-        if self.from_year is not None:
-            condition &= F.col("iso_year") >= self.from_year
-        if self.to_year is not None:
-            condition &= F.col("iso_year") <= self.to_year
-        return condition
+        return self._within_years(F.col("iso_year"), start_of=lambda year: year)
+
+    def has_day(self, day: str) -> Column:
+        """``has_year`` for daily rows, as a plain date range that a scan can skip by."""
+        return self._within_years(F.col(day), lambda year: date.fromisocalendar(year, 1, 1))
 
     def rows(self, rows: DataFrame) -> DataFrame:
         return self.of_areas(rows).where(self.has_year())
@@ -49,6 +50,14 @@ class Selection:
             return named.groupBy("area_name").agg(*figures)
         return named.select(F.lit(self.area_name).alias("area_name"), *figures)
 
+    def _within_years(self, value: Column, start_of: Callable[[int], int | date]) -> Column:
+        condition = F.lit(True)
+        if self.from_year is not None:
+            condition &= value >= start_of(self.from_year)
+        if self.to_year is not None:
+            condition &= value < start_of(self.to_year + 1)
+        return condition
+
 
 def year_label() -> Column:
     """``iso_year`` as text, so that a chart draws a series per year rather than a scale."""

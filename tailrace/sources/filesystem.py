@@ -59,7 +59,7 @@ class Location:
         return getattr(self._jvm, f"org.apache.hadoop.fs.{class_name}")
 
     def _glob(self, pattern: str):
-        return self._fs.globStatus(self._path.suffix(f"/{pattern}")) or []
+        return self._fs.globStatus(self._hadoop("Path")(self._path, pattern)) or []
 
 
 class OwnFolder(Location):

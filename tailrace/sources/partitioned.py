@@ -72,7 +72,7 @@ class PartitionedTable(Table):
         # Rebalancing gives few files per period and splits a large period over many tasks.
         column = self.grain.column
         dated = rows.withColumn(column, self.grain.period_of(self.day)).hint("rebalance", column)
-        dated.write.option("partitionOverwriteMode", "static").parquet(folder, mode, column)
+        self._writer(dated).option("partitionOverwriteMode", "static").parquet(folder, mode, column)
         if not Location(self.spark, folder).has_match(f"{column}=*"):
             self._write_empty(rows, folder, UNDATED)
 

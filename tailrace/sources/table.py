@@ -9,9 +9,10 @@ from that copy and the next write finishes the overwrite. A table has one writer
 import json
 from collections.abc import Callable
 from datetime import date
+from secrets import randbelow
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from tailrace.functions.dates import DateRange
@@ -151,7 +152,15 @@ class Table:
         return (reader.schema(schema) if schema else reader).parquet(folder)
 
     def _write(self, rows: DataFrame, folder: str, mode: str) -> None:
-        rows.write.parquet(folder, mode)
+        self._writer(rows).parquet(folder, mode)
+
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        """A writer that commits only its own files.
+
+        Appends share ``_temporary/<attempt id>``. Under the default id, the rerun of a stopped
+        append would commit the finished tasks of both runs.
+        """
+        return rows.write.option("mapreduce.job.application.attempt.id", 1 + randbelow(2**31 - 1))
 
     def _confined(self, rows: DataFrame, periods: Periods) -> DataFrame:
         return rows

@@ -1,5 +1,6 @@
 """The folder that jobs write to, and where each table lies in it."""
 
+import logging
 from collections.abc import Iterable
 from urllib.parse import quote
 
@@ -18,6 +19,8 @@ from tailrace.sources.schemas import TABLE_SCHEMAS
 from tailrace.sources.scratch import scratch_folder
 from tailrace.sources.table import Table
 
+log = logging.getLogger(__name__)
+
 # The raw tables that grow with time, and the day that places a row in a partition.
 _RAW_TABLE_DAYS = {
     "precipitation": lambda: F.col("reference_time"),
@@ -26,7 +29,7 @@ _RAW_TABLE_DAYS = {
 
 
 class Warehouse:
-    """Tables under ``root``, by area: ``raw``, ``marts``, ``live``, ``quarantine`` and so on.
+    """Tables under ``root``, in ``raw``, ``marts``, ``live``, ``quarantine`` and so on.
 
     New tables that grow with time are partitioned by ``grain``, unless that is ``None``.
     """
@@ -85,6 +88,7 @@ class Warehouse:
         table = self.raw(name)
         if table.exists():
             return table.read()
+        log.warning("%s does not exist and is read as empty", table.path)
         return literal_rows(self.spark, [], TABLE_SCHEMAS[name])
 
     def row_counts(self, names: Iterable[str]) -> DataFrame:

@@ -1,22 +1,20 @@
 """Tables kept current from the streams of reservoir pages and weekly reservoir rows."""
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tailrace.functions.conditions import all_present
-from tailrace.functions.dates import DateRange
 from tailrace.ingest import reservoir as resources
 from tailrace.ingest.inference import RECORD_ID
 from tailrace.ingest.reservoir import VERSION_COLUMNS, WEEKLY_STATS
 from tailrace.models.reservoir import BAND_COLUMNS, dated_weeks, with_bands, with_fill_status
 from tailrace.models.staging import stage_bands, stage_reservoir_stats
+from tailrace.operators.joins import broadcast_if_few
 from tailrace.operators.merge import replace_by_key, union_all
 from tailrace.operators.ranking import first_per_group
 from tailrace.sources.scratch import materialized
 from tailrace.sources.warehouse import Warehouse
-from tailrace.streaming.runner import drain
+from tailrace.streaming.runner import BATCH_ID, drain
 
 
 def merge_weekly_stats(pages: DataFrame, warehouse: Warehouse) -> DataFrame:
@@ -47,41 +45,43 @@ def update_status_changes(stats: DataFrame, bands: DataFrame, warehouse: Warehou
     """Keep a table of the weeks in which an area's fill status changed, and return it.
 
     Weeks without a fill or a whole band are passed over, so that missing data raises no alert.
-    A late week takes its place by date and may add or withdraw changes from there on.
+    A late week takes its place by date, and may add or withdraw the change of the week after it.
     """
-    day = F.col("observation_date")
+    day, key = F.col("observation_date"), ["el_area", "observation_date"]
     statuses = warehouse.table("live/fill_statuses", dated_by=day)
     changes = warehouse.table("live/fill_status_changes", dated_by=day)
 
+    def upsert(stored: DataFrame, batch: DataFrame) -> DataFrame:
+        return replace_by_key(stored, batch, key)
+
+    def keep_changes(stored: DataFrame, steps: DataFrame) -> DataFrame:
+        return upsert(stored, steps).where(F.col("fill_status") != F.col("previous_status"))
+
     def apply(batch: DataFrame, batch_id: int) -> None:
-        with materialized(warehouse.spark, batch) as arrived:
-            statuses.merge(
-                arrived, lambda old, new: replace_by_key(old, new, ["el_area", "observation_date"])
-            )
+        stamped = batch.withColumn(BATCH_ID, F.lit(batch_id).cast("bigint"))
+        with materialized(warehouse.spark, stamped) as arrived:
+            statuses.merge(arrived, upsert)
             areas = arrived.select("el_area").distinct()
-            current = status_changes(statuses.read().join(areas, "el_area", "left_semi"))
-            if batch_id == 0:
-                changes.overwrite(current)
-            elif since := arrived.select(F.min(day)).first()[0]:
-                (latest,) = statuses.read().select(F.max(day)).first()
-                affected = DateRange(since, latest + timedelta(days=1))
-                changes.replace_days(current.where(affected.contains(day)), affected, scope=areas)
+            history = statuses.read().join(areas, "el_area", "left_semi")
+            changes.merge(_affected_steps(history, batch_id), keep_changes)
 
     banded = with_bands(dated_weeks(stage_reservoir_stats(stats)), stage_bands(bands))
     stream = with_fill_status(banded.where(all_present(["fill_pct", *BAND_COLUMNS])))
-    stream = stream.select("el_area", day, "fill_status", "fill_pct")
-    drain(stream, warehouse, "fill_status_changes", apply)
+    drain(stream.select(*key, "fill_status", "fill_pct"), warehouse, "fill_status_changes", apply)
     return changes.read()
 
 
-def status_changes(statuses: DataFrame) -> DataFrame:
-    """The weeks whose status differs from that of the area's week before, however long ago."""
+def _affected_steps(statuses: DataFrame, batch_id: int) -> DataFrame:
+    """The weeks of a batch and those that follow them, each with the area's week before it."""
     series = Window.partitionBy("el_area").orderBy("observation_date")
-    return statuses.select(
+    is_new = F.col(BATCH_ID) == batch_id
+    steps = statuses.select(
         "el_area",
         "observation_date",
         F.lag("observation_date").over(series).alias("previous_date"),
         F.lag("fill_status").over(series).alias("previous_status"),
         "fill_status",
         "fill_pct",
-    ).where(F.col("fill_status") != F.col("previous_status"))
+        (is_new | F.lag(is_new).over(series)).alias("is_affected"),
+    )
+    return steps.where("is_affected").drop("is_affected")

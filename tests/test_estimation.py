@@ -143,13 +143,18 @@ def test_fill_response_is_the_least_squares_solution(spark, data_dir):
     assert actual and actual == expected
 
 
-def test_a_constant_or_dependent_feature_leaves_the_fit_open(spark):
-    second_feature = {"free": lambda x: x * x, "zero": lambda x: 0.0, "tied": lambda x: 3 * x + 0.1}
+def test_a_constant_dependent_or_overflowing_feature_leaves_the_fit_open(spark):
+    second_feature = {
+        "free": lambda x: x * x,
+        "zero": lambda x: 0.0,
+        "tied": lambda x: 3 * x + 0.1,
+        "huge": lambda x: 1e200 * x * x,
+    }
     rows = [(g, n / 10, of(n / 10), n % 3) for g, of in second_feature.items() for n in range(60)]
     table = frame(spark, "g string, a double, b double, y double", rows)
     sums = least_squares.cross_products(table, ["g"], ["a", "b"], "y")
     verdicts = sums.select("g", least_squares.fit("products")["is_unique"])
-    assert dict(verdicts.collect()) == {"free": True, "zero": False, "tied": False}
+    assert dict(verdicts.collect()) == {"free": True, "zero": False, "tied": False, "huge": False}
 
 
 def test_the_forecast_covers_its_weeks_and_beats_repeating_last_week(spark, data_dir, supplied):

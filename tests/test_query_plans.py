@@ -75,6 +75,12 @@ def test_a_load_skips_other_ranges_in_the_scan(awkward_inputs, plan_of):
     assert "EqualTo(chunk_from,2024-12-23)" in plan
 
 
+def test_selected_years_reach_the_scan_of_the_readings(spark, awkward_inputs, plan_of):
+    plan = plan_of(QUERIES["precipitation_year_overlay"](spark, awkward_inputs.folder))
+    assert "GreaterThanOrEqual(reference_time,2018-12-31)" in plan
+    assert "LessThan(reference_time,2024-12-30)" in plan
+
+
 def test_rankings_are_cut_before_the_shuffle(spark, awkward_inputs, plan_of):
     plan = plan_of(QUERIES["top_reservoir_changes"](spark, awkward_inputs.folder))
     assert re.search(r"WindowGroupLimit .* 20, Partial", plan)

@@ -3,6 +3,7 @@ from collections import Counter
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -10,9 +11,9 @@ from tailrace.functions.dates import DateRange
 from tailrace.operators.checks import require_not_null
 from tailrace.operators.merge import replace_by_key
 from tailrace.sources.csv import read_csv, write_csv
-from tailrace.sources.partitioned import Grain, open_dated_table
+from tailrace.sources.partitioned import Grain, PartitionedTable, open_dated_table
 from tailrace.sources.scratch import materialized, scratch_root
-from tests.builders import day, frame
+from tests.builders import arrow_table, day, frame
 from tests.compare import bag
 
 SCHEMA = "key string, day date"
@@ -75,6 +76,17 @@ def test_a_stop_after_the_old_files_are_gone_loses_nothing(spark, reopen):
     assert bag(spark.read.parquet(table.path), "key", "day") == RELOADED
 
 
+def test_the_task_output_of_a_stopped_append_is_not_added_by_its_rerun(spark, reopen):
+    table, new_day = reopen(), [("a", day("2024-02-01"))]
+    partition = "period_month=2024-02-01" if isinstance(table, PartitionedTable) else ""
+    leftovers = Path(table.path, "_temporary/0/task_stopped", partition)
+    leftovers.mkdir(parents=True)
+    pq.write_table(arrow_table(SCHEMA, new_day), leftovers / "part-stopped.parquet")
+
+    table.replace_days(frame(spark, SCHEMA, new_day), DateRange.parse("2024-02-01/2024-02-02"))
+    assert bag(table.read()) == Counter(STORED + SPARED + new_day)
+
+
 def test_a_new_column_reaches_every_file(spark, reopen):
     batch = frame(spark, f"{SCHEMA}, extra int", [(*SPARED[0], 7)])
     reopen().merge(batch, lambda stored, new: replace_by_key(stored, new, ["key", "day"]))
