@@ -12,7 +12,7 @@ from tailrace import commands
 from tailrace.functions.dates import DateRange
 from tailrace.plans.build import Checks
 from tailrace.query_index import all_queries
-from tailrace.session import build_session
+from tailrace.session import build_session, size_shuffles
 from tailrace.sources.inputs import InputTables
 from tailrace.sources.partitioned import Grain
 from tailrace.sources.warehouse import Warehouse
@@ -90,5 +90,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
         options["inputs"] = InputTables(spark, options["inputs"])
     if "warehouse" in options:
         options["warehouse"] = Warehouse(spark, options["warehouse"], _GRAINS[options.pop("grain")])
+    folders = [options[name] for name in ("inputs", "warehouse") if name in options]
+    size_shuffles(spark, sum(folder.size_in_bytes() for folder in folders))
     command = options.pop("command")
     return 0 if command(**options) else 1

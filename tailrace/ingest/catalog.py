@@ -108,7 +108,7 @@ def publish_listing(
     if catalog.failed:
         return chosen
     listing = warehouse.table("stations/listing")
-    listing.overwrite(chosen.orderBy(F.asc_nulls_first("el_area"), "name"))
+    listing.overwrite(chosen.orderBy(F.asc_nulls_first("el_area"), "name", "id"))
     warehouse.table("stations/counts").overwrite(count_by_area(listing.read()))
     return listing.read()
 

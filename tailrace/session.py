@@ -24,6 +24,8 @@ SQL_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A reading takes two or three bytes in Parquet, so a small file is already worth splitting.
     "spark.sql.files.openCostInBytes": "256k",
+    # A year's response is some 80 kB, which in batches of 4,096 would take 300 MB per task.
+    "spark.sql.parquet.columnarReaderBatchSize": "1024",
     # Streams accept rows however late they come, so their state has to live off the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -31,6 +33,10 @@ SQL_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# Rows take several times their Parquet size in a shuffle.
+_INPUT_BYTES_PER_SHUFFLE_PARTITION = 32 * 2**20
+_MAX_SHUFFLE_PARTITIONS = 200_000
+
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. SQL settings given here or by the cluster are left as they are."""
@@ -40,3 +46,11 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
         if not configured.contains(name) and name not in (settings or {}):
             spark.conf.set(name, value)
     return spark
+
+
+def size_shuffles(spark: SparkSession, input_bytes: int) -> None:
+    """Fit the number of shuffle partitions to the input, unless it has been configured."""
+    setting = "spark.sql.shuffle.partitions"
+    if not spark.sparkContext.getConf().contains(setting):
+        wanted = min(input_bytes // _INPUT_BYTES_PER_SHUFFLE_PARTITION, _MAX_SHUFFLE_PARTITIONS)
+        spark.conf.set(setting, max(wanted, spark.sparkContext.defaultParallelism))

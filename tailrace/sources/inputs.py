@@ -20,8 +20,9 @@ class InputTables:
         return f"{self.folder}/{table}.parquet"
 
     def size_in_bytes(self, *tables: str) -> int:
-        """The size of those of the tables that are present."""
-        return Location(self.spark, self.folder).size_of_matches(f"{{{','.join(tables)}}}.parquet")
+        """The size of some tables, or of all. One that is absent counts as nothing."""
+        names = ",".join(tables or TABLE_SCHEMAS)
+        return Location(self.spark, self.folder).size_of_matches(f"{{{names}}}.parquet")
 
     def read(self, table: str) -> DataFrame:
         rows = self.spark.read.schema(TABLE_SCHEMAS[table]).parquet(self.path(table))

@@ -47,7 +47,7 @@ class Warehouse:
         Its grain suits the size of the inputs. Inputs too small to partition, under a gigabyte in
         all, are copied as files.
         """
-        grain = Grain.for_size(inputs.size_in_bytes(*TABLE_SCHEMAS))
+        grain = Grain.for_size(inputs.size_in_bytes())
         warehouse = cls(inputs.spark, scratch_folder(inputs.spark, "warehouse"), grain)
         if grain:
             warehouse.import_tables(inputs, tables)
@@ -91,6 +91,10 @@ class Warehouse:
         log.warning("%s does not exist and is read as empty", table.path)
         return literal_rows(self.spark, [], TABLE_SCHEMAS[name])
 
+    def size_in_bytes(self) -> int:
+        """The size of the raw tables."""
+        return Location(self.spark, self.root).size_of_matches("raw")
+
     def row_counts(self, names: Iterable[str]) -> DataFrame:
         """Count raw tables. One that cannot be read gets an ``error`` and stops no other."""
 

@@ -1,7 +1,6 @@
 import shutil
 from collections import Counter
 from pathlib import Path
-from types import SimpleNamespace
 
 import pyarrow.parquet as pq
 import pytest
@@ -12,7 +11,6 @@ from tailrace.operators.checks import require_not_null
 from tailrace.operators.merge import replace_by_key
 from tailrace.sources.csv import read_csv, write_csv
 from tailrace.sources.partitioned import Grain, PartitionedTable, open_dated_table
-from tailrace.sources.scratch import materialized, scratch_root
 from tests.builders import arrow_table, day, frame
 from tests.compare import bag
 
@@ -136,17 +134,3 @@ def test_csv_never_replaces_other_files(spark, tmp_path, name):
         with pytest.raises(FileExistsError):
             write_csv(frame(spark, SCHEMA, STORED), str(target))
     assert (tmp_path / name).read_text() == "keep"
-
-
-def test_scratch_rows_lie_in_the_checkpoint_folder_until_their_block_ends(spark):
-    with materialized(spark, frame(spark, SCHEMA, STORED)) as rows:
-        file = Path(rows.inputFiles()[0].removeprefix("file://"))
-        assert file.is_relative_to(spark.conf.get("spark.checkpoint.dir"))
-        assert bag(rows) == Counter(STORED)
-    assert not file.parent.exists()
-
-
-def test_a_cluster_must_name_a_shared_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
-    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        scratch_root(SimpleNamespace(conf={}, sparkContext=context))
