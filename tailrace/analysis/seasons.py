@@ -64,7 +64,7 @@ def filling_seasons(weeks: DataFrame) -> DataFrame:
             F.col("low.fill_pct").alias("low_fill_pct"),
             day.alias("peak_date"),
             fill.alias("peak_fill_pct"),
-            exact.difference(fill, "low.fill_pct", PERCENT_PLACES).alias("rise"),
+            exact.difference("fill_pct", "low.fill_pct", PERCENT_PLACES).alias("rise"),
         )
     )
     return first_per_group(rises.where(F.col("rise") > 0), season, [F.desc("rise"), "peak_date"])

@@ -6,7 +6,6 @@ from math import tau
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tailrace.functions import exact
 from tailrace.functions.conditions import all_present, clamp
 from tailrace.functions.dates import WEEKS_IN_YEAR
 from tailrace.models.precipitation import with_earlier_totals
@@ -71,7 +70,7 @@ def forecast_fill(
         upcoming = upcoming.join(areas.select("el_area", own.alias("own")), "el_area", "left")
         common = F.lit(least_squares.solve(pooled)[0])
         change = least_squares.predict(F.coalesce("own", common), features)
-    predicted = exact.rounded(clamp(F.col("previous_fill_pct") + change, 0, 100), PERCENT_PLACES)
+    predicted = F.round(clamp(F.col("previous_fill_pct") + change, 0, 100), PERCENT_PLACES)
     return upcoming.select(
         "el_area",
         "observation_date",

@@ -25,8 +25,7 @@ def seasonal_profiles(reservoir_weeks: DataFrame) -> DataFrame:
     weeks = reservoir_weeks.where(
         F.col("fill_pct").isNotNull() & F.col("iso_week").between(1, WEEKS_IN_YEAR)
     )
-    # Whole units add up the same in any order, so equal histories give equal profiles.
-    mean = exact.from_units(F.avg(exact.units("fill_pct", PERCENT_PLACES)), PERCENT_PLACES)
+    mean = exact.unrounded_mean("fill_pct", PERCENT_PLACES)
     by_week = F.sort_array(F.collect_list(F.struct("iso_week", "fill")))
     return (
         weeks.groupBy("el_area", "iso_week")

@@ -5,6 +5,9 @@ plain floating-point arithmetic would land on either side of them depending on r
 helpers count a value in whole *units* of its last decimal instead (7.3 is 73 tenths). Doubles add
 whole numbers without error up to about 10**15, at a fraction of the cost of ``DecimalType``, and
 beyond that they lose last digits rather than overflow.
+
+A value is given as a column name or SQL expression. The formulas are SQL text because nearly every
+plan holds many of them, and text reaches the JVM in one call where operators take dozens.
 """
 
 from pyspark.sql import Column, WindowSpec
@@ -14,105 +17,90 @@ from pyspark.sql import functions as F
 # away from zero, and is far too little to move any other quotient of whole numbers past a tie.
 _LAST_BIT_UP = 1 + 2.0**-52
 
-_MILLION = 1e6
-_REMAINDER_PLACES = 18
-_REMAINDERS_PER_MILLIONTH = 1e12
-
-
-def units(value: Column | str, places: int) -> Column:
-    """A value that has at most ``places`` decimals, as a whole number of its last decimal."""
-    return F.rint(_column(value) * 10.0**places)
-
-
-def from_units(count: Column, places: int) -> Column:
-    """The inverse of ``units``. Adding zero turns a negative zero into a plain one."""
-    return count / 10.0**places + 0.0
-
 
-def rounded(value: Column | str, places: int) -> Column:
+def rounded(value: str, places: int) -> Column:
     """Any double, rounded by its shortest decimal spelling: 1.005 becomes 1.01."""
-    return from_units(_rounded_units(_column(value), places), places)
+    return _from_units(_rounded_units(value, places), places)
 
 
-def percent(fraction: Column | str, places: int) -> Column:
+def percent(fraction: str, places: int) -> Column:
     """100 times a fraction, rounded: 0.62345 becomes 62.35 at two places."""
-    return from_units(_rounded_units(_column(fraction), places + 2), places)
+    return _from_units(_rounded_units(fraction, places + 2), places)
 
 
-def difference(left: Column | str, right: Column | str, places: int) -> Column:
+def difference(left: str, right: str, places: int) -> Column:
     """``left - right`` for values that have at most ``places`` decimals."""
-    return from_units(units(_column(left) - _column(right), places), places)
+    return _from_units(F.expr(f"{_units(left, places)} - {_units(right, places)}"), places)
 
 
-def share_in_percent(part: Column | str, whole: Column | str, places: int, to: int) -> Column:
+def share_in_percent(part: str, whole: str, places: int, to: int) -> Column:
     """``100 * part / whole`` at ``to`` decimals; null when ``whole`` is zero."""
-    quotient = F.try_divide(units(part, places) * 10.0 ** (to + 2), units(whole, places))
-    return _round_units(quotient, to, to)
+    quotient = f"try_divide({_units(part, places)} * 1e{to + 2}, {_units(whole, places)})"
+    return _round_units(F.expr(quotient), to)
 
 
-def total(
-    value: Column | str, places: int, to: int | None = None, over: WindowSpec | None = None
-) -> Column:
+def total(value: str, places: int, to: int | None = None, over: WindowSpec | None = None) -> Column:
     """The sum of values that have ``places`` decimals, optionally rounded ``to`` fewer."""
-    return _round_units(_windowed(F.sum(units(value, places)), over), places, to)
+    return _round_units(_aggregate("sum", value, places, over), places, to)
 
 
-def mean(
-    value: Column | str, places: int, to: int | None = None, over: WindowSpec | None = None
-) -> Column:
+def mean(value: str, places: int, to: int | None = None, over: WindowSpec | None = None) -> Column:
     """The mean of values that have ``places`` decimals, at as many decimals or ``to`` fewer."""
-    return _round_units(_windowed(F.avg(units(value, places)), over), places, to)
+    return _round_units(_aggregate("avg", value, places, over), places, to)
 
 
-def median(value: Column | str, places: int, over: WindowSpec | None = None) -> Column:
+def unrounded_mean(value: str, places: int) -> Column:
+    """The mean to the last bit, and the same in whatever order the values come."""
+    return _from_units(_aggregate("avg", value, places), places)
+
+
+def median(value: str, places: int, over: WindowSpec | None = None) -> Column:
     """The unrounded median. It holds a group's distinct values, so groups must be bounded."""
-    return from_units(_windowed(F.median(units(value, places)), over), places)
+    return _from_units(_aggregate("median", value, places, over), places)
 
 
-def summands(value: Column | str) -> tuple[Column, Column]:
+def summands(value: str) -> tuple[Column, Column]:
     """Split an unrounded double into whole millionths and a remainder, both of which add exactly.
 
-    Only a value with more than six decimals has a remainder and pays for a decimal conversion.
-    ``rounded_sum`` puts the sums of the two parts together again.
+    Only a value with more than six decimals has a remainder, in units of its 18th, and pays for a
+    decimal conversion. ``rounded_sum`` puts the sums of the two parts together again.
     """
-    value = _column(value)
-    millionths = F.rint(value * _MILLION)
-    coarse = millionths / _MILLION
-    decimal = f"decimal(37, {_REMAINDER_PLACES})"
-    remainder = (value.try_cast(decimal) - coarse.try_cast(decimal)).cast("double")
-    has_remainder = coarse != value
-    return millionths, F.coalesce(
-        F.when(has_remainder, units(remainder, _REMAINDER_PLACES)), F.lit(0.0)
-    )
-
-
-def rounded_sum(
-    millionths: Column, remainder: Column, places: int, divisor: Column | int = 1
-) -> Column:
+    millionths = _units(value, 6)
+    coarse = f"{millionths} / 1e6"
+    rest = f"try_cast({value} AS decimal(37, 18)) - try_cast({coarse} AS decimal(37, 18))"
+    remainder = f"if({coarse} = ({value}), 0, coalesce({_units(rest, 18)}, 0))"
+    return F.expr(millionths), F.expr(remainder)
+
+
+def rounded_sum(millionths: str, remainder: str, places: int, divisor: str = "1") -> Column:
     """Summed ``summands``, divided by a whole ``divisor`` and rounded to under six places."""
-    carry = remainder / _REMAINDERS_PER_MILLIONTH
+    carry = f"({remainder}) / 1e12"
     # Every tie lies on a whole millionth, so cutting toward zero never crosses one.
-    cut = millionths + F.when(millionths + carry >= 0, F.floor(carry)).otherwise(F.ceil(carry))
-    return _round_units(cut / (divisor * 10.0 ** (6 - places)), places, places)
+    cut = f"({millionths}) + if(({millionths}) + {carry} >= 0, floor({carry}), ceil({carry}))"
+    return _round_units(F.expr(f"({cut}) / (({divisor}) * 1e{6 - places})"), places)
 
 
-def _rounded_units(value: Column, places: int) -> Column:
-    """Spark's ``round`` is exact but goes through text, so it only decides the near ties."""
-    scaled = value * 10.0**places
-    nearest = F.rint(scaled)
-    return F.when(F.abs(scaled - nearest) < 0.49, nearest).otherwise(
-        units(F.round(value, places), places)
-    )
+def _units(value: str, places: int) -> str:
+    return f"rint(({value}) * 1e{places})"
 
 
-def _round_units(quotient: Column, places: int, to: int | None) -> Column:
-    to = places if to is None else to
-    return from_units(F.rint(quotient / 10.0 ** (places - to) * _LAST_BIT_UP), to)
+def _rounded_units(value: str, places: int) -> Column:
+    """Spark's own rounding is exact but goes through text, so it only decides the near ties."""
+    nearest, by_text = _units(value, places), _units(f"round({value}, {places})", places)
+    return F.expr(f"if(abs(({value}) * 1e{places} - {nearest}) < 0.49, {nearest}, {by_text})")
 
 
-def _windowed(aggregate: Column, window: WindowSpec | None) -> Column:
-    return aggregate if window is None else aggregate.over(window)
+def _aggregate(function: str, value: str, places: int, over: WindowSpec | None = None) -> Column:
+    units = F.expr(f"{function}({_units(value, places)})")
+    return units if over is None else units.over(over)
 
 
-def _column(value: Column | str) -> Column:
-    return F.col(value) if isinstance(value, str) else value
+def _round_units(quotient: Column, places: int, to: int | None = None) -> Column:
+    if to is not None:
+        quotient, places = quotient / 10.0 ** (places - to), to
+    return _from_units(F.rint(quotient * _LAST_BIT_UP), places)
+
+
+def _from_units(count: Column, places: int) -> Column:
+    """Adding zero turns a negative zero into a plain one."""
+    return count / 10.0**places + 0.0

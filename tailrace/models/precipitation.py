@@ -29,7 +29,7 @@ MOVING_AVERAGE_WEEKS = 12
 def reading_tallies(readings: DataFrame) -> DataFrame:
     """Each verified reading as an unrounded tally of its station's week."""
     day, millimetres = F.col("observation_date"), F.col("precipitation_mm")
-    millionths, remainder = exact.summands(millimetres)
+    millionths, remainder = exact.summands("precipitation_mm")
     return readings.where("is_verified").select(
         "el_area",
         "station_id",
@@ -57,8 +57,7 @@ def add_tallies(tallies: DataFrame) -> DataFrame:
 
 def round_tallies(tallies: DataFrame) -> DataFrame:
     """Added tallies as published station weeks."""
-    sums = F.col("millionths"), F.col("remainder")
-    count = F.col("days_with_data")
+    sums, count = ("millionths", "remainder"), "days_with_data"
     return tallies.withColumns(iso_week_columns("monday")).select(
         "el_area",
         "station_id",

@@ -46,9 +46,9 @@ def test_single_values_are_rounded_by_their_decimal_spelling(spark):
 def test_sums_and_means_of_unrounded_values_are_exact(spark):
     random = Random(2)
     groups = [hard_values(random, random.randint(1, 4)) for _ in range(5000)]
-    sums = [F.sum(part) for part in exact.summands("v")]
-    figures = exact.rounded_sum(*sums, 1), exact.rounded_sum(*sums, 1, divisor=F.count("*"))
-    for group, total, mean in grouped(spark, groups).agg(*figures).collect():
+    sums = grouped(spark, groups).agg(*map(F.sum, exact.summands("v")), F.count("*"))
+    figures = exact.rounded_sum("a", "b", 1), exact.rounded_sum("a", "b", 1, divisor="n")
+    for group, total, mean in sums.toDF("g", "a", "b", "n").select("g", *figures).collect():
         true_total = sum(map(spelled, groups[group]))
         assert total == half_away(true_total, 1)
         assert mean == half_away(true_total / len(groups[group]), 1)
