@@ -52,6 +52,7 @@ _OPTIONS = {
     "save": dict(help="new folder to write the rows to, as Parquet"),
     "days": dict(required=True, type=DateRange.parse, help="FROM/TO, the last day excluded"),
     "run_date": dict(type=date.fromisoformat, help="today by default"),
+    "pages_since": dict(type=date.fromisoformat, help="skip reservoir pages landed before a day"),
     "areas": dict(help="comma-separated area codes; all by default"),
     "area_name": dict(help="every named area by default"),
     "from_year": dict(type=int),

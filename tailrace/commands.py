@@ -74,9 +74,12 @@ def export_precipitation(
     return _print_failures(precipitation.export_range(inputs, output, days, areas).failures)
 
 
-def load_reservoir(inputs: InputTables, warehouse: Warehouse, keep_new_fields: bool) -> bool:
+def load_reservoir(
+    inputs: InputTables, warehouse: Warehouse, pages_since: date | None, keep_new_fields: bool
+) -> bool:
     """Load the four landed reservoir resources and print the tables' row counts."""
-    reservoir.load_resources(inputs.read("reservoir_responses"), warehouse, keep_new_fields)
+    landed = reservoir.landed_pages(inputs, pages_since)
+    reservoir.load_resources(landed, warehouse, keep_new_fields)
     counts = warehouse.row_counts(resource.name for resource in reservoir.RESOURCES)
     counts.show(truncate=False)
     return counts.where("error is not null").isEmpty()
@@ -105,10 +108,12 @@ def check(warehouse: Warehouse) -> bool:
     return quality.report(quality.store_failures(open_models(warehouse, warehouse), warehouse))
 
 
-def daily(inputs: InputTables, warehouse: Warehouse, run_date: date | None) -> bool:
+def daily(
+    inputs: InputTables, warehouse: Warehouse, run_date: date | None, pages_since: date | None
+) -> bool:
     """Load the reservoir resources and yesterday's readings, then rebuild and check all models."""
     now = datetime.now(UTC)
-    run = refresh.run_daily(inputs, warehouse, run_date or now.date(), now)
+    run = refresh.run_daily(inputs, warehouse, run_date or now.date(), now, pages_since)
     return _print_failures(run.batch.failures)
 
 

@@ -1,6 +1,7 @@
 """Load the reservoir service's resources from landed pages into the raw tables."""
 
 from dataclasses import dataclass
+from datetime import UTC, date, datetime, time
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from tailrace.ingest.inference import RECORD_ID, infer_records
 from tailrace.operators.merge import replace_by_key
 from tailrace.operators.ranking import first_per_group
 from tailrace.operators.strict_json import decode_json
+from tailrace.sources.inputs import InputTables
 from tailrace.sources.scratch import materialized
 from tailrace.sources.warehouse import Warehouse
 
@@ -56,6 +58,14 @@ AREAS = Resource("areas", _AREA_FIELDS, key=(), is_merged=False)
 RESOURCES = (WEEKLY_STATS, LATEST_WEEK, BANDS, AREAS)
 
 
+def landed_pages(landed: InputTables, since: date | None = None) -> DataFrame:
+    """The pages of all loads, or of those from a UTC day on, which spares decoding old ones."""
+    pages = landed.read("reservoir_responses")
+    if since is None:
+        return pages
+    return pages.where(F.col("loaded_at") >= datetime.combine(since, time(), UTC))
+
+
 def decode_records(pages: DataFrame, resource: Resource) -> DataFrame:
     """A row per record of a resource, as a struct ``record`` under the stored column names.
 

@@ -120,7 +120,8 @@ def int_reservoir_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
 def fct_reservoir_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weekly reservoir fact. Staged rows that cannot be placed in time go to quarantine."""
     warehouse = Warehouse.working_copy(InputTables(spark, data_dir))
-    reservoir.quarantine_undated(stg_reservoir_stats(spark, data_dir), warehouse)
+    undated = reservoir.undated_weeks(stg_reservoir_stats(spark, data_dir))
+    warehouse.quarantine("stg_reservoir_stats", "build").overwrite(undated)
     return reservoir.weekly_fact(int_reservoir_enriched(spark, data_dir))
 
 

@@ -9,7 +9,6 @@ from tailrace.models.areas import with_area_name
 from tailrace.models.precipitation import MOVING_AVERAGE_WEEKS
 from tailrace.models.staging import PERCENT_PLACES as PLACES
 from tailrace.operators.series import same_week_last_year, trailing_rows, year_to_date
-from tailrace.sources.warehouse import Warehouse
 
 # How many percentage points fill may lie from the seasonal median and still be normal.
 NORMAL_MARGIN = 10.0
@@ -25,10 +24,9 @@ def dated_weeks(stats: DataFrame) -> DataFrame:
     return stats.where(all_present(_CALENDAR_COLUMNS))
 
 
-def quarantine_undated(stats: DataFrame, warehouse: Warehouse) -> None:
-    """Set aside the staged rows without a date, ISO year or ISO week, which no model can use."""
-    undated = stats.where(~all_present(_CALENDAR_COLUMNS))
-    warehouse.quarantine("undated_reservoir_weeks", "build").overwrite(undated)
+def undated_weeks(stats: DataFrame) -> DataFrame:
+    """The staged rows without a date, ISO year or ISO week, which no model can use."""
+    return stats.where(~all_present(_CALENDAR_COLUMNS))
 
 
 def with_bands(weeks: DataFrame, bands: DataFrame) -> DataFrame:

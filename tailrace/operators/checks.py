@@ -1,5 +1,6 @@
 """Declarative data checks. All checks on one table share a single scan of it."""
 
+from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import ClassVar
@@ -11,7 +12,7 @@ from tailrace.functions.conditions import any_of
 
 
 @dataclass(frozen=True)
-class Check:
+class Check(ABC):
     """A check fails on each value that more than ``rows_allowed`` suspect rows hold."""
 
     column: str
@@ -19,8 +20,9 @@ class Check:
     name: ClassVar[str]
     rows_allowed: ClassVar[int] = 0
 
+    @abstractmethod
     def is_suspect(self) -> Column:
-        raise NotImplementedError
+        """Whether a row counts toward a failure."""
 
     def offending_rows(self, rows: DataFrame) -> DataFrame:
         return rows.where(self.is_suspect())

@@ -3,11 +3,11 @@
 from contextlib import ExitStack
 from dataclasses import dataclass
 from enum import Enum
+from functools import partial
 
 from pyspark.sql import DataFrame
 
-from tailrace.concurrency import map_concurrently
-from tailrace.models.reservoir import quarantine_undated
+from tailrace.concurrency import run_concurrently
 from tailrace.plans import quality
 from tailrace.plans.lineage import (
     MARTS,
@@ -31,19 +31,22 @@ class Checks(Enum):
 
 @dataclass(frozen=True)
 class ModelOutcome:
-    """What became of a model. One that was skipped has no count and no results."""
+    """What became of a model. One that was skipped has no rows, no count and no results."""
 
     model: Model
+    rows: DataFrame | None = None
     row_count: int | None = None
     results: tuple[quality.CheckResult, ...] = ()
 
     @property
     def failed_checks(self) -> int | None:
-        return None if self.row_count is None else sum(not r.passed for r in self.results)
+        return None if self.rows is None else sum(not result.passed for result in self.results)
 
     @property
     def status(self) -> str:
-        return {None: "skipped", 0: "passed"}.get(self.failed_checks, "failed")
+        if self.rows is None:
+            return "skipped"
+        return "failed" if self.failed_checks else "passed"
 
 
 def build_models(
@@ -56,28 +59,31 @@ def build_models(
     """
     usable = {name: raw.read(name) for name in RAW_TABLES}
     outcomes = {model.name: ModelOutcome(model) for model in MODELS}
-
-    def publish(planned: tuple[Model, DataFrame]) -> None:
-        model, rows = planned
-        if model.layer == MARTS:
-            warehouse.mart(model.name).overwrite(rows)
-            rows = warehouse.mart(model.name).read()
-        elif model.name == "stg_reservoir_stats":
-            quarantine_undated(rows, warehouse)
-        publish_views({model.name: rows})
-        results = [] if checks is Checks.SKIP else quality.run_checks({model.name: rows})
-        outcomes[model.name] = outcome = ModelOutcome(model, rows.count(), tuple(results))
-        if checks is not Checks.GATE or not outcome.failed_checks:
-            usable[model.name] = rows
-
     with ExitStack() as caches:
         for stage in STAGES:
-            ready = [(m, m.rows(usable)) for m in stage if usable.keys() >= set(m.reads)]
-            for model, rows in ready:
+            ready = [model for model in stage if all(name in usable for name in model.reads)]
+            actions = []
+            for model in ready:
+                rows = model.rows(usable)
                 if model.condenses:
                     caches.callback(rows.persist().unpersist)
-            map_concurrently(warehouse.spark, publish, ready)
-
+                actions.append(partial(_publish, model, rows, warehouse, checks))
+            for model, outcome in zip(ready, run_concurrently(warehouse.spark, *actions)):
+                outcomes[model.name] = outcome
+                if checks is not Checks.GATE or not outcome.failed_checks:
+                    usable[model.name] = outcome.rows
     if checks is not Checks.SKIP:
         quality.report(result for outcome in outcomes.values() for result in outcome.results)
     return list(outcomes.values())
+
+
+def _publish(model: Model, rows: DataFrame, warehouse: Warehouse, checks: Checks) -> ModelOutcome:
+    """Store a model if it is a mart, offer it as a view, and count and check it as published."""
+    if model.layer == MARTS:
+        warehouse.mart(model.name).overwrite(rows)
+        rows = warehouse.mart(model.name).read()
+    if model.unusable:
+        warehouse.quarantine(model.name, "build").overwrite(model.unusable(rows))
+    publish_views({model.name: rows})
+    results = [] if checks is Checks.SKIP else quality.run_checks({model.name: rows})
+    return ModelOutcome(model, rows, rows.count(), tuple(results))

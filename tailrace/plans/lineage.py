@@ -23,6 +23,7 @@ class Model:
     """``define`` takes the tables named in ``reads``, in that order.
 
     A model that ``condenses`` the daily readings is small and costly, so a build caches it.
+    ``unusable`` picks the model's rows that its dependants leave out, which a build quarantines.
     """
 
     name: str
@@ -31,6 +32,7 @@ class Model:
     reads: tuple[str, ...]
     checks: tuple[Check, ...] = ()
     condenses: bool = False
+    unusable: Callable[[DataFrame], DataFrame] | None = None
 
     @property
     def materialization(self) -> str:
@@ -66,6 +68,7 @@ STAGES = (
             staging.stage_reservoir_stats,
             reads=("reservoir_stats",),
             checks=(_HAS_AREA, _HAS_DATE, _IS_PRICE_AREA),
+            unusable=reservoir.undated_weeks,
         ),
         Model(
             "stg_reservoir_min_max_median",

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tailrace.concurrency import run_concurrently
 from tailrace.functions.dates import DateRange
 from tailrace.ingest.precipitation import Batch, load_range
-from tailrace.ingest.reservoir import load_resources
+from tailrace.ingest.reservoir import landed_pages, load_resources
 from tailrace.models import precipitation
 from tailrace.models.staging import stage_areas, stage_precipitation
 from tailrace.operators.merge import apply_changes, changed_rows
@@ -29,7 +29,11 @@ class DailyRun:
 
 
 def run_daily(
-    landed: InputTables, warehouse: Warehouse, run_date: date, loaded_at: datetime
+    landed: InputTables,
+    warehouse: Warehouse,
+    run_date: date,
+    loaded_at: datetime,
+    pages_since: date | None = None,
 ) -> DailyRun:
     """Load the reservoir resources and yesterday's readings, then rebuild and check all models.
 
@@ -38,7 +42,7 @@ def run_daily(
     """
     _, batch = run_concurrently(
         warehouse.spark,
-        lambda: load_resources(landed.read("reservoir_responses"), warehouse),
+        lambda: load_resources(landed_pages(landed, pages_since), warehouse),
         lambda: load_range(landed, warehouse, DateRange.day_before(run_date), loaded_at),
     )
     models = [] if batch.failed else build_models(warehouse, warehouse, Checks.REPORT)

@@ -76,7 +76,7 @@ def test_the_daily_run_can_be_repeated_on_a_partitioned_warehouse(awkward_inputs
         refresh.run_daily(awkward_inputs, warehouse, defaults.RUN_DATE, defaults.LOAD_TIME)
         events = warehouse.mart("rpt_biggest_changes").read()
         assert_matches_sql(events, "daily_refresh", awkward_inputs.folder)
-    assert not warehouse.quarantine("undated_reservoir_weeks", "build").read().isEmpty()
+    assert not warehouse.quarantine("stg_reservoir_stats", "build").read().isEmpty()
 
 
 def test_refreshed_trends_equal_a_full_rebuild(awkward_inputs, yearly_warehouse):

@@ -4,8 +4,8 @@ import pytest
 
 from tailrace.ingest.inference import describe_fields, infer_records
 from tailrace.ingest.queries import scan_json_resources
-from tailrace.ingest.reservoir import AREAS, LATEST_WEEK, WEEKLY_STATS, load_resource
-from tests.builders import frame, land, page, reservoir_week
+from tailrace.ingest.reservoir import AREAS, LATEST_WEEK, WEEKLY_STATS, landed_pages, load_resource
+from tests.builders import at, frame, land, page, reservoir_week
 from tests.compare import bag
 
 
@@ -39,6 +39,12 @@ def test_the_newest_record_replaces_the_whole_stored_row(spark, warehouse):
     assert bag(quarantined, "rejection") == {("malformed_page",): 1, ("missing_key",): 1}
 
 
+def test_pages_can_be_limited_to_loads_from_a_utc_day_on(inputs):
+    land(inputs, "reservoir_responses", [page("before", [], hours=-0.01), page("from", [])])
+    assert bag(landed_pages(inputs, since=at(0).date()), "resource") == {("from",): 1}
+    assert landed_pages(inputs).count() == 2
+
+
 def test_undeclared_fields_become_columns_only_on_request(spark, warehouse):
     landed = page("reservoir_stats", [record("2024-01-01", 0.4, **{"tilsig.GWh": 12})])
     assert "tilsig.g_wh" not in load(spark, warehouse, WEEKLY_STATS, landed).columns
