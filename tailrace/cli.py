@@ -26,6 +26,7 @@ COMMANDS = (
     commands.fetch_reservoir,
     commands.load_precipitation,
     commands.export_precipitation,
+    commands.compact,
     commands.load_reservoir,
     commands.stations,
     commands.build,

@@ -74,6 +74,12 @@ def export_precipitation(
     return _print_failures(precipitation.export_range(inputs, output, days, areas).failures)
 
 
+def compact(warehouse: Warehouse, days: DateRange) -> bool:
+    """Sort a range of the raw readings by station, so that roll-ups shuffle far fewer rows."""
+    warehouse.raw("precipitation").compact(days, order=["station_id", "reference_time"])
+    return True
+
+
 def load_reservoir(
     inputs: InputTables, warehouse: Warehouse, pages_since: date | None, keep_new_fields: bool
 ) -> bool:

@@ -1,6 +1,7 @@
 """Tables partitioned by date, of which a load reads and rewrites only the periods it touches."""
 
-from datetime import date
+from collections.abc import Sequence
+from datetime import date, timedelta
 from enum import Enum
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,12 +20,16 @@ class Grain(Enum):
 
     YEAR = "year"
     MONTH = "month"
+    WEEK = "week"
     DAY = "day"
 
     @classmethod
     def for_size(cls, size_in_bytes: int) -> "Grain | None":
-        """The finest grain, if any, at which a decade of data still fills partitions of 100 MB."""
-        least_sizes = {cls.DAY: 2**39, cls.MONTH: 2**34, cls.YEAR: 2**30}
+        """The finest grain, if any, at which a decade of data still fills partitions of 100 MB.
+
+        It is never finer than a week, so that one task can see all of a station's week.
+        """
+        least_sizes = {cls.WEEK: 2**36, cls.MONTH: 2**34, cls.YEAR: 2**30}
         return next((grain for grain, least in least_sizes.items() if size_in_bytes >= least), None)
 
     @property
@@ -36,6 +41,8 @@ class Grain(Enum):
         return F.coalesce(first_day, F.lit(UNDATED))
 
     def periods_in(self, days: DateRange) -> set[date]:
+        if self is Grain.WEEK:
+            return {day - timedelta(days=day.weekday()) for day in days.days()}
         reset = {"year": {"month": 1, "day": 1}, "month": {"day": 1}, "day": {}}[self.value]
         return {day.replace(**reset) for day in days.days()}
 
@@ -68,10 +75,11 @@ class PartitionedTable(Table):
         names = Location(self.spark, self.path).matching_names(f"{self.grain.column}=*")
         return {date.fromisoformat(name.partition("=")[2]) for name in names}
 
-    def _write(self, rows: DataFrame, folder: str, mode: str) -> None:
-        # Rebalancing gives few files per period and splits a large period over many tasks.
+    def _write(self, rows: DataFrame, folder: str, mode: str, order: Sequence[str] = ()) -> None:
         column = self.grain.column
-        dated = rows.withColumn(column, self.grain.period_of(self.day)).hint("rebalance", column)
+        dated = rows.withColumn(column, self.grain.period_of(self.day))
+        # Either way a small period gets few files and a large one is split over many tasks.
+        dated = dated.orderBy(column, *order) if order else dated.hint("rebalance", column)
         self._writer(dated).option("partitionOverwriteMode", "static").parquet(folder, mode, column)
         if not Location(self.spark, folder).has_match(f"{column}=*"):
             self._write_empty(rows, folder, UNDATED)

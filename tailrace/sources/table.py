@@ -7,7 +7,7 @@ from that copy and the next write finishes the overwrite. A table has one writer
 """
 
 import json
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from datetime import date
 from secrets import randbelow
 from typing import NamedTuple
@@ -107,7 +107,16 @@ class Table:
             periods = None
         self.rewrite(lambda stored: combine(stored, batch), periods)
 
-    def rewrite(self, change: Callable[[DataFrame], DataFrame], periods: Periods = None) -> None:
+    def compact(self, days: DateRange, order: Sequence[str]) -> None:
+        """Store the rows of the partitions of a range again, sorted and in files of even size."""
+        self.rewrite(lambda stored: stored, self.periods_in(days), order)
+
+    def rewrite(
+        self,
+        change: Callable[[DataFrame], DataFrame],
+        periods: Periods = None,
+        order: Sequence[str] = (),
+    ) -> None:
         """Replace the stored rows of ``periods`` with what ``change`` makes of them."""
         self.recover()
         if periods == set():
@@ -115,7 +124,7 @@ class Table:
         rows = change(self.read(periods))
         folder = OwnFolder(self.spark, self._staging, "rows")
         try:
-            self._write(self._confined(rows, periods), folder.path, "append")
+            self._write(self._confined(rows, periods), folder.path, "append", order)
         except Exception:
             folder.remove()
             raise
@@ -151,8 +160,8 @@ class Table:
         reader = self.spark.read
         return (reader.schema(schema) if schema else reader).parquet(folder)
 
-    def _write(self, rows: DataFrame, folder: str, mode: str) -> None:
-        self._writer(rows).parquet(folder, mode)
+    def _write(self, rows: DataFrame, folder: str, mode: str, order: Sequence[str] = ()) -> None:
+        self._writer(rows.orderBy(*order) if order else rows).parquet(folder, mode)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         """A writer that commits only its own files.

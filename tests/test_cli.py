@@ -32,6 +32,7 @@ def test_a_correction_travels_from_the_landed_response_to_the_site(spark, run, i
         "import-tables IN WH --grain day",
         "build WH",
         f"load-precipitation IN WH --days {DAYS} --areas no1",
+        f"compact WH --days {DAYS}",
         f"refresh-trends WH --days {DAYS}",
         "check WH",
         "extracts WH OUT",

@@ -85,6 +85,17 @@ def test_the_task_output_of_a_stopped_append_is_not_added_by_its_rerun(spark, re
     assert bag(table.read()) == Counter(STORED + SPARED + new_day)
 
 
+def test_compaction_gathers_daily_files_by_key_and_keeps_every_row(spark, reopen):
+    days = DateRange.parse("2024-02-01/2024-02-04")
+    for on in days.days():
+        reopen().append(frame(spark, SCHEMA, [("b", on), ("a", on), ("a", on)]))
+    before = bag(reopen().read())
+    reopen().compact(days, order=["key", "day"])
+    assert bag(reopen().read()) == before
+    rows = reopen().read_days(days).withColumn("file", F.input_file_name()).collect()
+    assert rows == sorted(rows) and len({row.file for row in rows}) == 1
+
+
 def test_a_new_column_reaches_every_file(spark, reopen):
     batch = frame(spark, f"{SCHEMA}, extra int", [(*SPARED[0], 7)])
     reopen().merge(batch, lambda stored, new: replace_by_key(stored, new, ["key", "day"]))
@@ -114,8 +125,9 @@ def test_a_row_for_a_partition_that_was_not_read_is_refused(spark, tmp_path):
 
 
 def test_the_grain_follows_the_size():
-    sizes = [10**6, 5 * 10**9, 10**11, 10**14]
-    assert list(map(Grain.for_size, sizes)) == [None, Grain.YEAR, Grain.MONTH, Grain.DAY]
+    sizes = [10**6, 5 * 10**9, 3 * 10**10, 10**11, 10**14]
+    grains = [None, Grain.YEAR, Grain.MONTH, Grain.WEEK, Grain.WEEK]
+    assert list(map(Grain.for_size, sizes)) == grains
 
 
 def test_awkward_text_survives_csv_and_replaces_an_earlier_export(spark, tmp_path):
