@@ -25,7 +25,7 @@ CLIENT_ID_VARIABLE = "TAILRACE_CLIENT_ID"
 
 
 def import_tables(inputs: InputTables, warehouse: Warehouse) -> bool:
-    """Start a warehouse from the four raw tables of an input folder."""
+    """Replace the warehouse's four raw tables with those of an input folder."""
     warehouse.import_tables(inputs, RAW_TABLES)
     return True
 
