@@ -10,7 +10,9 @@ from tailrace.functions.dates import DateRange
 from tailrace.operators.checks import require_not_null
 from tailrace.operators.merge import replace_by_key
 from tailrace.sources.csv import read_csv, write_csv
+from tailrace.sources.inputs import InputTables
 from tailrace.sources.partitioned import Grain, PartitionedTable, open_dated_table
+from tailrace.sources.warehouse import Warehouse
 from tests.builders import arrow_table, day, frame
 from tests.compare import bag
 
@@ -130,6 +132,14 @@ def test_the_grain_follows_the_size():
     assert list(map(Grain.for_size, sizes)) == grains
 
 
+@pytest.mark.parametrize(("size", "layout"), [(10**6, "*.parquet"), (2**30, "period_year=*")])
+def test_a_working_copy_is_whole_in_either_layout(awkward_inputs, monkeypatch, size, layout):
+    monkeypatch.setattr(InputTables, "size_in_bytes", lambda inputs: size)
+    table = Warehouse.working_copy(awkward_inputs, "precipitation").raw("precipitation")
+    assert list(Path(table.path).glob(layout))
+    assert bag(table.read()) == bag(awkward_inputs.read("precipitation"))
+
+
 def test_awkward_text_survives_csv_and_replaces_an_earlier_export(spark, tmp_path):
     texts = ["", " ", " a, b ", '"', '""', 'a"b\\', '\\"', "a\nb", "a\r\nb", "\r", "#x", "Ås\t"]
     rows = [(text, day("2024-01-01"), number, text) for text in texts for number in (1e-7, None)]
