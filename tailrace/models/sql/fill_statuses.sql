@@ -1,11 +1,11 @@
 -- uses: join_seasonal_bands
--- The status is the first whose condition, at the same place in the second list, holds.
 SELECT *,
-       ['historic_low', 'below_normal', 'normal', 'above_normal', 'historic_high'][list_position([
-           fill_pct <= hist_min_fill_pct,
-           fill_pct::DECIMAL(18, 2) < hist_median_fill_pct::DECIMAL(18, 2) - 10,
-           fill_pct::DECIMAL(18, 2) <= hist_median_fill_pct::DECIMAL(18, 2) + 10,
-           fill_pct < hist_max_fill_pct,
-           true
-       ], true)] AS fill_status
+       CASE WHEN fill_pct <= hist_min_fill_pct THEN 'historic_low'
+            WHEN fill_pct::DECIMAL(18, 2) < hist_median_fill_pct::DECIMAL(18, 2) - 10
+                THEN 'below_normal'
+            WHEN fill_pct::DECIMAL(18, 2) <= hist_median_fill_pct::DECIMAL(18, 2) + 10
+                THEN 'normal'
+            WHEN fill_pct < hist_max_fill_pct THEN 'above_normal'
+            ELSE 'historic_high'
+       END AS fill_status
 FROM join_seasonal_bands
