@@ -28,9 +28,7 @@ _OPTIONS = {
     "allowNonNumericNumbers": "false",
 }
 
-# A document is parsed as the first of two entries of an object. The second entry comes right
-# after it only if the text was exactly one JSON value.
-_DOCUMENT, _END = "document", "end of document"
+_DOCUMENT = "document"
 
 
 def decode_json(rows: DataFrame, text: str, schema: DataType, into: str) -> DataFrame:
@@ -49,16 +47,24 @@ def decode_json(rows: DataFrame, text: str, schema: DataType, into: str) -> Data
 
 
 def parse_single_value(text: Column, schema: DataType) -> Column:
-    """``from_json`` that gives null for a wrong shape, a partial parse or trailing text."""
+    """``from_json`` that gives null for a wrong shape, a partial parse or trailing text.
 
-    def document(parsed: Column) -> Column:
-        entries = parsed["entries"]
-        is_whole = F.map_keys(entries) == F.array(F.lit(_DOCUMENT), F.lit(_END))
-        return F.when(parsed["corrupt"].isNull() & is_whole, entries[_DOCUMENT])
-
-    wrapped = F.concat(F.lit(f'{{"entries":{{"{_DOCUMENT}":'), text, F.lit(f',"{_END}":null}}}}'))
+    The text is parsed as the first of two entries of an object. The second comes right after it
+    only if the text was exactly one JSON value. Its name is the text's own digest, which no text
+    can contain, so it cannot be forged.
+    """
     wrapper = StructType().add("entries", MapType(StringType(), schema)).add("corrupt", "string")
-    return _bind(F.from_json(wrapped, wrapper, _OPTIONS), document)
+
+    def parse_up_to(end: Column) -> Column:
+        def document(parsed: Column) -> Column:
+            is_whole = F.map_keys(parsed["entries"]) == F.array(F.lit(_DOCUMENT), end)
+            return F.when(parsed["corrupt"].isNull() & is_whole, parsed["entries"][_DOCUMENT])
+
+        opening = F.lit(f'{{"entries":{{"{_DOCUMENT}":')
+        wrapped = F.concat(opening, text, F.lit(',"'), end, F.lit('":null}}'))
+        return _bind(F.from_json(wrapped, wrapper, _OPTIONS), document)
+
+    return _bind(F.sha2(text, 256), parse_up_to)
 
 
 def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
