@@ -53,6 +53,22 @@ class DateRange:
         )
 
 
+@dataclass(frozen=True)
+class DateSet:
+    """Days that need not follow each other."""
+
+    members: frozenset[date]
+
+    def contains(self, day: Column) -> Column:
+        return day.isin(self.days())
+
+    def days(self) -> list[date]:
+        return sorted(self.members)
+
+
+Days = DateRange | DateSet
+
+
 def strict_date(text: Column) -> Column:
     """A real day written exactly as yyyy-MM-dd; null for any other text."""
     return F.when(text.rlike(r"\A(?!0000)\d{4}-\d\d-\d\d\z"), text.try_cast("date"))

@@ -34,6 +34,8 @@ ALL_AREAS = "ALL"
 LISTING_COLUMNS = ["id", "name", "county", "municipality", "el_area", "is_active"]
 PLACE_IN_CATALOG = ["page_number", "place"]
 
+FAILED_PAGES = "stations/failed_pages"
+
 
 @dataclass(frozen=True)
 class Catalog:
@@ -104,11 +106,11 @@ def publish_listing(
     A failed catalog stores its failed pages, leaves the earlier listing and returns no rows.
     """
     chosen = choose_entries(catalog.entries, areas, active_only).select(*LISTING_COLUMNS)
-    warehouse.table("stations/failed_pages").overwrite(catalog.failed_pages)
+    warehouse.table(FAILED_PAGES).overwrite(catalog.failed_pages)
     if catalog.failed:
         return chosen
     listing = warehouse.table("stations/listing")
-    listing.overwrite(chosen.orderBy(F.asc_nulls_first("el_area"), "name", "id"))
+    listing.overwrite(chosen.orderBy(F.asc_nulls_first("el_area"), "name", "id"), keep_order=True)
     warehouse.table("stations/counts").overwrite(count_by_area(listing.read()))
     return listing.read()
 

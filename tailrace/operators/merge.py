@@ -14,6 +14,13 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), parts)
 
 
+def with_types_of(rows: DataFrame, other: DataFrame) -> DataFrame:
+    """Cast the columns that another table has under another type."""
+    types = dict(other.dtypes)
+    differing = [name for name, own in rows.dtypes if types.get(name, own) != own]
+    return rows.withColumns({name: F.col(quoted(name)).cast(types[name]) for name in differing})
+
+
 def replace_by_key(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
     """Upsert: the batch's rows take the place of all stored rows that share a key with them."""
     kept = stored.join(batch, list(key), "left_anti").select(*map(quoted, stored.columns))

@@ -11,6 +11,7 @@ from tailrace.operators.merge import union_all
 from tailrace.reports import changes, options, overview, precipitation, reservoir
 from tailrace.reports.selection import Selection
 from tailrace.sources.literals import literal_rows
+from tailrace.sources.table import Table
 from tailrace.sources.warehouse import Warehouse
 
 
@@ -23,6 +24,9 @@ class Extract:
     date_column: str | None = None
     without: tuple[str, ...] = ()
 
+    def table(self, output: Warehouse) -> Table:
+        return output.table(f"extracts/{self.name}")
+
     def rows(self, mart: DataFrame) -> DataFrame:
         return mart.drop(*self.without).orderBy(*filter(None, ["el_area", self.date_column]))
 
@@ -40,8 +44,8 @@ def write_extracts(marts: Mapping[str, DataFrame], output: Warehouse) -> DataFra
     """Replace the extracts under ``extracts/``, and describe each from the files read back."""
 
     def write(extract: Extract) -> DataFrame:
-        table = output.table(f"extracts/{extract.name}")
-        table.overwrite(extract.rows(marts[extract.mart]))
+        table = extract.table(output)
+        table.overwrite(extract.rows(marts[extract.mart]), keep_order=True)
         written = table.read()
         day = extract.date_column or F.lit(None).cast("date")
         return written.select(
@@ -106,7 +110,7 @@ def write_pages(
 
     def write(name: str) -> tuple[str, str, int, int]:
         table = output.table(f"pages/{name}")
-        table.overwrite(data_sets[name])
+        table.overwrite(data_sets[name], keep_order=True)
         written = table.read()
         return *name.split("/"), len(written.columns), written.count()
 

@@ -32,15 +32,6 @@ class Location:
         summaries = (self._fs.getContentSummary(status.getPath()) for status in self._glob(pattern))
         return sum(summary.getLength() for summary in summaries)
 
-    def copy_into(self, folder: str) -> None:
-        """Copy this file, or the contents of this folder, into a folder that is not there yet."""
-        name = f"/{self._path.getName()}" if self.is_file() else ""
-        target, conf = self._hadoop("Path")(folder + name), self._fs.getConf()
-        remove_source = False
-        self._hadoop("FileUtil").copy(
-            self._fs, self._path, target.getFileSystem(conf), target, remove_source, conf
-        )
-
     def read_text(self) -> str:
         stream = self._fs.open(self._path)
         try:

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tailrace.sources.filesystem import Location
 from tailrace.sources.schemas import TABLE_SCHEMAS
 
-# Spark does not split a scan finer than this by default.
-_SMALLEST_SPLIT_BYTES = 4 * 2**20
+# A stopped stream repeats at most so much of its backlog.
+BYTES_PER_BATCH = 64 * 2**30
 
 
 @dataclass(frozen=True)
@@ -25,28 +25,17 @@ class InputTables:
         return Location(self.spark, self.folder).size_of_matches(f"{{{names}}}.parquet")
 
     def read(self, table: str) -> DataFrame:
-        rows = self.spark.read.schema(TABLE_SCHEMAS[table]).parquet(self.path(table))
-        return self._spread_bodies(table, rows)
+        return self.spark.read.schema(TABLE_SCHEMAS[table]).parquet(self.path(table))
 
     def stream(self, table: str, files_per_batch: int | None = None) -> DataFrame:
-        """The table as a stream of its files, all in one batch unless a batch size is given."""
+        """The table as a stream of its files, in batches of so many or of ``BYTES_PER_BATCH``."""
         reader = self.spark.readStream.schema(TABLE_SCHEMAS[table])
-        if files_per_batch is not None:
+        if files_per_batch is None:
+            reader = reader.option("maxBytesPerTrigger", BYTES_PER_BATCH)
+        else:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         path = self.path(table)
         if Location(self.spark, path).is_file():
             # A file stream takes a folder or a pattern, but not a plain file.
             path = f"{self.folder}/{{{table}.parquet}}"
-        return self._spread_bodies(table, reader.parquet(path))
-
-    def _spread_bodies(self, table: str, rows: DataFrame) -> DataFrame:
-        """Use every core for a small table of responses; a large one is left as it is.
-
-        JSON shrinks some twenty times in Parquet, so one split can hold a lot of decoding.
-        """
-        if "body" not in rows.columns:
-            return rows
-        cores = self.spark.sparkContext.defaultParallelism
-        if self.size_in_bytes(table) >= cores * _SMALLEST_SPLIT_BYTES:
-            return rows
-        return rows.repartition(cores, "response_id")
+        return reader.parquet(path)

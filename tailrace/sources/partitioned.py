@@ -7,7 +7,7 @@ from enum import Enum
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tailrace.functions.dates import DateRange
+from tailrace.functions.dates import Days
 from tailrace.sources.filesystem import Location
 from tailrace.sources.table import Periods, Staged, Table
 
@@ -23,15 +23,6 @@ class Grain(Enum):
     WEEK = "week"
     DAY = "day"
 
-    @classmethod
-    def for_size(cls, size_in_bytes: int) -> "Grain | None":
-        """The finest grain, if any, at which a decade of data still fills partitions of 100 MB.
-
-        It is never finer than a week, so that one task can see all of a station's week.
-        """
-        least_sizes = {cls.WEEK: 2**36, cls.MONTH: 2**34, cls.YEAR: 2**30}
-        return next((grain for grain, least in least_sizes.items() if size_in_bytes >= least), None)
-
     @property
     def column(self) -> str:
         return f"period_{self.value}"
@@ -40,7 +31,7 @@ class Grain(Enum):
         first_day = day if self is Grain.DAY else F.trunc(day, self.value)
         return F.coalesce(first_day, F.lit(UNDATED))
 
-    def periods_in(self, days: DateRange) -> set[date]:
+    def periods_in(self, days: Days) -> set[date]:
         if self is Grain.WEEK:
             return {day - timedelta(days=day.weekday()) for day in days.days()}
         reset = {"year": {"month": 1, "day": 1}, "month": {"day": 1}, "day": {}}[self.value]
@@ -64,7 +55,10 @@ class PartitionedTable(Table):
             rows = rows.where(period.isin(periods))
         return rows.drop(self.grain.column)
 
-    def periods_in(self, days: DateRange) -> Periods:
+    def overwrite(self, rows: DataFrame, keep_order: bool = False) -> None:
+        super().overwrite(rows)
+
+    def periods_in(self, days: Days) -> Periods:
         return self.grain.periods_in(days)
 
     def periods_of(self, rows: DataFrame) -> Periods:

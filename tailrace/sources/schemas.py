@@ -22,6 +22,10 @@ TABLE_SCHEMAS = {
         response_id bigint, station_id string, chunk_from date, chunk_to date,
         fetched_at timestamp, http_status int, body string
     """,
+    "service_recordings": """
+        recording_id bigint, station_ids array<string>, chunk_from date, chunk_to date,
+        recorded_at timestamp, http_status int, body string
+    """,
     "catalog_responses": """
         response_id bigint, page_number bigint, fetched_at timestamp, http_status int, body string
     """,

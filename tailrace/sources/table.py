@@ -13,15 +13,19 @@ from secrets import randbelow
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tailrace.functions.dates import DateRange
-from tailrace.operators.merge import union_all
+from tailrace.functions.dates import DateRange, Days
+from tailrace.operators.merge import union_all, with_types_of
 from tailrace.sources.filesystem import Location, OwnFolder
 
 # The first days of some partitions; None stands for the whole table.
 Periods = set[date] | None
 
+# Staged rows whose order matters carry it in this column, as a scan takes files in any order.
+_POSITION = "_position"
+
 
 class Staged(NamedTuple):
     """Complete new rows for some periods, not yet known to be in the table."""
@@ -38,8 +42,10 @@ class Table:
         self.spark = spark
         self.path = path
         self.day = day
-        self._staging = f"{path}.staging"
-        self._note = Location(spark, f"{self._staging}/pending.json")
+        # The dot hides the folder from anyone who reads the table's parent.
+        parent, slash, name = path.rpartition("/")
+        self.staging = f"{parent}{slash}.{name}.staging"
+        self._note = Location(spark, f"{self.staging}/pending.json")
         self._schema: StructType | None = None
 
     def exists(self) -> bool:
@@ -47,35 +53,41 @@ class Table:
 
     def read(self, periods: Periods = None) -> DataFrame:
         if staged := self.staged():
-            return self._scan(staged.folder, staged.schema)
+            return self._scan(staged.folder, staged.schema).drop(_POSITION)
         return self._scan(self.path, self._schema)
 
-    def read_days(self, days: DateRange) -> DataFrame:
+    def read_days(self, days: Days) -> DataFrame:
         return self.read(self.periods_in(days)).where(days.contains(self.day))
 
-    def periods_in(self, days: DateRange) -> Periods:
-        """The partitions that hold a range of days."""
+    def periods_in(self, days: Days) -> Periods:
+        """The partitions that hold some days."""
         return None
 
     def periods_of(self, rows: DataFrame) -> Periods:
         """The partitions that some rows belong to."""
         return None
 
-    def overwrite(self, rows: DataFrame) -> None:
-        """Replace the table with rows that do not derive from it."""
+    def overwrite(self, rows: DataFrame, keep_order: bool = False) -> None:
+        """Replace the table. Its earlier rows stay until the new ones are complete.
+
+        With ``keep_order``, the files of a table without partitions hold the rows as they come.
+        """
         self.recover()
-        self._write(rows, self.path, "overwrite")
-        self._schema = rows.schema
+        if not self.exists():
+            self._write(rows, self.path, "overwrite")
+            self._schema = rows.schema
+        elif keep_order:
+            self._stage_and_publish(rows.withColumn(_POSITION, F.monotonically_increasing_id()))
+        else:
+            self._stage_and_publish(rows)
 
     def append(self, rows: DataFrame) -> None:
         self.recover()
         self._write(rows, self.path, "append")
         self._schema = rows.schema
 
-    def replace_days(
-        self, batch: DataFrame, days: DateRange, scope: DataFrame | None = None
-    ) -> None:
-        """Put ``batch`` in place of the rows dated in a range, creating the table if missing.
+    def replace_days(self, batch: DataFrame, days: Days, scope: DataFrame | None = None) -> None:
+        """Put ``batch`` in place of the rows of some days, creating the table if missing.
 
         With a ``scope``, only rows that match one of its rows in all its columns give way.
         """
@@ -96,16 +108,16 @@ class Table:
     def merge(self, batch: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
         """Store ``combine(stored, batch)`` for the partitions that ``batch`` touches.
 
-        The table is created if missing. A batch with new columns rewrites every partition, so
-        that all files keep sharing one schema.
+        The table is created if missing. A batch with new columns or types rewrites every
+        partition, so that all files keep sharing one schema.
         """
         if not self.exists():
             self.overwrite(combine(batch.limit(0), batch))
             return
         periods = self.periods_of(batch)
-        if periods is not None and not set(batch.columns) <= set(self.read().columns):
+        if periods is not None and not set(batch.dtypes) <= set(self.read().dtypes):
             periods = None
-        self.rewrite(lambda stored: combine(stored, batch), periods)
+        self.rewrite(lambda stored: combine(with_types_of(stored, batch), batch), periods)
 
     def compact(self, days: DateRange, order: Sequence[str]) -> None:
         """Store the rows of the partitions of a range again, sorted and in files of even size."""
@@ -119,29 +131,14 @@ class Table:
     ) -> None:
         """Replace the stored rows of ``periods`` with what ``change`` makes of them."""
         self.recover()
-        if periods == set():
-            return
-        rows = change(self.read(periods))
-        folder = OwnFolder(self.spark, self._staging, "rows")
-        try:
-            self._write(self._confined(rows, periods), folder.path, "append", order)
-        except Exception:
-            folder.remove()
-            raise
-        note = {
-            "folder": folder.name,
-            "periods": periods and sorted(map(str, periods)),
-            "schema": rows.schema.jsonValue(),
-        }
-        self._note.write_text(json.dumps(note))
-        self.recover()
-        folder.remove()
+        if periods != set():
+            self._stage_and_publish(change(self.read(periods)), periods, order)
 
     def recover(self) -> None:
         """Finish a rewrite whose rows are staged."""
         if staged := self.staged():
             self._publish(staged)
-            self._schema = staged.schema
+            self._schema = StructType([field for field in staged.schema if field.name != _POSITION])
             self._note.write_text("")
 
     def staged(self) -> Staged | None:
@@ -151,11 +148,29 @@ class Table:
         except json.JSONDecodeError:
             return None
         return Staged(
-            f"{self._staging}/{note['folder']}",
+            f"{self.staging}/{note['folder']}",
             note["periods"] and set(map(date.fromisoformat, note["periods"])),
             StructType.fromJson(note["schema"]),
         )
 
+    def _stage_and_publish(
+        self, rows: DataFrame, periods: Periods = None, order: Sequence[str] = ()
+    ) -> None:
+        folder = OwnFolder(self.spark, self.staging, "rows")
+        try:
+            self._write(self._confined(rows, periods), folder.path, "append", order)
+        except Exception:
+            folder.remove()
+            raise
+        note = {
+            "folder": folder.name,
+            "periods": periods and sorted(map(str, periods)),
+            "schema": rows.schema.jsonValue(),
+        }
+        self._note.write_text(json.dumps(note))
+        self.recover()
+        folder.remove()
+
     def _scan(self, folder: str, schema: StructType | None) -> DataFrame:
         reader = self.spark.read
         return (reader.schema(schema) if schema else reader).parquet(folder)
@@ -175,4 +190,7 @@ class Table:
         return rows
 
     def _publish(self, staged: Staged) -> None:
-        self._write(self.read(), self.path, "overwrite")
+        rows = self._scan(staged.folder, staged.schema)
+        if _POSITION in rows.columns:
+            rows = rows.orderBy(_POSITION).drop(_POSITION)
+        self._write(rows, self.path, "overwrite")

@@ -1,6 +1,5 @@
 """The folder that jobs write to, and where each table lies in it."""
 
-import logging
 from collections.abc import Iterable
 from urllib.parse import quote
 
@@ -19,7 +18,7 @@ from tailrace.sources.schemas import TABLE_SCHEMAS
 from tailrace.sources.scratch import scratch_folder
 from tailrace.sources.table import Table
 
-log = logging.getLogger(__name__)
+DEFAULT_GRAIN = Grain.MONTH
 
 # The raw tables that grow with time, and the day that places a row in a partition.
 _RAW_TABLE_DAYS = {
@@ -34,26 +33,19 @@ class Warehouse:
     New tables that grow with time are partitioned by ``grain``, unless that is ``None``.
     """
 
-    def __init__(self, spark: SparkSession, root: str, grain: Grain | None = Grain.MONTH):
+    def __init__(self, spark: SparkSession, root: str, grain: Grain | None = DEFAULT_GRAIN):
         self.spark = spark
         self.root = root
         self.grain = grain
         self._tables: dict[str, Table] = {}
 
     @classmethod
-    def working_copy(cls, inputs: InputTables, *tables: str) -> "Warehouse":
-        """A new warehouse in scratch space that starts with copies of some input tables.
-
-        Its grain suits the size of the inputs. Inputs too small to partition, under a gigabyte in
-        all, are copied as files.
-        """
-        grain = Grain.for_size(inputs.size_in_bytes())
+    def working_copy(
+        cls, inputs: InputTables, *tables: str, grain: Grain | None = DEFAULT_GRAIN
+    ) -> "Warehouse":
+        """A new warehouse in scratch space that starts with copies of some input tables."""
         warehouse = cls(inputs.spark, scratch_folder(inputs.spark, "warehouse"), grain)
-        if grain:
-            warehouse.import_tables(inputs, tables)
-        else:
-            for table in tables:
-                Location(inputs.spark, inputs.path(table)).copy_into(warehouse.raw(table).path)
+        warehouse.import_tables(inputs, tables)
         return warehouse
 
     def import_tables(self, inputs: InputTables, tables: Iterable[str]) -> None:
@@ -83,13 +75,21 @@ class Warehouse:
         """Where one load puts the rows that it rejects. A rerun of the load replaces them."""
         return self.table(f"quarantine/{subject}/load={quote(load, safe='')}")
 
+    def failures(self, load: str) -> Table:
+        """Where one load lists the requests that failed. A rerun of the load replaces them."""
+        return self.quarantine("failures", load)
+
     def read(self, name: str) -> DataFrame:
-        """A raw table's rows; none if nothing has been loaded into it yet."""
+        """A raw table's rows. A missing table is an error, lest a build publish empty marts."""
         table = self.raw(name)
-        if table.exists():
-            return table.read()
-        log.warning("%s does not exist and is read as empty", table.path)
-        return literal_rows(self.spark, [], TABLE_SCHEMAS[name])
+        if not table.exists():
+            raise FileNotFoundError(f"{table.path} does not exist; load or import it first")
+        return table.read()
+
+    def create_if_missing(self, name: str) -> None:
+        """Start a raw table without rows, as only its first load may."""
+        if not self.raw(name).exists():
+            self.raw(name).append(literal_rows(self.spark, [], TABLE_SCHEMAS[name]))
 
     def size_in_bytes(self) -> int:
         """The size of the raw tables."""

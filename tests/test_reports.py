@@ -68,9 +68,11 @@ def test_each_area_comes_as_one_ordered_series(spark, awkward_inputs, name, orde
     assert all(one == sorted(one) for one in series)
 
 
-def test_extracts_are_sorted_across_their_files(marts, warehouse, set_conf):
+@pytest.mark.parametrize("runs", [1, 2])
+def test_extracts_are_sorted_across_their_files(marts, warehouse, set_conf, runs):
     set_conf("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    publish.write_extracts(marts, warehouse)
+    for _ in range(runs):
+        publish.write_extracts(marts, warehouse)
     files = sorted(Path(warehouse.root, "extracts/biggest_changes").glob("*.parquet"))
     rows = [row for file in files for row in pq.read_table(file).to_pylist()]
     keys = [(row["el_area"], row["observation_date"]) for row in rows]

@@ -10,7 +10,6 @@ from tailrace.functions.dates import DateRange
 from tailrace.operators.checks import require_not_null
 from tailrace.operators.merge import replace_by_key
 from tailrace.sources.csv import read_csv, write_csv
-from tailrace.sources.inputs import InputTables
 from tailrace.sources.partitioned import Grain, PartitionedTable, open_dated_table
 from tailrace.sources.warehouse import Warehouse
 from tests.builders import arrow_table, day, frame
@@ -43,7 +42,7 @@ def test_replacing_days_twice_equals_replacing_them_once(spark, reopen):
     for _ in range(2):
         reopen().replace_days(frame(spark, SCHEMA, BATCH), RANGE)
         assert bag(spark.read.parquet(reopen().path), "key", "day") == RELOADED
-    assert not list(Path(f"{reopen().path}.staging").glob("rows-*"))
+    assert [path.name for path in Path(reopen().staging).glob("[!.]*")] == ["pending.json"]
 
 
 def test_a_scope_spares_other_keys(spark, reopen):
@@ -59,6 +58,15 @@ def test_a_failure_while_computing_leaves_the_table_as_it_was(spark, reopen):
     assert bag(reopen().read()) == Counter(STORED + SPARED)
 
 
+def test_an_overwrite_that_fails_midway_leaves_the_old_rows(spark, reopen):
+    rows = frame(spark, SCHEMA, BATCH * 5 + [(None, RANGE.start)]).repartition(3)
+    with pytest.raises(Exception, match="key must not be null"):
+        reopen().overwrite(require_not_null(rows, ["key"]))
+    assert bag(spark.read.parquet(reopen().path), "key", "day") == Counter(STORED + SPARED)
+    reopen().overwrite(frame(spark, SCHEMA, BATCH), keep_order=True)
+    assert bag(reopen().read()) == Counter(BATCH)
+
+
 def test_a_stop_after_the_old_files_are_gone_loses_nothing(spark, reopen):
     table = reopen()
 
@@ -126,16 +134,10 @@ def test_a_row_for_a_partition_that_was_not_read_is_refused(spark, tmp_path):
     assert bag(table.read()) == Counter(STORED)
 
 
-def test_the_grain_follows_the_size():
-    sizes = [10**6, 5 * 10**9, 3 * 10**10, 10**11, 10**14]
-    grains = [None, Grain.YEAR, Grain.MONTH, Grain.WEEK, Grain.WEEK]
-    assert list(map(Grain.for_size, sizes)) == grains
-
-
-@pytest.mark.parametrize(("size", "layout"), [(10**6, "*.parquet"), (2**30, "period_year=*")])
-def test_a_working_copy_is_whole_in_either_layout(awkward_inputs, monkeypatch, size, layout):
-    monkeypatch.setattr(InputTables, "size_in_bytes", lambda inputs: size)
-    table = Warehouse.working_copy(awkward_inputs, "precipitation").raw("precipitation")
+@pytest.mark.parametrize(("grain", "layout"), [(None, "*.parquet"), (Grain.YEAR, "period_year=*")])
+def test_a_working_copy_is_whole_in_either_layout(awkward_inputs, grain, layout):
+    warehouse = Warehouse.working_copy(awkward_inputs, "precipitation", grain=grain)
+    table = warehouse.raw("precipitation")
     assert list(Path(table.path).glob(layout))
     assert bag(table.read()) == bag(awkward_inputs.read("precipitation"))
 
