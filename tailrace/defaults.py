@@ -12,6 +12,9 @@ PLANNED_BACKFILL = DateRange(date(2015, 6, 15), RUN_DATE)
 RELOAD = DateRange(date(2024, 12, 23), date(2025, 1, 6))
 STOPPED_RELOAD = DateRange(date(2023, 12, 25), date(2024, 1, 8))
 
+# A failed request is made again until it has been made so many times.
+FETCH_RUNS = 3
+
 RELOADED_AREAS = "no1,No3"
 LISTED_AREAS = "no3,NO4"
 

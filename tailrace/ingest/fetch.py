@@ -4,22 +4,25 @@ Loads read only landed responses. Spark may run a task twice, and a load must se
 answers each time.
 """
 
+import math
 from collections.abc import Mapping
-from datetime import datetime
+from datetime import date, datetime, timedelta
 from urllib.parse import urlencode
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tailrace.functions.dates import DateRange
 from tailrace.ingest.observations import DAILY_PRECIPITATION
-from tailrace.ingest.requests import REQUEST_KEY, open_requests, plan_requests
+from tailrace.ingest.recordings import Replay, as_responses
+from tailrace.ingest.requests import open_requests, plan_requests
 from tailrace.operators.ranking import number_rows
 from tailrace.sources.filesystem import Location
 from tailrace.sources.http import Fetcher
 from tailrace.sources.inputs import InputTables
 from tailrace.sources.literals import literal_rows
 from tailrace.sources.schemas import TABLE_SCHEMAS
+from tailrace.sources.scratch import materialize, scratch_folder
 from tailrace.sources.table import Table
 
 # The weather service's query parameters for daily totals measured at 06:00 UTC, and for the list
@@ -29,42 +32,67 @@ CATALOG_PARAMETERS = {"types": "SensorSystem", "elements": DAILY_PRECIPITATION,
 
 # A stop loses the answers to at most this many requests.
 REQUESTS_PER_COMMIT = 50_000
+# So many station ids keep a URL under two kilobytes.
+STATIONS_PER_CALL = 100
+
+Service = Fetcher | Replay
 
 
 def land_observations(
     stations: DataFrame,
     days: DateRange,
     service_url: str,
-    fetcher: Fetcher,
+    fetcher: Service,
     landing: InputTables,
     resume: bool = False,
+    runs: int = 1,
 ) -> int:
     """Fetch a range for some stations and return the number of requests made.
 
-    With ``resume``, requests that already have a good answer are not made again.
+    With ``resume``, requests that already have a good answer are not made again. Each further one
+    of the ``runs`` repeats the requests that have failed.
     """
-    if resume:
-        landed = _landed_table(landing, "observation_responses").read()
-        requests = open_requests(landed, stations, days)
-    else:
-        requests = plan_requests(stations, days)
-    return land_requests(requests, service_url, fetcher, landing)
+    made = 0
+    for run in range(runs):
+        if resume or run:
+            landed = landed_table(landing, "observation_responses").read()
+            own = landed.join(stations, "station_id", "left_semi")
+            requests = materialize(open_requests(own, stations, days))
+        else:
+            requests = plan_requests(stations, days)
+        if not (sent := land_requests(requests, service_url, fetcher, landing)):
+            break
+        made, stations = made + sent, requests.select("station_id").distinct()
+    return made
 
 
 def land_requests(
-    requests: DataFrame, service_url: str, fetcher: Fetcher, landing: InputTables
+    requests: DataFrame, service_url: str, fetcher: Service, landing: InputTables
 ) -> int:
     """Fetch the observations for any work list of stations and date ranges."""
-    url = F.concat(
-        F.lit(f"{service_url}?{urlencode(OBSERVATION_PARAMETERS)}&sources="),
-        F.url_encode("station_id"),
-        F.lit("&referencetime="),
-        F.url_encode(F.concat_ws("/", "chunk_from", "chunk_to")),
-    )
-    addressed = requests.select(*REQUEST_KEY, url.alias("url"))
+    addressed = requests.withColumn("url", _observations_url(service_url, F.col("station_id")))
     return land(addressed, fetcher, landing, "observation_responses")
 
 
+def land_day(
+    stations: DataFrame,
+    day: date,
+    service_url: str,
+    fetcher: Fetcher,
+    landing: InputTables,
+    stations_per_call: int = STATIONS_PER_CALL,
+) -> int:
+    """Fetch one day in calls that each ask for many stations, and return the number of calls."""
+    numbered = number_rows(stations.select("station_id"), [], ["station_id"], into="place")
+    calls = (
+        numbered.groupBy(F.floor((F.col("place") - 1) / stations_per_call).alias("call"))
+        .agg(F.sort_array(F.collect_list("station_id")).alias("station_ids"))
+        .withColumns({"chunk_from": F.lit(day), "chunk_to": F.lit(day + timedelta(days=1))})
+        .withColumn("url", _observations_url(service_url, F.array_join("station_ids", ",")))
+    )
+    return land(calls, fetcher, landing, "service_recordings")
+
+
 def land_catalog(service_url: str, fetcher: Fetcher, landing: InputTables) -> int:
     """Fetch the station list, which the service answers in one page."""
     page = (1, f"{service_url}?{urlencode(CATALOG_PARAMETERS)}")
@@ -83,30 +111,46 @@ def land_resources(
 
 def land(
     requests: DataFrame,
-    fetcher: Fetcher,
+    fetcher: Service,
     landing: InputTables,
     table_name: str,
     requests_per_commit: int = REQUESTS_PER_COMMIT,
 ) -> int:
-    """Append every attempt at the requests to a landed table, under new response ids."""
-    table = _landed_table(landing, table_name)
-    landed = table.read()
+    """Append every attempt at the requests to a landed table, under new response ids.
+
+    The work list is stored once with a folder per commit, so that each reads only its own part.
+    """
+    spark, table = landing.spark, landed_table(landing, table_name)
+    stored_names, landed = table.read().columns, as_responses(table.read())
     (last_id,) = landed.select(F.coalesce(F.max("response_id"), F.lit(0))).first()
-    numbered = number_rows(requests, [], ["url"], into="number")
-    number = F.col("number")
-    response_id = last_id + (number - 1) * fetcher.max_attempts + F.col("attempt") + 1
-    request_count = numbered.count()
-    for done in range(0, request_count, requests_per_commit):
-        wave = numbered.where(number.between(done + 1, done + requests_per_commit))
-        attempts = fetcher.fetch(wave).withColumn("response_id", response_id)
-        table.append(attempts.select(*landed.columns))
+    number = F.col("number") - 1
+    work_list = number_rows(requests, [], ["url"], into="number")
+    request_count = work_list.count()
+    folder = scratch_folder(spark, "requests")
+    in_waves = work_list.withColumn("wave", F.floor(number / requests_per_commit))
+    in_waves.hint("rebalance", "wave").write.parquet(folder, "append", partitionBy="wave")
+    response_id = last_id + number * fetcher.max_attempts + F.col("attempt") + 1
+    for wave in range(math.ceil(request_count / requests_per_commit)):
+        some = spark.read.schema(work_list.schema).parquet(f"{folder}/wave={wave}")
+        attempts = fetcher.fetch(some).withColumn("response_id", response_id)
+        table.append(attempts.select(*landed.columns).toDF(*stored_names))
     return request_count
 
 
-def _landed_table(landing: InputTables, name: str) -> Table:
+def landed_table(landing: InputTables, name: str) -> Table:
+    """A table of responses, which is started without rows if it is missing."""
     table = Table(landing.spark, landing.path(name))
     if Location(landing.spark, table.path).is_file():
         raise NotADirectoryError(f"{table.path} must be a folder to take further responses")
     if not table.exists():
         table.append(literal_rows(landing.spark, [], TABLE_SCHEMAS[name]))
     return table
+
+
+def _observations_url(service_url: str, sources: Column) -> Column:
+    return F.concat(
+        F.lit(f"{service_url}?{urlencode(OBSERVATION_PARAMETERS)}&sources="),
+        F.url_encode(sources),
+        F.lit("&referencetime="),
+        F.url_encode(F.concat_ws("/", "chunk_from", "chunk_to")),
+    )

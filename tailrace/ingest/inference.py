@@ -1,22 +1,56 @@
-"""Find out from landed pages which fields a resource has, and read it without a declared schema."""
+"""Find out from landed pages which fields a resource has, and store them without a schema."""
+
+from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, StringType, VariantType
 
 from tailrace.functions.conditions import any_of
-from tailrace.functions.naming import snake_case_column, snake_case_names
+from tailrace.functions.naming import quoted, snake_case, snake_case_column
 from tailrace.operators.strict_json import parse_single_value, with_column_once
+from tailrace.sources.partitioned import Grain
 
 RECORD_ID = ["response_id", "record_index"]
 
-# More fields than this mean that the source uses data as keys, which no table can hold.
-MAX_INFERRED_FIELDS = 5_000
+# Columns that loads add themselves. A field of such a name is stored with "source_" before it.
+BOOKKEEPING_COLUMNS = ["loaded_at", *RECORD_ID, *(grain.column for grain in Grain)]
+
+
+def page_fields(body: Column, without: Sequence[str] = ()) -> Column:
+    """For each object in a JSON list, its non-null fields: ``source_field``, ``text``, ``kind``.
+
+    The list is parsed twice: only the text tells 1 from 1.0, and only the variant 1 from "1".
+    """
+
+    def objects(value_type: DataType) -> Column:
+        return parse_single_value(body, ArrayType(MapType(StringType(), value_type)))
+
+    def describe(entry: Column, value: Column) -> Column:
+        name, text = entry["key"].alias("source_field"), entry["value"].alias("text")
+        is_wanted = entry["value"].isNotNull() & ~entry["key"].isin(list(without))
+        return F.when(is_wanted, F.struct(name, text, _kind(entry["value"], value).alias("kind")))
+
+    def fields(texts: Column, values: Column) -> Column:
+        return F.array_compact(F.zip_with(F.map_entries(texts), F.map_values(values), describe))
+
+    return F.zip_with(objects(StringType()), objects(VariantType()), fields)
+
+
+def untyped_records(pages: DataFrame) -> DataFrame:
+    """The objects of each page that is a list of them, with their ``fields``."""
+    return (
+        with_column_once(pages, "records", page_fields(F.col("body")))
+        .where(F.forall("records", F.isnotnull))
+        .select("resource", "response_id", F.posexplode("records").alias("record_index", "fields"))
+    )
 
 
 def describe_fields(pages: DataFrame) -> DataFrame:
     """Each top-level field that ever has a value, with its column name, type and use."""
-    kind_counts = _value_kinds(_records(pages)).groupBy("resource", "source_field", "kind").count()
+    values = untyped_records(pages).select("resource", F.inline("fields"))
+    kind_counts = values.groupBy("resource", "source_field", "kind").count()
     kinds = F.sort_array(F.collect_list("kind"))
     data_type = (
         F.when(F.size(kinds) == 1, kinds[0])
@@ -39,64 +73,62 @@ def describe_fields(pages: DataFrame) -> DataFrame:
     )
 
 
-def infer_records(pages: DataFrame) -> dict[str, DataFrame]:
-    """The records of every resource, each as a struct ``record`` of its inferred columns.
+def spread_fields(rows: DataFrame, stored_types: Mapping[str, str] | None = None) -> DataFrame:
+    """Turn the rows' ``fields`` into columns, for a table that already has ``stored_types``.
 
-    Nested lists and objects are kept as JSON text. Fields that would share a name are refused.
-    """
-    fields = describe_fields(pages).take(MAX_INFERRED_FIELDS + 1)
-    if len(fields) > MAX_INFERRED_FIELDS:
-        raise ValueError(f"The pages hold more than {MAX_INFERRED_FIELDS} different fields")
-    types_by_resource: dict[str, dict[str, str]] = {}
-    for field in sorted(fields):
-        data_type = "string" if field.data_type in ("array", "struct") else field.data_type
-        types_by_resource.setdefault(field.resource, {})[field.source_field] = data_type
-    return {
-        resource: _records(pages.where(F.col("resource") == resource)).select(
-            *RECORD_ID, _typed_record(types).alias("record")
-        )
-        for resource, types in types_by_resource.items()
-    }
-
-
-def _records(pages: DataFrame) -> DataFrame:
-    """The objects of each page that is a list of them, as maps of ``texts`` and of ``values``.
-
-    Only the text tells 1 from 1.0, and only the variant tells 1 from "1".
+    A field belongs to the column spelt like it but for case and underscores, or else gets a new
+    one in snake_case. Fields may share a column, where the first with a value wins. The rows' own
+    columns keep their types. The others widen to hold stored and new values alike: from whole
+    numbers to doubles, and from anything to text. Lists and objects are JSON text.
     """
-
-    def objects(value_type: DataType) -> Column:
-        return parse_single_value(F.col("body"), ArrayType(MapType(StringType(), value_type)))
-
-    texts, values = objects(StringType()).alias("texts"), objects(VariantType()).alias("values")
+    own = dict(rows.drop("fields").dtypes)
+    known = {**(stored_types or {}), **own}
+    by_spelling = {_spelling(name): name for name in known if name not in BOOKKEEPING_COLUMNS}
+
+    def column_of(field: str) -> str:
+        name = snake_case(field)
+        if name in BOOKKEEPING_COLUMNS or not name:
+            return f"source_{name}"
+        return name if name in known else by_spelling.get(_spelling(name), name)
+
+    overflows = (F.col("kind") == "bigint") & F.col("text").try_cast("bigint").isNull()
+    kind = F.when(overflows, "double").otherwise(F.col("kind"))
+    seen = rows.select(F.inline("fields")).select("source_field", kind).distinct()
+    sources: dict[str, list[tuple[str, str]]] = {}
+    for field, found in sorted(seen.collect()):
+        sources.setdefault(column_of(field), []).append((field, found))
+
+    columns = {name: F.col(quoted(name)) for name in own}
+    for name, found in sources.items():
+        fields, kinds = zip(*found)
+        if name in own:
+            columns[name] = F.coalesce(columns[name], _first_text(fields).try_cast(own[name]))
+        else:
+            data_type = reduce(_wider, kinds, known.get(name, kinds[0]))
+            columns[name] = _first_text(fields).try_cast(data_type)
+    return rows.select(*(value.alias(name) for name, value in columns.items()))
+
+
+def _kind(text: Column, value: Column) -> Column:
     return (
-        with_column_once(pages, "records", F.arrays_zip(texts, values))
-        .where(F.forall("records", lambda record: record["texts"].isNotNull()))
-        .select("resource", "response_id", F.posexplode("records").alias("record_index", "record"))
-        .select("resource", *RECORD_ID, "record.*")
-    )
-
-
-def _value_kinds(records: DataFrame) -> DataFrame:
-    """A row per field of a record that is not null, with the ``kind`` of JSON value it holds."""
-    fields = F.arrays_zip(
-        F.map_keys("texts").alias("source_field"),
-        F.map_values("texts").alias("text"),
-        F.map_values("values").alias("value"),
-    )
-    text = F.col("text")
-    kind = (
-        F.when(F.schema_of_variant("value") == "STRING", "string")
+        F.when(F.schema_of_variant(value) == "STRING", "string")
         .when(text.isin("true", "false"), "boolean")
         .when(text.startswith("["), "array")
         .when(text.startswith("{"), "struct")
         .when(any_of(map(text.contains, ".eE")), "double")
         .otherwise("bigint")
     )
-    values = records.select("resource", F.inline(fields)).where(text.isNotNull())
-    return values.withColumn("kind", kind)
 
 
-def _typed_record(types: dict[str, str]) -> Column:
-    values = [F.col("texts")[field].try_cast(data_type) for field, data_type in types.items()]
-    return F.struct(*(v.alias(name) for v, name in zip(values, snake_case_names(list(types)))))
+def _wider(first: str, second: str) -> str:
+    if {first, second} == {"bigint", "double"}:
+        return "double"
+    return first if first == second and first in ("bigint", "double", "boolean") else "string"
+
+
+def _first_text(names: Sequence[str]) -> Column:
+    return F.get(F.filter("fields", lambda field: field["source_field"].isin(*names)), 0)["text"]
+
+
+def _spelling(name: str) -> str:
+    return name.replace("_", "")

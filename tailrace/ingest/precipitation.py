@@ -16,6 +16,7 @@ from tailrace.operators.checks import require_not_null
 from tailrace.sources.csv import write_csv
 from tailrace.sources.inputs import InputTables
 from tailrace.sources.scratch import materialize
+from tailrace.sources.table import Table
 from tailrace.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -77,23 +78,38 @@ def load_range(
     days: DateRange,
     loaded_at: datetime,
     areas: str | None = None,
+) -> Batch:
+    """``load_responses`` for the responses and the registry of an input folder."""
+    responses, registry = landed.read("observation_responses"), landed.read("station_registry")
+    return load_responses(responses, registry, warehouse, days, loaded_at, areas)
+
+
+def load_responses(
+    responses: DataFrame,
+    registry: DataFrame,
+    warehouse: Warehouse,
+    days: DateRange,
+    loaded_at: datetime,
+    areas: str | None = None,
 ) -> Batch:
     """Replace a range of the raw table, which is created if missing, with the landed readings.
 
-    Nothing is written if a request failed, and an empty batch removes nothing. With ``areas``,
-    only the rows of their registered stations give way. Loading twice equals loading once.
+    If a request failed, only the list of failures is stored. An empty batch removes nothing. With
+    ``areas``, only the rows of their registered stations give way. Loading twice equals loading
+    once.
     """
-    registry = landed.read("station_registry")
-    batch = read_batch(landed.read("observation_responses"), registry, days, areas)
-    if not batch.failed:
-        load = "_".join([str(days), *(parse_area_codes(areas) if areas else [])])
-        warehouse.quarantine("readings", load).overwrite(batch.rejected)
+    batch, load = read_batch(responses, registry, days, areas), load_name(days, areas)
+    store_failures(batch, warehouse.failures(load))
+    if batch.failed:
+        return batch
+    warehouse.quarantine("readings", load).overwrite(batch.rejected)
     if batch.rows_to_write:
         rows = require_not_null(batch.readings, REQUIRED_COLUMNS)
         scope = stations_in_areas(registry, areas).select("station_id") if areas else None
         warehouse.raw("precipitation").replace_days(
             rows.withColumn("ingested_at", F.lit(loaded_at)), days, scope
         )
+    warehouse.create_if_missing("precipitation")
     _report(batch, days, warehouse.raw("precipitation").path)
     return batch
 
@@ -101,19 +117,32 @@ def load_range(
 def export_range(
     landed: InputTables, folder: str, days: DateRange, areas: str | None = None
 ) -> Batch:
-    """Write the readings of ``load_range`` to CSV in a folder, in place of an earlier export."""
+    """Write the readings of ``load_range`` to CSV in a folder, in place of an earlier export.
+
+    If a request failed, the folder gets the list of failures instead, as a warehouse would.
+    """
     target = f"{folder}/{EXPORT_NAME}"
     registry = landed.read("station_registry")
     batch = read_batch(landed.read("observation_responses"), registry, days, areas)
+    store_failures(batch, Warehouse(landed.spark, folder).failures(load_name(days, areas)))
     if batch.rows_to_write:
         write_csv(batch.readings, target)
-    _report(batch, days, target)
+        _report(batch, days, target)
     return batch
 
 
-def _report(batch: Batch, days: DateRange, target: str) -> None:
+def load_name(days: DateRange, areas: str | None = None) -> str:
+    return "_".join([str(days), *(parse_area_codes(areas) if areas else [])])
+
+
+def store_failures(batch: Batch, table: Table) -> None:
+    """List a batch's failed requests, or clear the list that an earlier attempt left."""
+    if batch.failed or table.exists():
+        table.overwrite(batch.failures)
     if batch.failed:
-        log.error("%d requests for %s failed; nothing was written", batch.failure_count, days)
-    else:
-        counts = batch.rows_to_write, batch.rejected_count
-        log.info("Loaded %s into %s: %d readings written, %d rejected", days, target, *counts)
+        log.error("Nothing was loaded: %d requests failed, see %s", batch.failure_count, table.path)
+
+
+def _report(batch: Batch, days: DateRange, target: str) -> None:
+    counts = batch.rows_to_write, batch.rejected_count
+    log.info("Loaded %s into %s: %d readings written, %d rejected", days, target, *counts)

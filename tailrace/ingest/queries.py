@@ -6,20 +6,35 @@ is never changed. To load into a warehouse of your own, call the jobs that these
 
 from contextlib import suppress
 from datetime import date
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tailrace import defaults
+from tailrace.concurrency import map_concurrently
 from tailrace.functions.dates import DateRange
+from tailrace.functions.naming import quoted
 from tailrace.ingest import catalog, inference, observations, precipitation, requests, reservoir
+from tailrace.ingest.daily_calls import load_days
+from tailrace.ingest.evolution import replay_loads
+from tailrace.ingest.fetch import land_observations
+from tailrace.ingest.recordings import Replay
 from tailrace.ingest.registry import NoStationsChosen, stations_in_areas, with_station_details
 from tailrace.operators.merge import union_all
 from tailrace.sources.csv import read_csv
 from tailrace.sources.inputs import InputTables
-from tailrace.sources.scratch import scratch_folder
+from tailrace.sources.literals import literal_rows
+from tailrace.sources.schemas import TABLE_SCHEMAS
+from tailrace.sources.scratch import materialize, scratch_folder
 from tailrace.sources.warehouse import Warehouse
 
+_RESERVOIR_TABLES = ("reservoir_stats", "reservoir_min_max_median", "areas_elspot")
+_CELL_SCHEMA = """
+    resource string, response_id bigint, record_index int,
+    column_name string, data_type string, value string
+"""
+
 
 def select_stations(
     spark: SparkSession, data_dir: str, areas: str = defaults.RELOADED_AREAS
@@ -42,6 +57,17 @@ def plan_backfill(
     return requests.plan_requests(InputTables(spark, data_dir).read("station_registry"), days)
 
 
+def fetch_observations(
+    spark: SparkSession, data_dir: str, days: DateRange = defaults.PLANNED_BACKFILL
+) -> DataFrame:
+    """Every response that a backfill's fetch lands when the recordings answer for the service."""
+    inputs = InputTables(spark, data_dir)
+    landing = InputTables(spark, scratch_folder(spark, "landing"))
+    stations, service = inputs.read("station_registry"), Replay(inputs.read("service_recordings"))
+    land_observations(stations, days, "", service, landing, runs=defaults.FETCH_RUNS)
+    return landing.read("observation_responses")
+
+
 def triage_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each landed observation response as ok, no data or failed, with the reason."""
     triaged = observations.triage(InputTables(spark, data_dir).read("observation_responses"))
@@ -116,7 +142,17 @@ def backfill_precipitation_history(
     """A new raw table filled from the responses to station-year requests."""
     inputs = InputTables(spark, data_dir)
     warehouse = Warehouse.working_copy(inputs)
-    precipitation.load_range(inputs, warehouse, days, defaults.LOAD_TIME)
+    if precipitation.load_range(inputs, warehouse, days, defaults.LOAD_TIME).failed:
+        return literal_rows(spark, [], TABLE_SCHEMAS["precipitation"])
+    return warehouse.read("precipitation")
+
+
+def ingest_multi_station_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw readings after every day of the calls for many stations has been loaded."""
+    inputs = InputTables(spark, data_dir)
+    warehouse = Warehouse.working_copy(inputs, "precipitation")
+    calls, registry = inputs.read("service_recordings"), inputs.read("station_registry")
+    load_days(calls, registry, warehouse, defaults.LOAD_TIME)
     return warehouse.read("precipitation")
 
 
@@ -171,28 +207,35 @@ def infer_resource_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scan_json_resources(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The records of all landed resources under inferred, snake_case columns."""
-    pages = InputTables(spark, data_dir).read("reservoir_responses")
-    tables = (
-        records.select(F.lit(resource).alias("resource"), *inference.RECORD_ID, "record.*")
-        for resource, records in inference.infer_records(pages).items()
-    )
-    return union_all([pages.select("resource", "response_id").limit(0), *tables])
+    """Store each landed resource as a table of inferred columns, and list the values read back."""
+    inputs = InputTables(spark, data_dir)
+    warehouse = Warehouse.working_copy(inputs)
+    records = materialize(inference.untyped_records(inputs.read("reservoir_responses")))
+
+    def store(resource: str) -> DataFrame:
+        table = warehouse.table(f"inferred/resource-{quote(resource, safe='')}")
+        own = records.where(F.col("resource") == resource).drop("resource")
+        table.overwrite(inference.spread_fields(own))
+        return _cells(table.read()).withColumn("resource", F.lit(resource))
+
+    with_values = records.where(F.size("fields") > 0).select("resource").distinct()
+    tables = map_concurrently(spark, store, [row.resource for row in with_values.collect()])
+    return union_all([literal_rows(spark, [], _CELL_SCHEMA), *tables])
 
 
 def merge_reservoir_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored weekly reservoir rows after the landed records have been upserted."""
-    return _load_resource(spark, data_dir, reservoir.WEEKLY_STATS).read("reservoir_stats")
+    return _loaded_table(spark, data_dir, reservoir.WEEKLY_STATS)
 
 
 def merge_reservoir_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored seasonal bands after the landed records have been upserted."""
-    return _load_resource(spark, data_dir, reservoir.BANDS).read("reservoir_min_max_median")
+    return _loaded_table(spark, data_dir, reservoir.BANDS)
 
 
 def replace_latest_week(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table of the latest published week, as the newest load leaves it."""
-    return _load_resource(spark, data_dir, reservoir.LATEST_WEEK).read(reservoir.LATEST_WEEK.name)
+    return _loaded_table(spark, data_dir, reservoir.LATEST_WEEK)
 
 
 def unnest_area_lists(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -207,13 +250,18 @@ def unnest_area_lists(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_reservoir_resources(spark: SparkSession, data_dir: str) -> DataFrame:
     """The row counts of the four reservoir tables after all landed pages have been loaded."""
     inputs = InputTables(spark, data_dir)
-    warehouse = Warehouse.working_copy(
-        inputs, "reservoir_stats", "reservoir_min_max_median", "areas_elspot"
-    )
+    warehouse = Warehouse.working_copy(inputs, *_RESERVOIR_TABLES)
     reservoir.load_resources(inputs.read("reservoir_responses"), warehouse)
     return warehouse.row_counts(resource.name for resource in reservoir.RESOURCES)
 
 
+def ingest_new_source_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The columns of the merged reservoir tables after each scheduled load, run in turn."""
+    inputs = InputTables(spark, data_dir)
+    warehouse = Warehouse.working_copy(inputs, *_RESERVOIR_TABLES)
+    return replay_loads(inputs.read("reservoir_responses"), warehouse)
+
+
 def _responses_and_registry(inputs: InputTables) -> tuple[DataFrame, DataFrame]:
     return inputs.read("observation_responses"), inputs.read("station_registry")
 
@@ -227,3 +275,21 @@ def _load_resource(spark: SparkSession, data_dir: str, resource: reservoir.Resou
     warehouse = Warehouse.working_copy(inputs, *([resource.name] if resource.is_merged else []))
     reservoir.load_resource(inputs.read("reservoir_responses"), resource, warehouse)
     return warehouse
+
+
+def _loaded_table(spark: SparkSession, data_dir: str, resource: reservoir.Resource) -> DataFrame:
+    rows = _load_resource(spark, data_dir, resource).read(resource.name)
+    return reservoir.documented_columns(rows, resource)
+
+
+def _cells(records: DataFrame) -> DataFrame:
+    """A row per value of a record, as text, so that tables of any columns can be stacked."""
+    cells = [
+        F.struct(
+            F.lit(name).alias("column_name"),
+            F.lit(data_type).alias("data_type"),
+            F.col(quoted(name)).cast("string").alias("value"),
+        )
+        for name, data_type in records.drop(*inference.RECORD_ID).dtypes
+    ]
+    return records.select(*inference.RECORD_ID, F.inline(F.array(*cells))).dropna()

@@ -1,6 +1,7 @@
 """Load the reservoir service's resources from landed pages into the raw tables."""
 
-from dataclasses import dataclass
+import logging
+from dataclasses import dataclass, replace
 from datetime import UTC, date, datetime, time
 
 from pyspark.sql import Column, DataFrame
@@ -9,15 +10,18 @@ from pyspark.sql.types import ArrayType, DataType
 
 from tailrace.concurrency import map_concurrently, run_concurrently
 from tailrace.functions.conditions import all_present
-from tailrace.functions.naming import quoted, snake_case_type
-from tailrace.ingest.inference import RECORD_ID, infer_records
-from tailrace.operators.merge import replace_by_key
+from tailrace.functions.naming import snake_case_type
+from tailrace.ingest.inference import RECORD_ID, page_fields, spread_fields
+from tailrace.operators.merge import replace_by_key, union_all, with_types_of
 from tailrace.operators.ranking import first_per_group
 from tailrace.operators.strict_json import decode_json
 from tailrace.sources.inputs import InputTables
 from tailrace.sources.scratch import materialized
+from tailrace.sources.table import Table
 from tailrace.sources.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 MALFORMED_PAGE, MISSING_KEY = "malformed_page", "missing_key"
 
 # Of several records with one key, the greatest in these columns wins.
@@ -26,19 +30,28 @@ VERSION_COLUMNS = ["loaded_at", *RECORD_ID]
 
 @dataclass(frozen=True)
 class Resource:
-    """A resource, stored as the raw table of its name: merged by its key, or replaced in full."""
+    """A resource, stored as the raw table of its name: merged by its key, or replaced in full.
+
+    The table starts with the ``fields``. Any other field gets a column once it has a value. Those
+    in ``later_fields`` are no different, except that a page must give them the documented type.
+    """
 
     name: str
     fields: str
     key: tuple[str, ...]
     is_merged: bool
+    later_fields: str = ""
+
+    def documented_type(self) -> DataType:
+        return DataType.fromDDL(", ".join(filter(None, [self.fields, self.later_fields])))
 
 
 _WEEK_FIELDS = """
     dato_Id string, omrType string, omrnr bigint, iso_aar bigint, iso_uke bigint,
     fyllingsgrad double, kapasitet_TWh double, fylling_TWh double,
-    fyllingsgrad_forrige_uke double, endring_fyllingsgrad double, erForelopig boolean
+    fyllingsgrad_forrige_uke double, endring_fyllingsgrad double
 """
+_LATER_WEEK_FIELDS = "erForelopig boolean"
 _BAND_FIELDS = """
     omrType string, omrnr bigint, iso_uke bigint,
     minFyllingsgrad double, maxFyllingsgrad double, medianFyllingsGrad double
@@ -51,8 +64,10 @@ _AREA_FIELDS = ", ".join(f"{name} {_AREA_LIST}" for name in AREA_LISTS)
 _WEEK_KEY = ("dato_id", "omr_type", "omrnr")
 _BAND_KEY = ("omr_type", "omrnr", "iso_uke")
 
-WEEKLY_STATS = Resource("reservoir_stats", _WEEK_FIELDS, _WEEK_KEY, is_merged=True)
-LATEST_WEEK = Resource("reservoir_stats_latest_week", _WEEK_FIELDS, _WEEK_KEY, is_merged=False)
+WEEKLY_STATS = Resource(
+    "reservoir_stats", _WEEK_FIELDS, _WEEK_KEY, is_merged=True, later_fields=_LATER_WEEK_FIELDS
+)
+LATEST_WEEK = replace(WEEKLY_STATS, name="reservoir_stats_latest_week", is_merged=False)
 BANDS = Resource("reservoir_min_max_median", _BAND_FIELDS, _BAND_KEY, is_merged=True)
 AREAS = Resource("areas", _AREA_FIELDS, key=(), is_merged=False)
 RESOURCES = (WEEKLY_STATS, LATEST_WEEK, BANDS, AREAS)
@@ -66,23 +81,35 @@ def landed_pages(landed: InputTables, since: date | None = None) -> DataFrame:
     return pages.where(F.col("loaded_at") >= datetime.combine(since, time(), UTC))
 
 
+def load_time() -> Column:
+    """``loaded_at`` as a number, which no time zone can change on its way to Python and back."""
+    return F.unix_micros("loaded_at")
+
+
 def decode_records(pages: DataFrame, resource: Resource) -> DataFrame:
-    """A row per record of a resource, as a struct ``record`` under the stored column names.
+    """A row per record of a resource: a struct ``record`` of its columns, and its other ``fields``.
 
     A record without its key has a ``rejection``. So has the one row of a malformed page, which
     also keeps the ``body``. An empty page has one row without a record.
     """
-    page_type = ArrayType(DataType.fromDDL(resource.fields))
+    declared = DataType.fromDDL(resource.fields)
+
+    def as_row(record: Column, others: Column) -> Column:
+        own = F.struct(*(record[name] for name in declared.names)).cast(snake_case_type(declared))
+        return F.struct(own.alias("record"), others.alias("fields"))
+
     own_pages = pages.where(F.col("resource") == resource.name)
-    records = F.col("records").cast(snake_case_type(page_type))
+    rows = F.zip_with("records", page_fields(F.col("body"), without=declared.names), as_row)
     rejection = F.when(F.col("body").isNotNull(), MALFORMED_PAGE).when(
         F.col("record").isNotNull() & ~all_present(_key_paths(resource)), MISSING_KEY
     )
     return (
-        decode_json(own_pages, "body", page_type, into="records")
-        .withColumn("body", F.when(records.isNull(), F.col("body")))
-        .select("*", F.posexplode_outer(records).alias("record_index", "record"))
-        .select(*VERSION_COLUMNS, "record", "body", rejection.alias("rejection"))
+        decode_json(own_pages, "body", ArrayType(resource.documented_type()), into="records")
+        .withColumn("rows", F.when(F.col("records").isNotNull(), rows))
+        .withColumn("body", F.when(F.col("records").isNull(), F.col("body")))
+        .select("*", F.posexplode_outer("rows").alias("record_index", "row"))
+        .select(*VERSION_COLUMNS, "row.*", "body")
+        .withColumn("rejection", rejection)
     )
 
 
@@ -105,82 +132,82 @@ def newest_first() -> list[Column]:
     return [F.desc(column) for column in VERSION_COLUMNS]
 
 
+def table_rows(records: DataFrame, table: Table, *bookkeeping: str) -> DataFrame:
+    """Records as rows for a table, with a column for every field that has a value in them."""
+    stored_types = dict(table.read().dtypes) if table.exists() else {}
+    flat = records.select("record.*", *bookkeeping, "fields").drop(*_list_names(records))
+    return spread_fields(flat, stored_types)
+
+
+def documented_columns(rows: DataFrame, resource: Resource, *others: str) -> DataFrame:
+    """A resource's table in just the columns of its documented fields, whatever else it gained."""
+    columns = [
+        (rows[f.name] if f.name in rows.columns else F.lit(None)).try_cast(f.dataType).alias(f.name)
+        for f in snake_case_type(resource.documented_type())
+    ]
+    return rows.select(*columns, *others)
+
+
 def load_resource(
-    pages: DataFrame, resource: Resource, warehouse: Warehouse, keep_new_fields: bool = False
+    pages: DataFrame, resource: Resource, warehouse: Warehouse, load: str = "batch"
 ) -> None:
     """Bring a resource's table up to date with its pages. Loading twice equals loading once.
 
-    With ``keep_new_fields``, fields that the resource does not declare become columns too, at the
-    price of a pass over the pages to infer them.
+    What is rejected goes to quarantine under the name of the ``load``.
     """
-    records = decode_records(pages, resource)
-    if keep_new_fields:
-        records = _with_undeclared_fields(records, pages, resource)
     store = _merge if resource.is_merged else _replace
-    with materialized(warehouse.spark, records) as records:
+    with materialized(warehouse.spark, decode_records(pages, resource)) as records:
         run_concurrently(
             warehouse.spark,
-            lambda: warehouse.quarantine(resource.name, "batch").overwrite(rejected(records)),
+            lambda: warehouse.quarantine(resource.name, load).overwrite(rejected(records)),
             lambda: store(records, resource, warehouse),
         )
 
 
-def load_resources(pages: DataFrame, warehouse: Warehouse, keep_new_fields: bool = False) -> None:
+def load_resources(pages: DataFrame, warehouse: Warehouse, load: str = "batch") -> None:
     """Load all four resources. Pages of any other are ignored."""
-    map_concurrently(
-        warehouse.spark,
-        lambda resource: load_resource(pages, resource, warehouse, keep_new_fields),
-        RESOURCES,
-    )
+    map_concurrently(warehouse.spark, lambda r: load_resource(pages, r, warehouse, load), RESOURCES)
 
 
-def split_lists(records: DataFrame, parent: str) -> dict[str, DataFrame]:
-    """Flat tables for records that may hold lists of objects, by table name.
+def child_tables(records: DataFrame, parent: str) -> dict[str, DataFrame]:
+    """A table ``<parent>_<list>`` per list of objects, linked to its record by page and place."""
 
-    Each list becomes a table ``<parent>_<list>``, linked to its record by page and place.
-    """
-    fields = records.schema["record"].dataType
-    lists = [field.name for field in fields if isinstance(field.dataType, ArrayType)]
-    tables = {parent: records.select(*(RECORD_ID if lists else []), "record.*").drop(*lists)}
-    for name in lists:
-        elements = F.posexplode(F.col("record")[name]).alias("list_index", "element")
-        tables[f"{parent}_{name}"] = records.select(*RECORD_ID, elements).select(
-            *RECORD_ID, "list_index", "element.*"
-        )
-    return tables
+    def elements(name: str) -> DataFrame:
+        each = F.posexplode(F.col("record")[name]).alias("list_index", "element")
+        return records.select(*RECORD_ID, each).select(*RECORD_ID, "list_index", "element.*")
+
+    return {f"{parent}_{name}": elements(name) for name in _list_names(records)}
 
 
 def _merge(records: DataFrame, resource: Resource, warehouse: Warehouse) -> None:
-    warehouse.raw(resource.name).merge(
-        winning_records(records, resource).select("record.*"),
-        lambda stored, batch: replace_by_key(stored, batch, resource.key),
-    )
+    table = warehouse.raw(resource.name)
+    with materialized(warehouse.spark, winning_records(records, resource)) as winners:
+        table.merge(
+            table_rows(winners, table),
+            lambda stored, batch: replace_by_key(stored, batch, resource.key),
+        )
 
 
 def _replace(records: DataFrame, resource: Resource, warehouse: Warehouse) -> None:
     """Store the newest load that has a well-formed page. Without one, stored tables stay."""
-    (newest,) = records.where(F.col("body").isNull()).select(F.max(_load_time())).first()
-    load = winning_records(records.where(_load_time() == newest), resource)
-    tables = split_lists(load, resource.name)
-    names = [name for name in tables if newest is not None or not warehouse.raw(name).exists()]
-    map_concurrently(warehouse.spark, lambda n: warehouse.raw(n).overwrite(tables[n]), names)
-
-
-def _load_time() -> Column:
-    return F.unix_micros("loaded_at")
-
-
-def _with_undeclared_fields(records: DataFrame, pages: DataFrame, resource: Resource) -> DataFrame:
-    inferred = infer_records(pages.where(F.col("resource") == resource.name)).get(resource.name)
-    if inferred is None:
-        return records
-    declared = records.schema["record"].dataType.names
-    record = F.col("record")
-    for name in inferred.schema["record"].dataType.names:
-        if name not in declared:
-            record = record.withField(quoted(name), F.col("inferred")[name])
-    both = records.join(inferred.withColumnRenamed("record", "inferred"), RECORD_ID, "left")
-    return both.withColumn("record", record).select(*records.columns)
+    (newest,) = records.where(F.col("body").isNull()).select(F.max(load_time())).first()
+    load = winning_records(records.where(load_time() == newest), resource)
+    table, children = warehouse.raw(resource.name), child_tables(load, resource.name)
+    rows = table_rows(load, table, *(RECORD_ID if children else []))
+    if table.exists():
+        # Rows are replaced, but columns never vanish.
+        rows = union_all([with_types_of(table.read().limit(0), rows), rows])
+    tables = {resource.name: rows} | children
+    kept = [name for name in tables if newest is None and warehouse.raw(name).exists()]
+    if kept:
+        log.warning("No well-formed page of %s; keeping %s", resource.name, ", ".join(kept))
+    replaced = [name for name in tables if name not in kept]
+    map_concurrently(warehouse.spark, lambda n: warehouse.raw(n).overwrite(tables[n]), replaced)
+
+
+def _list_names(records: DataFrame) -> list[str]:
+    fields = records.schema["record"].dataType
+    return [field.name for field in fields if isinstance(field.dataType, ArrayType)]
 
 
 def _key_paths(resource: Resource) -> list[str]:

@@ -17,6 +17,7 @@ from tests.builders import (
     observed,
     page,
     reading,
+    recording,
     reservoir_week,
     response,
 )
@@ -64,6 +65,7 @@ def awkward_tables(seed: int = 1) -> dict[str, list]:
         "catalog_responses": list(_catalog_responses(random)),
         "reservoir_responses": list(_reservoir_pages(random)),
         "run_spans": list(_span_records(random)),
+        "service_recordings": list(_recordings(random, list(areas))),
     }
 
 
@@ -199,3 +201,25 @@ def _span_records(random: Random):
             "attributes": random.choice([attributes, attributes, None]),
         }
         yield from [row] * random.choice([1, 1, 2])
+
+
+def _recordings(random: Random, registered: list[str]):
+    def data(stations: list, first: date) -> list[dict]:
+        days = [first] * 4 + [first - timedelta(days=1), "2024-02-30"]
+        sources = random.choices([*filter(None, stations), "S2", "X"], k=random.choice([0, 9]))
+        return [observed(s, random.choice(days), random.choice([2.5, None])) for s in sources]
+
+    for station in registered:
+        for year in range(2015, 2026):
+            days = f"{year}-01-01/{year + 1}-01-01"
+            for hours in random.sample([0, 1, 2], 2):
+                body, status = random.choice(BAD_ANSWERS)
+                yield recording([station], days, body, status=status, hours=hours)
+            for hours in (3, 1):
+                yield recording([station], days, data([station], date(year, 1, 1)), hours=hours)
+    for _ in range(40):
+        on = date(2024, 12, 28) + timedelta(days=random.randrange(8))
+        stations = random.choices([*STATIONS, None], k=random.randrange(7))
+        body, status = random.choice([(data(stations, on), 200)] * 5 + [random.choice(BAD_ANSWERS)])
+        days = f"{on}/{on + timedelta(days=1)}"
+        yield recording(stations, days, body, status=status, hours=random.randrange(3))

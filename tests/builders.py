@@ -107,6 +107,12 @@ def response(station: str, days: str, body: str | dict | list, **others) -> dict
     return answer(body, station_id=station, chunk_from=start, chunk_to=end, **others)
 
 
+def recording(stations: list, days: str, body: str | dict | list, **others) -> dict:
+    """A recorded call for some stations."""
+    row = response("", days, body, station_ids=stations, **others)
+    return row | {"recording_id": row["response_id"], "recorded_at": row["fetched_at"]}
+
+
 def page(resource: str, records: str | list, hours: float = 0) -> dict:
     body = records if isinstance(records, str) else json.dumps(records)
     return dict(response_id=next(_serial), resource=resource, loaded_at=at(hours), body=body)

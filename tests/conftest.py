@@ -4,6 +4,7 @@ from pathlib import Path
 
 import pytest
 
+from tailrace.query_index import all_queries
 from tailrace.session import build_session
 from tailrace.sources.inputs import InputTables
 from tailrace.sources.partitioned import Grain
@@ -36,6 +37,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def data_root() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -57,6 +60,19 @@ def inputs(spark, tmp_path) -> InputTables:
     return InputTables(spark, str(tmp_path / "inputs"))
 
 
+@pytest.fixture
+def run_query(spark, inputs):
+    """Run a query on the given rows of some tables, and return its rows as sorted tuples."""
+
+    def run(name: str, **tables) -> list[tuple]:
+        land_all(inputs, **tables)
+        result = all_queries()[name](spark, inputs.folder).toArrow()
+        ordered = result.sort_by([(column, "ascending") for column in result.column_names])
+        return [tuple(row.values()) for row in ordered.to_pylist()]
+
+    return run
+
+
 @pytest.fixture
 def yearly_warehouse(spark, tmp_path):
     """Open one warehouse, partitioned by year, anew on each call, as another process would."""

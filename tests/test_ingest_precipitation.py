@@ -81,14 +81,16 @@ def test_a_reload_of_one_area_spares_the_others(inputs, warehouse, stored):
     assert stored() == [("A", 1, 1), ("A", 2, 5), ("A", 4, 1)] + [("B", n, 1) for n in (1, 2, 3, 4)]
 
 
-def test_failed_requests_are_all_listed_and_nothing_is_written(inputs, warehouse, stored):
+def test_failed_requests_are_all_listed_and_nothing_else_is_written(inputs, warehouse, stored):
     good = response("A", DAYS, [observed("A", "2024-03-02", 5.0)])
     land(inputs, "observation_responses", [good, *(response(s, DAYS, "") for s in "BCZ")])
     files = set(Path(warehouse.root).rglob("*"))
     batch = load_range(inputs, warehouse, RANGE, at(9))
     assert bag(batch.failures, "station_id") == Counter([("B",), ("C",)])
     assert export_range(inputs, f"{warehouse.root}/csv", RANGE).failed
-    assert set(Path(warehouse.root).rglob("*")) == files
+    assert bag(warehouse.failures(str(RANGE)).read()) == bag(batch.failures)
+    changed = set(Path(warehouse.root).rglob("*")) ^ files
+    assert all(path.name in ("csv", "quarantine") or "failures" in path.parts for path in changed)
 
 
 def test_an_empty_batch_removes_nothing(inputs, warehouse, stored):

@@ -1,8 +1,6 @@
 from pathlib import Path
 
-import pytest
-
-from tailrace.ingest.inference import describe_fields, infer_records
+from tailrace.ingest.inference import describe_fields
 from tailrace.ingest.queries import scan_json_resources
 from tailrace.ingest.reservoir import AREAS, LATEST_WEEK, WEEKLY_STATS, landed_pages, load_resource
 from tests.builders import at, frame, land, page, reservoir_week
@@ -13,8 +11,8 @@ def record(on: str | None, fill: float | None, **others) -> dict:
     return {"dato_Id": on, "omrType": "EL", "omrnr": 1, "fyllingsgrad": fill} | others
 
 
-def load(spark, warehouse, resource, *pages, **options):
-    load_resource(frame(spark, "reservoir_responses", pages), resource, warehouse, **options)
+def load(spark, warehouse, resource, *pages):
+    load_resource(frame(spark, "reservoir_responses", pages), resource, warehouse)
     return warehouse.read(resource.name)
 
 
@@ -45,11 +43,40 @@ def test_pages_can_be_limited_to_loads_from_a_utc_day_on(inputs):
     assert landed_pages(inputs).count() == 2
 
 
-def test_undeclared_fields_become_columns_only_on_request(spark, warehouse):
-    landed = page("reservoir_stats", [record("2024-01-01", 0.4, **{"tilsig.GWh": 12})])
-    assert "tilsig.g_wh" not in load(spark, warehouse, WEEKLY_STATS, landed).columns
-    table = load(spark, warehouse, WEEKLY_STATS, landed, keep_new_fields=True)
-    assert bag(table, "fyllingsgrad", "`tilsig.g_wh`") == {(0.4, 12): 1}
+def test_undeclared_fields_become_columns(spark, warehouse):
+    others = {"tilsig.GWh": 12, "ISO_AAR": 2024, "periodMonth": "x", "huge": 2**70, "never": None}
+    landed = page("reservoir_stats", [record("2024-01-01", 0.4, **others)])
+    table = load(spark, warehouse, WEEKLY_STATS, landed)
+    assert table.columns[10:] == ["huge", "source_period_month", "tilsig.g_wh"]
+    assert bag(table, "iso_aar", "huge", "`tilsig.g_wh`") == {(2024, 2.0**70, 12): 1}
+
+
+def test_a_widened_column_keeps_its_earlier_values_in_every_partition(spark, warehouse):
+    for year, value in [(2021, 1), (2022, 2.5), (2023, {"a": [1]}), (2024, True)]:
+        landed = page("reservoir_stats", [record(f"{year}-01-04", 0.4, note=value)])
+        table = load(spark, warehouse, WEEKLY_STATS, landed)
+    assert set(bag(table, "note")) == {("1.0",), ("2.5",), ('{"a":[1]}',), ("true",)}
+
+
+def test_columns_are_logged_after_each_load(run_query):
+    loads = [
+        [record("2024-01-01", 0.1, superseded=1), record("2024-01-01", 0.2, someNote=1)],
+        [record("2024-01-08", None, someNote=None, some_note=0.5), record(None, 0.1, keyless=1)],
+        [record("2024-01-01", 0.3, erForelopig=False), record("2024-01-08", 0.3)],
+    ]
+    pages = [page("reservoir_stats", records, hours) for hours, records in enumerate(loads)]
+    stored = [reservoir_week("2023-01-02", 0.1)]
+    log = run_query("ingest_new_source_fields", reservoir_responses=pages, reservoir_stats=stored)
+    assert len(log) == 3 * (10 + 6) + 4
+    assert [row for row in log if row[2] in ("some_note", "er_forelopig", "fyllingsgrad")] == [
+        (at(0), "reservoir_stats", "fyllingsgrad", "double", False, 2, 2),
+        (at(0), "reservoir_stats", "some_note", "bigint", True, 1, 2),
+        (at(1), "reservoir_stats", "fyllingsgrad", "double", False, 2, 3),
+        (at(1), "reservoir_stats", "some_note", "double", False, 2, 3),
+        (at(2), "reservoir_stats", "er_forelopig", "boolean", True, 1, 3),
+        (at(2), "reservoir_stats", "fyllingsgrad", "double", False, 3, 3),
+        (at(2), "reservoir_stats", "some_note", "double", False, 0, 3),
+    ]
 
 
 def test_an_empty_load_replaces_a_table_but_a_broken_one_does_not(spark, warehouse):
@@ -94,16 +121,18 @@ def test_types_are_inferred_from_how_values_are_written(spark):
         "aB": ("boolean", 1, True),
         "a_b": ("struct", 1, True),
     }
-    with pytest.raises(ValueError, match="aB, a_b"):
-        infer_records(pages)
 
 
 def test_resources_are_scanned_back_to_the_records_that_were_landed(spark, inputs):
-    pages = [page("a", [{"someCount": 1}, {"someCount": 2.5}]), page("b", [{"tags": ["x"]}])]
+    pages = [
+        page("a", [{"someCount": 1}, {"someCount": 2.5}]),
+        page("../b", [{"someCount": "x", "tags": ["x"]}, {"someCount": None, "some_count": 7}]),
+    ]
     land(inputs, "reservoir_responses", pages)
-    scanned = scan_json_resources(spark, inputs.folder)
-    assert bag(scanned, "resource", "record_index", "some_count", "tags") == {
-        ("a", 0, 1.0, None): 1,
-        ("a", 1, 2.5, None): 1,
-        ("b", 0, None, '["x"]'): 1,
+    assert set(bag(scan_json_resources(spark, inputs.folder).drop("response_id"))) == {
+        ("a", 0, "some_count", "double", "1.0"),
+        ("a", 1, "some_count", "double", "2.5"),
+        ("../b", 0, "some_count", "string", "x"),
+        ("../b", 0, "tags", "string", '["x"]'),
+        ("../b", 1, "some_count", "string", "7"),
     }

@@ -8,7 +8,7 @@ from pyspark.sql.types import ArrayType, DataType, StructType
 
 from tailrace.ingest.observations import BODY_SCHEMA
 from tailrace.operators.strict_json import decode_json
-from tests.builders import frame, observed
+from tests.builders import frame, observed, response
 
 SCALAR_CHECKS = {
     "string": lambda value: isinstance(value, str),
@@ -81,3 +81,10 @@ def test_an_object_does_not_pass_for_a_list(spark):
     schema = DataType.fromDDL("array<struct<a int>>")
     decoded = decode_in_spark(spark, ["[]", "[{}]", "{}", "[null]"], schema)
     assert decoded == [[], [{"a": None}], None, None]
+
+
+def test_a_body_cannot_close_the_wrapper_that_it_is_parsed_in(run_query):
+    forged = [f'{{"data":[]}},"{end}":null}}}} <html>' for end in ("end of document", "0" * 64)]
+    landed = [response("A", "2024-01-01/2024-01-02", body) for body in forged]
+    triaged = run_query("triage_responses", observation_responses=landed)
+    assert [row[4:6] for row in triaged] == [("failed", "undecodable")] * 2
