@@ -19,12 +19,15 @@ from tailrace.sources.warehouse import Warehouse
 from tailrace.streaming.jobs import STREAM_JOBS
 
 COMMANDS = (
+    commands.bootstrap,
     commands.import_tables,
     commands.fetch_observations,
+    commands.fetch_days,
     commands.fetch_gaps,
     commands.fetch_catalog,
     commands.fetch_reservoir,
     commands.load_precipitation,
+    commands.load_days,
     commands.export_precipitation,
     commands.compact,
     commands.load_reservoir,
@@ -61,7 +64,7 @@ _OPTIONS = {
     "url": dict(required=True, help=f"endpoint; ${commands.CLIENT_ID_VARIABLE} is the client id"),
     "resource": dict(required=True, action="append", nargs=2, metavar=("NAME", "URL")),
     "resume": dict(action="store_true", help="skip requests that already have a good answer"),
-    "keep_new_fields": dict(action="store_true", help="store undeclared fields as new columns"),
+    "service_url": dict(help="the weather service's endpoint; its recordings answer by default"),
     "include_closed": dict(action="store_true"),
     "checks": dict(choices=[policy.value for policy in Checks], default=Checks.GATE.value),
     "files_per_batch": dict(type=int, help="all new files at once by default"),

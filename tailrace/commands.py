@@ -3,14 +3,16 @@
 import os
 from datetime import UTC, date, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tailrace.audits.stations import gap_ranges, gap_requests
 from tailrace.functions.dates import DateRange
-from tailrace.ingest import catalog, fetch, precipitation, reservoir
+from tailrace.ingest import catalog, daily_calls, fetch, precipitation, reservoir
+from tailrace.ingest.recordings import Replay
 from tailrace.ingest.registry import stations_in_areas
 from tailrace.models.staging import stage_precipitation
 from tailrace.plans import quality, refresh
+from tailrace.plans.bootstrap import set_up
 from tailrace.plans.build import Checks, build_models
 from tailrace.plans.lineage import RAW_TABLES, open_models
 from tailrace.query_index import all_queries
@@ -39,6 +41,13 @@ def fetch_observations(
     return True
 
 
+def fetch_days(inputs: InputTables, url: str, days: DateRange) -> bool:
+    """Fetch each day of a range for all stations, in calls that ask for many at once."""
+    for day in days.days():
+        fetch.land_day(inputs.read("station_registry"), day, url, _weather_fetcher(), inputs)
+    return True
+
+
 def fetch_gaps(inputs: InputTables, warehouse: Warehouse, url: str) -> bool:
     """Fetch the days that registered stations lack, for the precipitation stream to apply."""
     gaps = gap_ranges(stage_precipitation(warehouse.read("precipitation")))
@@ -63,15 +72,22 @@ def load_precipitation(
     inputs: InputTables, warehouse: Warehouse, days: DateRange, areas: str | None
 ) -> bool:
     """Load or reload a date range of landed readings, all or nothing."""
-    batch = precipitation.load_range(inputs, warehouse, days, datetime.now(UTC), areas)
-    return _print_failures(batch.failures)
+    return not precipitation.load_range(inputs, warehouse, days, datetime.now(UTC), areas).failed
+
+
+def load_days(inputs: InputTables, warehouse: Warehouse, days: DateRange) -> bool:
+    """Load the days of a range from calls for many stations, each day all or nothing."""
+    calls = inputs.read("service_recordings").where(days.contains(F.col("chunk_from")))
+    registry = inputs.read("station_registry")
+    loaded = daily_calls.load_days(calls, registry, warehouse, datetime.now(UTC))
+    return not any(day.failed_calls for day in loaded)
 
 
 def export_precipitation(
     inputs: InputTables, output: str, days: DateRange, areas: str | None
 ) -> bool:
     """Write a date range of landed readings to CSV."""
-    return _print_failures(precipitation.export_range(inputs, output, days, areas).failures)
+    return not precipitation.export_range(inputs, output, days, areas).failed
 
 
 def compact(warehouse: Warehouse, days: DateRange) -> bool:
@@ -80,12 +96,9 @@ def compact(warehouse: Warehouse, days: DateRange) -> bool:
     return True
 
 
-def load_reservoir(
-    inputs: InputTables, warehouse: Warehouse, pages_since: date | None, keep_new_fields: bool
-) -> bool:
+def load_reservoir(inputs: InputTables, warehouse: Warehouse, pages_since: date | None) -> bool:
     """Load the four landed reservoir resources and print the tables' row counts."""
-    landed = reservoir.landed_pages(inputs, pages_since)
-    reservoir.load_resources(landed, warehouse, keep_new_fields)
+    reservoir.load_resources(reservoir.landed_pages(inputs, pages_since), warehouse)
     counts = warehouse.row_counts(resource.name for resource in reservoir.RESOURCES)
     counts.show(truncate=False)
     return counts.where("error is not null").isEmpty()
@@ -98,12 +111,24 @@ def stations(
     listed = catalog.read_catalog(inputs.read("catalog_responses"))
     listing = catalog.publish_listing(listed, warehouse, areas, active_only=not include_closed)
     catalog.count_by_area(listing).orderBy("is_total", "el_area").show()
-    return _print_failures(listed.failed_pages)
+    if listed.failed:
+        print("The failed pages are listed in", warehouse.table(catalog.FAILED_PAGES).path)
+    return not listed.failed
+
+
+def bootstrap(
+    inputs: InputTables, warehouse: Warehouse, run_date: date | None, service_url: str | None
+) -> bool:
+    """Set up a new warehouse: load and fetch all history, then build, check and export."""
+    now = datetime.now(UTC)
+    service = _weather_fetcher() if service_url else Replay(inputs.read("service_recordings"))
+    run = set_up(inputs, service, warehouse, run_date or now.date(), now, service_url or "")
+    return not run.batch.failed
 
 
 def build(warehouse: Warehouse, checks: str) -> bool:
     """Build all models from the warehouse's raw tables."""
-    outcomes = build_models(warehouse, warehouse, Checks(checks))
+    outcomes = build_models(warehouse, warehouse, Checks(checks), count_rows=True)
     for outcome in outcomes:
         print(outcome.model.name, outcome.status, outcome.row_count)
     return all(outcome.status == "passed" for outcome in outcomes)
@@ -120,7 +145,7 @@ def daily(
     """Load the reservoir resources and yesterday's readings, then rebuild and check all models."""
     now = datetime.now(UTC)
     run = refresh.run_daily(inputs, warehouse, run_date or now.date(), now, pages_since)
-    return _print_failures(run.batch.failures)
+    return not run.batch.failed
 
 
 def refresh_trends(warehouse: Warehouse, days: DateRange) -> bool:
@@ -169,12 +194,3 @@ def query(name: str, inputs: InputTables, save: str | None) -> bool:
 
 def _weather_fetcher() -> Fetcher:
     return Fetcher(http_transport(os.environ.get(CLIENT_ID_VARIABLE)))
-
-
-def _print_failures(failures: DataFrame) -> bool:
-    """Print every failure, a partition at a time, and return whether there was none."""
-    succeeded = True
-    for failure in failures.toLocalIterator():
-        print("failed:", *(f"{name}={value}" for name, value in failure.asDict().items()))
-        succeeded = False
-    return succeeded

@@ -50,12 +50,13 @@ class ModelOutcome:
 
 
 def build_models(
-    raw: RawTables, warehouse: Warehouse, checks: Checks = Checks.SKIP
+    raw: RawTables, warehouse: Warehouse, checks: Checks = Checks.SKIP, count_rows: bool = False
 ) -> list[ModelOutcome]:
     """Publish all models, replacing earlier marts. Building twice equals building once.
 
     Under ``Checks.GATE`` a model that fails a check is itself published, but every model that
-    depends on it is skipped and keeps its earlier version.
+    depends on it is skipped and keeps its earlier version. A missing raw table is an error.
+    Counting the models' rows takes another pass over the daily readings.
     """
     usable = {name: raw.read(name) for name in RAW_TABLES}
     outcomes = {model.name: ModelOutcome(model) for model in MODELS}
@@ -67,7 +68,7 @@ def build_models(
                 rows = model.rows(usable)
                 if model.condenses:
                     caches.callback(rows.persist().unpersist)
-                actions.append(partial(_publish, model, rows, warehouse, checks))
+                actions.append(partial(_publish, model, rows, warehouse, checks, count_rows))
             for model, outcome in zip(ready, run_concurrently(warehouse.spark, *actions)):
                 outcomes[model.name] = outcome
                 if checks is not Checks.GATE or not outcome.failed_checks:
@@ -77,7 +78,9 @@ def build_models(
     return list(outcomes.values())
 
 
-def _publish(model: Model, rows: DataFrame, warehouse: Warehouse, checks: Checks) -> ModelOutcome:
+def _publish(
+    model: Model, rows: DataFrame, warehouse: Warehouse, checks: Checks, count_rows: bool
+) -> ModelOutcome:
     """Store a model if it is a mart, offer it as a view, and count and check it as published."""
     if model.layer == MARTS:
         warehouse.mart(model.name).overwrite(rows)
@@ -86,4 +89,4 @@ def _publish(model: Model, rows: DataFrame, warehouse: Warehouse, checks: Checks
         warehouse.quarantine(model.name, "build").overwrite(model.unusable(rows))
     publish_views({model.name: rows})
     results = [] if checks is Checks.SKIP else quality.run_checks({model.name: rows})
-    return ModelOutcome(model, rows, rows.count(), tuple(results))
+    return ModelOutcome(model, rows, rows.count() if count_rows else None, tuple(results))

@@ -8,21 +8,28 @@ from tailrace import defaults
 from tailrace.functions.dates import DateRange
 from tailrace.ingest.precipitation import load_range
 from tailrace.ingest.price_areas import PRICE_AREAS
+from tailrace.ingest.recordings import Replay
 from tailrace.models import queries as models
 from tailrace.models.precipitation import AREA_WEEK, TREND_MEASURES
 from tailrace.operators.checks import AcceptedValues, NotNull, Unique
-from tailrace.plans import quality, refresh
+from tailrace.plans import bootstrap, quality, refresh
 from tailrace.plans.build import Checks, build_models
 from tailrace.plans.lineage import RAW_TABLES, open_models
+from tailrace.reports.publish import BIGGEST_CHANGES
 from tailrace.sources.inputs import InputTables
 from tailrace.sources.literals import literal_rows
 from tailrace.sources.warehouse import Warehouse
 
+_EVENT_SCHEMA = """
+    el_area string, area_name string, iso_year int, iso_week int, observation_date date,
+    change_type string, fill_pct_change double, fill_pct double, weekly_precipitation_mm double
+"""
+
 
 def build_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build all models without checks, and count the rows of each as published."""
     inputs = InputTables(spark, data_dir)
-    outcomes = build_models(inputs, Warehouse.working_copy(inputs))
+    outcomes = build_models(inputs, Warehouse.working_copy(inputs), count_rows=True)
     return literal_rows(
         spark,
         [(o.model.name, o.model.layer, o.model.materialization, o.row_count) for o in outcomes],
@@ -33,7 +40,7 @@ def build_marts(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_marts_with_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the models, publishing nothing downstream of a failed check, and give each status."""
     inputs = InputTables(spark, data_dir)
-    outcomes = build_models(inputs, Warehouse.working_copy(inputs), Checks.GATE)
+    outcomes = build_models(inputs, Warehouse.working_copy(inputs), Checks.GATE, count_rows=True)
     return literal_rows(
         spark,
         [(o.model.name, o.status, o.failed_checks, o.row_count) for o in outcomes],
@@ -76,6 +83,17 @@ def check_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return AcceptedValues("el_area", PRICE_AREAS).offending_rows(staged)
 
 
+def bootstrap_warehouse(
+    spark: SparkSession, data_dir: str, run_date: date = defaults.RUN_DATE
+) -> DataFrame:
+    """The event extract of a warehouse set up from the recordings; empty if a request failed."""
+    inputs = InputTables(spark, data_dir)
+    warehouse, service = Warehouse.working_copy(inputs), Replay(inputs.read("service_recordings"))
+    if bootstrap.set_up(inputs, service, warehouse, run_date, defaults.LOAD_TIME).batch.failed:
+        return literal_rows(spark, [], _EVENT_SCHEMA)
+    return BIGGEST_CHANGES.table(warehouse).read()
+
+
 def daily_refresh(
     spark: SparkSession, data_dir: str, run_date: date = defaults.RUN_DATE
 ) -> DataFrame:
@@ -83,7 +101,7 @@ def daily_refresh(
     inputs = InputTables(spark, data_dir)
     warehouse = Warehouse.working_copy(inputs, *RAW_TABLES)
     if refresh.run_daily(inputs, warehouse, run_date, defaults.LOAD_TIME).batch.failed:
-        return models.rpt_biggest_changes(spark, data_dir).limit(0)
+        return literal_rows(spark, [], _EVENT_SCHEMA)
     return warehouse.mart("rpt_biggest_changes").read()
 
 

@@ -6,7 +6,6 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tailrace.concurrency import run_concurrently
 from tailrace.functions.dates import DateRange
 from tailrace.ingest.precipitation import Batch, load_range
 from tailrace.ingest.reservoir import landed_pages, load_resources
@@ -21,8 +20,8 @@ TRENDS = "rpt_precipitation_trends"
 
 
 @dataclass(frozen=True)
-class DailyRun:
-    """The day's batch of readings, and the models built after it: none if the batch failed."""
+class Run:
+    """A run's batch of readings, and the models built after it: none if the batch failed."""
 
     batch: Batch
     models: list[ModelOutcome]
@@ -34,19 +33,16 @@ def run_daily(
     run_date: date,
     loaded_at: datetime,
     pages_since: date | None = None,
-) -> DailyRun:
+) -> Run:
     """Load the reservoir resources and yesterday's readings, then rebuild and check all models.
 
     A failed load ends the run; failed checks are only reported. Every step can be repeated, so a
     stopped run is simply started again.
     """
-    _, batch = run_concurrently(
-        warehouse.spark,
-        lambda: load_resources(landed_pages(landed, pages_since), warehouse),
-        lambda: load_range(landed, warehouse, DateRange.day_before(run_date), loaded_at),
-    )
+    load_resources(landed_pages(landed, pages_since), warehouse)
+    batch = load_range(landed, warehouse, DateRange.day_before(run_date), loaded_at)
     models = [] if batch.failed else build_models(warehouse, warehouse, Checks.REPORT)
-    return DailyRun(batch, models)
+    return Run(batch, models)
 
 
 def rebuild_trends(warehouse: Warehouse) -> None:

@@ -1,3 +1,5 @@
+from pathlib import Path
+
 import pytest
 
 from tailrace import defaults
@@ -5,7 +7,17 @@ from tailrace.ingest.precipitation import load_range
 from tailrace.plans import quality, refresh
 from tailrace.plans.build import Checks, build_models
 from tailrace.plans.lineage import MODELS, RAW_TABLES, STAGES, open_models
-from tests.builders import band, land, land_all, listed_area, reading, reservoir_week, response
+from tests.builders import (
+    band,
+    land,
+    land_all,
+    listed_area,
+    observed,
+    page,
+    reading,
+    reservoir_week,
+    response,
+)
 from tests.compare import assert_matches_sql, bag
 
 
@@ -69,6 +81,37 @@ def test_a_failed_request_ends_the_daily_run_before_the_build(clean_inputs, ware
     assert not warehouse.mart("dim_el_area").exists()
 
 
+def test_a_failed_reservoir_load_leaves_the_readings_untouched(clean_inputs, yearly_warehouse):
+    yesterday = response("A", "2025-12-31/2026-01-01", [observed("A", "2025-12-31", 1.0)])
+    land(clean_inputs, "observation_responses", [yesterday])
+    warehouse = yearly_warehouse()
+    yearly_warehouse().import_tables(clean_inputs, RAW_TABLES)
+    for file in Path(warehouse.raw("reservoir_stats").path).rglob("*.parquet"):
+        file.write_text("corrupted on purpose")
+    with pytest.raises(Exception, match="reservoir_stats"):
+        refresh.run_daily(clean_inputs, warehouse, defaults.RUN_DATE, defaults.LOAD_TIME)
+    assert bag(warehouse.read("precipitation")) == bag(clean_inputs.read("precipitation"))
+
+
+def test_the_daily_run_stores_new_fields_and_reports_kept_areas(clean_inputs, warehouse, caplog):
+    week = {"dato_Id": "2024-01-08", "omrType": "EL", "omrnr": 1, "nyttFelt": 3}
+    resources = ["reservoir_stats", "reservoir_stats_latest_week"]
+    pages = [*(page(name, [week]) for name in resources), page("areas", "cut short on purpose")]
+    land(clean_inputs, "reservoir_responses", pages)
+    warehouse.import_tables(clean_inputs, RAW_TABLES)
+    refresh.run_daily(clean_inputs, warehouse, defaults.RUN_DATE, defaults.LOAD_TIME)
+    assert all((3,) in bag(warehouse.read(name), "nytt_felt") for name in resources)
+    assert bag(warehouse.mart("rpt_biggest_changes").read(), "area_name") == {("East",): 1}
+    assert "keeping areas_elspot" in caplog.text
+
+
+def test_a_build_without_a_raw_table_publishes_nothing(clean_inputs, warehouse):
+    warehouse.import_tables(clean_inputs, RAW_TABLES[1:])
+    with pytest.raises(FileNotFoundError, match="raw/precipitation"):
+        build_models(warehouse, warehouse)
+    assert not Path(warehouse.root, "marts").exists()
+
+
 def test_the_daily_run_can_be_repeated_on_a_partitioned_warehouse(awkward_inputs, yearly_warehouse):
     yearly_warehouse().import_tables(awkward_inputs, RAW_TABLES)
     for _ in range(2):

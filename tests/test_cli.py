@@ -1,4 +1,5 @@
 import json
+import re
 from pathlib import Path
 
 import pytest
@@ -44,11 +45,26 @@ def test_a_correction_travels_from_the_landed_response_to_the_site(spark, run, i
         assert week.weekly_precipitation_mm == 3.5
 
 
-def test_a_failed_load_prints_its_failures_and_exits_with_one(run, inputs, tmp_path, capsys):
+def test_a_failed_load_stores_its_failures_and_exits_with_one(spark, run, inputs, tmp_path, caplog):
     land(inputs, "observation_responses", [response("A", DAYS, {}, status=503)])
     assert run(f"export-precipitation IN OUT --days {DAYS}") == 1
-    assert "reason=503" in capsys.readouterr().out
-    assert not Path(tmp_path, "site").exists()
+    (path,) = re.findall(r"1 requests failed, see (\S+)", caplog.text)
+    assert [row.reason for row in spark.read.parquet(path).collect()] == ["503"]
+    assert not Path(tmp_path, "site/precipitation.csv").exists()
+
+
+def test_days_are_fetched_for_all_stations_and_loaded(run, warehouse, monkeypatch):
+    body = json.dumps({"data": [observed("A", "2024-01-02", 2.0)]})
+    monkeypatch.setattr(
+        "tailrace.commands.http_transport", lambda client_id: lambda url: (200, body)
+    )
+    for line in (f"fetch-days IN --url u --days {DAYS}", f"load-days IN WH --days {DAYS}"):
+        assert run(line) == 0, line
+    assert warehouse.read("precipitation").count() == 1
+
+
+def test_a_set_up_without_any_answer_exits_with_one(run):
+    assert run("bootstrap IN WH --run-date 2015-02-01") == 1
 
 
 def test_fetched_catalog_and_resources_are_loaded(run, warehouse, monkeypatch):
