@@ -22,11 +22,12 @@ def area_dimension(areas: DataFrame, readings: DataFrame) -> DataFrame:
     return areas.join(counts, "el_area", "left").fillna({"weather_station_count": 0})
 
 
-def with_area_name(rows: DataFrame, areas: DataFrame) -> DataFrame:
-    """Put ``area_name`` after ``el_area``, from the staged areas or the dimension.
+def area_names(areas: DataFrame) -> DataFrame:
+    """One name per area. An area listed twice gets its least name, so joins never multiply rows."""
+    return areas.groupBy("el_area").agg(F.min("area_name").alias("area_name"))
 
-    An unknown area gets null. An area listed twice gets its least name, so rows never multiply.
-    """
-    names = areas.groupBy("el_area").agg(F.min("area_name").alias("area_name"))
+
+def with_area_name(rows: DataFrame, areas: DataFrame) -> DataFrame:
+    """Put ``area_name``, null if unknown, after ``el_area``, from the staged areas or dimension."""
     others = [column for column in rows.columns if column != "el_area"]
-    return rows.join(names, "el_area", "left").select("el_area", "area_name", *others)
+    return rows.join(area_names(areas), "el_area", "left").select("el_area", "area_name", *others)

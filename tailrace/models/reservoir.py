@@ -84,7 +84,9 @@ def with_year_to_date(weeks: DataFrame) -> DataFrame:
 
 def enriched_weeks(stats: DataFrame, bands: DataFrame) -> DataFrame:
     """Every dated staged row with its band, its status and the year before."""
-    weeks = with_last_year(with_fill_status(with_bands(dated_weeks(stats), bands)))
+    # One shuffle by area serves this window and those of the trends.
+    banded = with_bands(dated_weeks(stats), bands).repartition("el_area")
+    weeks = with_last_year(with_fill_status(banded))
     return weeks.select(
         *stats.columns, *BAND_COLUMNS, *_LAST_YEAR_COLUMNS, "fill_pct_vs_median", "fill_status"
     )

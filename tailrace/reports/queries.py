@@ -5,18 +5,22 @@ pass those to the page functions that these queries call.
 """
 
 from dataclasses import replace
+from datetime import MAXYEAR, MINYEAR
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tailrace import defaults
+from tailrace.functions.dates import iso_week_columns
 from tailrace.models import events
 from tailrace.models import queries as models
-from tailrace.models.areas import with_area_name
+from tailrace.models.areas import area_names, with_area_name
 from tailrace.models.precipitation import precipitation_trends, weekly_precipitation
+from tailrace.models.reservoir import enriched_weeks, reservoir_trends
+from tailrace.operators.merge import union_all
 from tailrace.operators.ranking import first_per_group
 from tailrace.plans.build import build_models
-from tailrace.plans.lineage import open_models, stored_marts
+from tailrace.plans.lineage import stored_marts
 from tailrace.reports import changes, options, overview, precipitation, publish, reservoir
 from tailrace.reports.selection import Selection
 from tailrace.sources.inputs import InputTables
@@ -37,7 +41,9 @@ def latest_reservoir(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_precipitation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest week's precipitation, against last year and for the year to date."""
-    trends = models.rpt_precipitation_trends(spark, data_dir)
+    last_year = iso_week_columns(F.max("observation_date"))["iso_year"]
+    years = _last_years(_verified_readings(spark, data_dir).select(last_year), count=2)
+    trends = _precipitation_trends(spark, data_dir, years)
     shown = trends.select(*overview.LATEST_PRECIPITATION_COLUMNS)
     return overview.latest_precipitation(_last_per_area(shown, "week_start_date"))
 
@@ -59,9 +65,10 @@ def fill_with_precipitation(
     spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING
 ) -> DataFrame:
     """Fill beside the same week's precipitation over the last three ISO years."""
+    last_year = models.reservoir_weeks(spark, data_dir).select(F.max("iso_year"))
     return overview.fill_with_precipitation(
         models.named_reservoir_weeks(spark, data_dir),
-        models.int_precipitation_weekly(spark, data_dir),
+        _precipitation_weeks(spark, data_dir, _last_years(last_year, overview.RECENT_YEARS)),
         selection,
     )
 
@@ -80,7 +87,10 @@ def slice_area_years(
     spark: SparkSession, data_dir: str, selection: Selection = ONE_AREA
 ) -> DataFrame:
     """Every column of the reservoir trends for one area name and a range of years."""
-    return selection.rows(models.rpt_reservoir_trends(spark, data_dir))
+    areas = selection.of_areas(area_names(models.stg_areas(spark, data_dir)))
+    stats = models.stg_reservoir_stats(spark, data_dir).join(areas, "el_area", "left_semi")
+    weeks = enriched_weeks(stats, models.stg_reservoir_min_max_median(spark, data_dir))
+    return selection.rows(reservoir_trends(weeks, areas))
 
 
 def reservoir_timeline(
@@ -132,7 +142,11 @@ def precipitation_kpis(
     spark: SparkSession, data_dir: str, selection: Selection = EVERY_AREA
 ) -> DataFrame:
     """Total, wettest week, wettest day and weekly means of precipitation per area name."""
-    return precipitation.key_figures(models.rpt_precipitation_trends(spark, data_dir), selection)
+    # Only the selected years are rolled up. A bare row per area keeps the names of other years.
+    reporting = _verified_readings(spark, data_dir).select("el_area").distinct()
+    weeks = union_all([_precipitation_weeks(spark, data_dir, years=selection), reporting])
+    named = with_area_name(weeks, models.stg_areas(spark, data_dir))
+    return precipitation.key_figures(named, selection)
 
 
 def top_reservoir_changes(
@@ -213,19 +227,34 @@ def extract_biggest_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def refresh_report_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the four extracts, and give the size and date span of each."""
-    inputs = InputTables(spark, data_dir)
-    return publish.write_extracts(open_models(inputs), Warehouse.working_copy(inputs))
+    """Build the marts, write the four extracts, and give the size and date span of each."""
+    warehouse = _built_warehouse(spark, data_dir)
+    return publish.write_extracts(stored_marts(warehouse), warehouse)
 
 
 def publish_report_pages(
     spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING
 ) -> DataFrame:
     """Build the marts, write the 25 data sets of the four pages, and give the size of each."""
+    warehouse = _built_warehouse(spark, data_dir)
+    return publish.write_pages(stored_marts(warehouse), warehouse, selection)
+
+
+def _built_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
     inputs = InputTables(spark, data_dir)
     warehouse = Warehouse.working_copy(inputs)
     build_models(inputs, warehouse)
-    return publish.write_pages(stored_marts(warehouse), warehouse, selection)
+    return warehouse
+
+
+def _verified_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.stg_precipitation(spark, data_dir).where("is_verified")
+
+
+def _last_years(last_year: DataFrame, count: int) -> Selection:
+    """So many ISO years up to a computed one. It is fetched first, so a scan can skip by it."""
+    (year,) = last_year.first()
+    return Selection(from_year=min(max((year or 0) - count + 1, MINYEAR), MAXYEAR))
 
 
 def _precipitation_weeks(spark: SparkSession, data_dir: str, years: Selection) -> DataFrame:

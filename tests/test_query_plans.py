@@ -75,12 +75,34 @@ def test_a_load_skips_other_ranges_in_the_scan(awkward_inputs, plan_of):
     assert "EqualTo(chunk_from,2024-12-23)" in plan
 
 
-def test_selected_years_reach_the_scan_of_the_readings(spark, awkward_inputs, plan_of):
-    plan = plan_of(QUERIES["precipitation_year_overlay"](spark, awkward_inputs.folder))
+@pytest.mark.parametrize("name", ["precipitation_year_overlay", "precipitation_kpis"])
+def test_selected_years_reach_the_scan_of_the_readings(spark, awkward_inputs, plan_of, name):
+    plan = plan_of(QUERIES[name](spark, awkward_inputs.folder))
     assert "GreaterThanOrEqual(reference_time,2018-12-31)" in plan
     assert "LessThan(reference_time,2024-12-30)" in plan
 
 
+@pytest.mark.parametrize(
+    ("name", "first_day"),
+    [("fill_with_precipitation", "2023-01-02"), ("latest_precipitation", "2024-12-30")],
+)
+def test_only_the_last_years_are_read(spark, awkward_inputs, plan_of, monkeypatch, name, first_day):
+    monkeypatch.setattr("tailrace.reports.queries.materialize", lambda rows: rows)
+    plan = plan_of(QUERIES[name](spark, awkward_inputs.folder))
+    scans = re.findall(r"FileScan.*precipitation\.parquet.*", plan)
+    assert scans and all(f"GreaterThanOrEqual(reference_time,{first_day})" in s for s in scans)
+
+
+def test_one_area_is_chosen_before_the_windows(spark, awkward_inputs, plan_of):
+    plan = plan_of(QUERIES["slice_area_years"](spark, awkward_inputs.folder))
+    assert plan.rindex("Window ") < plan.index("LeftSemi")
+
+
+def test_the_reservoir_windows_share_one_shuffle(spark, awkward_inputs, plan_of):
+    plan = plan_of(QUERIES["rpt_reservoir_trends"](spark, awkward_inputs.folder))
+    assert "Exchange" not in plan[plan.index("Window ") : plan.rindex("Window ")]
+
+
 def test_rankings_are_cut_before_the_shuffle(spark, awkward_inputs, plan_of):
     plan = plan_of(QUERIES["top_reservoir_changes"](spark, awkward_inputs.folder))
     assert re.search(r"WindowGroupLimit .* 20, Partial", plan)
