@@ -26,7 +26,10 @@ SQL_SETTINGS = {
     "spark.sql.files.openCostInBytes": "256k",
     # A year's response is some 80 kB, which in batches of 4,096 would take 300 MB per task.
     "spark.sql.parquet.columnarReaderBatchSize": "1024",
-    # Streams accept rows however late they come, so their state has to live off the heap.
+}
+
+# Streams accept rows however late they come, so their state has to live off the heap.
+STATE_STORE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -48,6 +51,13 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     return spark
 
 
+def set_unless_configured(spark: SparkSession, settings: Mapping[str, str]) -> None:
+    """Give a session those SQL settings for which it still has Spark's default."""
+    for name, value in settings.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+
+
 def size_shuffles(spark: SparkSession, input_bytes: int) -> None:
     """Fit the number of shuffle partitions to the input, unless it has been configured."""
     setting = "spark.sql.shuffle.partitions"

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tailrace.ingest.reservoir import WEEKLY_STATS, documented_columns
 from tailrace.sources.inputs import InputTables
 from tailrace.sources.warehouse import Warehouse
 from tailrace.streaming.jobs import STREAM_JOBS
@@ -29,7 +30,8 @@ def stream_latest_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_merge_reservoir_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weekly reservoir rows after every landed page has been upserted."""
-    return _run(spark, data_dir, "reservoir-stats", copied=("reservoir_stats",))
+    merged = _run(spark, data_dir, "reservoir-stats", copied=("reservoir_stats",))
+    return documented_columns(merged, WEEKLY_STATS, "loaded_at")
 
 
 def stream_fill_status_changes(spark: SparkSession, data_dir: str) -> DataFrame:

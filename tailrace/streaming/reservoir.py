@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tailrace.functions.conditions import all_present
+from tailrace.functions.naming import quoted
 from tailrace.ingest import reservoir as resources
-from tailrace.ingest.inference import RECORD_ID
 from tailrace.ingest.reservoir import VERSION_COLUMNS, WEEKLY_STATS
 from tailrace.models.reservoir import BAND_COLUMNS, dated_weeks, with_bands, with_fill_status
 from tailrace.models.staging import stage_bands, stage_reservoir_stats
@@ -20,7 +20,8 @@ from tailrace.streaming.runner import BATCH_ID, drain
 def merge_weekly_stats(pages: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Upsert landed weekly records into the raw table in any order, and return the table.
 
-    Each row keeps the version of its record, so an older page that lands late loses to it.
+    Each row keeps the version of its record, so an older page that lands late loses to it. New
+    fields become columns, as in a batch load.
     """
     table, key = warehouse.raw(WEEKLY_STATS.name), list(WEEKLY_STATS.key)
 
@@ -34,11 +35,12 @@ def merge_weekly_stats(pages: DataFrame, warehouse: Warehouse) -> DataFrame:
         quarantine = warehouse.quarantine(WEEKLY_STATS.name, f"stream_{batch_id}")
         with materialized(warehouse.spark, batch) as records:
             quarantine.overwrite(resources.rejected(records))
-            versioned = resources.accepted(records).select("record.*", *VERSION_COLUMNS)
+            versioned = resources.table_rows(resources.accepted(records), table, *VERSION_COLUMNS)
             table.merge(versioned, keep_newest)
 
     drain(resources.decode_records(pages, WEEKLY_STATS), warehouse, "reservoir_stats", apply)
-    return table.read().drop(*RECORD_ID)
+    merged = table.read()
+    return merged.select(*map(quoted, merged.drop(*VERSION_COLUMNS).columns), "loaded_at")
 
 
 def update_status_changes(stats: DataFrame, bands: DataFrame, warehouse: Warehouse) -> DataFrame:
@@ -46,10 +48,12 @@ def update_status_changes(stats: DataFrame, bands: DataFrame, warehouse: Warehou
 
     Weeks without a fill or a whole band are passed over, so that missing data raises no alert.
     A late week takes its place by date, and may add or withdraw the change of the week after it.
+    Each area's last status is kept apart, so history is read only for areas with a late week.
     """
     day, key = F.col("observation_date"), ["el_area", "observation_date"]
     statuses = warehouse.table("live/fill_statuses", dated_by=day)
     changes = warehouse.table("live/fill_status_changes", dated_by=day)
+    last_statuses = warehouse.table("live/last_fill_statuses")
 
     def upsert(stored: DataFrame, batch: DataFrame) -> DataFrame:
         return replace_by_key(stored, batch, key)
@@ -57,13 +61,31 @@ def update_status_changes(stats: DataFrame, bands: DataFrame, warehouse: Warehou
     def keep_changes(stored: DataFrame, steps: DataFrame) -> DataFrame:
         return upsert(stored, steps).where(F.col("fill_status") != F.col("previous_status"))
 
+    def keep_last(stored: DataFrame, batch: DataFrame) -> DataFrame:
+        return first_per_group(upsert(stored, batch), ["el_area"], [day.desc()])
+
+    def with_neighbours(arrived: DataFrame) -> DataFrame:
+        """The arrived weeks among enough stored ones to tell what comes before and after them."""
+        if not last_statuses.exists():
+            return arrived
+        first_days = arrived.groupBy("el_area").agg(F.min(day).alias("first_day"))
+        last = last_statuses.read().join(first_days, "el_area")
+        recent = union_all([arrived, last.drop("first_day")])
+        late_areas = last.where(day >= F.col("first_day")).select("el_area")
+        if late_areas.isEmpty():
+            return recent
+        history = statuses.read().join(late_areas, "el_area", "left_semi")
+        return union_all([recent.join(late_areas, "el_area", "left_anti"), history])
+
     def apply(batch: DataFrame, batch_id: int) -> None:
         stamped = batch.withColumn(BATCH_ID, F.lit(batch_id).cast("bigint"))
         with materialized(warehouse.spark, stamped) as arrived:
             statuses.merge(arrived, upsert)
-            areas = arrived.select("el_area").distinct()
-            history = statuses.read().join(areas, "el_area", "left_semi")
-            changes.merge(_affected_steps(history, batch_id), keep_changes)
+            affected = _affected_steps(with_neighbours(arrived), batch_id)
+            with materialized(warehouse.spark, affected) as steps:
+                changes.merge(steps, keep_changes)
+            # This comes last. If the batch is then repeated, its weeks count as late ones.
+            last_statuses.merge(arrived, keep_last)
 
     banded = with_bands(dated_weeks(stage_reservoir_stats(stats)), stage_bands(bands))
     stream = with_fill_status(banded.where(all_present(["fill_pct", *BAND_COLUMNS])))

@@ -76,12 +76,20 @@ def _replace_claimed_days(readings: DataFrame, registry: DataFrame, warehouse: W
 
 
 def _days_won(readings: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Enter a batch's claims in the ledger, and return the station-days that they now decide."""
-    ledger = warehouse.table("live/response_claims")
+    """Enter a batch's claims in the ledger, and return the station-days that they now decide.
+
+    A claim is filed under every month that it touches, so only those months can hold its rivals.
+    """
+    ledger = warehouse.table("live/response_claims", dated_by=F.col("month"))
+    months = F.sequence(
+        F.trunc("chunk_from", "month"), F.date_sub("chunk_to", 1), F.expr("INTERVAL 1 MONTH")
+    )
+    entries = corrections.claims(readings).withColumn("month", F.explode(months))
     # A batch that comes twice is entered twice, which does not change who the newest is.
-    ledger.append(corrections.claims(readings))
+    ledger.append(entries)
     first_day, end = readings.select(F.min("chunk_from"), F.max("chunk_to")).first()
-    nearby = ledger.read().where((F.col("chunk_from") < end) & (F.col("chunk_to") > first_day))
+    overlaps = (F.col("chunk_from") < end) & (F.col("chunk_to") > first_day)
+    nearby = ledger.read(ledger.periods_of(entries)).where(overlaps)
     arrived = readings.select("station_id", "response_id").distinct()
     rivals = corrections.claims(nearby).join(arrived, "station_id", "left_semi")
     return corrections.deciding_responses(rivals).join(arrived, "response_id", "left_semi")

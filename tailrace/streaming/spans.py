@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tailrace.operators.merge import replace_by_key
+from tailrace.session import STATE_STORE_SETTINGS, set_unless_configured
 from tailrace.sources.scratch import materialized
 from tailrace.sources.warehouse import Warehouse
 from tailrace.streaming.runner import drain
@@ -15,7 +16,7 @@ def update_unfinished_spans(log: DataFrame, warehouse: Warehouse) -> DataFrame:
 
     Spans have no reliable date to partition by, so they live in Spark's state store, where a
     batch touches only its own keys. Finished spans stay there too: a repeated record must not
-    reopen one.
+    reopen one. The store is therefore RocksDB, unless the session has chosen another.
     """
     unfinished = warehouse.table("live/unfinished_spans")
 
@@ -26,5 +27,6 @@ def update_unfinished_spans(log: DataFrame, warehouse: Warehouse) -> DataFrame:
         with materialized(warehouse.spark, batch) as updated:
             unfinished.merge(updated, keep_unfinished)
 
+    set_unless_configured(warehouse.spark, STATE_STORE_SETTINGS)
     drain(span_progress(log), warehouse, "unfinished_spans", apply)
     return unfinished.read()

@@ -1,5 +1,6 @@
 """Each stream ends with its batch result, whatever the arrival order, batches and stops."""
 
+from pathlib import Path
 from random import Random
 
 import pyarrow.parquet as pq
@@ -8,7 +9,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import DataStreamWriter
 
 from tailrace.streaming.jobs import STREAM_JOBS
-from tests.builders import land, land_all, observed, response
+from tests.builders import band, day, land, land_all, observed, page, reservoir_week, response
 from tests.compare import assert_matches_sql, bag
 
 STATEMENTS = {
@@ -20,7 +21,10 @@ STATEMENTS = {
     "status-changes": "stream_fill_status_changes",
     "unfinished-spans": "stream_unfinished_spans",
 }
-TARGETS = {"precipitation": ["precipitation"], "reservoir-stats": ["reservoir_stats"]}
+TARGETS = {
+    "precipitation": ["precipitation", "areas_elspot"],
+    "reservoir-stats": ["reservoir_stats"],
+}
 
 
 def stop_before_the_commit(monkeypatch):
@@ -68,6 +72,7 @@ def test_an_older_response_does_not_bring_back_a_withdrawn_reading(inputs, wareh
     old_data = [observed("A", f"2024-01-0{n}", 10.0 * n) for n in (1, 2, 3)]
     land_all(inputs, observation_responses=[newer, response("A", "2024-01-01/2024-01-09", "")])
     land(inputs, "observation_responses", [response("A", "2024-01-01/2024-01-04", old_data)])
+    warehouse.import_tables(inputs, ["areas_elspot"])
 
     readings = STREAM_JOBS["precipitation"].run(inputs, warehouse, files_per_batch=1)
 
@@ -76,3 +81,51 @@ def test_an_older_response_does_not_bring_back_a_withdrawn_reading(inputs, wareh
     assert bag(trends, "weekly_precipitation_mm") == {(31.0,): 1}
     quarantined = warehouse.quarantine("responses", "stream_0").read()
     assert bag(quarantined, "reason") == {("undecodable",): 1}
+
+
+def corrupt(warehouse, partition: str) -> None:
+    files = list(Path(warehouse.root, partition).glob("*.parquet"))
+    assert files
+    for file in files:
+        file.write_text("corrupted on purpose")
+
+
+def test_a_week_on_time_reads_no_old_partition(inputs, warehouse):
+    job, bands = STREAM_JOBS["status-changes"], [band(week, 0.2, 0.5, 0.8) for week in range(1, 53)]
+    weeks = [reservoir_week("2024-01-01", 0.5)]
+    land_all(inputs, reservoir_stats=weeks, reservoir_min_max_median=bands)
+    job.run(inputs, warehouse)
+    corrupt(warehouse, "live/fill_statuses/period_month=2024-01-01")
+    land(inputs, "reservoir_stats", [reservoir_week("2024-03-04", 0.3)])
+    assert job.run(inputs, warehouse).collect() == [
+        ("NO1", day("2024-03-04"), day("2024-01-01"), "normal", "below_normal", 30)
+    ]
+
+
+def test_a_response_reads_only_the_claims_of_its_own_months(inputs, warehouse):
+    def answered(month: str) -> list[dict]:
+        return [response("A", f"{month}-01/{month}-02", [observed("A", f"{month}-01", 1.0)])]
+
+    land_all(inputs, observation_responses=answered("2024-01"))
+    warehouse.import_tables(inputs, ["areas_elspot"])
+    STREAM_JOBS["precipitation"].run(inputs, warehouse)
+    corrupt(warehouse, "live/response_claims/period_month=2024-01-01")
+    land(inputs, "observation_responses", answered("2024-02"))
+    assert STREAM_JOBS["precipitation"].run(inputs, warehouse).count() == 2
+
+
+def test_a_backlog_is_cut_into_batches_and_new_fields_widen(inputs, warehouse, monkeypatch):
+    monkeypatch.setattr("tailrace.sources.inputs.BYTES_PER_BATCH", 1)
+    for year, value in [(2023, 1), (2024, 0.5)]:
+        week = {"dato_Id": f"{year}-01-08", "omrType": "EL", "omrnr": 1, "nyttFelt": value}
+        land(inputs, "reservoir_responses", [page("reservoir_stats", [week])])
+    merged = STREAM_JOBS["reservoir-stats"].run(inputs, warehouse)
+    assert bag(merged, "nytt_felt") == {(1.0,): 1, (0.5,): 1}
+    assert Path(warehouse.root, "checkpoints/reservoir_stats/commits/1").exists()
+
+
+def test_span_state_lives_off_the_heap(inputs, warehouse):
+    land_all(inputs)
+    STREAM_JOBS["unfinished-spans"].run(inputs, warehouse)
+    settings = Path(warehouse.root, "checkpoints/unfinished_spans/offsets/0").read_text()
+    assert "RocksDBStateStoreProvider" in settings
