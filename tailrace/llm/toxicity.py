@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from tailrace.llm.batches import NON_ASCII, ByteSet, annotate, chunks, index_in, text_of, tokenize
 from tailrace.llm.grammar import GRAMMAR_WORDS, Grammar, Kind, abuse_grammar
 from tailrace.llm.sampling import training_sample
+from tailrace.operators.ranking import first_per_group
 from tailrace.sources.scratch import materialized
 
 # Common English insults, each of severity 1 until labels say otherwise.
@@ -106,9 +107,10 @@ def fit_toxicity_model(
 ) -> ToxicityModel:
     """Fit severities by penalised likelihood on at most ``docs_per_label`` documents of each label.
 
-    Labels other than 0 and 1, and those without a document, are ignored. Equal texts count once,
-    as toxic if any is. Without both labels the seed list is returned as it is. The lexicon is
-    chosen from the ``max_candidates`` words and stems that lean most towards toxic documents.
+    Labels other than 0 and 1, and those without a document, are ignored. Rows that share an id or
+    a text count once, as toxic if any is. Without both labels the seed list is returned as it is.
+    The lexicon is chosen from the ``max_candidates`` words and stems that lean most towards toxic
+    documents.
     """
     label = F.col(label_col).try_cast("int")
     known = labels.where(label.isin(0, 1)).select(F.col(id_col).alias("id"), label.alias("toxic"))
@@ -117,9 +119,10 @@ def fit_toxicity_model(
         return ToxicityModel()
     # Clean documents are usually thinned more, so each of them stands for several.
     clean_thinning, toxic_thinning = (max(sample.population[y] / docs_per_label, 1) for y in (0, 1))
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    sampled = texts.join(F.broadcast(sample.rows), "id")
     examples = (
-        docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-        .join(F.broadcast(sample.rows), "id")
+        first_per_group(sampled, ["id"], [F.desc("toxic"), F.xxhash64("text")])
         .groupBy(text_of("text").alias("text"))
         .agg((F.max("toxic") == 1).alias("toxic"))
     )
