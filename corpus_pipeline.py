@@ -5,10 +5,12 @@ tables, from which it reads what it learns from or compares with. All but the la
 columns that they were given. An empty table stays empty, and texts are always read whole.
 """
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tailrace.llm import decontamination, mixing, queries, secret_scan, simhash, toxicity
-from tailrace.sources.scratch import materialize
+from tailrace.sources.scratch import materialize, materialized
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -51,8 +53,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to a folder's ``documents``, storing each one's result as Parquet."""
+    """Apply the stages to a folder's ``documents``.
+
+    Each result is stored as Parquet in scratch space, until the next stage has stored its own.
+    """
     docs = queries.read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    *filters, (_, last_stage) = STAGES
+    with ExitStack() as stored:
+        for _, stage in filters:
+            with stored.pop_all():
+                docs = stored.enter_context(materialized(spark, stage(spark, docs, sf_dir)))
+        return materialize(last_stage(spark, docs, sf_dir))
