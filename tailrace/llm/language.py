@@ -8,7 +8,7 @@ farther from that centroid than the language's training texts lie from theirs.
 
 import string
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import pairwise
 
 import numpy as np
@@ -37,7 +37,8 @@ class LanguageModel:
     # One entry per centroid, in the order of the languages' names.
     languages: list[str]
     centroids: np.ndarray
-    max_distances: np.ndarray
+    # The greatest cosine distance at which each language is accepted.
+    max_distances: dict[str, float]
 
 
 def fit_language_model(
@@ -52,9 +53,9 @@ def fit_language_model(
 ) -> LanguageModel:
     """Learn from the rows that have a language and a text with a letter.
 
-    Document frequencies count all of those rows. Centroids and their rejection distance, which
-    admits ``accepted_share`` of a language's texts, are fitted on at most ``texts_per_language``
-    distinct texts of each language, one language per task.
+    Centroids are fitted on at most ``texts_per_language`` distinct texts of each language, one
+    language per task. All rows count for the document frequencies, and for the rejection distance,
+    which admits ``accepted_share`` of the texts that are rightly given a language.
     """
     usable = labelled.select(
         F.col(lang_col).cast("string").alias("lang"), F.col(text_col).cast("string").alias("text")
@@ -65,28 +66,22 @@ def fit_language_model(
         ordered = chunks(texts.sort_by("text").to_batches(), "text", _CHUNK_BYTES)
         vectors = np.vstack([_vectors(chunk["text"], idf) for chunk in ordered])
         centroids = _spherical_kmeans(vectors, centroids_per_language)
-        reach = np.quantile(1 - (vectors @ centroids.T).max(axis=1), accepted_share)
-        return pa.table(
-            {
-                "lang": texts["lang"][: len(centroids)],
-                "centroid": list(centroids),
-                "max_distance": np.full(len(centroids), float(reach)),
-            }
-        )
+        return pa.table({"lang": texts["lang"][: len(centroids)], "centroid": list(centroids)})
 
     sample = training_sample(usable, "lang", "text", texts_per_language).rows
     clusters = (
         sample.withColumn("text", text_of("text"))
         .groupBy("lang")
-        .applyInArrow(cluster, "lang string, centroid array<float>, max_distance double")
+        .applyInArrow(cluster, "lang string, centroid array<float>")
     )
     found = sorted(clusters.collect())
-    return LanguageModel(
-        idf,
-        [row.lang for row in found],
-        np.array([row.centroid for row in found], np.float32).reshape(-1, len(idf)),
-        np.array([row.max_distance for row in found]),
-    )
+    centroids = np.array([row.centroid for row in found], np.float32).reshape(-1, len(idf))
+    model = LanguageModel(idf, [row.lang for row in found], centroids, max_distances={})
+
+    # In thousandths there are few distinct distances, so their exact percentile is cheap.
+    reach = F.percentile(F.ceil(1000 * (1 - F.col("score"))), accepted_share) / 1000
+    recognised = identify_language(usable, model).groupBy("lang", "lang_pred").agg(reach)
+    return replace(model, max_distances={a: far for a, b, far in recognised.collect() if a == b})
 
 
 def identify_language(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:
@@ -99,7 +94,7 @@ def identify_language(docs: DataFrame, model: LanguageModel, text_col: str = "te
     # A last centroid of zeros stands for "undetermined".
     languages = np.array([*model.languages, UNDETERMINED], object)
     centroids = np.vstack([model.centroids, np.zeros_like(model.idf)])
-    max_distances = np.append(model.max_distances, -1)
+    max_distances = np.array([*(model.max_distances.get(name, 0) for name in model.languages), -1])
 
     def classify(texts: pa.Array):
         cosines = _vectors(texts, model.idf) @ centroids.T
