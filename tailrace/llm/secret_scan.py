@@ -94,36 +94,39 @@ def fit_secret_model(
 ) -> SecretModel:
     """Train on findings (``before``, ``value``, ``after``, ``is_secret``) and starter examples.
 
-    At most ``findings_per_label`` distinct findings of each label are used, of values up to 4,096
-    characters. Null context is empty, and findings without a value or label are ignored. A quarter
-    of the values is held out. The threshold is one half, or as much lower as it takes to find
-    ``min_recall`` of the held-out secrets.
+    A quarter of the values is held out. The network is fitted on at most ``findings_per_label``
+    distinct findings of each label among the rest, of values up to 4,096 characters. It is
+    calibrated on all held-out findings. The threshold is one half, or as much lower as it takes to
+    find ``min_recall`` of the held-out secrets, among the given and the starter ones alike. Null
+    context is empty, and findings without a value or label are ignored.
     """
-    before = F.right(text_of("before"), F.lit(_BEFORE))
-    finding = F.array(before, text_of("value"), F.left(text_of("after"), F.lit(_AFTER)))
-    usable = findings.where(F.length("value").between(1, _MAX_TRAINING_VALUE)).select(
-        finding.alias("finding"), F.col("is_secret").cast("boolean")
+    usable = findings.where(F.col("is_secret").isNotNull() & (F.col("value") != "")).select(
+        F.array(
+            F.right(text_of("before"), F.lit(_BEFORE)),
+            text_of("value"),
+            F.left(text_of("after"), F.lit(_AFTER)),
+        ).alias("finding"),
+        F.col("is_secret").cast("boolean"),
     )
-    sample = training_sample(usable, "is_secret", "finding", findings_per_label).rows.collect()
-    examples = sorted((*row.finding, row.is_secret) for row in sample)
-    examples += starter_findings(starter_examples)
-    training = [example for example in examples if zlib.crc32(example[1].encode()) % 4]
-    held_out = [example for example in examples if not zlib.crc32(example[1].encode()) % 4]
-    if any(len({example[-1] for example in part}) < 2 for part in (training, held_out)):
-        raise ValueError("Too few findings: both labels are needed, in training and held out")
+    value, starters = F.col("finding")[1], list(starter_findings(starter_examples))
+    is_held_out = F.crc32(value) % 4 == 0
 
-    windows, owner = _windows(training)
+    trainable = usable.where(~is_held_out & (F.length(value) <= _MAX_TRAINING_VALUE))
+    sample = training_sample(trainable, "is_secret", "finding", findings_per_label).rows.collect()
+    training = sorted((*row.finding, row.is_secret) for row in sample)
+    training += [example for example in starters if zlib.crc32(example[1].encode()) % 4]
     labels = np.array([example[-1] for example in training])
+    if len(set(labels)) < 2:
+        raise ValueError("Too few findings: both labels are needed to train")
+    windows, owner = _windows(training)
     network = CharCNN.fit(windows, labels[owner], _SYMBOLS, training_steps)
 
-    logits, is_secret = _mean_logits(network, held_out), np.array([e[-1] for e in held_out])
-    slope, intercept = _platt_scaling(logits, is_secret)
-    probability = sigmoid(slope * logits + intercept)
-    may_miss = int(round((1 - min_recall) * is_secret.sum(), 6))
-    threshold = min(0.5, *np.sort(probability[is_secret])[may_miss:], 1.0)
-    flagged = probability >= threshold
-    recall, precision = flagged[is_secret].mean(), is_secret[flagged].mean()
-    return SecretModel(network, (slope, intercept), *map(float, (threshold, recall, precision)))
+    held_out = [example for example in starters if not zlib.crc32(example[1].encode()) % 4]
+    starter_tally = np.column_stack(
+        [_mean_logits(network, held_out), [e[-1] for e in held_out], np.ones(len(held_out))]
+    )
+    tallies = [_tally_logits(network, usable.where(is_held_out).distinct()), starter_tally]
+    return _calibrated(network, tallies, min_recall)
 
 
 def find_secrets(docs: DataFrame, model: SecretModel, text_col: str = "text") -> DataFrame:
@@ -236,12 +239,45 @@ def _mean_logits(network: CharCNN, findings: Sequence[Sequence]) -> np.ndarray:
     return np.bincount(owner, network.logits(windows)) / np.bincount(owner)
 
 
-def _platt_scaling(logits: np.ndarray, is_secret: np.ndarray) -> tuple[float, float]:
+def _tally_logits(network: CharCNN, findings: DataFrame) -> np.ndarray:
+    """Rows of a logit, a label and a count. Logits are rounded down, which bounds the rows."""
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            logits = _mean_logits(network, batch["finding"].to_pylist()).clip(-50, 50)
+            is_secret = batch["is_secret"]
+            yield pa.record_batch({"logit": np.floor(100 * logits) / 100, "label": is_secret})
+
+    tally = findings.mapInArrow(score, "logit double, label boolean").groupBy("logit", "label")
+    return np.array(sorted(tally.count().collect()), float).reshape(-1, 3)
+
+
+def _calibrated(network: CharCNN, tallies: list[np.ndarray], min_recall: float) -> SecretModel:
+    logits, is_secret, counts = np.vstack(tallies).T
+    if len(set(is_secret)) < 2:
+        raise ValueError("Too few findings: both labels are needed among those held out")
+    slope, intercept = _platt_scaling(logits, is_secret > 0, counts)
+    threshold = 0.5
+    for tally in tallies:
+        secrets = tally[tally[:, 1] > 0]
+        if len(secrets):
+            # This is the greatest probability with no more than the tolerable misses below it.
+            negated = -sigmoid(slope * secrets[:, 0] + intercept)
+            bound = -np.quantile(negated, min_recall, weights=secrets[:, 2], method="inverted_cdf")
+            threshold = min(threshold, bound)
+    flagged = counts * (sigmoid(slope * logits + intercept) >= threshold)
+    recall, precision = flagged @ is_secret / np.array([counts @ is_secret, flagged.sum()])
+    return SecretModel(network, (slope, intercept), *map(float, (threshold, recall, precision)))
+
+
+def _platt_scaling(logits: np.ndarray, is_secret: np.ndarray, counts: np.ndarray) -> list[float]:
     """Logistic regression by Newton's method, on labels softened as Platt (1999) advises."""
-    target = np.where(is_secret, 1 - 1 / (is_secret.sum() + 2), 1 / ((~is_secret).sum() + 2))
+    secrets, others = counts @ is_secret, counts @ ~is_secret
+    target = np.where(is_secret, 1 - 1 / (secrets + 2), 1 / (others + 2))
     features, weights = np.column_stack([logits, np.ones(len(logits))]), np.zeros(2)
     for _ in range(25):
         probability = sigmoid(features @ weights)
-        curvature = features.T * (probability * (1 - probability)) @ features + 1e-6 * np.eye(2)
-        weights += np.linalg.solve(curvature, features.T @ (target - probability))
-    return tuple(weights.tolist())
+        curvature = features.T * (counts * probability * (1 - probability)) @ features
+        gradient = features.T @ (counts * (target - probability))
+        weights += np.linalg.solve(curvature + 1e-6 * np.eye(2), gradient)
+    return weights.tolist()
