@@ -26,7 +26,8 @@ UNRECOGNISED = "NOASSERTION"
 
 # Only a passage with one of these is about licensing, and worth comparing.
 DEFAULT_CUES = (
-    r"licen[sc]|copyright|rights\s+reserved|permission|public\s+domain|redistribut|gpl|cc[ -]by|cc0"
+    r"licen[sc]|copyright|rights\s+reserved|permission|public\s+domain|redistribut"
+    r"|gpl|creative\s+commons|cc[ -]by|cc0"
 )
 
 _LICENSE_FILE = r"(?i)^((un)?licen[sc]e|copying)([._-].*)?$"
