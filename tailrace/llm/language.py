@@ -26,7 +26,7 @@ _LETTER = r"\p{L}"
 _LETTER_BYTES = ByteSet(string.ascii_lowercase.encode() + NON_ASCII)
 _GRAM_LENGTHS = (2, 3, 4)
 _HASH_MULTIPLIER = np.uint32(2654435761)
-_KMEANS_ROUNDS = 15
+_KMEANS_STEPS = 15
 # Vectors are dense within a chunk, and a chunk of this size has at most 256 of them.
 _CHUNK_BYTES = 2**17
 
@@ -153,7 +153,7 @@ def _unit_length(vectors: np.ndarray) -> np.ndarray:
 def _spherical_kmeans(vectors: np.ndarray, k: int) -> np.ndarray:
     """Up to ``k`` unit centroids. A cluster that loses all its members is dropped."""
     cluster = np.random.default_rng(0).permutation(len(vectors)) % k
-    for _ in range(_KMEANS_ROUNDS):
+    for _ in range(_KMEANS_STEPS):
         members = np.unique(cluster)[:, None] == cluster
         centroids = _unit_length(members.astype(np.float32) @ vectors)
         cluster = (vectors @ centroids.T).argmax(axis=1)

@@ -32,7 +32,7 @@ def score_documents(
     vocabulary: Vocabulary,
     is_training: Column,
     *,
-    em_rounds: int = 1,
+    em_steps: int = 1,
     prior_pieces: float = 10_000,
     max_common_words: int = 300_000,
     id_col: str = "doc_id",
@@ -44,7 +44,7 @@ def score_documents(
     the id, ``n_tokens``, ``n_known`` (tokens seen in training), ``train_tokens``, ``score`` (the
     model's log10 probability) and ``base_score`` (that of an add-one unigram model of tokens).
     The vocabulary's scores weigh as much as ``prior_pieces`` observed pieces; with no
-    ``em_rounds`` they alone decide.
+    ``em_steps`` they alone decide.
 
     A null or empty text is just an end, and without training rows nothing is known. Rows with null
     or repeated ids are counted and scored one by one, and other columns are ignored.
@@ -65,9 +65,9 @@ def score_documents(
 
     trie = vocabulary.trie()
     uses = prior = prior_pieces * vocabulary.probabilities
-    for _ in range(em_rounds):
+    for _ in range(em_steps):
         uses = prior + _expected_uses(counts, trie, np.log(uses / uses.sum()))
-    end_uses = 1 + (ends if em_rounds else 0)
+    end_uses = 1 + (ends if em_steps else 0)
     log_probabilities = np.log(uses / (uses.sum() + end_uses))
 
     def score_words(words: pa.Array):

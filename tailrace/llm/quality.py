@@ -38,7 +38,7 @@ _STATISTICS = """
 # Every rule starts with so many imagined votes on each class, of which this share was right.
 _PRIOR_VOTES = 2
 _PRIOR_ACCURACY = 0.8
-_MAX_ROUNDS = 500
+_MAX_EM_STEPS = 500
 
 
 @dataclass(frozen=True)
@@ -127,7 +127,7 @@ def fit_label_model(statistics: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES
 
     # Starting from "all rules must pass" settles which of the two classes is the good one.
     good = 1.0 - says_bad.any(axis=1)
-    for _ in range(_MAX_ROUNDS):
+    for _ in range(_MAX_EM_STEPS):
         on_good = accuracy(documents * good, says_good)
         # A rule may turn out worthless, but its bad vote never speaks for a document.
         on_bad = np.maximum(accuracy(documents * (1 - good), says_bad), 1 - on_good)

@@ -49,7 +49,7 @@ _PENALTY = 1.0
 _MIN_SEVERITY = 0.05
 # The weight that every document has unmatched, so that no toxic label is impossible.
 _UNEXPLAINED = 0.01
-_FIT_ROUNDS, _FIT_DAMPING = 300, 0.15
+_FIT_STEPS, _FIT_DAMPING = 300, 0.15
 
 
 @dataclass(frozen=True)
@@ -257,7 +257,7 @@ def _fit_severities(evidence: pa.Table, seeds: np.ndarray, clean_weight: float)
     doc = np.unique_inverse(toxic["doc"].to_numpy()).inverse_indices
     entry, weight = toxic["entry"].to_numpy(), toxic["weight"].to_numpy()
     severity = np.maximum(seeds, _MIN_SEVERITY)
-    for _ in range(_FIT_ROUNDS):
+    for _ in range(_FIT_STEPS):
         total = _UNEXPLAINED + np.bincount(doc, weight * severity[entry])
         odds_clean = np.exp(-total) / -np.expm1(-total)
         gain = np.bincount(entry, weight * odds_clean[doc], len(seeds))

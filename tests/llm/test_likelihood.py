@@ -53,7 +53,7 @@ def test_a_score_is_the_marginal_of_the_whole_text(spark, max_common_words):
         documents(spark, texts),
         TINY,
         F.lit(True),
-        em_rounds=0,
+        em_steps=0,
         prior_pieces=9,
         max_common_words=max_common_words,
     )
@@ -66,7 +66,7 @@ def test_a_score_is_the_marginal_of_the_whole_text(spark, max_common_words):
 def test_training_favours_unseen_text_of_the_same_kind(spark, vocabulary):
     docs = documents(spark, ["The committee will meet again.", *(prose(200, i) for i in range(99))])
     before, after = (
-        by_id(score_documents(docs, vocabulary, F.col("doc_id") > 1, em_rounds=n)) for n in (0, 2)
+        by_id(score_documents(docs, vocabulary, F.col("doc_id") > 1, em_steps=n)) for n in (0, 2)
     )
     assert after[0].score < before[0].score
     assert after[1].score > 0.7 * before[1].score
