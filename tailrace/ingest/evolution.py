@@ -7,7 +7,6 @@ from tailrace.functions.naming import quoted
 from tailrace.ingest.inference import BOOKKEEPING_COLUMNS
 from tailrace.ingest.reservoir import RESOURCES, load_resources, load_time
 from tailrace.sources.literals import literal_rows
-from tailrace.sources.table import Table
 from tailrace.sources.warehouse import Warehouse
 
 _LOG_SCHEMA = """
@@ -25,20 +24,17 @@ def replay_loads(pages: DataFrame, warehouse: Warehouse) -> DataFrame:
     tables = {r.name: warehouse.raw(r.name) for r in RESOURCES if r.is_merged}
     entries = []
     for (load,) in sorted(pages.select(load_time()).distinct().collect()):
-        before = {name: _column_types(table) for name, table in tables.items()}
+        before = {name: table.column_types() for name, table in tables.items()}
         own_pages = pages.where(F.col("loaded_at") == F.timestamp_micros(F.lit(load)))
         load_resources(own_pages, warehouse, str(load))
         for name, table in tables.items():
-            types = _column_types(table)
+            rows = table.read().drop(*BOOKKEEPING_COLUMNS)
+            types = dict(rows.dtypes)
             counts = [F.count("*"), *(F.count(quoted(column)) for column in types)]
-            total, *filled = table.read().select(*counts).first()
+            total, *filled = rows.select(*counts).first()
             entries += [
                 (load, name, column, types[column], column not in before[name], count, total)
                 for column, count in zip(types, filled)
             ]
     logged = literal_rows(warehouse.spark, entries, _LOG_SCHEMA)
     return logged.withColumn("loaded_at", F.timestamp_micros("loaded_at"))
-
-
-def _column_types(table: Table) -> dict[str, str]:
-    return dict(table.read().drop(*BOOKKEEPING_COLUMNS).dtypes) if table.exists() else {}

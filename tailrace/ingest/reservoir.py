@@ -134,9 +134,8 @@ def newest_first() -> list[Column]:
 
 def table_rows(records: DataFrame, table: Table, *bookkeeping: str) -> DataFrame:
     """Records as rows for a table, with a column for every field that has a value in them."""
-    stored_types = dict(table.read().dtypes) if table.exists() else {}
     flat = records.select("record.*", *bookkeeping, "fields").drop(*_list_names(records))
-    return spread_fields(flat, stored_types)
+    return spread_fields(flat, table.column_types())
 
 
 def documented_columns(rows: DataFrame, resource: Resource, *others: str) -> DataFrame:

@@ -46,11 +46,12 @@ class PartitionedTable(Table):
         self.grain = grain
 
     def read(self, periods: Periods = None) -> DataFrame:
-        period = F.col(self.grain.column)
+        period, staged = F.col(self.grain.column), self.staged()
+        if periods is not None and not staged:
+            return self._read_folders(periods)
         rows = super().read()
-        staged = self.staged()
         if staged and staged.periods and (others := self._stored_periods() - staged.periods):
-            rows = rows.unionByName(self._scan(self.path, staged.schema).where(period.isin(others)))
+            rows = rows.unionByName(self._scan(staged.schema, self.path).where(period.isin(others)))
         if periods is not None:
             rows = rows.where(period.isin(periods))
         return rows.drop(self.grain.column)
@@ -65,6 +66,14 @@ class PartitionedTable(Table):
         periods = rows.select(self.grain.period_of(self.day)).distinct()
         return {period for (period,) in periods.collect()}
 
+    def _read_folders(self, periods: set[date]) -> DataFrame:
+        """Scan some partitions by path, so that the files of the others are not even listed."""
+        stored = self._stored_periods()
+        wanted = sorted(periods & stored)
+        folders = [f"{self.path}/{self.grain.column}={p}" for p in wanted or [max(stored)]]
+        rows = self._scan(self._schema, *folders)
+        return rows if wanted else rows.limit(0)
+
     def _stored_periods(self) -> set[date]:
         names = Location(self.spark, self.path).matching_names(f"{self.grain.column}=*")
         return {date.fromisoformat(name.partition("=")[2]) for name in names}
@@ -90,7 +99,7 @@ class PartitionedTable(Table):
 
     def _publish(self, staged: Staged) -> None:
         column = self.grain.column
-        rows = self._scan(staged.folder, staged.schema)
+        rows = self._scan(staged.schema, staged.folder)
         replaced = self._stored_periods()
         if staged.periods:
             replaced &= staged.periods

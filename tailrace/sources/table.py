@@ -53,8 +53,12 @@ class Table:
 
     def read(self, periods: Periods = None) -> DataFrame:
         if staged := self.staged():
-            return self._scan(staged.folder, staged.schema).drop(_POSITION)
-        return self._scan(self.path, self._schema)
+            return self._scan(staged.schema, staged.folder).drop(_POSITION)
+        return self._scan(self._schema, self.path)
+
+    def column_types(self) -> dict[str, str]:
+        """The type of each column; none if the table does not exist."""
+        return dict(self.read(periods=set()).dtypes) if self.exists() else {}
 
     def read_days(self, days: Days) -> DataFrame:
         return self.read(self.periods_in(days)).where(days.contains(self.day))
@@ -115,7 +119,7 @@ class Table:
             self.overwrite(combine(batch.limit(0), batch))
             return
         periods = self.periods_of(batch)
-        if periods is not None and not set(batch.dtypes) <= set(self.read().dtypes):
+        if periods is not None and not set(batch.dtypes) <= self.column_types().items():
             periods = None
         self.rewrite(lambda stored: combine(with_types_of(stored, batch), batch), periods)
 
@@ -171,9 +175,9 @@ class Table:
         self.recover()
         folder.remove()
 
-    def _scan(self, folder: str, schema: StructType | None) -> DataFrame:
+    def _scan(self, schema: StructType | None, *folders: str) -> DataFrame:
         reader = self.spark.read
-        return (reader.schema(schema) if schema else reader).parquet(folder)
+        return (reader.schema(schema) if schema else reader).parquet(*folders)
 
     def _write(self, rows: DataFrame, folder: str, mode: str, order: Sequence[str] = ()) -> None:
         self._writer(rows.orderBy(*order) if order else rows).parquet(folder, mode)
@@ -190,7 +194,7 @@ class Table:
         return rows
 
     def _publish(self, staged: Staged) -> None:
-        rows = self._scan(staged.folder, staged.schema)
+        rows = self._scan(staged.schema, staged.folder)
         if _POSITION in rows.columns:
             rows = rows.orderBy(_POSITION).drop(_POSITION)
         self._write(rows, self.path, "overwrite")

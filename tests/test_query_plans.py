@@ -3,13 +3,16 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from tailrace import defaults
+from tailrace.ingest.registry import with_station_details
 from tailrace.ingest.requests import final_answers
 from tailrace.operators.joins import MAX_BROADCAST_ROWS, broadcast_if_few
 from tailrace.query_index import all_queries
 from tailrace.reports import changes
 from tailrace.reports.selection import Selection
+from tests.builders import frame
 
 QUERIES = all_queries()
 
@@ -64,6 +67,17 @@ def test_keys_are_broadcast_only_up_to_a_counted_limit(spark, plan_of):
     assert "SortMergeJoin" in joined(MAX_BROADCAST_ROWS + 1)
 
 
+def test_a_hot_station_is_split_over_several_tasks(spark, plan_of, set_conf):
+    set_conf("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
+    set_conf("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
+    station = F.least("id", F.lit(99)).cast("string").alias("station_id")
+    readings = spark.range(30_000, numPartitions=6).select("id", station)
+    registry = frame(spark, "station_registry", [(str(n), "name", "NO1") for n in range(100)])
+    totals = with_station_details(readings, registry).groupBy("station_id", "el_area").sum("id")
+    assert len(totals.collect()) == 100
+    assert "SortMergeJoin(skew=true)" in plan_of(totals)
+
+
 def test_a_body_is_parsed_once(spark, awkward_inputs, plan_of):
     plan = plan_of(QUERIES["flatten_observations"](spark, awkward_inputs.folder))
     assert plan.count("from_json") == 1
