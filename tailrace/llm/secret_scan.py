@@ -9,6 +9,7 @@ import re
 import zlib
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -45,7 +46,15 @@ _IS_INSIDE = np.repeat(np.uint8([0, 128, 0]), [_BEFORE, _INSIDE, _AFTER])
 _MAX_TRAINING_VALUE = 4_096
 
 _FINDING = "struct<before: string, value: string, after: string, is_secret: boolean>"
-_SPAN = "struct<kind: string, start: long, end: long, probability: double>"
+_SPAN = "struct<kind: string, start: long, end: long, value_start: long, probability: double>"
+
+
+class _Span(NamedTuple):
+    kind: str
+    start: int
+    end: int
+    value_start: int
+    probability: float = 1.0
 
 
 @dataclass(frozen=True)
@@ -72,7 +81,7 @@ def label_by_rules(docs: DataFrame, text_col: str = "text") -> DataFrame:
     def label(texts: pa.Array):
         findings, confirmed = [[] for _ in texts], _rule_spans(texts)
         for row, text, candidates in _candidates(texts):
-            secrets = {start for kind, start, _, _ in confirmed[row] if kind != "hex"}
+            secrets = {span.value_start for span in confirmed[row] if span.kind != "hex"}
             findings[row] = [
                 (*_in_context(text, start, end), start in secrets)
                 for start, end in candidates
@@ -132,11 +141,12 @@ def fit_secret_model(
 def find_secrets(docs: DataFrame, model: SecretModel, text_col: str = "text") -> DataFrame:
     """Add ``secrets``: each whole text's spans, with ``kind`` and ``probability``.
 
-    ``start`` and ``end`` count code points, the end excluded. The rules' kinds are ``assign`` (the
-    value given to a name like "password"), ``access`` and ``hex``, and their spans may overlap. The
-    network adds candidates that no one of those contains, as ``model``. Spans are sorted by start,
-    then by kind in this order. Null and empty texts have none, every row is scanned by itself, and
-    a column of this name is replaced.
+    ``start`` and ``end`` count code points, the end excluded. The rules' kinds are ``assign``,
+    ``access`` and ``hex``, and their spans may overlap. An assignment's span begins with the name,
+    such as "password", and the secret itself at ``value_start``. The network adds the candidates
+    that no such secret contains, as ``model``. Spans are sorted by start, then by kind in this
+    order. Null and empty texts have none, every row is scanned by itself, and a column of this name
+    is replaced.
     """
     return annotate(docs, text_col, lambda texts: [_spans(texts, model)], f"secrets array<{_SPAN}>")
 
@@ -149,7 +159,7 @@ def redact_secrets(
     text_col: str = "text",
     length_col: str | None = None,
 ) -> DataFrame:
-    """All rows and columns, with one placeholder for each stretch of spans in the text.
+    """All rows and columns, with one placeholder for each stretch of secret values in the text.
 
     ``length_col``, if the table has it, gets the new length. Rows without secrets, as those with a
     null text, are left exactly as they are.
@@ -160,7 +170,7 @@ def redact_secrets(
         for row, spans in enumerate(_spans(texts, model)):
             if spans:
                 text, parts, done = texts[row].as_py(), [], 0
-                for _, start, end, _ in spans:
+                for start, end in _values(spans):
                     if start > done or not parts:
                         parts.append(text[done:start])
                     done = max(done, end)
@@ -186,25 +196,32 @@ def _rows_with(texts: pa.Array, pattern: str) -> Iterator[tuple[int, str]]:
         yield row, texts[row].as_py()
 
 
-def _rule_spans(texts: pa.Array) -> list[list[tuple]]:
+def _rule_spans(texts: pa.Array) -> list[list[_Span]]:
     spans = [[] for _ in range(len(texts))]
     for kind, (pattern, least) in _RULES.items():
         for row, text in _rows_with(texts, pattern):
-            found = (match.span(match.lastindex) for match in re.finditer(pattern, text, re.ASCII))
-            spans[row] += [(kind, start, end, 1.0) for start, end in found if end - start >= least]
+            spans[row] += [
+                _Span(kind, *match.span(), match.start(match.lastindex))
+                for match in re.finditer(pattern, text, re.ASCII)
+                if len(match[match.lastindex]) >= least
+            ]
     return spans
 
 
+def _values(spans: list[_Span]) -> list[tuple[int, int]]:
+    return sorted((span.value_start, span.end) for span in spans)
+
+
 def _candidates(texts: pa.Array) -> Iterator[tuple[int, str, list[tuple[int, int]]]]:
     is_unusual = re.compile(_NOT_A_WORD).search
     for row, text in _rows_with(texts, _NOT_A_WORD):
         yield row, text, [run.span() for run in _CANDIDATE.finditer(text) if is_unusual(run[0])]
 
 
-def _spans(texts: pa.Array, model: SecretModel) -> list[list[tuple]]:
+def _spans(texts: pa.Array, model: SecretModel) -> list[list[_Span]]:
     spans, places, findings = _rule_spans(texts), [], []
     for row, text, candidates in _candidates(texts):
-        ruled, reach = sorted((span[1:3] for span in spans[row]), reverse=True), 0
+        ruled, reach = _values(spans[row])[::-1], 0
         for start, end in candidates:
             while ruled and ruled[-1][0] <= start:
                 reach = max(reach, ruled.pop()[1])
@@ -213,8 +230,8 @@ def _spans(texts: pa.Array, model: SecretModel) -> list[list[tuple]]:
                 findings.append(_in_context(text, start, end))
     for (row, start, end), probability in zip(places, model.probabilities(findings).tolist()):
         if probability >= model.threshold:
-            spans[row].append((MODEL_KIND, start, end, probability))
-    return [sorted(own, key=lambda span: span[1]) for own in spans]
+            spans[row].append(_Span(MODEL_KIND, start, end, start, probability))
+    return [sorted(own, key=lambda span: span.start) for own in spans]
 
 
 def _in_context(text: str, start: int, end: int) -> tuple[str, str, str]:

@@ -30,12 +30,11 @@ def key(length, seed=0, alphabet=string.ascii_letters + string.digits):
 
 def by_rules(text):
     matches = [
-        *(("assign", *m.span(2), 8) for m in re.finditer(ASSIGN, text, re.IGNORECASE | re.ASCII)),
-        *(("access", *m.span(), 16) for m in re.finditer("AKIA[A-Z0-9]+", text)),
-        *(("hex", *m.span(), 32) for m in re.finditer("[0-9a-f]+", text)),
+        *(("assign", m) for m in re.finditer(ASSIGN, text, re.I | re.ASCII) if len(m[2]) >= 8),
+        *(("access", m) for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 16),
+        *(("hex", m) for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 32),
     ]
-    spans = [(kind, start, end) for kind, start, end, least in matches if end - start >= least]
-    return sorted(spans, key=lambda span: span[1])
+    return sorted(((kind, *match.span()) for kind, match in matches), key=lambda span: span[1])
 
 
 def test_the_supplied_documents(spark, corpus_dir):
