@@ -6,27 +6,30 @@ inner one. By the triangle inequality, two fingerprints within the radius of eac
 at most the radius in that distance, so they share a child, and no pair across children need be
 compared.
 
-Spark splits the top of the tree, a level at a time, until its nodes are shards that fit a task.
-Each task then carries on down its shard.
+The top of the tree is fitted on a bounded sample, and sends every fingerprint to its shards in one
+pass and one shuffle. Each task then carries on down its shard. The sample decides only how even
+the shards are: the pairs are exact for any vantage points and cuts.
 """
 
+from collections import deque
 from collections.abc import Iterator
-from functools import reduce
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from tailrace.operators.joins import broadcast_if_few
-from tailrace.sources.scratch import materialize
+from tailrace.llm.sampling import uniform
 
-MIN_SHARD_SIZE = 20_000
-MAX_SHARD_SIZE = 2_000_000
+MIN_SHARD_SIZE, MAX_SHARD_SIZE = 5_000, 2_000_000
+# The sample has about so many fingerprints per shard, and in all. That is enough to keep the
+# shards of some sixty billion distinct fingerprints at their size.
+SAMPLE_PER_SHARD, MAX_SAMPLE = 200, 1_000_000
 
-# A node is not split if a child would keep more than this share. Only a ball of fingerprints about
+_LEAST_SAMPLE_PER_SHARD = 32
+# A shard is not split if a child would keep more than this share. Only a ball of fingerprints about
 # as wide as the radius is so tight, and such a ball has room for few distinct ones.
-_MAX_CHILD_SHARE = 0.85
+_MAX_CHILD_SHARE = 0.8
 _LEAF_SIZE = 256
 _COMPARISONS_AT_ONCE = 2**21
 
@@ -68,42 +71,60 @@ def overlapping_shards(
     By default shards are sized to give every core one, within fixed bounds. Larger shards mean
     fewer levels, each of which copies about a fifth of the fingerprints at a radius of two.
     """
-    if shard_size is None:
-        cores = fingerprints.sparkSession.sparkContext.defaultParallelism
-        shard_size = min(max(fingerprints.count() // cores, MIN_SHARD_SIZE), MAX_SHARD_SIZE)
-    node, cut = F.col("node"), F.col("cut")
-    distance = F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("vantage")))
-    points, finished = fingerprints.select(F.lit(1).cast("long").alias("node"), "fingerprint"), []
-    while True:
-        vantage = F.min_by("fingerprint", F.xxhash64("fingerprint", "node"))
-        sized = points.groupBy("node").agg(F.count("*").alias("size"), vantage.alias("vantage"))
-        large = materialize(sized.where(F.col("size") > shard_size))
-        if not (n_large := large.count()):
-            return reduce(DataFrame.unionByName, finished, points)
-        measured = points.join(broadcast_if_few(large, n_large), "node")
-        spread = measured.groupBy("node", "size", "vantage", distance.alias("cut")).count()
-        splits = broadcast_if_few(materialize(_balanced_cuts(spread, radius)), n_large)
-        finished.append(points.join(splits, "node", "left_anti"))
-        sides = F.array(F.when(distance <= cut + radius, 0), F.when(distance > cut, 1))
-        # A child is named by a hash, so depth has no limit. A collision would only merge two nodes.
-        points = materialize(
-            points.join(splits, "node")
-            .withColumn("side", F.explode(F.array_compact(sides)))
-            .select(F.xxhash64(node, "side").alias("node"), "fingerprint")
-        )
-
-
-def _balanced_cuts(spread: DataFrame, radius: int) -> DataFrame:
-    """From each node's count per distance, the cut that makes its larger child smallest."""
-    by_distance = Window.partitionBy("node").orderBy("cut")
-    inner = F.sum("count").over(by_distance.rangeBetween(Window.unboundedPreceding, radius))
-    outer = F.col("size") - F.sum("count").over(by_distance)
-    return (
-        spread.withColumn("larger", F.greatest(inner, outer))
-        .where(F.col("larger") <= _MAX_CHILD_SHARE * F.col("size"))
-        .groupBy("node", "vantage")
-        .agg(F.min(F.struct("larger", "cut"))["cut"].alias("cut"))
-    )
+    total, cores = fingerprints.count(), fingerprints.sparkSession.sparkContext.defaultParallelism
+    shard_size = shard_size or min(max(total // cores, MIN_SHARD_SIZE), MAX_SHARD_SIZE)
+    rate = min(SAMPLE_PER_SHARD / shard_size, MAX_SAMPLE / max(total, 1), 1)
+    points = fingerprints.select("fingerprint")
+    sample = points.where(uniform("fingerprint") < rate).toArrow()["fingerprint"].to_numpy()
+    tree = _TopOfTree.fit(np.sort(sample), radius, max(rate * shard_size, _LEAST_SAMPLE_PER_SHARD))
+    return points.mapInArrow(tree.route, "node long, fingerprint long")
+
+
+@dataclass(frozen=True)
+class _TopOfTree:
+    """A node's outer child follows its ``inner`` one, which is 0 for a leaf. The root is node 0."""
+
+    vantages: np.ndarray
+    cuts: np.ndarray
+    inner: np.ndarray
+    radius: int
+
+    @classmethod
+    def fit(cls, sample: np.ndarray, radius: int, leaf_size: float) -> "_TopOfTree":
+        nodes, random = [(0, 0, 0)], np.random.default_rng(0)
+        pending = deque([(0, sample.view(np.uint64))])
+        while pending and len(nodes) < 2 * MAX_SAMPLE:
+            node, points = pending.popleft()
+            if len(points) > leaf_size:
+                vantage, cut, inner, outer = _split(points, radius, random)
+                if max(inner.mean(), outer.mean()) <= _MAX_CHILD_SHARE:
+                    nodes[node] = (vantage, cut, len(nodes))
+                    pending += [(len(nodes), points[inner]), (len(nodes) + 1, points[outer])]
+                    nodes += [(0, 0, 0)] * 2
+        vantages, cuts, inner = np.array(nodes, np.uint64).T
+        return cls(vantages, cuts.astype(np.int16), inner.astype(np.int64), radius)
+
+    def route(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            points = batch["fingerprint"].to_numpy()
+            node = np.zeros(len(points), np.int64)
+            while len(points):
+                arrived = self.inner[node] == 0
+                yield pa.record_batch({"node": node[arrived], "fingerprint": points[arrived]})
+                points, node = points[~arrived], node[~arrived]
+                distance = np.bitwise_count(points.view(np.uint64) ^ self.vantages[node])
+                inner, outer = distance <= self.cuts[node] + self.radius, distance > self.cuts[node]
+                points = np.append(points[inner], points[outer])
+                node = np.append(self.inner[node[inner]], self.inner[node[outer]] + 1)
+
+
+def _split(points: np.ndarray, radius: int, random: np.random.Generator):
+    """A vantage point, the cut that leaves fewest pairs to compare, and who is in each child."""
+    vantage = points[random.integers(len(points))]
+    distance = np.bitwise_count(points ^ vantage)
+    within = np.cumsum(np.bincount(distance, minlength=65 + radius))
+    cut = int(np.argmin(within[radius:] ** 2 + (len(points) - within[:65]) ** 2))
+    return int(vantage), cut, distance <= cut + radius, distance > cut
 
 
 def _pairs_in(points: np.ndarray, radius: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -114,11 +135,9 @@ def _pairs_in(points: np.ndarray, radius: int) -> Iterator[tuple[np.ndarray, np.
         members = pending.pop()
         own = points[members]
         if len(members) > _LEAF_SIZE:
-            distance = np.bitwise_count(own ^ own[random.integers(len(own))])
-            within = np.cumsum(np.bincount(distance, minlength=65 + radius))
-            comparisons = within[radius:] ** 2 + (len(own) - within[:65]) ** 2
-            if comparisons[cut := int(comparisons.argmin())] < len(own) ** 2:
-                pending += [members[distance <= cut + radius], members[distance > cut]]
+            _, _, inner, outer = _split(own, radius, random)
+            if inner.mean() ** 2 + outer.mean() ** 2 < 1:
+                pending += [members[inner], members[outer]]
                 continue
         step = max(1, _COMPARISONS_AT_ONCE // len(own))
         for first in range(0, len(own), step):
