@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from tailrace.llm.batches import text_of
 from tailrace.llm.joins import keyed_texts, match_keys
 from tailrace.llm.postings import indexed_documents, search, write_index
-from tailrace.sources.scratch import materialize, scratch_folder
+from tailrace.sources.filesystem import OwnFolder
+from tailrace.sources.scratch import materialize, scratch_folder, scratch_root
 
 
 @dataclass(frozen=True)
@@ -64,9 +65,18 @@ def measure_contamination(
     empty benchmark. Items that share an id count as one, and one without an id hits words but is
     not listed.
     """
-    folder = f"{scratch_folder(docs.sparkSession, 'index')}/shards"
-    index = write_index(docs, folder, id_col=id_col, text_col=text_col)
+    folder = OwnFolder(docs.sparkSession, scratch_root(docs.sparkSession), "tailrace-index")
+    try:
+        index = write_index(docs, f"{folder.path}/shards", id_col=id_col, text_col=text_col)
+        return materialize(measure_indexed(index, benchmark, rule)).withColumnRenamed("id", id_col)
+    finally:
+        folder.remove()
 
+
+def measure_indexed(
+    index: DataFrame, benchmark: DataFrame, rule: ContaminationRule = ContaminationRule()
+) -> DataFrame:
+    """``measure_contamination`` on an index that is kept, to serve any number of benchmarks."""
     earlier = Window.partitionBy("shard", "slot").orderBy("start", "end")
     earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)
 
@@ -91,7 +101,7 @@ def measure_contamination(
         indexed_documents(index)
         .join(hits, ["shard", "slot"], "left")
         .select(
-            F.col("id").alias(id_col),
+            "id",
             "n_words",
             n_hit.alias("n_hit"),
             F.coalesce("n_near", F.lit(0)).alias("n_near"),
