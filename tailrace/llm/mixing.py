@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from tailrace.llm.joins import document_key
 from tailrace.llm.sampling import training_sample, uniform
-from tailrace.operators.joins import broadcast_if_few
 from tailrace.sources.scratch import materialize
 
 
@@ -162,13 +161,14 @@ def draw_mixture(
 
     A rate of 1.3 gives one copy for sure, and a second for three documents in ten, by their hash.
     """
-    drawn = materialize(mixture.fitted.select("key", "source_group", "copies")).where("copies > 0")
+    drawn = mixture.fitted.select("key", "source_group", "copies").where("copies > 0")
     rows = docs.select(
         document_key(docs[id_col], docs[text_col]).alias("key"),
         _source_group(docs[source_col], mixture.sources).alias("source_group"),
         F.struct("*").alias("row"),
     )
-    copies = rows.join(broadcast_if_few(drawn), ["key", "source_group"]).select(
+    # There is a draw for most documents, so it is never broadcast. The hint spares sorting texts.
+    copies = rows.join(drawn.hint("shuffle_hash"), ["key", "source_group"]).select(
         "row", F.explode(F.sequence(F.lit(1), "copies")).alias("copy")
     )
     return copies.select(F.col("row").withField("copy", F.col("copy")).alias("row")).select("row.*")
