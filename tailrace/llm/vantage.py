@@ -11,9 +11,12 @@ pass and one shuffle. Each task then carries on down its shard. The sample decid
 the shards are: the pairs are exact for any vantage points and cuts.
 """
 
+import math
 from collections import deque
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import combinations
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -27,10 +30,15 @@ MIN_SHARD_SIZE, MAX_SHARD_SIZE = 5_000, 2_000_000
 SAMPLE_PER_SHARD, MAX_SAMPLE = 200, 1_000_000
 
 _LEAST_SAMPLE_PER_SHARD = 32
+_VANTAGE_TRIALS = 8
 # A shard is not split if a child would keep more than this share. Only a ball of fingerprints about
 # as wide as the radius is so tight, and such a ball has room for few distinct ones.
 _MAX_CHILD_SHARE = 0.8
 _LEAF_SIZE = 256
+# Within a task, a split must leave at most this share of the comparisons.
+_MAX_WORK_SHARE = 0.9
+# Looking a fingerprint up costs about so many comparisons.
+_LOOKUP_COST = 16
 _COMPARISONS_AT_ONCE = 2**21
 
 
@@ -39,7 +47,7 @@ def close_pairs(fingerprints: DataFrame, radius: int, shard_size: int | None = N
 
     def pairs(shard: pa.Table) -> pa.Table:
         points = np.sort(shard["fingerprint"].to_numpy())
-        a, b = map(np.concatenate, zip(*_pairs_in(points, radius)))
+        a, b = np.hstack([np.empty((2, 0), int), *_pairs_in(points, radius)])
         return pa.table({"a": points[a], "b": points[b]})
 
     by_shard = overlapping_shards(fingerprints, radius, shard_size).groupBy("node")
@@ -76,7 +84,9 @@ def overlapping_shards(
     rate = min(SAMPLE_PER_SHARD / shard_size, MAX_SAMPLE / max(total, 1), 1)
     points = fingerprints.select("fingerprint")
     sample = points.where(uniform("fingerprint") < rate).toArrow()["fingerprint"].to_numpy()
-    tree = _TopOfTree.fit(np.sort(sample), radius, max(rate * shard_size, _LEAST_SAMPLE_PER_SHARD))
+    # Aiming a fifth lower leaves room for the sample's error.
+    leaf_size = max(0.8 * rate * shard_size, _LEAST_SAMPLE_PER_SHARD)
+    tree = _TopOfTree.fit(np.sort(sample), radius, leaf_size)
     return points.mapInArrow(tree.route, "node long, fingerprint long")
 
 
@@ -96,10 +106,11 @@ class _TopOfTree:
         while pending and len(nodes) < 2 * MAX_SAMPLE:
             node, points = pending.popleft()
             if len(points) > leaf_size:
-                vantage, cut, inner, outer = _split(points, radius, random)
-                if max(inner.mean(), outer.mean()) <= _MAX_CHILD_SHARE:
-                    nodes[node] = (vantage, cut, len(nodes))
-                    pending += [(len(nodes), points[inner]), (len(nodes) + 1, points[outer])]
+                trials = (_split(points, radius, random) for _ in range(_VANTAGE_TRIALS))
+                split = min(trials, key=lambda trial: max(trial.shares()))
+                if max(split.shares()) <= _MAX_CHILD_SHARE:
+                    nodes[node] = (split.vantage, split.cut, len(nodes))
+                    pending += enumerate([points[split.inner], points[split.outer]], len(nodes))
                     nodes += [(0, 0, 0)] * 2
         vantages, cuts, inner = np.array(nodes, np.uint64).T
         return cls(vantages, cuts.astype(np.int16), inner.astype(np.int64), radius)
@@ -118,32 +129,60 @@ class _TopOfTree:
                 node = np.append(self.inner[node[inner]], self.inner[node[outer]] + 1)
 
 
-def _split(points: np.ndarray, radius: int, random: np.random.Generator):
-    """A vantage point, the cut that leaves fewest pairs to compare, and who is in each child."""
+class _Split(NamedTuple):
+    vantage: int
+    cut: int
+    inner: np.ndarray
+    outer: np.ndarray
+
+    def shares(self) -> tuple[float, float]:
+        return self.inner.mean(), self.outer.mean()
+
+
+def _split(points: np.ndarray, radius: int, random: np.random.Generator) -> _Split:
+    """Split by a random vantage point, at the cut that makes the larger child smallest."""
     vantage = points[random.integers(len(points))]
     distance = np.bitwise_count(points ^ vantage)
     within = np.cumsum(np.bincount(distance, minlength=65 + radius))
-    cut = int(np.argmin(within[radius:] ** 2 + (len(points) - within[:65]) ** 2))
-    return int(vantage), cut, distance <= cut + radius, distance > cut
+    cut = int(np.maximum(within[radius:], len(points) - within[:65]).argmin())
+    return _Split(int(vantage), cut, distance <= cut + radius, distance > cut)
 
 
 def _pairs_in(points: np.ndarray, radius: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Places a < b of close points, leaf by leaf. A pair may come from several leaves."""
+    """Places a < b of close ones among sorted points. A pair may come from several leaves."""
     points, random = points.view(np.uint64), np.random.default_rng(0)
+    neighbours = sum(math.comb(64, flips) for flips in range(1, radius + 1))
     pending = [np.arange(len(points))]
     while pending:
         members = pending.pop()
         own = points[members]
-        if len(members) > _LEAF_SIZE:
-            _, _, inner, outer = _split(own, radius, random)
-            if inner.mean() ** 2 + outer.mean() ** 2 < 1:
-                pending += [members[inner], members[outer]]
+        if len(own) > _LEAF_SIZE:
+            split = _split(own, radius, random)
+            if sum(share**2 for share in split.shares()) <= _MAX_WORK_SHARE:
+                pending += [members[split.inner], members[split.outer]]
                 continue
-        step = max(1, _COMPARISONS_AT_ONCE // len(own))
-        for first in range(0, len(own), step):
-            close = np.bitwise_count(own[first : first + step, None] ^ own[first:]) <= radius
-            a, b = np.divmod(np.flatnonzero(close), close.shape[1])
-            yield members[first + a[a < b]], members[first + b[a < b]]
+        search = _look_up_neighbours if len(own) > _LOOKUP_COST * neighbours else _compare_all
+        for a, b in search(own, radius):
+            yield members[a[a < b]], members[b[a < b]]
+
+
+def _compare_all(points: np.ndarray, radius: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    step = max(1, _COMPARISONS_AT_ONCE // len(points))
+    for first in range(0, len(points), step):
+        close = np.bitwise_count(points[first : first + step, None] ^ points[first:]) <= radius
+        a, b = np.divmod(np.flatnonzero(close), close.shape[1])
+        yield first + a, first + b
+
+
+def _look_up_neighbours(points: np.ndarray, radius: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Search a large, dense leaf, such as many near copies make, in time linear in its size."""
+    bits = [1 << place for place in range(64)]
+    for flips in range(1, radius + 1):
+        for mask in map(sum, combinations(bits, flips)):
+            wanted = points ^ np.uint64(mask)
+            place = np.searchsorted(points[:-1].view(np.int64), wanted.view(np.int64))
+            found = np.flatnonzero(points[place] == wanted)
+            yield found, place[found]
 
 
 def _unite(parent: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:

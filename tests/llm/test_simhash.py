@@ -73,6 +73,14 @@ def test_a_ball_that_cannot_be_split_is_searched_whole(spark):
     assert close_pairs(as_table(spark, ball)[1], 2, shard_size=8).count() == 65 * 64 // 2
 
 
+def test_a_large_dense_group_is_sharded_and_loses_no_pair(spark):
+    cube = spark.range(2**16).select((F.col("id") * 2**47 - 2**62).alias("fingerprint"))
+    assert max(bag(overlapping_shards(cube, 2, shard_size=20_000), "node").values()) < 25_000
+    # The top one of the 16 free bits also flips the sign, and so counts twice.
+    neighbours = 15 + 15 * 14 // 2 + 1
+    assert close_pairs(cube, 2, shard_size=100_000).count() == 2**15 * neighbours
+
+
 def test_the_supplied_documents(spark, corpus_dir):
     docs = stored(corpus_dir, "documents")
     names, values = [doc["doc_id"] for doc in docs], [simhash(doc["text"]) for doc in docs]
