@@ -16,7 +16,8 @@ def join_counted(rows: DataFrame, keys: DataFrame, on: str) -> DataFrame:
     """
     total = keys.agg(F.sum("n_rows")).first()[0] or 0
     is_hot = F.col("n_rows") > total // MAX_HOT_KEYS
-    hot, rest = F.broadcast(keys.where(is_hot).drop("n_rows")), keys.where(~is_hot).drop("n_rows")
+    hot = F.broadcast(keys.where(is_hot).drop("n_rows"))
+    rest = keys.where(~is_hot).drop("n_rows").hint("merge")
     return rows.join(hot, on).unionByName(rows.join(hot, on, "left_anti").join(rest, on))
 
 
