@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tailrace.llm.batches import ByteSet, annotate, tokenize
+from tailrace.llm.joins import keyed_texts, match_keys
 from tailrace.sources.scratch import materialize
 
 # The distinct patterns of votes are collected, and there are at most 3 to this power.
@@ -160,6 +161,21 @@ def rate_quality(
     return rated.withColumn("accepted", accepted).withColumnRenamed("id", id_col)
 
 
+def drop_low_quality(
+    docs: DataFrame,
+    rules: Sequence[Rule] = DEFAULT_RULES,
+    *,
+    min_probability: float = 0.5,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+) -> DataFrame:
+    """The rows that ``rate_quality`` accepts, unchanged."""
+    texts = keyed_texts(docs, id_col, text_col)
+    rated = rate_quality(texts, rules, min_probability=min_probability, id_col="key")
+    rejected = materialize(rated.where(~F.col("accepted")).select("key").distinct())
+    return match_keys(docs, rejected, "left_anti", id_col, text_col)
+
+
 def _measure(texts: pa.Array) -> list[np.ndarray]:
     words = tokenize(texts)
     (word, vocabulary), owner = words.encode(), words.owners()

@@ -5,10 +5,16 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from tailrace.llm.quality import Rule, fit_label_model, rate_quality, text_statistics
+from tailrace.llm.quality import (
+    Rule,
+    drop_low_quality,
+    fit_label_model,
+    rate_quality,
+    text_statistics,
+)
 from tailrace.llm.queries import document_quality
 from tests.compare import bag
-from tests.llm.corpus import ODD_ROWS, by_id, documents, stored, table
+from tests.llm.corpus import ODD_ROWS, by_id, documents, ids, stored, table
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -70,6 +76,8 @@ def test_odd_rows(odd_docs):
     rated = rate_quality(odd_docs)
     assert bag(rated, "doc_id", *COUNTS) == Counter((r[0], *counts(r[1])) for r in ODD_ROWS)
     assert all(0 <= r.p_good <= 1 and (r.n_words or not r.accepted) for r in rated.collect())
+    kept = drop_low_quality(odd_docs)
+    assert kept.dtypes == odd_docs.dtypes and ids(kept) == ids(rated.where("accepted"))
 
 
 def test_an_empty_table(no_docs):
