@@ -3,13 +3,18 @@
 A stage takes a session, the documents that the stage before it kept, and the folder of input
 tables, from which it reads what it learns from or compares with. All but the last return the
 columns that they were given. An empty table stays empty, and texts are always read whole.
+
+    spark-submit corpus_pipeline.py INPUT_FOLDER OUTPUT_FOLDER
 """
 
+from argparse import ArgumentParser
 from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tailrace.llm import decontamination, mixing, queries, secret_scan, simhash, toxicity
+from tailrace.session import build_session, size_shuffles
+from tailrace.sources.inputs import InputTables
 from tailrace.sources.scratch import materialize, materialized
 
 
@@ -64,3 +69,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             with stored.pop_all():
                 docs = stored.enter_context(materialized(spark, stage(spark, docs, sf_dir)))
         return materialize(last_stage(spark, docs, sf_dir))
+
+
+def main() -> None:
+    parser = ArgumentParser(description="Turn a table of documents into a training corpus.")
+    parser.add_argument("inputs", help="folder with the tables documents, labels and benchmark")
+    parser.add_argument("output", help="new folder to write the corpus to, as Parquet")
+    options, spark = parser.parse_args(), build_session()
+    size_shuffles(spark, InputTables(spark, options.inputs).size_in_bytes("documents"))
+    run(spark, options.inputs).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
