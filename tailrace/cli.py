@@ -31,6 +31,7 @@ COMMANDS = (
     commands.export_precipitation,
     commands.compact,
     commands.load_reservoir,
+    commands.replay_reservoir,
     commands.stations,
     commands.build,
     commands.check,
@@ -67,7 +68,7 @@ _OPTIONS = {
     "service_url": dict(help="the weather service's endpoint; its recordings answer by default"),
     "include_closed": dict(action="store_true"),
     "checks": dict(choices=[policy.value for policy in Checks], default=Checks.GATE.value),
-    "files_per_batch": dict(type=int, help="all new files at once by default"),
+    "files_per_batch": dict(type=int, help="by default as many as make up 64 GB"),
 }
 
 

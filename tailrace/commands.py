@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tailrace.audits.stations import gap_ranges, gap_requests
 from tailrace.functions.dates import DateRange
 from tailrace.ingest import catalog, daily_calls, fetch, precipitation, reservoir
+from tailrace.ingest.evolution import replay_loads
 from tailrace.ingest.recordings import Replay
 from tailrace.ingest.registry import stations_in_areas
 from tailrace.models.staging import stage_precipitation
@@ -104,6 +105,14 @@ def load_reservoir(inputs: InputTables, warehouse: Warehouse, pages_since: date
     return counts.where("error is not null").isEmpty()
 
 
+def replay_reservoir(inputs: InputTables, warehouse: Warehouse, pages_since: date | None) -> bool:
+    """Run the landed reservoir loads one by one, and store a log of the columns after each."""
+    log = warehouse.table("changes/reservoir_columns")
+    log.overwrite(replay_loads(reservoir.landed_pages(inputs, pages_since), warehouse))
+    log.read().where("is_new").show(truncate=False)
+    return True
+
+
 def stations(
     inputs: InputTables, warehouse: Warehouse, areas: str | None, include_closed: bool
 ) -> bool:

@@ -78,6 +78,7 @@ def test_fetched_catalog_and_resources_are_loaded(run, warehouse, monkeypatch):
         "fetch-reservoir IN --resource areas areas",
         "stations IN WH",
         "load-reservoir IN WH",
+        "replay-reservoir IN WH",
     ):
         assert run(line) == 0, line
     assert warehouse.table("stations/listing").read().count() == 1
