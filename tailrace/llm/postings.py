@@ -103,34 +103,15 @@ def search(index: DataFrame, items: pa.Table, window: int, slop: int) -> DataFra
 
     def search_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard in (row for batch in batches for row in batch.to_struct_array()):
-            doc_starts = np.append(0, np.cumsum(shard["lengths"].values.to_numpy()))
-            for item, start, end in _Postings(shard, windows.vocabulary).matches(windows, slop):
-                yield from passages(shard, doc_starts, item, start, end)
-
-    def passages(shard, doc_starts, window_number, start, end) -> Iterator[pa.RecordBatch]:
-        slot = np.searchsorted(doc_starts, start, side="right") - 1
-        in_one_document = end <= doc_starts[slot + 1]
-        is_exact = end - start == windows.lengths[window_number]
-        for exact in (True, False):
-            if (chosen := in_one_document & (is_exact == exact)).any():
-                group = slot[chosen] * len(item_ids) + windows.items[window_number[chosen]]
-                group, first, last = _merge_spans(group, start[chosen], end[chosen])
-                doc, item = np.divmod(group, len(item_ids))
-                yield pa.record_batch(
-                    {
-                        "shard": np.full(len(doc), shard["shard"].as_py()),
-                        "slot": doc.astype(np.int32),
-                        "item_id": item_ids.take(item),
-                        "start": first - doc_starts[doc],
-                        "end": last - doc_starts[doc],
-                        "exact": np.full(len(doc), exact),
-                        "id": shard["ids"].values.take(doc),
-                    }
-                )
-
-    schema = DataType.fromDDL(
-        "shard long, slot int, item_id string, start long, end long, exact boolean"
-    ).add("id", index.schema["ids"].dataType.elementType)
+            for number, start, end in _Postings(shard, windows.vocabulary).matches(windows, slop):
+                is_exact = end - start == windows.lengths[number]
+                for exact, chosen in ((True, is_exact), (False, ~is_exact)):
+                    item = windows.items[number[chosen]]
+                    passages = _passages(shard, item_ids, item, start[chosen], end[chosen])
+                    yield passages.append_column("exact", pa.repeat(exact, len(passages)))
+
+    schema = DataType.fromDDL("shard long, slot int, item_id string, start long, end long")
+    schema.add("id", index.schema["ids"].dataType.elementType).add("exact", "boolean")
     return index.mapInArrow(search_shards, schema)
 
 
@@ -208,12 +189,29 @@ class _Postings:
         return row[opens], start[opens]
 
 
-def _merge_spans(group: np.ndarray, start: np.ndarray, end: np.ndarray):
-    """Join the spans of each group that overlap or touch."""
+def _passages(
+    shard: pa.StructScalar, item_ids: pa.Array, item: np.ndarray, start: np.ndarray, end: np.ndarray
+) -> pa.RecordBatch:
+    """Keep the matches that lie within one document, and join those of an item that touch."""
+    doc_starts = np.append(0, np.cumsum(shard["lengths"].values.to_numpy()))
+    slot = np.searchsorted(doc_starts, start, side="right") - 1
+    group = slot * len(item_ids) + item
     order = np.lexsort((start, group))
+    order = order[(end <= doc_starts[slot + 1])[order]]
     group, start, end = group[order], start[order], end[order]
+
     # Moving each group beyond the one before lets a single running maximum serve them all.
     shift = np.cumsum(np.diff(group, prepend=-1) > 0) << 32
-    reach = np.maximum.accumulate(end + shift)
-    opens = np.flatnonzero(np.append(True, (start + shift)[1:] > reach[:-1]))
-    return group[opens], start[opens], np.maximum.reduceat(end, opens)
+    reach = np.maximum.accumulate(np.append(0, end + shift))
+    opens = np.flatnonzero(start + shift > reach[:-1])
+    slot, item = np.divmod(group[opens], len(item_ids))
+    return pa.record_batch(
+        {
+            "shard": pa.repeat(shard["shard"], len(opens)),
+            "slot": slot.astype(np.int32),
+            "item_id": item_ids.take(item),
+            "start": start[opens] - doc_starts[slot],
+            "end": np.maximum.reduceat(end, opens) - doc_starts[slot],
+            "id": shard["ids"].values.take(slot),
+        }
+    )
