@@ -59,8 +59,8 @@ GRAMMAR_WORDS = {
 
 _AIMED = 2.0
 _THREAT, _INTENDED_THREAT = 0.75, 3.0
-_NEGATED = 0.1
-_REPORTED = 0.25
+# Small enough that even a grave insult stays harmless when it is denied or merely reported.
+_NEGATED, _REPORTED = 0.05, 0.1
 # What the first, second and third of several insults in a row count. Further ones count nothing.
 _PILED_UP = (1.0, 1.0, 0.5)
 

@@ -127,11 +127,14 @@ def fit_toxicity_model(
         .agg((F.max("toxic") == 1).alias("toxic"))
     )
     with materialized(docs.sparkSession, examples) as examples:
-        entries = sorted({*SEED_INSULTS, *_candidates(examples, max_candidates)})
-        evidence = _evidence(examples, entries).toArrow()
-    seeds = np.isin(entries, SEED_INSULTS).astype(float)
-    severities = _fit_severities(evidence, seeds, clean_thinning / toxic_thinning).round(6).tolist()
-    return ToxicityModel({e: s for e, s in zip(entries, severities) if s >= _MIN_SEVERITY})
+        lexicon = {*SEED_INSULTS, *_candidates(examples, max_candidates)}
+        # At first the grammar takes every candidate for an insult, which misreads some clauses.
+        # The entries that survive are therefore matched and fitted once more.
+        for _ in range(2):
+            entries = sorted(lexicon)
+            evidence = _evidence(examples, entries).toArrow()
+            lexicon = _fit_severities(evidence, entries, clean_thinning / toxic_thinning)
+    return ToxicityModel(lexicon)
 
 
 class _Words:
@@ -249,8 +252,9 @@ def _evidence(examples: DataFrame, entries: list[str]) -> DataFrame:
     )
 
 
-def _fit_severities(evidence: pa.Table, seeds: np.ndarray, clean_weight: float) -> np.ndarray:
+def _fit_severities(evidence: pa.Table, entries: list[str], clean_weight: float) -> dict:
     """Scale each severity until what it gains on toxic documents equals what it loses elsewhere."""
+    seeds = np.isin(entries, SEED_INSULTS).astype(float)
     clean, toxic = evidence.filter(pc.field("doc").is_null()), evidence.drop_null()
     exposure = np.bincount(clean["entry"].to_numpy(), clean["weight"].to_numpy(), len(seeds))
     loss = clean_weight * exposure + _PENALTY
@@ -263,4 +267,4 @@ def _fit_severities(evidence: pa.Table, seeds: np.ndarray, clean_weight: float)
         gain = np.bincount(entry, weight * odds_clean[doc], len(seeds))
         gain = gain + _PENALTY * seeds / severity
         severity = np.maximum(severity * (gain / loss).clip(0.01, 100) ** _FIT_DAMPING, 1e-4)
-    return severity
+    return {e: s for e, s in zip(entries, severity.round(6).tolist()) if s >= _MIN_SEVERITY}

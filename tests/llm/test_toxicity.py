@@ -56,6 +56,12 @@ def test_clauses_decide_rather_than_words(spark):
     assert max(scores(spark, harmless)) < 0.7
 
 
+def test_a_grave_insult_is_still_excused_by_its_clause(spark):
+    texts = ["You are a zork.", "You are not a zork.", "They called you a zork."]
+    meant, *excused = scores(spark, texts, ToxicityModel({"zork": 4.0}))
+    assert meant > 0.99 and max(excused) < 0.6
+
+
 def test_the_last_clause_of_a_long_text_is_found(spark):
     docs = documents(spark, [LONG_TEXT + ". What a clown, I will strangle you"])
     row = score_toxicity(docs, ToxicityModel()).first()
@@ -74,6 +80,16 @@ def test_labels_teach_new_stems_and_excuse_harmless_seeds(spark):
     assert taught > 0.9 and max(others) < 0.4
 
 
+def test_many_near_copies_of_a_toxic_text_do_not_taint_its_other_words(spark):
+    shared = prose(80, 0, "fi gu ho ja we xi")
+    texts = [f"{shared} zork {prose(2, i)} zork" for i in range(600)]
+    texts += [f"zork {prose(80, i)} zork" for i in range(50)] + [prose(80, i) for i in range(1_000)]
+    known = labels(spark, [(i, int(i < 650)) for i in range(len(texts))])
+    model = fit_toxicity_model(documents(spark, texts), known)
+    copied, innocent = scores(spark, [texts[0], shared], model)
+    assert copied > 0.9 and innocent < 0.7
+
+
 def test_held_out_labels_are_predicted(spark, data_root):
     data_dir = str(data_root / "sf0.1")
     found = by_id(document_toxicity(spark, data_dir))
