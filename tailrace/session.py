@@ -24,6 +24,8 @@ SQL_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A reading takes two or three bytes in Parquet, so a small file is already worth splitting.
     "spark.sql.files.openCostInBytes": "256k",
+    # Likewise a small shuffle, whose few rows may go to a hundred partitions' files.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # A year's response is some 80 kB, which in batches of 4,096 would take 300 MB per task.
     "spark.sql.parquet.columnarReaderBatchSize": "1024",
 }
