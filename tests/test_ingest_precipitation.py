@@ -6,9 +6,10 @@ import pytest
 from tailrace.functions.dates import DateRange
 from tailrace.ingest.observations import flatten, triage
 from tailrace.ingest.precipitation import export_range, load_range
+from tailrace.ingest.queries import ingest_precipitation_range
 from tailrace.ingest.registry import NoStationsChosen, stations_in_areas
 from tailrace.ingest.requests import plan_requests
-from tests.builders import at, day, frame, land, observed, reading, response
+from tests.builders import arrow_table, at, day, frame, land, observed, reading, response
 from tests.compare import bag
 
 DAYS = "2024-03-02/2024-03-04"
@@ -112,3 +113,13 @@ def test_unknown_areas_and_areas_without_stations_are_refused(spark):
 def test_an_empty_or_reversed_range_plans_nothing(spark, days):
     registry = frame(spark, "station_registry", REGISTRY)
     assert plan_requests(registry, DateRange.parse(days)).isEmpty()
+
+
+def test_the_query_loads_into_partitions_and_keeps_only_declared_columns(spark, inputs):
+    stored = arrow_table("precipitation", STORED)
+    land(inputs, "precipitation", stored.append_column("extra", stored["station_id"]))
+    land(inputs, "station_registry", REGISTRY)
+    land(inputs, "observation_responses", [response("A", DAYS, [observed("A", "2024-03-02", 5.0)])])
+    loaded = ingest_precipitation_range(spark, inputs.folder, RANGE)
+    assert loaded.columns == stored.column_names and loaded.count() == 5
+    assert {Path(file).parent.name for file in loaded.inputFiles()} == {"period_month=2024-03-01"}
