@@ -66,6 +66,8 @@ def bounded_slices(costs: np.ndarray, budget: int) -> list[slice]:
 
 
 def _slices(texts: pa.Array, chunk_bytes: int) -> list[slice]:
+    # Workers outlive their tasks, and would otherwise hold on to all that earlier batches used.
+    pa.default_memory_pool().release_unused()
     sizes = pc.binary_length(texts).to_numpy()
     return bounded_slices(np.maximum(sizes, _LEAST_ROW_BYTES), chunk_bytes)
 

@@ -28,7 +28,7 @@ from tailrace.llm.batches import (
     tokenize,
 )
 
-SHARD_BYTES = 4 * 2**20
+SHARD_BYTES = 2 * 2**20
 
 _WORD_BYTES = ByteSet((string.digits + string.ascii_lowercase).encode() + NON_ASCII)
 _CANDIDATES_AT_ONCE = 2**19

@@ -190,7 +190,7 @@ def _candidates(examples: DataFrame, limit: int) -> list[str]:
     """Words and stems by how unlikely their share of toxic documents would be by chance."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks(batches, chunk_bytes=2**22):
+        for chunk in chunks(batches, chunk_bytes=2**21):
             words = _Words(chunk["text"])
             doc, word = np.divmod(np.unique_counts(words.owner << 32 | words.word).values, 2**32)
             toxic = chunk["toxic"].to_numpy(zero_copy_only=False)[doc]
