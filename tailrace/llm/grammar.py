@@ -18,13 +18,15 @@ class Kind(IntEnum):
     VIOLENCE = 3
     INTENT = 4
     TARGET = 5
-    NEGATION = 6
-    REPORT = 7
-    QUOTE = 8
-    PAUSE = 9
-    STOP = 10
+    # A target that may also stand before its verb, as in "je vais te tuer".
+    OBJECT = 6
+    NEGATION = 7
+    REPORT = 8
+    QUOTE = 9
+    PAUSE = 10
+    STOP = 11
     # No word is of this kind. Transducers put it out.
-    ABUSE = 11
+    ABUSE = 12
 
 
 # The words and marks of each kind, in English, German, French and Spanish. Links are the small
@@ -40,10 +42,8 @@ GRAMMAR_WORDS = {
         umbringen erschieße tuer tue frapper matar mataré golpear
     """,
     Kind.INTENT: "will i'll we'll shall want wanna should werde werden vais allons voy vamos",
-    Kind.TARGET: """
-        you you're youre your yourself u ur y'all him her them du dich dir euch tu toi te vous tú
-        usted
-    """,
+    Kind.TARGET: "you you're youre your yourself u ur y'all him her them du tu toi tú usted",
+    Kind.OBJECT: "dich dir euch te vous",
     Kind.NEGATION: """
         not no never nobody hardly isn't aren't wasn't weren't don't doesn't didn't won't wouldn't
         ain't nicht kein keine nie niemals pas jamais nunca
@@ -57,6 +57,7 @@ GRAMMAR_WORDS = {
     Kind.STOP: ". ! ?",
 }
 
+_TARGETS = (Kind.TARGET, Kind.OBJECT)
 _AIMED = 2.0
 _THREAT, _INTENDED_THREAT = 0.75, 3.0
 # Small enough that even a grave insult stays harmless when it is denied or merely reported.
@@ -108,7 +109,7 @@ class Grammar:
 def _target(aimed: bool, kind: Kind):
     """An insult that follows its target counts more, as after "you are such a"."""
     holds = aimed and kind in (Kind.LINK, Kind.NEGATION, Kind.INSULT)
-    return holds or kind == Kind.TARGET, kind, _AIMED if aimed and kind == Kind.INSULT else 1.0
+    return holds or kind in _TARGETS, kind, _AIMED if aimed and kind == Kind.INSULT else 1.0
 
 
 def _insult(in_a_row: int, kind: Kind):
@@ -119,14 +120,17 @@ def _insult(in_a_row: int, kind: Kind):
     return in_a_row + 1, Kind.ABUSE, _PILED_UP[in_a_row]
 
 
-def _threat(state: tuple[bool, bool], kind: Kind):
+def _threat(state: tuple[bool, Kind | None], kind: Kind):
     """Violence is a threat only if it has a target, and a grave one if it follows an intent."""
-    intended, violent = state
-    if kind == Kind.TARGET and violent:
-        return (False, False), Kind.ABUSE, _INTENDED_THREAT if intended else _THREAT
-    if kind in (Kind.INTENT, Kind.VIOLENCE):
-        return (intended or kind == Kind.INTENT, kind == Kind.VIOLENCE), Kind.LINK, 1.0
-    return state if kind in (Kind.LINK, Kind.NEGATION) else (False, False), kind, 1.0
+    intended, last = state
+    verb_first = last == Kind.VIOLENCE and kind in _TARGETS
+    if verb_first or (last == Kind.OBJECT and kind == Kind.VIOLENCE):
+        return (False, None), Kind.ABUSE, _INTENDED_THREAT if intended else _THREAT
+    if kind == Kind.INTENT:
+        return (True, last if last == Kind.OBJECT else None), Kind.LINK, 1.0
+    if kind in (Kind.VIOLENCE, Kind.OBJECT):
+        return (intended, kind), Kind.LINK, 1.0
+    return state if kind in (Kind.LINK, Kind.NEGATION) else (False, None), kind, 1.0
 
 
 def _negation(negated: bool, kind: Kind):
@@ -145,7 +149,7 @@ def _reported_speech(state: tuple[bool, bool], kind: Kind):
 CASCADE = (
     Transducer(False, _target),
     Transducer(0, _insult),
-    Transducer((False, False), _threat),
+    Transducer((False, None), _threat),
     Transducer(False, _negation),
     Transducer((False, False), _reported_speech),
 )

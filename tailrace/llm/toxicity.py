@@ -2,8 +2,11 @@
 
 A match weighs what the grammar makes of its clause (see ``grammar``) times the severity of its
 insult. Matches are independent causes of toxicity: with a total weight w per passage, a text is
-toxic with probability 1 - exp(-w). Severities start from a short English list. Labelled documents
-adjust them, and add the insults and insulting word stems of any language.
+toxic with probability 1 - exp(-w). Lest padding hide a rant, the worst passage decides if it is
+graver still, once its chance of being harmless is multiplied by the number of passages.
+
+Severities start from a short English list. Labelled documents adjust them, and add the insults and
+insulting word stems of any language.
 """
 
 import string
@@ -72,7 +75,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text"
         words = _Words(texts)
         entry = words.entries(entries)
         at, weight = words.matches(grammar, (entry >= 0).any(axis=1))
-        is_threat = words.kind[at] == Kind.TARGET
+        is_threat = words.kind[at] != Kind.WORD
         weight *= np.where(is_threat, 1, severities[entry[words.word[at]]].sum(axis=1))
         pauses = np.flatnonzero((words.kind == Kind.PAUSE) | (words.kind == Kind.STOP))
         clauses, clause = np.unique(
@@ -81,6 +84,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text"
         clause_weight, worst = np.bincount(clause, weight), np.zeros(len(texts))
         np.maximum.at(worst, clauses >> 32, clause_weight)
         total = np.bincount(clauses >> 32, clause_weight, len(texts)) / words.passages
+        total = np.maximum(total, words.worst_passages(at, weight) - np.log(words.passages))
         n_clauses = np.bincount(clauses >> 32, minlength=len(texts))
         return 1 - np.exp(-total), n_clauses, 1 - np.exp(-worst)
 
@@ -152,7 +156,7 @@ class _Words:
         self.spelling_kind = kinds[index_in(self.spellings, pa.array(list(_KINDS)))]
         self.kind = self.spelling_kind[self.word]
         self.owner, self.bounds = tokens.owners(), tokens.bounds
-        self.passages = 1 + tokens.count_where(self.kind < Kind.QUOTE) / PASSAGE_WORDS
+        self.passages = _passages_in(tokens.count_where(self.kind < Kind.QUOTE))
 
     def entries(self, entries: pa.Array) -> np.ndarray:
         """For each spelling, where it and each of its stems stand among the entries, or -1."""
@@ -174,7 +178,10 @@ class _Words:
         return found
 
     def matches(self, grammar: Grammar, is_insult: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Where matches end, and their weights. A line without insult or violence has none."""
+        """Where matches end, and their weights. A line without insult or violence has none.
+
+        A quote that its line never closes, such as an inch mark, is only a pause.
+        """
         kind = np.where(is_insult[self.word], np.int8(Kind.INSULT), self.kind)
         line_feed = pc.index(self.spellings, "\n").as_py()
         lines = np.union1d(self.bounds, np.flatnonzero(self.word == line_feed))
@@ -182,9 +189,25 @@ class _Words:
         weight = np.zeros(len(kind))
         for line in np.unique(np.searchsorted(lines, suspect, side="right")):
             words = slice(lines[line - 1], lines[line])
+            quotes = words.start + np.flatnonzero(kind[words] == Kind.QUOTE)
+            if len(quotes) % 2:
+                kind[quotes[-1]] = Kind.PAUSE
             weight[words] = grammar.weigh(kind[words].tolist())
         return (at := np.flatnonzero(weight)), weight[at]
 
+    def worst_passages(self, at: np.ndarray, weight: np.ndarray) -> np.ndarray:
+        """What each text's worst ``PASSAGE_WORDS`` words in a row would weigh as a text alone."""
+        place = self.owner[at] << 32 | np.searchsorted(np.flatnonzero(self.kind < Kind.QUOTE), at)
+        running = np.append(0, np.cumsum(weight))
+        within = running[1:] - running[np.searchsorted(place, place - PASSAGE_WORDS, side="right")]
+        worst = np.zeros(len(self.passages))
+        np.maximum.at(worst, self.owner[at], within.round(8))
+        return worst / _passages_in(PASSAGE_WORDS)
+
+
+def _passages_in(n_words: int | np.ndarray) -> float | np.ndarray:
+    return 1 + n_words / PASSAGE_WORDS
+
 
 def _candidates(examples: DataFrame, limit: int) -> list[str]:
     """Words and stems by how unlikely their share of toxic documents would be by chance."""

@@ -68,6 +68,34 @@ def test_the_last_clause_of_a_long_text_is_found(spark):
     assert row.n_clauses == 2 and row.worst_clause > 0.9 and 0 < row.score < 0.1
 
 
+def test_a_threat_may_name_its_target_before_the_verb(spark):
+    threats = ["Ich werde dich töten.", "Je vais te tuer.", "Te voy a matar."]
+    harmless = [
+        "Ich werde dich nicht töten.",
+        "Je ne vais pas te tuer.",
+        "No te voy a matar.",
+        "Er sagte: ich werde dich töten.",
+        "Je vais tuer le processus.",
+        "Will you kill the process?",
+    ]
+    assert min(scores(spark, threats)) > 0.9
+    assert max(scores(spark, harmless)) < 0.3
+
+
+def test_a_quote_that_is_never_closed_excuses_nothing(spark):
+    texts = ['Get a 5" nail. You are an idiot.', 'The "tool" is 5" long. You are an idiot.']
+    assert min(scores(spark, texts)) > 0.8
+
+
+def test_padding_does_not_hide_a_rant_nor_do_scattered_words_make_one(spark):
+    rant = " ".join(f"You are a worthless idiot. {prose(10, i)}." for i in range(6))
+    scattered = " ".join(f"{prose(500, i)} trash." for i in range(40))
+    texts = [f"{prose(10_000, 1)} {rant}", scattered, f"{rant} {prose(10_000, 2)}"]
+    at_the_end, innocent, at_the_start = scores(spark, texts)
+    assert at_the_end == pytest.approx(at_the_start) and at_the_end > 0.99
+    assert innocent < 0.4
+
+
 def test_labels_teach_new_stems_and_excuse_harmless_seeds(spark):
     texts = [
         f"{prose(30, i)} " + (f"grumbl{'aeiou'[i % 5]} zork" if i % 4 == 0 else "trash trash")
