@@ -27,6 +27,11 @@ class Grain(Enum):
     def column(self) -> str:
         return f"period_{self.value}"
 
+    @property
+    def coarser(self) -> "Grain":
+        """The next longer span, up to a year."""
+        return {Grain.DAY: Grain.WEEK, Grain.WEEK: Grain.MONTH}.get(self, Grain.YEAR)
+
     def period_of(self, day: Column) -> Column:
         first_day = day if self is Grain.DAY else F.trunc(day, self.value)
         return F.coalesce(first_day, F.lit(UNDATED))

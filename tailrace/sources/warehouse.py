@@ -25,12 +25,14 @@ _RAW_TABLE_DAYS = {
     "precipitation": lambda: F.col("reference_time"),
     "reservoir_stats": lambda: strict_date(F.col("dato_id")),
 }
+_WEEKLY_RAW_TABLES = {"reservoir_stats"}
 
 
 class Warehouse:
     """Tables under ``root``, in ``raw``, ``marts``, ``live``, ``quarantine`` and so on.
 
-    New tables that grow with time are partitioned by ``grain``, unless that is ``None``.
+    New tables that grow with time are partitioned by ``grain``, unless that is ``None``. Those
+    opened as ``weekly`` get the next coarser grain, as they grow a seventh as fast per series.
     """
 
     def __init__(self, spark: SparkSession, root: str, grain: Grain | None = DEFAULT_GRAIN):
@@ -54,19 +56,20 @@ class Warehouse:
             self.spark, lambda table: self.raw(table).overwrite(inputs.read(table)), tables
         )
 
-    def table(self, name: str, dated_by: Column | None = None) -> Table:
+    def table(self, name: str, dated_by: Column | None = None, weekly: bool = False) -> Table:
         """The table at a relative path, partitioned by date if ``dated_by`` is given."""
         if name not in self._tables:
             path = f"{self.root}/{name}"
             if dated_by is None:
                 self._tables[name] = Table(self.spark, path)
             else:
-                self._tables[name] = open_dated_table(self.spark, path, dated_by, self.grain)
+                grain = self.grain.coarser if weekly and self.grain else self.grain
+                self._tables[name] = open_dated_table(self.spark, path, dated_by, grain)
         return self._tables[name]
 
     def raw(self, name: str) -> Table:
         day = _RAW_TABLE_DAYS.get(name)
-        return self.table(f"raw/{name}", day() if day else None)
+        return self.table(f"raw/{name}", day() if day else None, name in _WEEKLY_RAW_TABLES)
 
     def mart(self, name: str) -> Table:
         return self.table(f"marts/{name}")

@@ -18,8 +18,8 @@ def update_weekly_precipitation(precipitation: DataFrame, warehouse: Warehouse)
     Rounded means cannot be revised, so unrounded station tallies are stored as well. A late
     reading is added to its tally, and the area weeks of its period are computed anew.
     """
-    tallies = warehouse.table("live/station_week_tallies", dated_by=F.col("monday"))
-    weekly = warehouse.table("live/precipitation_weekly", dated_by=monday_of("week_start_date"))
+    tallies = warehouse.table("live/station_week_tallies", F.col("monday"), weekly=True)
+    weekly = warehouse.table("live/precipitation_weekly", monday_of("week_start_date"), weekly=True)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         periods = fold(tallies, batch, batch_id, add_tallies)

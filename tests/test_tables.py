@@ -142,6 +142,15 @@ def test_a_working_copy_is_whole_in_either_layout(awkward_inputs, grain, layout)
     assert bag(table.read()) == bag(awkward_inputs.read("precipitation"))
 
 
+def test_a_weekly_table_is_one_grain_coarser_and_a_stored_one_keeps_its_layout(awkward_inputs):
+    first = Warehouse.working_copy(awkward_inputs, "reservoir_stats", grain=Grain.WEEK)
+    later = Warehouse(first.spark, first.root, Grain.MONTH)
+    assert later.raw("reservoir_stats").grain is Grain.MONTH
+    assert later.table("new", F.col("day"), weekly=True).grain is Grain.YEAR
+    assert later.raw("precipitation").grain is Grain.MONTH
+    assert bag(later.read("reservoir_stats")) == bag(awkward_inputs.read("reservoir_stats"))
+
+
 def test_awkward_text_survives_csv_and_replaces_an_earlier_export(spark, tmp_path):
     texts = ["", " ", " a, b ", '"', '""', 'a"b\\', '\\"', "a\nb", "a\r\nb", "\r", "#x", "Ås\t"]
     rows = [(text, day("2024-01-01"), number, text) for text in texts for number in (1e-7, None)]
