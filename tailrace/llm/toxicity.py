@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from tailrace.llm.batches import NON_ASCII, ByteSet, annotate, chunks, index_in, text_of, tokenize
 from tailrace.llm.grammar import GRAMMAR_WORDS, Grammar, Kind, abuse_grammar
+from tailrace.llm.near_copies import weigh_near_copies
 from tailrace.llm.sampling import training_sample
 from tailrace.operators.ranking import first_per_group
 from tailrace.sources.scratch import materialized
@@ -104,7 +105,6 @@ def fit_toxicity_model(
     labels: DataFrame,
     *,
     docs_per_label: int = 10_000,
-    max_candidates: int = 4_000,
     id_col: str = "doc_id",
     text_col: str = "text",
     label_col: str = "toxic",
@@ -113,8 +113,8 @@ def fit_toxicity_model(
 
     Labels other than 0 and 1, and those without a document, are ignored. Rows that share an id or
     a text count once, as toxic if any is. Without both labels the seed list is returned as it is.
-    The lexicon is chosen from the ``max_candidates`` words and stems that lean most towards toxic
-    documents.
+    A group of near copies with one label also counts once, shared among all its texts. Every word
+    and stem that leans towards toxic documents is fitted.
     """
     label = F.col(label_col).try_cast("int")
     known = labels.where(label.isin(0, 1)).select(F.col(id_col).alias("id"), label.alias("toxic"))
@@ -131,7 +131,8 @@ def fit_toxicity_model(
         .agg((F.max("toxic") == 1).alias("toxic"))
     )
     with materialized(docs.sparkSession, examples) as examples:
-        lexicon = {*SEED_INSULTS, *_candidates(examples, max_candidates)}
+        examples = weigh_near_copies(examples, "toxic")
+        lexicon = {*SEED_INSULTS, *_candidates(examples)}
         # At first the grammar takes every candidate for an insult, which misreads some clauses.
         # The entries that survive are therefore matched and fitted once more.
         for _ in range(2):
@@ -209,47 +210,55 @@ def _passages_in(n_words: int | np.ndarray) -> float | np.ndarray:
     return 1 + n_words / PASSAGE_WORDS
 
 
-def _candidates(examples: DataFrame, limit: int) -> list[str]:
-    """Words and stems by how unlikely their share of toxic documents would be by chance."""
+def _candidates(examples: DataFrame) -> list[str]:
+    """All words and stems that more than one toxic document has, and that lean towards those."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches, chunk_bytes=2**21):
             words = _Words(chunk["text"])
-            doc, word = np.divmod(np.unique_counts(words.owner << 32 | words.word).values, 2**32)
-            toxic = chunk["toxic"].to_numpy(zero_copy_only=False)[doc]
-            size = len(words.spellings)
-            counts = {
-                "word": words.spellings,
-                "toxic": np.bincount(word[toxic], minlength=size),
-                "clean": np.bincount(word[~toxic], minlength=size),
-            }
-            yield pa.record_batch(counts).filter(words.spelling_kind == Kind.WORD)
-
-    word, toxic, clean = F.col("word"), F.col("toxic"), F.col("clean")
-    n_toxic, n_clean = examples.agg(F.count_if(toxic), F.count_if(~toxic)).first()
+            is_plain = words.kind == Kind.WORD
+            owner, word = _distinct_pairs(words.owner[is_plain], words.word[is_plain])
+            share, toxic = chunk["share"].to_numpy(), chunk["toxic"].to_numpy(zero_copy_only=False)
+            lengths, forms = pc.utf8_length(words.spellings).to_numpy()[word], {0: words.spellings}
+            for length in _STEM_LENGTHS:
+                stems = pc.utf8_slice_codeunits(words.spellings, 0, length)
+                forms[length] = pc.binary_join_element_wise(stems, _STEM_MARK, "")
+            for length, form in forms.items():
+                entries, is_longer = form.dictionary_encode(), lengths > length
+                entry = entries.indices.to_numpy()[word[is_longer]]
+                doc, entry = _distinct_pairs(owner[is_longer], entry)
+                size = len(entries.dictionary)
+                counts = {
+                    "entry": entries.dictionary,
+                    "toxic": np.bincount(entry, (share * toxic)[doc], size).astype(float),
+                    "clean": np.bincount(entry, (share * ~toxic)[doc], size).astype(float),
+                }
+                yield pa.record_batch(counts).filter(counts["toxic"] + counts["clean"] > 0)
+
+    toxic, clean = F.col("toxic"), F.col("clean")
+    sizes = (F.sum(F.when(label, F.col("share"))) for label in (toxic, ~toxic))
+    # Sums of shares are rounded, so that the order of adding them decides nothing.
+    n_toxic, n_clean = examples.agg(*map(F.round, sizes)).first()
     if not n_toxic or not n_clean:
         return []
-    share = n_toxic / (n_toxic + n_clean)
-    stems = [
-        F.when(F.length(word) > length, F.concat(F.left(word, F.lit(length)), F.lit(_STEM_MARK)))
-        for length in _STEM_LENGTHS
-    ]
-    surprise = toxic * F.log(toxic / (toxic + clean) / share) + F.coalesce(
-        clean * F.log(clean / (toxic + clean) / (1 - share)), F.lit(0)
-    )
     leaning = (
-        examples.mapInArrow(count, "word string, toxic long, clean long")
-        .select(F.explode(F.array(word, *stems)).alias("entry"), toxic, clean)
-        .where(F.col("entry") != "")
+        examples.mapInArrow(count, "entry string, toxic double, clean double")
         .groupBy("entry")
-        .agg(F.sum(toxic).alias("toxic"), F.sum(clean).alias("clean"))
-        .where((toxic >= 2) & (toxic * n_clean >= _MIN_LIFT * clean * n_toxic))
+        .agg(*(F.round(F.sum(label), 8).alias(label) for label in ("toxic", "clean")))
+        .where((toxic > 1) & (toxic * n_clean >= _MIN_LIFT * clean * n_toxic))
     )
-    return [row.entry for row in leaning.orderBy(surprise.desc(), "entry").limit(limit).collect()]
+    return leaning.select("entry").toArrow()["entry"].to_pylist()
+
+
+def _distinct_pairs(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    return np.divmod(np.unique_counts(first << 32 | second).values, 2**32)
 
 
 def _evidence(examples: DataFrame, entries: list[str]) -> DataFrame:
-    """The grammar's ``weight`` for each ``entry`` in each toxic ``doc``, and in all clean ones."""
+    """The grammar's ``weight`` for each ``entry`` in each toxic ``doc``, and in all clean ones.
+
+    In ``counted``, each document's weight is multiplied by its share.
+    """
     grammar, lexicon = abuse_grammar(), pa.array(entries)
 
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -264,14 +273,16 @@ def _evidence(examples: DataFrame, entries: list[str]) -> DataFrame:
                     "doc": chunk["doc"].take(owner),
                     "entry": entry[words.word[at[which]], column],
                     "weight": weight[which] / words.passages[owner],
+                    "share": chunk["share"].take(owner),
                 }
             )
 
+    doc, weight = F.when(F.col("toxic"), F.xxhash64("text")), F.col("weight")
     return (
-        examples.select(F.when(F.col("toxic"), F.xxhash64("text")).alias("doc"), "text")
-        .mapInArrow(match, "doc long, entry long, weight double")
+        examples.select(doc.alias("doc"), "text", "share")
+        .mapInArrow(match, "doc long, entry long, weight double, share double")
         .groupBy("doc", "entry")
-        .agg(F.sum("weight").alias("weight"))
+        .agg(F.sum(weight).alias("weight"), F.sum(weight * F.col("share")).alias("counted"))
     )
 
 
@@ -279,15 +290,15 @@ def _fit_severities(evidence: pa.Table, entries: list[str], clean_weight: float)
     """Scale each severity until what it gains on toxic documents equals what it loses elsewhere."""
     seeds = np.isin(entries, SEED_INSULTS).astype(float)
     clean, toxic = evidence.filter(pc.field("doc").is_null()), evidence.drop_null()
-    exposure = np.bincount(clean["entry"].to_numpy(), clean["weight"].to_numpy(), len(seeds))
+    exposure = np.bincount(clean["entry"].to_numpy(), clean["counted"].to_numpy(), len(seeds))
     loss = clean_weight * exposure + _PENALTY
     doc = np.unique_inverse(toxic["doc"].to_numpy()).inverse_indices
-    entry, weight = toxic["entry"].to_numpy(), toxic["weight"].to_numpy()
+    entry, weight, counted = (toxic[name].to_numpy() for name in ("entry", "weight", "counted"))
     severity = np.maximum(seeds, _MIN_SEVERITY)
     for _ in range(_FIT_STEPS):
         total = _UNEXPLAINED + np.bincount(doc, weight * severity[entry])
         odds_clean = np.exp(-total) / -np.expm1(-total)
-        gain = np.bincount(entry, weight * odds_clean[doc], len(seeds))
+        gain = np.bincount(entry, counted * odds_clean[doc], len(seeds))
         gain = gain + _PENALTY * seeds / severity
         severity = np.maximum(severity * (gain / loss).clip(0.01, 100) ** _FIT_DAMPING, 1e-4)
     return {e: s for e, s in zip(entries, severity.round(6).tolist()) if s >= _MIN_SEVERITY}

@@ -118,6 +118,31 @@ def test_many_near_copies_of_a_toxic_text_do_not_taint_its_other_words(spark):
     assert copied > 0.9 and innocent < 0.7
 
 
+def test_near_copies_of_a_long_toxic_text_do_not_crowd_out_other_insults(spark):
+    shared = prose(5_000, 0, "fi gu ho ja we xi ba ce di fo ga hu ji ke la mo").split()
+    # Each copy has one word in fifty changed.
+    texts = []
+    for i in range(300):
+        words = np.array(shared, object)
+        words[np.random.default_rng(i).choice(len(words), 100)] = prose(100, i).split()
+        texts.append(" ".join(words))
+    texts += [f"zork {prose(80, i)} zork" for i in range(50)]
+    texts += [prose(80, i) for i in range(1_000, 2_000)]
+    known = labels(spark, [(i, int(i < 350)) for i in range(len(texts))])
+    model = fit_toxicity_model(documents(spark, texts), known)
+    insulting, innocent = scores(spark, ["zork and zork", " ".join(shared[:200])], model)
+    assert insulting > 0.9 and innocent < 0.1
+
+
+def test_thousands_of_insults_are_all_learned(spark):
+    insults = [f"z{i:03x}" for i in range(4_096)] + [f"y{i:03x}" for i in range(400)]
+    texts = [f"{word} {other}" for word in insults for other in ("today", "again")]
+    harmless = [f"today {i} again" for i in range(200)]
+    known = labels(spark, [(i, int(i < len(texts))) for i in range(len(texts + harmless))])
+    model = fit_toxicity_model(documents(spark, texts + harmless), known)
+    assert sum(word in model.severities for word in insults) == len(insults)
+
+
 def test_held_out_labels_are_predicted(spark, data_root):
     data_dir = str(data_root / "sf0.1")
     found = by_id(document_toxicity(spark, data_dir))
