@@ -60,6 +60,8 @@ GRAMMAR_WORDS = {
 _TARGETS = (Kind.TARGET, Kind.OBJECT)
 _AIMED = 2.0
 _THREAT, _INTENDED_THREAT = 0.75, 3.0
+# A threat weighs at least this much unless it is denied or reported.
+MEANT_THREAT = _THREAT
 # Small enough that even a grave insult stays harmless when it is denied or merely reported.
 _NEGATED, _REPORTED = 0.05, 0.1
 # What the first, second and third of several insults in a row count. Further ones count nothing.

@@ -3,7 +3,8 @@
 A match weighs what the grammar makes of its clause (see ``grammar``) times the severity of its
 insult. Matches are independent causes of toxicity: with a total weight w per passage, a text is
 toxic with probability 1 - exp(-w). Lest padding hide a rant, the worst passage decides if it is
-graver still, once its chance of being harmless is multiplied by the number of passages.
+graver still, once its chance of being harmless is multiplied by the number of passages. A threat
+that is neither denied nor reported keeps its whole weight in a text of any length.
 
 Severities start from a short English list. Labelled documents adjust them, and add the insults and
 insulting word stems of any language.
@@ -20,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tailrace.llm.batches import NON_ASCII, ByteSet, annotate, chunks, index_in, text_of, tokenize
-from tailrace.llm.grammar import GRAMMAR_WORDS, Grammar, Kind, abuse_grammar
+from tailrace.llm.grammar import GRAMMAR_WORDS, MEANT_THREAT, Grammar, Kind, abuse_grammar
 from tailrace.llm.near_copies import weigh_near_copies
 from tailrace.llm.sampling import training_sample
 from tailrace.operators.ranking import first_per_group
@@ -86,6 +87,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text"
         np.maximum.at(worst, clauses >> 32, clause_weight)
         total = np.bincount(clauses >> 32, clause_weight, len(texts)) / words.passages
         total = np.maximum(total, words.worst_passages(at, weight) - np.log(words.passages))
+        meant = is_threat & (weight >= MEANT_THREAT)
+        np.maximum.at(total, words.owner[at[meant]], weight[meant])
         n_clauses = np.bincount(clauses >> 32, minlength=len(texts))
         return 1 - np.exp(-total), n_clauses, 1 - np.exp(-worst)
 

@@ -65,7 +65,15 @@ def test_a_grave_insult_is_still_excused_by_its_clause(spark):
 def test_the_last_clause_of_a_long_text_is_found(spark):
     docs = documents(spark, [LONG_TEXT + ". What a clown, I will strangle you"])
     row = score_toxicity(docs, ToxicityModel()).first()
-    assert row.n_clauses == 2 and row.worst_clause > 0.9 and 0 < row.score < 0.1
+    assert row.n_clauses == 2 and row.worst_clause > 0.9 and row.score > 0.9
+
+
+def test_a_threat_counts_at_any_length_unless_it_is_excused(spark):
+    threats = [f"{prose(n, 1)}. I will kill you. {prose(n, 2)}" for n in (0, 500, 10_000)]
+    excused = ["I will never hurt you", "He said I will kill you", "This will kill the process"]
+    assert min(scores(spark, threats)) > 0.9
+    assert max(scores(spark, [f"{prose(1_000, 1)}. {clause}." for clause in excused])) < 0.1
+    assert drop_toxic(documents(spark, threats), ToxicityModel(), 0.7).count() == 0
 
 
 def test_a_threat_may_name_its_target_before_the_verb(spark):
