@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tailrace.llm.joins import document_key
+from tailrace.llm.joins import document_key, join_counted
 from tailrace.llm.sampling import training_sample, uniform
 from tailrace.sources.scratch import materialize
 
@@ -33,14 +33,13 @@ class Recipe:
     # ``None`` stands for all unnamed ones. Without weights, the natural shares are flattened.
     domain_weights: Mapping[str, float] | None = None
     source_weights: Mapping[str | None, float] | None = None
-    # Flattening raises shares to this power, and pools all but so many of the largest sources.
+    # Flattening raises shares to this power. Every source then has a target of its own.
     flattening: float = 0.5
-    max_sources: int = 50
     # The tokens to draw in all. By default as many as the corpus has.
     token_budget: float | None = None
     # No document is drawn more often than this.
     max_rate: float = 4.0
-    # The fit ends when no total moves by more than this share of the budget.
+    # The fit ends when no total moves by more than this share of its own target.
     tolerance: float = 1e-4
     max_steps: int = 100
     seed: int = 0
@@ -59,10 +58,18 @@ class Total:
 class Mixture:
     """Fitted rates, and how near they bring each total to its target."""
 
-    totals: list[Total]
+    domain_totals: list[Total]
+    # A row for each source, with the ``name`` and the figures of a ``Total``.
+    source_totals: DataFrame
     # A row for each distinct ``key`` (see ``document_key``) and ``source_group``.
     fitted: DataFrame
-    sources: list[str]
+    recipe: Recipe
+
+    @property
+    def totals(self) -> list[Total]:
+        """The domains' totals, then the sources', which this collects."""
+        sources = self.source_totals.orderBy("name").collect()
+        return self.domain_totals + [Total("source", *row) for row in sources]
 
     def rates(self, id_col: str = "doc_id") -> DataFrame:
         """A row for each row of the corpus, with the number of ``copies`` that are drawn of it."""
@@ -121,32 +128,37 @@ def fit_mixture(
     and an empty table gives no rates. Targets that cannot be met are approached as nearly as
     ``max_rate`` allows; ``totals`` shows by how much they are missed.
     """
-    domains, sources = classifier.domains, _named_sources(docs, source_col, recipe)
+    domains = classifier.domains
     texts = docs.select(
         docs[id_col].alias("id"),
         docs[text_col].alias("text"),
-        _source_group(docs[source_col], sources).alias("source_group"),
+        _source_name(docs[source_col], recipe).alias("source"),
     )
     members = materialize(_classify(texts, classifier))
-    descent = _Descent(members, len(domains), 1 + len(sources), recipe)
+    descent = _Descent(members, len(domains), recipe)
 
-    available = descent.expected_tokens(F.lit(1.0))
-    by_domain, by_source = available[: len(domains)], available[len(domains) :]
-    budget = sum(by_source) if recipe.token_budget is None else recipe.token_budget
-    shares = _target_shares(domains, by_domain, recipe.domain_weights, recipe.flattening)
-    shares += _target_shares([None, *sources], by_source, recipe.source_weights, recipe.flattening)
+    sources, tokens = materialize(descent.by_source(members, F.lit(1.0))), F.col("expected")
+    flattened = F.when(tokens > 0, tokens**recipe.flattening).otherwise(0.0)
+    *available, in_all, all_flattened = descent.by_domain(sources, F.sum(tokens), F.sum(flattened))
+    budget = in_all if recipe.token_budget is None else recipe.token_budget
+    shares = _target_shares(domains, available, recipe.domain_weights, recipe.flattening)
     targets = [budget * share for share in shares]
-    rate, expected = descent.fit(available, targets, budget)
+    source_share = _source_share(recipe, flattened / (all_flattened or 1))
+    sources = sources.withColumns({"available": tokens, "target": budget * source_share})
+    start = min(budget / max(in_all, 1), recipe.max_rate)
+    sources, rate, expected = descent.fit(sources, available, targets, start)
 
     likeliest = F.array_position("posteriors", F.array_max("posteriors")).cast("int") - 1
     fitted = (
-        members.withColumn("domain", F.get(F.lit(domains).cast("array<string>"), likeliest))
+        join_counted(members, sources.select("source_group", "n_rows", "steps"), "source_group")
+        .withColumn("domain", F.get(F.lit(domains).cast("array<string>"), likeliest))
         .withColumn("rate", F.when(F.col("n_tokens") > 0, rate).otherwise(0.0))
         .withColumn("copies", F.floor(F.col("rate") + uniform("key", F.lit(recipe.seed))))
+        .drop("steps")
     )
-    groups = [("domain", name) for name in domains] + [("source", s) for s in (None, *sources)]
-    figures = zip(groups, available, targets, expected)
-    return Mixture([Total(*group, *tokens) for group, *tokens in figures], fitted, sources)
+    by_domain = [Total("domain", *total) for total in zip(domains, available, targets, expected)]
+    by_source = sources.select("source_group.name", "available", "target", "expected")
+    return Mixture(by_domain, by_source, fitted, recipe)
 
 
 def draw_mixture(
@@ -164,7 +176,7 @@ def draw_mixture(
     drawn = mixture.fitted.select("key", "source_group", "copies").where("copies > 0")
     rows = docs.select(
         document_key(docs[id_col], docs[text_col]).alias("key"),
-        _source_group(docs[source_col], mixture.sources).alias("source_group"),
+        _source_group(_source_name(docs[source_col], mixture.recipe)).alias("source_group"),
         F.struct("*").alias("row"),
     )
     # There is a draw for most documents, so it is never broadcast. The hint spares sorting texts.
@@ -178,18 +190,28 @@ def _words(text: Column) -> Column:
     return F.array_remove(F.split(F.lower(text), r"\s"), "")
 
 
-def _named_sources(docs: DataFrame, source_col: str, recipe: Recipe) -> list[str]:
-    if recipe.source_weights is not None:
-        return sorted(name for name in recipe.source_weights if name is not None)
-    sizes = docs.groupBy(docs[source_col].cast("string").alias("source")).count().dropna()
-    largest = sizes.orderBy(F.desc("count"), "source").limit(recipe.max_sources)
-    return sorted(row.source for row in largest.collect())
+def _source_name(source: Column, recipe: Recipe) -> Column:
+    """A source as text, or null if the recipe has weights for sources but does not name it."""
+    name = source.cast("string")
+    if recipe.source_weights is None:
+        return name
+    return F.when(name.isin(list(recipe.source_weights)), name)
+
+
+def _source_group(name: Column) -> Column:
+    """A key by which the unnamed source joins like any other."""
+    return F.struct(name.isNull().alias("unnamed"), name.alias("name"))
 
 
-def _source_group(source: Column, sources: list[str]) -> Column:
-    """A source's number from 1, or 0 if it is not named."""
-    named = F.lit(sources).cast("array<string>")
-    return F.coalesce(F.array_position(named, source.cast("string")), F.lit(0)).cast("int")
+def _source_share(recipe: Recipe, flattened: Column) -> Column:
+    """The share of the budget that a ``source_group`` should get."""
+    if recipe.source_weights is None:
+        return flattened
+    names, name = list(recipe.source_weights), F.col("source_group.name")
+    shares = dict(zip(names, _target_shares(names, [], recipe.source_weights, recipe.flattening)))
+    unnamed = shares.pop(None, 0.0)
+    named = F.from_json(F.lit(json.dumps(shares)), "map<string, double>")
+    return F.coalesce(named[name], F.lit(unnamed))
 
 
 def _classify(texts: DataFrame, classifier: DomainClassifier) -> DataFrame:
@@ -203,7 +225,7 @@ def _classify(texts: DataFrame, classifier: DomainClassifier) -> DataFrame:
     words = texts.withColumn("text_hash", F.xxhash64("text")).select("*", each_word).drop("text")
     summed = (
         words.join(F.broadcast(classifier.words), "word", "left")
-        .groupBy("id", "text_hash", "source_group")
+        .groupBy("id", "text_hash", "source")
         .agg(
             F.count_if(F.coalesce("at", F.lit(0)) == 0).alias("n_rows"),
             F.count("word").alias("words"),
@@ -223,7 +245,7 @@ def _classify(texts: DataFrame, classifier: DomainClassifier) -> DataFrame:
         .withColumn("odds", odds)
         .select(
             F.struct(F.col("id").isNull().alias("unnamed"), "id", "text_hash").alias("key"),
-            "source_group",
+            _source_group(F.col("source")).alias("source_group"),
             "n_rows",
             F.expr("words DIV n_rows").alias("n_tokens"),
             F.transform("odds", lambda odd: odd / total).alias("posteriors"),
@@ -245,47 +267,73 @@ def _target_shares(
 
 @dataclass(frozen=True)
 class _Descent:
-    """Least squares over the stored ``members``. Lists hold the domains, then the source groups.
+    """Least squares over the stored ``members``. Domains are held in lists, sources in a table.
 
     Each step is one aggregation, and is itself just a number per domain and source. A rate is
-    therefore never stored: it follows from replaying the steps so far.
+    therefore never stored: it follows from replaying the domains' steps and its source's ``steps``.
     """
 
     members: DataFrame
     n_domains: int
-    n_sources: int
     recipe: Recipe
 
-    def expected_tokens(self, rate: Column) -> list[float]:
+    def by_source(self, members: DataFrame, rate: Column, *kept: str) -> DataFrame:
+        """Each source's members in ``n_rows``, and its ``expected`` tokens, also ``by_domain``."""
         # The explode keeps the optimizer from copying the rate into each of the sums.
         tokens = F.explode(F.array(rate * F.col("n_tokens") * F.col("n_rows")))
-        shares = [F.col("posteriors")[domain] for domain in range(self.n_domains)]
-        shares += [(F.col("source_group") == group).cast("int") for group in range(self.n_sources)]
-        sums = [F.sum(F.col("tokens") * share) for share in shares]
-        return [n or 0.0 for n in self.members.withColumn("tokens", tokens).agg(*sums).first()]
+        sums = (F.sum(F.col("tokens") * F.col("posteriors")[d]) for d in range(self.n_domains))
+        return (
+            members.withColumn("tokens", tokens)
+            .groupBy("source_group", *kept)
+            .agg(
+                F.count("*").alias("n_rows"),
+                F.sum("tokens").alias("expected"),
+                F.array(*sums).cast("array<double>").alias("by_domain"),
+            )
+        )
+
+    def by_domain(self, sources: DataFrame, *others: Column) -> list[float]:
+        """Each domain's expected tokens, followed by other aggregates of the sources."""
+        sums = (F.sum(F.col("by_domain")[d]) for d in range(self.n_domains))
+        return [n or 0.0 for n in sources.agg(*sums, *others).first()]
 
     def fit(
-        self, available: list[float], targets: list[float], budget: float
-    ) -> tuple[Column, list[float]]:
-        """The fitted rate and the tokens it gives, starting from one rate for all."""
+        self, sources: DataFrame, available: list[float], targets: list[float], start: float
+    ) -> tuple[DataFrame, Column, list[float]]:
+        """The sources, the fitted rate and the domains' tokens, starting from one rate for all."""
         # Errors are weighed by one over the tokens available, and rates by their documents' tokens.
         # The curvature is then at most 1 for domains plus 1 for sources, so this step is safe.
         step_size = 2 / 3 if self.n_domains else 1.0
-        start = min(budget / max(sum(available[self.n_domains :]), 1), self.recipe.max_rate)
         steps, expected = [], [start * tokens for tokens in available]
+        sources = sources.withColumns(
+            {"expected": start * F.col("available"), "steps": F.array().cast("array<double>")}
+        )
+        size, target = F.greatest("available", F.lit(1)), F.col("target")
+        own_steps = F.array_append("steps", step_size * (F.col("expected") - target) / size)
+        # Where the target is zero, a move is measured against the tokens available.
+        moved = F.abs(F.col("expected") - F.col("before")) / F.coalesce(F.nullifzero(target), size)
+        scales = [max(wanted or n, 1) for wanted, n in zip(targets, available)]
         while len(steps) < self.recipe.max_steps:
             errors = zip(expected, targets, available)
             steps.append([step_size * (got - wanted) / max(n, 1) for got, wanted, n in errors])
-            before, expected = expected, self.expected_tokens(self._replay(start, steps))
-            if max(abs(a - b) for a, b in zip(before, expected)) <= self.recipe.tolerance * budget:
+            stepped = sources.withColumns({"steps": own_steps, "before": F.col("expected")})
+            members = join_counted(self.members, stepped, "source_group")
+            kept = ("available", "target", "steps", "before")
+            sources = materialize(self.by_source(members, self._replay(start, steps), *kept))
+            before = expected
+            *expected, source_move = self.by_domain(sources, F.max(moved))
+            moves = [abs(a - b) / scale for a, b, scale in zip(before, expected, scales)]
+            if max([source_move, *moves]) <= self.recipe.tolerance:
                 break
-        return self._replay(start, steps), expected
+        return sources, self._replay(start, steps), expected
 
     def _replay(self, start: float, steps: list[list[float]]) -> Column:
+        def gradient(step: Column, by_source: Column) -> Column:
+            return sum((F.col("posteriors")[d] * step[d] for d in range(self.n_domains)), by_source)
+
         def descend_and_project(rate: Column, step: Column) -> Column:
-            by_domain = (F.col("posteriors")[d] * step[d] for d in range(self.n_domains))
-            gradient = sum(by_domain, step[self.n_domains + F.col("source_group")])
-            return F.least(F.greatest(rate - gradient, F.lit(0.0)), F.lit(self.recipe.max_rate))
+            return F.least(F.greatest(rate - step, F.lit(0.0)), F.lit(self.recipe.max_rate))
 
-        all_steps = F.from_json(F.lit(json.dumps(steps)), "array<array<double>>")
-        return F.aggregate(all_steps, F.lit(float(start)), descend_and_project)
+        by_domain = F.from_json(F.lit(json.dumps(steps)), "array<array<double>>")
+        gradients = F.zip_with(by_domain, "steps", gradient)
+        return F.aggregate(gradients, F.lit(float(start)), descend_and_project)

@@ -57,6 +57,18 @@ def test_rates_stay_in_bounds_when_a_target_is_out_of_reach(docs, classifier):
     assert code.expected < code.target
 
 
+def test_each_of_thousands_of_sources_meets_its_own_target(spark, no_docs):
+    sizes = {f"site{i}": 1 + i % 3 for i in range(2_500)} | {"crawl": 1_000, None: 40}
+    names = [name for name, size in sizes.items() for _ in range(size)]
+    docs = documents(spark, [(i, "kalo mika", None, name) for i, name in enumerate(names)])
+    mixture = fit_mixture(docs, fit_domain_classifier(no_docs, "lang"))
+    scale, rows = len(names) / sum(size**0.5 for size in sizes.values()), by_id(mixture.rates())
+    expected = [scale / sizes[name] ** 0.5 for name in names]
+    np.testing.assert_allclose([rows[i].rate for i in range(len(names))], expected, rtol=1e-3)
+    assert {total.name for total in mixture.totals} == set(sizes)
+    assert draw_mixture(docs, mixture).count() == sum(row.copies for row in rows.values())
+
+
 def test_weights_for_an_unknown_domain_are_refused(docs, classifier):
     with pytest.raises(ValueError, match="Weights"):
         fit_mixture(docs, classifier, Recipe({"poems": 1}))
