@@ -7,6 +7,8 @@ squares, so that the expected tokens of every domain and source meet their targe
 """
 
 import json
+import logging
+import math
 import operator
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
@@ -18,6 +20,11 @@ from tailrace.llm.joins import document_key, join_counted
 from tailrace.llm.sampling import training_sample, uniform
 from tailrace.sources.scratch import materialize
 
+log = logging.getLogger(__name__)
+
+# A target counts as missed if its total is off by more than this share of it, and by over a token.
+_MISSED_BY = 0.01
+
 
 @dataclass(frozen=True)
 class DomainClassifier:
@@ -37,8 +44,8 @@ class Recipe:
     flattening: float = 0.5
     # The tokens to draw in all. By default as many as the corpus has.
     token_budget: float | None = None
-    # No document is drawn more often than this.
-    max_rate: float = 4.0
+    # No document is drawn more often than this. By default the targets alone decide.
+    max_rate: float = math.inf
     # The fit ends when no total moves by more than this share of its own target.
     tolerance: float = 1e-4
     max_steps: int = 100
@@ -126,7 +133,7 @@ def fit_mixture(
     prior shares. A tie for the likeliest domain goes to the first by name. A null source is an
     unnamed one. Repeated rows all count, and get the same rate and draw. Other columns are ignored,
     and an empty table gives no rates. Targets that cannot be met are approached as nearly as
-    ``max_rate`` allows; ``totals`` shows by how much they are missed.
+    ``max_rate`` allows. A warning is logged, and ``totals`` shows by how much they are missed.
     """
     domains = classifier.domains
     texts = docs.select(
@@ -158,6 +165,7 @@ def fit_mixture(
     )
     by_domain = [Total("domain", *total) for total in zip(domains, available, targets, expected)]
     by_source = sources.select("source_group.name", "available", "target", "expected")
+    _warn_of_misses(by_domain, by_source)
     return Mixture(by_domain, by_source, fitted, recipe)
 
 
@@ -186,6 +194,18 @@ def draw_mixture(
     return copies.select(F.col("row").withField("copy", F.col("copy")).alias("row")).select("row.*")
 
 
+def _warn_of_misses(domains: list[Total], sources: DataFrame) -> None:
+    def is_missed(total: Total | DataFrame):
+        squared = (total.expected - total.target) ** 2
+        return (squared > (_MISSED_BY * total.target) ** 2) & (squared > 1)
+
+    missed_sources = sources.where(is_missed(sources)).toLocalIterator()
+    for kind, totals in (("domain", filter(is_missed, domains)), ("source", missed_sources)):
+        for total in totals:
+            figures = kind, total.name, total.expected, total.target
+            log.warning("The %s %r gets %.0f tokens instead of %.0f", *figures)
+
+
 def _words(text: Column) -> Column:
     return F.array_remove(F.split(F.lower(text), r"\s"), "")
 

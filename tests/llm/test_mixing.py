@@ -47,7 +47,7 @@ def test_expected_and_drawn_tokens_meet_both_sets_of_targets(docs, classifier):
     assert bag(drawn, "doc_id", "copy") == expected
 
 
-def test_rates_stay_in_bounds_when_a_target_is_out_of_reach(docs, classifier):
+def test_rates_stay_in_bounds_when_a_target_is_out_of_reach(docs, classifier, caplog):
     mixture = fit_mixture(docs, classifier, Recipe({"code": 1}, max_rate=2, max_steps=12))
     rows = mixture.rates().collect()
     assert all(0 <= row.rate <= 2 for row in rows)
@@ -55,6 +55,14 @@ def test_rates_stay_in_bounds_when_a_target_is_out_of_reach(docs, classifier):
     code = mixture.totals[0]
     assert code.expected == pytest.approx(2 * code.available, rel=0.02)
     assert code.expected < code.target
+    assert "The domain 'code' gets" in caplog.text
+
+
+def test_a_rare_domain_is_drawn_as_often_as_its_target_takes(spark, classifier, caplog):
+    texts = [prose(50, i, NEWS if i else CODE) for i in range(200)]
+    mixture = fit_mixture(documents(spark, texts), classifier)
+    assert by_id(mixture.rates())[0].rate == pytest.approx(200 / (1 + 199**0.5), rel=1e-3)
+    assert "instead of" not in caplog.text
 
 
 def test_each_of_thousands_of_sources_meets_its_own_target(spark, no_docs):
