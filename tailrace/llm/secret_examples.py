@@ -19,6 +19,8 @@ _ALPHABETS = {
     "url": string.ascii_letters + string.digits + "_-",
     "base64": string.ascii_letters + string.digits + "+/",
     "prose": "eeettaaooinnshrdlucmwgbé      ,.\nTE",
+    "symbol": "!#$%&*@^~?",
+    "typed": string.ascii_letters + string.digits + "!#$%&*@^~?+-_",
     "mark": string.punctuation + "  ",
 }
 _SLOT = re.compile(r"\{(\w+):(\d+)(?:-(\d+))?\}")
@@ -50,6 +52,20 @@ _AMBIGUOUS = (
     "{base64:40}",
     "{hex:8}-{hex:4}-{hex:4}-{hex:4}-{hex:12}",
 )
+# Values that people choose, which are passwords or plain settings, depending on their names.
+_SCRAMBLED = (
+    "{alnum:8-11}",
+    "{typed:8-24}",
+    "{upper:1}{lower:5-9}{digit:1-4}{symbol:1-2}",
+    "{lower:6-10}{digit:2-4}",
+)
+_CHOSEN = (*_SCRAMBLED, "{lower:8-16}", "{lower:16-32}", "{digit:8-11}")
+_WORDS = ("{lower:8-14}", "{lower:7-12}", "{upper:1}{lower:7-12}")
+_ADDRESSES = (
+    "{lower:3-8}.{lower:3-8}{digit:0-2}@{lower:4-8}.com",
+    "https://{lower:4-9}.org/{lower:2-8}",
+    "//{lower:4-9}.com/{lower:2-8}?{lower:1-4}={digit:1-4}",
+)
 # Numbers, dates, versions, identifiers and addresses.
 _HARMLESS = (
     "{digit:12-20}",
@@ -85,6 +101,34 @@ _SECRET_CUES = (
     '"client_secret": "',
     "PRIVATE KEY-----\n",
 )
+_PASSWORD_CUES = (
+    "DB_PASS=",
+    "{upper:2-6}_PASS=",
+    "{lower:2-6}_pass = '",
+    "pwd=",
+    "PWD=",
+    '"pwd": "',
+    "SECRET_KEY=",
+    'secret_key = "',
+    "password=",
+    "password: ",
+    "PASSWORD=",
+    "passwd = ",
+    "passphrase: ",
+)
+_SETTING_CUES = (
+    "{lower:3-9}=",
+    "{lower:3-9}: ",
+    "{lower:3-9} = ",
+    "{lower:3-9} = '",
+    '"{lower:3-9}": "',
+    "{upper:1}{lower:3-9}: ",
+    "{upper:2-6}_{upper:3-6}=",
+    "DB_NAME=",
+    "username=",
+)
+# Cues that are ordinary words where an ordinary word follows.
+_PROSE_CUES = ("key ", "key is ", "secret ", "token ", "password ", "pass ", "basic ", "bearer ")
 _DIGEST_CUES = (
     "commit ",
     "sha256: ",
@@ -119,6 +163,11 @@ def starter_findings(count: int, seed: int = 0) -> Iterator[tuple[str, str, str,
         (_SELF_EVIDENT + 4 * _AMBIGUOUS, _SECRET_CUES, True),
         (_AMBIGUOUS, _DIGEST_CUES, False),
         (_HARMLESS, neutral, False),
+        (_SELF_EVIDENT, _SETTING_CUES + _PROSE_CUES, True),
+        (_CHOSEN, _PASSWORD_CUES, True),
+        (_SCRAMBLED, [cue for cue in _SECRET_CUES if "\n" not in cue], True),
+        (_CHOSEN + _WORDS + _ADDRESSES + _HARMLESS, _SETTING_CUES, False),
+        (_WORDS, _PROSE_CUES, False),
     )
     for _ in range(count):
         shapes, cues, is_secret = draw.choice(cases)

@@ -1,12 +1,14 @@
 """Find and redact secrets: three fixed rules, and a network that judges everything else.
 
 A candidate is a long run of the characters that keys are written in, which is not an ordinary
-word. A character convolutional network reads each candidate with the text around it. Its output is
+word, or any value of eight or more characters after an assignment mark or a credential cue. A
+character convolutional network reads each candidate with the text around it. Its output is
 calibrated on held-out findings, where the threshold is also set, to reach a required recall.
 """
 
 import re
 import zlib
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -35,6 +37,15 @@ _RULES = {
 }
 _CANDIDATE = re.compile(r"(?<![\w+/-])[\w+/-][\w+/.-]{10,}[\w+/-]={0,2}", re.ASCII)
 _NOT_A_WORD = "[0-9]|[a-z][A-Z]"
+# A value ends at white space or, if it is quoted, at its closing quote.
+_VALUE = r"""(?:"((?:\\"|[^\s"]){8,})|'((?:\\'|[^\s']){8,})|([^\s"']\S{7,}))"""
+_ASSIGNS = r"(?:=>|:=|[:=])[ \t]*"
+_CUE = r"(?i)(?:pass(?:word|wd|phrase)?|pwd|secret|token|key|auth|credentials?|bearer|basic)"
+# Cues are sought by themselves, as one may stand inside another value, such as an address.
+_ASSIGNED = (
+    _ASSIGNS + _VALUE,
+    rf"""{_CUE}(?:["']?[ \t]*{_ASSIGNS}|[ \t]+(?:is[ \t]+)?){_VALUE}""",
+)
 # Candidates that are plainly harmless: numbers with separators, and host names.
 _HARMLESS = re.compile(r"[0-9+/.-]+|([a-z]+[0-9]*\.)+(com|org|net|edu|gov)", re.IGNORECASE)
 
@@ -85,7 +96,7 @@ def label_by_rules(docs: DataFrame, text_col: str = "text") -> DataFrame:
             findings[row] = [
                 (*_in_context(text, start, end), start in secrets)
                 for start, end in candidates
-                if start in secrets or _HARMLESS.fullmatch(text, start, end)
+                if start in secrets or _is_harmless(text, start, end)
             ]
         return [findings]
 
@@ -213,9 +224,28 @@ def _values(spans: list[_Span]) -> list[tuple[int, int]]:
 
 
 def _candidates(texts: pa.Array) -> Iterator[tuple[int, str, list[tuple[int, int]]]]:
-    is_unusual = re.compile(_NOT_A_WORD).search
+    """The texts with candidates, and their spans by start. Of two at one start the longer leads."""
+    is_unusual, found = re.compile(_NOT_A_WORD).search, defaultdict(set)
     for row, text in _rows_with(texts, _NOT_A_WORD):
-        yield row, text, [run.span() for run in _CANDIDATE.finditer(text) if is_unusual(run[0])]
+        found[row].update(run.span() for run in _CANDIDATE.finditer(text) if is_unusual(run[0]))
+    for pattern in _ASSIGNED:
+        for row, text in _rows_with(texts, pattern):
+            found[row].update(map(_value_span, re.finditer(pattern, text, re.ASCII)))
+    for row, spans in found.items():
+        if spans:
+            yield row, texts[row].as_py(), sorted(spans, key=lambda span: (span[0], -span[1]))
+
+
+def _value_span(match: re.Match) -> tuple[int, int]:
+    """Where a matched value stands. The marks that follow one without quotes are no part of it."""
+    start, bare = match.start(match.lastindex), match[3] or ""
+    return start, start + len(bare.rstrip("\"'`,;.") or match[match.lastindex])
+
+
+def _is_harmless(text: str, start: int, end: int) -> bool:
+    """Whether a candidate is plainly harmless. After a credential cue not even a number is."""
+    before, value, _ = _in_context(text, start, end)
+    return bool(_HARMLESS.fullmatch(value)) and not re.search(_CUE, before)
 
 
 def _spans(texts: pa.Array, model: SecretModel) -> list[list[_Span]]:
@@ -228,9 +258,11 @@ def _spans(texts: pa.Array, model: SecretModel) -> list[list[_Span]]:
             if end > reach:
                 places.append((row, start, end))
                 findings.append(_in_context(text, start, end))
+    flagged_to = [0] * len(texts)
     for (row, start, end), probability in zip(places, model.probabilities(findings).tolist()):
-        if probability >= model.threshold:
+        if probability >= model.threshold and end > flagged_to[row]:
             spans[row].append(_Span(MODEL_KIND, start, end, start, probability))
+            flagged_to[row] = end
     return [sorted(own, key=lambda span: span.start) for own in spans]
 
 

@@ -84,6 +84,33 @@ def test_recall_and_calibration_hold_on_new_findings(model):
     assert probability.mean() == pytest.approx(is_secret.mean(), abs=0.01)
 
 
+def test_short_plain_and_punctuated_passwords_are_redacted_whole(spark, model):
+    secret = {
+        "DB_PASS={}": "Xk9fQ2mZ7p",
+        "pwd={}": "Tr0ub4dor&3x!Q",
+        "SECRET_KEY={}": "correcthorsebatterystaple",
+        "set password={} today": "Tr0ub4dor&3x!Q",
+        "the password is {}.": "Xk9f#2mZ",
+    }
+    harmless = ["name=christopher", "Note: everything is fine", "the key difference is small"]
+    texts = [text.format(value) for text, value in secret.items()] + harmless
+    rows = redact_secrets(documents(spark, texts), model).orderBy("doc_id").collect()
+    assert [row.text for row in rows] == [text.format("<SECRET>") for text in secret] + harmless
+
+
+def test_recall_holds_on_whole_texts(spark, model):
+    findings = list(starter_findings(4_000, seed=2))
+    found = by_id(find_secrets(documents(spark, ["".join(f[:3]) for f in findings]), model))
+    covered, alarms = [], []
+    for i, (before, value, _, is_secret) in enumerate(findings):
+        spans, start, end = found[i].secrets, len(before), len(before + value)
+        if is_secret:
+            covered.append(any(span.value_start <= start and end <= span.end for span in spans))
+        else:
+            alarms.append(any(span.kind == "model" for span in spans))
+    assert np.mean(covered) >= 0.98 and np.mean(alarms) < 0.03
+
+
 def test_the_threshold_falls_until_recall_is_met(spark):
     # One in five of the "maybe" findings is a secret, and nothing tells which.
     cues = [("yes ", True), ("maybe ", True)] + [("no ", False)] * 2 + [("maybe ", False)] * 4
