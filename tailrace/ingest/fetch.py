@@ -5,7 +5,7 @@ answers each time.
 """
 
 import math
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from datetime import date, datetime, timedelta
 from urllib.parse import urlencode
 
@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 from tailrace.functions.dates import DateRange
 from tailrace.ingest.observations import DAILY_PRECIPITATION
 from tailrace.ingest.recordings import Replay, as_responses
-from tailrace.ingest.requests import open_requests, plan_requests
+from tailrace.ingest.requests import attempt_outcomes, plan_requests, unsettled_requests
+from tailrace.operators.joins import split_by_keys
+from tailrace.operators.merge import union_all
 from tailrace.operators.ranking import number_rows
 from tailrace.sources.filesystem import Location
 from tailrace.sources.http import Fetcher
@@ -30,7 +32,7 @@ from tailrace.sources.table import Table
 OBSERVATION_PARAMETERS = {"elements": DAILY_PRECIPITATION, "timeoffsets": "PT6H"}
 CATALOG_PARAMETERS = {"types": "SensorSystem", "elements": DAILY_PRECIPITATION, "country": "NO"}
 
-# A stop loses the answers to at most this many requests.
+# A stop loses a live service's answers to at most this many requests.
 REQUESTS_PER_COMMIT = 50_000
 # So many station ids keep a URL under two kilobytes.
 STATIONS_PER_CALL = 100
@@ -50,14 +52,16 @@ def land_observations(
     """Fetch a range for some stations and return the number of requests made.
 
     With ``resume``, requests that already have a good answer are not made again. Each further one
-    of the ``runs`` repeats the requests that have failed.
+    of the ``runs`` repeats the requests that have failed. No body is decoded twice to find them.
     """
-    made = 0
+    made, outcomes, is_new = 0, [], F.lit(True)
     for run in range(runs):
         if resume or run:
             landed = landed_table(landing, "observation_responses").read()
-            own = landed.join(stations, "station_id", "left_semi")
-            requests = materialize(open_requests(own, stations, days))
+            own, _ = split_by_keys(landed.where(is_new), stations.select("station_id"))
+            outcomes.append(materialize(attempt_outcomes(own, days)))
+            is_new = F.col("response_id") > _last_id(landed)
+            requests = materialize(unsettled_requests(union_all(outcomes), stations, days))
         else:
             requests = plan_requests(stations, days)
         if not (sent := land_requests(requests, service_url, fetcher, landing)):
@@ -118,20 +122,19 @@ def land(
 ) -> int:
     """Append every attempt at the requests to a landed table, under new response ids.
 
-    The work list is stored once with a folder per commit, so that each reads only its own part.
+    A replay is one commit: each would cost a pass over all recordings, and a stop loses no call.
     """
-    spark, table = landing.spark, landed_table(landing, table_name)
+    table = landed_table(landing, table_name)
     stored_names, landed = table.read().columns, as_responses(table.read())
-    (last_id,) = landed.select(F.coalesce(F.max("response_id"), F.lit(0))).first()
-    number = F.col("number") - 1
     work_list = number_rows(requests, [], ["url"], into="number")
     request_count = work_list.count()
-    folder = scratch_folder(spark, "requests")
-    in_waves = work_list.withColumn("wave", F.floor(number / requests_per_commit))
-    in_waves.hint("rebalance", "wave").write.parquet(folder, "append", partitionBy="wave")
-    response_id = last_id + number * fetcher.max_attempts + F.col("attempt") + 1
-    for wave in range(math.ceil(request_count / requests_per_commit)):
-        some = spark.read.schema(work_list.schema).parquet(f"{folder}/wave={wave}")
+    if isinstance(fetcher, Replay):
+        waves = [work_list] if request_count else []
+    else:
+        waves = _waves(work_list, request_count, requests_per_commit)
+    earlier_ids = _last_id(landed) + (F.col("number") - 1) * fetcher.max_attempts
+    response_id = earlier_ids + F.col("attempt") + 1
+    for some in waves:
         attempts = fetcher.fetch(some).withColumn("response_id", response_id)
         table.append(attempts.select(*landed.columns).toDF(*stored_names))
     return request_count
@@ -147,6 +150,20 @@ def landed_table(landing: InputTables, name: str) -> Table:
     return table
 
 
+def _last_id(responses: DataFrame) -> int:
+    return responses.select(F.coalesce(F.max("response_id"), F.lit(0))).first()[0]
+
+
+def _waves(work_list: DataFrame, request_count: int, size: int) -> Iterator[DataFrame]:
+    """The work list in parts, stored once with a folder each so that a part reads only its own."""
+    spark = work_list.sparkSession
+    folder = scratch_folder(spark, "requests")
+    in_waves = work_list.withColumn("wave", F.floor((F.col("number") - 1) / size))
+    in_waves.hint("rebalance", "wave").write.parquet(folder, "append", partitionBy="wave")
+    for wave in range(math.ceil(request_count / size)):
+        yield spark.read.schema(work_list.schema).parquet(f"{folder}/wave={wave}")
+
+
 def _observations_url(service_url: str, sources: Column) -> Column:
     return F.concat(
         F.lit(f"{service_url}?{urlencode(OBSERVATION_PARAMETERS)}&sources="),

@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 
 from tailrace.ingest.requests import REQUEST_KEY
 from tailrace.ingest.responses import recency
+from tailrace.operators.merge import union_all
 from tailrace.operators.ranking import top_per_group
 from tailrace.sources.http import NO_ANSWER
+from tailrace.sources.scratch import materialize
 
 
 def as_responses(calls: DataFrame) -> DataFrame:
@@ -41,12 +43,14 @@ class Replay:
             last_turn,
             rank="turn",
         )
-        # Replies are chosen on ids alone, so that bodies are never sorted.
-        chosen = in_turn.join(asking, [*REQUEST_KEY, "turn"], "left_semi")
-        replies = chosen.select(*REQUEST_KEY, "response_id").join(
-            calls.select("response_id", "http_status", "body"), "response_id"
+        # Replies are chosen on ids alone and fetched by a hash join, so bodies are never sorted.
+        reply = F.col("response_id").alias("reply")
+        offers = in_turn.select(*REQUEST_KEY, "turn", reply)
+        chosen = materialize(asking.join(offers, [*REQUEST_KEY, "turn"], "left"))
+        answered = calls.select(reply, "http_status", "body").join(
+            chosen.hint("shuffle_hash"), "reply"
         )
-        return requests.join(replies, REQUEST_KEY, "left").select(
+        return union_all([answered, chosen.where(F.col("reply").isNull())]).select(
             *requests.columns,
             F.lit(0).alias("attempt"),
             F.current_timestamp().alias("fetched_at"),

@@ -40,13 +40,20 @@ def final_answers(responses: DataFrame, stations: DataFrame, days: DateRange) ->
 
 def open_requests(responses: DataFrame, stations: DataFrame, days: DateRange) -> DataFrame:
     """The planned requests that were never answered or whose newest answer failed."""
-    answered = (
-        triage(attempts_at(responses, days))
-        .groupBy(*REQUEST_KEY)
-        .agg(
-            F.count("*").alias("attempts"),
-            F.max_by(F.struct("outcome", "reason"), recency()).alias("newest"),
-        )
+    return unsettled_requests(attempt_outcomes(responses, days), stations, days)
+
+
+def attempt_outcomes(responses: DataFrame, days: DateRange) -> DataFrame:
+    """How each attempt at the pieces of a range ended, without its body."""
+    triaged = triage(attempts_at(responses, days))
+    return triaged.select(*REQUEST_KEY, "fetched_at", "response_id", "outcome", "reason")
+
+
+def unsettled_requests(outcomes: DataFrame, stations: DataFrame, days: DateRange) -> DataFrame:
+    """``open_requests`` from the ``attempt_outcomes`` of the responses."""
+    answered = outcomes.groupBy(*REQUEST_KEY).agg(
+        F.count("*").alias("attempts"),
+        F.max_by(F.struct("outcome", "reason"), recency()).alias("newest"),
     )
     state = F.coalesce("newest.outcome", F.lit("missing"))
     return (

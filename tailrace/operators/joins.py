@@ -1,10 +1,17 @@
-"""Choose how to join a stored table of keys, by counting its rows."""
+"""Join a stored table of keys without shuffling more rows than need be."""
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 # Some 50 MB in memory for a few short columns.
 MAX_BROADCAST_ROWS = 500_000
 
+# So many 64-bit words take some 40 MB as a broadcast, however many keys they stand for.
+_FILTER_WORDS = 2**20
+_BITS_PER_KEY = 3
+
 
 def broadcast_if_few(keys: DataFrame, row_count: int | None = None) -> DataFrame:
     """Mark narrow rows for a broadcast join if they are few, and for a sort-merge join if not.
@@ -14,3 +21,21 @@ def broadcast_if_few(keys: DataFrame, row_count: int | None = None) -> DataFrame
     """
     row_count = keys.count() if row_count is None else row_count
     return keys.hint("broadcast" if row_count <= MAX_BROADCAST_ROWS else "merge")
+
+
+def split_by_keys(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows that may match a row of ``keys`` in all its columns, and those that cannot.
+
+    A Bloom filter of bounded size decides, so the rows are not shuffled. The first part holds
+    every match and some other rows, the more the more keys there are: an exact join must follow.
+    """
+    digest = F.xxhash64(*keys.columns)
+    word = F.pmod(digest, F.lit(_FILTER_WORDS))
+    places = (F.pmod(F.hash(digest, F.lit(n)), F.lit(64)) for n in range(_BITS_PER_KEY))
+    one = F.lit(1).cast("bigint")
+    bits = reduce(Column.bitwiseOR, (F.call_function("shiftleft", one, p) for p in places))
+    words = keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_set"))
+    marked = rows.withColumn("_word", word).join(F.broadcast(words), "_word", "left")
+    may_match = F.coalesce("_set", F.lit(0)).bitwiseAND(bits) == bits
+    near, far = (marked.where(side).drop("_word", "_set") for side in (may_match, ~may_match))
+    return near, far

@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from tailrace import defaults
 from tailrace.ingest.registry import with_station_details
 from tailrace.ingest.requests import final_answers
-from tailrace.operators.joins import MAX_BROADCAST_ROWS, broadcast_if_few
+from tailrace.operators.joins import MAX_BROADCAST_ROWS, broadcast_if_few, split_by_keys
 from tailrace.query_index import all_queries
 from tailrace.reports import changes
 from tailrace.reports.selection import Selection
 from tests.builders import frame
+from tests.compare import bag
 
 QUERIES = all_queries()
 
@@ -67,6 +68,16 @@ def test_keys_are_broadcast_only_up_to_a_counted_limit(spark, plan_of):
     assert "SortMergeJoin" in joined(MAX_BROADCAST_ROWS + 1)
 
 
+@pytest.mark.parametrize(("words", "most_near"), [(1, 1001), (2**20, 110)])
+def test_a_split_by_keys_loses_no_row_and_no_match(spark, monkeypatch, words, most_near):
+    monkeypatch.setattr("tailrace.operators.joins._FILTER_WORDS", words)
+    rows = frame(spark, "id bigint", [(n,) for n in [*range(1000), None]])
+    keys = spark.range(0, 1000, 10)
+    near, far = map(bag, split_by_keys(rows, keys.union(keys)))
+    assert near + far == bag(rows)
+    assert set(bag(keys)) <= set(near) and len(near) <= most_near
+
+
 def test_a_hot_station_is_split_over_several_tasks(spark, plan_of, set_conf):
     set_conf("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
     set_conf("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")

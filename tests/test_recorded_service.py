@@ -1,12 +1,15 @@
 """Jobs that read recorded calls. The calls are made up, and some are corrupted on purpose."""
 
 import json
+from collections import Counter
 from urllib.parse import parse_qsl, urlsplit
 
+from tailrace.functions.dates import DateRange
 from tailrace.ingest import daily_calls, fetch
+from tailrace.ingest.observations import triage
 from tailrace.ingest.queries import fetch_observations, plan_backfill
 from tailrace.ingest.recordings import Replay
-from tailrace.ingest.requests import REQUEST_KEY
+from tailrace.ingest.requests import REQUEST_KEY, plan_requests
 from tailrace.plans.bootstrap import set_up
 from tailrace.sources.http import Fetcher
 from tailrace.sources.inputs import InputTables
@@ -104,3 +107,35 @@ def test_a_day_is_fetched_for_many_stations_at_once_and_loads_back(inputs, wareh
     assert fetch.land_day(stations, day("2024-01-01"), "u", fetcher, inputs, 3) == 3
     daily_calls.load_days(inputs.read("service_recordings"), stations, warehouse, at(0))
     assert bag(warehouse.read("precipitation"), "station_id") == bag(stations, "station_id")
+
+
+def test_a_replay_passes_over_the_recordings_once_for_any_number_of_requests(inputs, monkeypatch):
+    registry = [(f"S{n}", "name", "NO1") for n in range(5)]
+    replies = [recording([station], YEAR, []) for station, _, _ in registry[1:]]
+    land_all(inputs, station_registry=registry, service_recordings=replies)
+    passes, replay = [], Replay.fetch
+    monkeypatch.setattr(Replay, "fetch", lambda *given: passes.append(1) or replay(*given))
+
+    requests = plan_requests(inputs.read("station_registry"), DateRange.parse(YEAR))
+    addressed = requests.withColumn("url", requests["station_id"])
+    service = Replay(inputs.read("service_recordings"))
+    fetch.land(addressed, service, inputs, "observation_responses", requests_per_commit=2)
+    landed = bag(inputs.read("observation_responses"), "response_id", "station_id", "http_status")
+    assert landed == {(n + 1, f"S{n}", 200 if n else 0): 1 for n in range(5)}
+    assert len(passes) == 1
+
+
+def test_later_runs_decode_only_the_responses_that_are_new(inputs, monkeypatch):
+    replies = [recording(["A"], YEAR, []), recording(["B"], YEAR, {}, status=503)]
+    land_all(inputs, station_registry=REGISTRY, service_recordings=replies)
+    decoded = Counter()
+
+    def counting_triage(responses):
+        decoded.update(bag(responses, "response_id"))
+        return triage(responses)
+
+    monkeypatch.setattr("tailrace.ingest.requests.triage", counting_triage)
+    stations, service = inputs.read("station_registry"), Replay(inputs.read("service_recordings"))
+    made = fetch.land_observations(stations, DateRange.parse(YEAR), "", service, inputs, runs=3)
+    assert made == 4
+    assert decoded == {(1,): 1, (2,): 1, (3,): 1}
