@@ -31,11 +31,13 @@ def attempts_at(responses: DataFrame, days: DateRange) -> DataFrame:
 def final_answers(responses: DataFrame, stations: DataFrame, days: DateRange) -> DataFrame:
     """The newest response to each planned request.
 
-    The choice is made on ids alone, so bodies are never sorted or gathered by station.
+    The choice is made on ids alone and applied by a hash join, so bodies are never sorted or
+    gathered by station.
     """
     attempts = attempts_at(responses, days)
     newest = newest_attempts(attempts, REQUEST_KEY).join(stations, "station_id", "left_semi")
-    return attempts.join(newest.select("response_id"), "response_id", "left_semi")
+    chosen = newest.select("response_id").hint("shuffle_hash")
+    return attempts.join(chosen, "response_id", "left_semi")
 
 
 def open_requests(responses: DataFrame, stations: DataFrame, days: DateRange) -> DataFrame:

@@ -100,6 +100,12 @@ def test_a_load_skips_other_ranges_in_the_scan(awkward_inputs, plan_of):
     assert "EqualTo(chunk_from,2024-12-23)" in plan
 
 
+def test_a_load_takes_its_bodies_without_sorting_them(awkward_inputs, plan_of):
+    responses, stations = map(awkward_inputs.read, ["observation_responses", "station_registry"])
+    plan = plan_of(final_answers(responses, stations, defaults.HISTORY))
+    assert "Sort" not in plan[: re.search(r"FileScan.*body", plan).start()]
+
+
 @pytest.mark.parametrize("name", ["precipitation_year_overlay", "precipitation_kpis"])
 def test_selected_years_reach_the_scan_of_the_readings(spark, awkward_inputs, plan_of, name):
     plan = plan_of(QUERIES[name](spark, awkward_inputs.folder))
