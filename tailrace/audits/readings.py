@@ -9,7 +9,6 @@ from tailrace.ingest import corrections
 from tailrace.ingest.corrections import STATION_DAY
 from tailrace.models.precipitation import AREA_WEEK, area_weeks
 from tailrace.models.staging import MILLIMETRE_PLACES
-from tailrace.operators.joins import broadcast_if_few
 from tailrace.sources.scratch import materialize
 
 
@@ -21,9 +20,10 @@ def reconcile(stored: DataFrame, responses: DataFrame) -> DataFrame:
     reading = [*STATION_DAY, "precipitation_mm", "quality_code"]
     accepted = materialize(corrections.accepted(corrections.screen(responses)))
     claims = corrections.claims(accepted)
-    deciders = broadcast_if_few(materialize(corrections.deciding_responses(claims)))
+    deciders = materialize(corrections.deciding_responses(claims))
     landed = corrections.standing_readings(accepted, deciders)
-    claimed = stored.join(deciders, STATION_DAY, "left_semi")
+    near, _ = corrections.split_by_claims(stored, deciders)
+    claimed = corrections.mark_claimed(near, deciders).where("is_claimed")
     both_sides = claimed.select(*reading, F.lit(True).alias("is_stored")).union(
         landed.select(*reading, F.lit(False))
     )

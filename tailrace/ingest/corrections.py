@@ -3,16 +3,22 @@
 A response *claims* every day of its request, also those for which it has no reading, so that a
 correction can withdraw a reading. Only a response with at least one accepted reading claims
 anything, so an outage of the service never erases data.
+
+Claims are settled per station and month, with a bit for each day. That keeps all joins on equal
+keys, where a range join would pair every claim of a busy station with every one of its rows.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tailrace.ingest.observations import readings_and_failures, rejection
 from tailrace.ingest.requests import REQUEST_KEY
-from tailrace.ingest.responses import newest_attempts
+from tailrace.ingest.responses import newest_attempts, recency
+from tailrace.operators.joins import split_by_keys
 
 STATION_DAY = ["station_id", "reference_time"]
+STATION_MONTH = ["station_id", "month"]
+CLAIM_KEY = [*STATION_MONTH, "response_id"]
 
 
 def screen(responses: DataFrame) -> DataFrame:
@@ -26,22 +32,59 @@ def accepted(screened: DataFrame) -> DataFrame:
 
 
 def claims(readings: DataFrame) -> DataFrame:
-    """Each request among accepted readings or earlier claims, with its newest response."""
+    """Each request among accepted readings with its newest response, per ``month`` it touches."""
     responses = readings.select(*REQUEST_KEY, "fetched_at", "response_id").distinct()
-    return newest_attempts(responses, REQUEST_KEY)
+    months = F.sequence(
+        F.trunc("chunk_from", "month"), F.date_sub("chunk_to", 1), F.expr("INTERVAL 1 MONTH")
+    )
+    return newest_attempts(responses, REQUEST_KEY).withColumn("month", F.explode(months))
 
 
 def deciding_responses(claims: DataFrame) -> DataFrame:
-    """Each claimed station-day with the ``response_id`` of its newest claim.
+    """The claims that are the newest on some ``days`` of their month; bit 0 is its first day."""
+    start = F.greatest("chunk_from", "month")
+    end = F.least("chunk_to", F.add_months("month", 1))
+    claimed = claims.withColumn("days", _day_bit(end) - _day_bit(start))
+    by_age = Window.partitionBy(*STATION_MONTH).orderBy(recency().desc())
+    taken = F.bit_or("days").over(by_age.rowsBetween(Window.unboundedPreceding, -1))
+    won = F.col("days").bitwiseAND(F.bitwise_not(F.coalesce(taken, F.lit(0))))
+    return claimed.select(*CLAIM_KEY, won.alias("days")).where(F.col("days") != 0)
+
 
-    Spelling ranges out as days keeps all later joins on equal keys. A range join would pair every
-    claim of a busy station with every one of its rows.
-    """
-    days = F.explode(F.sequence("chunk_from", F.date_sub("chunk_to", 1)))
-    claimed = claims.withColumn("reference_time", days)
-    return newest_attempts(claimed, STATION_DAY).select(*STATION_DAY, "response_id")
+def decided_days(deciders: DataFrame) -> DataFrame:
+    """Each ``reference_time`` that is decided for some station."""
+    months = deciders.groupBy("month").agg(F.bit_or("days").alias("days"))
+    days = months.withColumn("offset", F.explode(F.sequence(F.lit(0), F.lit(30))))
+    dated = days.withColumn("reference_time", F.date_add("month", "offset"))
+    return dated.where(_is_decided()).select("reference_time")
 
 
 def standing_readings(readings: DataFrame, deciders: DataFrame) -> DataFrame:
     """The accepted readings whose response decides their day."""
-    return readings.join(deciders, [*STATION_DAY, "response_id"], "left_semi")
+    paired = _with_month(readings).join(deciders, CLAIM_KEY)
+    return paired.where(_is_decided()).select(*readings.columns)
+
+
+def split_by_claims(stored: DataFrame, deciders: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Without a shuffle, the stored rows that may be on a decided day and those that are not."""
+    near, far = split_by_keys(_with_month(stored), deciders.select(*STATION_MONTH))
+    return near.drop("month"), far.drop("month")
+
+
+def mark_claimed(stored: DataFrame, deciders: DataFrame) -> DataFrame:
+    """Add ``is_claimed``: whether one of the responses decides a stored row's day."""
+    months = deciders.groupBy(*STATION_MONTH).agg(F.bit_or("days").alias("days"))
+    paired = _with_month(stored).join(months, STATION_MONTH, "left")
+    return paired.select(*stored.columns, _is_decided().alias("is_claimed"))
+
+
+def _with_month(readings: DataFrame) -> DataFrame:
+    return readings.withColumn("month", F.trunc("reference_time", "month"))
+
+
+def _day_bit(day: Column | str) -> Column:
+    return F.call_function("shiftleft", F.lit(1).cast("bigint"), F.datediff(day, "month"))
+
+
+def _is_decided() -> Column:
+    return F.coalesce(F.col("days").bitwiseAND(_day_bit("reference_time")), F.lit(0)) != 0

@@ -38,6 +38,10 @@ STATE_STORE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# A task keeps a file open for each partition, up to so many. By default it would sort its rows by
+# partition first, and they take some forty times their Parquet size in that sort.
+PARTITIONED_WRITE_SETTINGS = {"spark.sql.maxConcurrentOutputFileWriters": "200"}
+
 # Rows take several times their Parquet size in a shuffle.
 _INPUT_BYTES_PER_SHUFFLE_PARTITION = 32 * 2**20
 _MAX_SHUFFLE_PARTITIONS = 200_000

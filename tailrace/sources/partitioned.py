@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tailrace.functions.dates import Days
+from tailrace.session import PARTITIONED_WRITE_SETTINGS, set_unless_configured
 from tailrace.sources.filesystem import Location
 from tailrace.sources.table import Periods, Staged, Table
 
@@ -61,8 +62,12 @@ class PartitionedTable(Table):
             rows = rows.where(period.isin(periods))
         return rows.drop(self.grain.column)
 
-    def overwrite(self, rows: DataFrame, keep_order: bool = False) -> None:
-        super().overwrite(rows)
+    def gathered(self, rows: DataFrame) -> DataFrame:
+        """A small period goes to one task, and a large one is split over many."""
+        return self._with_period(rows).hint("rebalance", self.grain.column).drop(self.grain.column)
+
+    def overwrite(self, rows: DataFrame, keep_order: bool = False, gather: bool = True) -> None:
+        super().overwrite(rows, gather=gather)
 
     def periods_in(self, days: Days) -> Periods:
         return self.grain.periods_in(days)
@@ -83,11 +88,13 @@ class PartitionedTable(Table):
         names = Location(self.spark, self.path).matching_names(f"{self.grain.column}=*")
         return {date.fromisoformat(name.partition("=")[2]) for name in names}
 
+    def _with_period(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn(self.grain.column, self.grain.period_of(self.day))
+
     def _write(self, rows: DataFrame, folder: str, mode: str, order: Sequence[str] = ()) -> None:
-        column = self.grain.column
-        dated = rows.withColumn(column, self.grain.period_of(self.day))
-        # Either way a small period gets few files and a large one is split over many tasks.
-        dated = dated.orderBy(column, *order) if order else dated.hint("rebalance", column)
+        set_unless_configured(rows.sparkSession, PARTITIONED_WRITE_SETTINGS)
+        column, dated = self.grain.column, self._with_period(rows)
+        dated = dated.orderBy(column, *order) if order else dated
         self._writer(dated).option("partitionOverwriteMode", "static").parquet(folder, mode, column)
         if not Location(self.spark, folder).has_match(f"{column}=*"):
             self._write_empty(rows, folder, UNDATED)
@@ -103,6 +110,7 @@ class PartitionedTable(Table):
         return rows.where(F.assert_true(inside, "Row outside the rewritten periods").isNull())
 
     def _publish(self, staged: Staged) -> None:
+        set_unless_configured(self.spark, PARTITIONED_WRITE_SETTINGS)
         column = self.grain.column
         rows = self._scan(staged.schema, staged.folder)
         replaced = self._stored_periods()

@@ -71,12 +71,18 @@ class Table:
         """The partitions that some rows belong to."""
         return None
 
-    def overwrite(self, rows: DataFrame, keep_order: bool = False) -> None:
+    def gathered(self, rows: DataFrame) -> DataFrame:
+        """Some rows, moved between tasks so that they make few files in each partition."""
+        return rows
+
+    def overwrite(self, rows: DataFrame, keep_order: bool = False, gather: bool = True) -> None:
         """Replace the table. Its earlier rows stay until the new ones are complete.
 
         With ``keep_order``, the files of a table without partitions hold the rows as they come.
+        Without ``gather`` nothing is shuffled: every task writes a file to each of its partitions.
         """
         self.recover()
+        rows = self.gathered(rows) if gather else rows
         if not self.exists():
             self._write(rows, self.path, "overwrite")
             self._schema = rows.schema
@@ -87,7 +93,7 @@ class Table:
 
     def append(self, rows: DataFrame) -> None:
         self.recover()
-        self._write(rows, self.path, "append")
+        self._write(self.gathered(rows), self.path, "append")
         self._schema = rows.schema
 
     def replace_days(self, batch: DataFrame, days: Days, scope: DataFrame | None = None) -> None:
@@ -132,11 +138,17 @@ class Table:
         change: Callable[[DataFrame], DataFrame],
         periods: Periods = None,
         order: Sequence[str] = (),
+        gather: bool = True,
     ) -> None:
-        """Replace the stored rows of ``periods`` with what ``change`` makes of them."""
+        """Replace the stored rows of ``periods`` with what ``change`` makes of them.
+
+        Stored rows are read by partition, so a change that leaves them there need not ``gather``.
+        """
         self.recover()
         if periods != set():
-            self._stage_and_publish(change(self.read(periods)), periods, order)
+            rows = change(self.read(periods))
+            rows = self.gathered(rows) if gather and not order else rows
+            self._stage_and_publish(rows, periods, order)
 
     def recover(self) -> None:
         """Finish a rewrite whose rows are staged."""

@@ -27,6 +27,9 @@ _RAW_TABLE_DAYS = {
 }
 _WEEKLY_RAW_TABLES = {"reservoir_stats"}
 
+# Each task of an import adds a file to every partition, so small input files are taken together.
+_IMPORT_BYTES_PER_TASK = 128 * 2**20
+
 
 class Warehouse:
     """Tables under ``root``, in ``raw``, ``marts``, ``live``, ``quarantine`` and so on.
@@ -51,10 +54,14 @@ class Warehouse:
         return warehouse
 
     def import_tables(self, inputs: InputTables, tables: Iterable[str]) -> None:
-        """Replace raw tables with copies of the input tables of the same names."""
-        map_concurrently(
-            self.spark, lambda table: self.raw(table).overwrite(inputs.read(table)), tables
-        )
+        """Replace raw tables with copies of the input tables of the same names, unshuffled."""
+
+        def copy(name: str) -> None:
+            wanted = inputs.size_in_bytes(name) // _IMPORT_BYTES_PER_TASK
+            tasks = max(wanted, self.spark.sparkContext.defaultParallelism)
+            self.raw(name).overwrite(inputs.read(name).coalesce(tasks), gather=False)
+
+        map_concurrently(self.spark, copy, tables)
 
     def table(self, name: str, dated_by: Column | None = None, weekly: bool = False) -> Table:
         """The table at a relative path, partitioned by date if ``dated_by`` is given."""

@@ -8,7 +8,6 @@ from tailrace.functions.dates import utc_date, utc_hour
 from tailrace.ingest import corrections
 from tailrace.ingest.observations import FAILED, NO_DATA, OK, READING_COLUMNS, triage
 from tailrace.ingest.registry import with_station_details
-from tailrace.operators.joins import broadcast_if_few
 from tailrace.operators.merge import union_all
 from tailrace.plans.refresh import rebuild_trends
 from tailrace.sources.scratch import materialized
@@ -60,36 +59,32 @@ def update_fetch_health(
 
 
 def _replace_claimed_days(readings: DataFrame, registry: DataFrame, warehouse: Warehouse) -> None:
+    """Only the new rows and the stored ones near them are shuffled; the others are just copied."""
     table = warehouse.raw("precipitation")
-    with materialized(warehouse.spark, _days_won(readings, warehouse)) as days:
-        days = broadcast_if_few(days)
-        standing = with_station_details(corrections.standing_readings(readings, days), registry)
+    with materialized(warehouse.spark, _days_won(readings, warehouse)) as won:
+        standing = with_station_details(corrections.standing_readings(readings, won), registry)
         incoming = standing.select(*READING_COLUMNS, F.col("fetched_at").alias("ingested_at"))
 
         def replace(stored: DataFrame) -> DataFrame:
-            return union_all([incoming, stored.join(days, corrections.STATION_DAY, "left_anti")])
+            near, far = corrections.split_by_claims(stored, won)
+            kept = corrections.mark_claimed(near, won).where("NOT is_claimed").drop("is_claimed")
+            return union_all([table.gathered(union_all([incoming, kept])), far])
 
         if table.exists():
-            table.rewrite(replace, table.periods_of(days))
+            table.rewrite(replace, table.periods_of(corrections.decided_days(won)), gather=False)
         else:
             table.overwrite(incoming)
 
 
 def _days_won(readings: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Enter a batch's claims in the ledger, and return the station-days that they now decide.
+    """Enter a batch's claims in the ledger, and return those that now decide some days.
 
     A claim is filed under every month that it touches, so only those months can hold its rivals.
     """
     ledger = warehouse.table("live/response_claims", dated_by=F.col("month"))
-    months = F.sequence(
-        F.trunc("chunk_from", "month"), F.date_sub("chunk_to", 1), F.expr("INTERVAL 1 MONTH")
-    )
-    entries = corrections.claims(readings).withColumn("month", F.explode(months))
+    entries = corrections.claims(readings)
     # A batch that comes twice is entered twice, which does not change who the newest is.
     ledger.append(entries)
-    first_day, end = readings.select(F.min("chunk_from"), F.max("chunk_to")).first()
-    overlaps = (F.col("chunk_from") < end) & (F.col("chunk_to") > first_day)
-    nearby = ledger.read(ledger.periods_of(entries)).where(overlaps)
     arrived = readings.select("station_id", "response_id").distinct()
-    rivals = corrections.claims(nearby).join(arrived, "station_id", "left_semi")
+    rivals = ledger.read(ledger.periods_of(entries)).join(arrived, "station_id", "left_semi")
     return corrections.deciding_responses(rivals).join(arrived, "response_id", "left_semi")
