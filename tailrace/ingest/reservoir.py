@@ -184,6 +184,7 @@ def _merge(records: DataFrame, resource: Resource, warehouse: Warehouse) -> None
         table.merge(
             table_rows(winners, table),
             lambda stored, batch: replace_by_key(stored, batch, resource.key),
+            resource.key,
         )
 
 

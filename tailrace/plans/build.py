@@ -8,6 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from tailrace.concurrency import run_concurrently
+from tailrace.operators.joins import broadcast_if_few
 from tailrace.plans import quality
 from tailrace.plans.lineage import (
     MARTS,
@@ -72,7 +73,8 @@ def build_models(
             for model, outcome in zip(ready, run_concurrently(warehouse.spark, *actions)):
                 outcomes[model.name] = outcome
                 if checks is not Checks.GATE or not outcome.failed_checks:
-                    usable[model.name] = outcome.rows
+                    rows = outcome.rows
+                    usable[model.name] = broadcast_if_few(rows) if model.is_lookup else rows
     if checks is not Checks.SKIP:
         quality.report(result for outcome in outcomes.values() for result in outcome.results)
     return list(outcomes.values())

@@ -24,6 +24,7 @@ class Model:
 
     A model that ``condenses`` the daily readings is small and costly, so a build caches it.
     ``unusable`` picks the model's rows that its dependants leave out, which a build quarantines.
+    One that ``is_lookup`` is joined to far larger ones, so a build broadcasts it if it can.
     """
 
     name: str
@@ -32,6 +33,7 @@ class Model:
     reads: tuple[str, ...]
     checks: tuple[Check, ...] = ()
     condenses: bool = False
+    is_lookup: bool = False
     unusable: Callable[[DataFrame], DataFrame] | None = None
 
     @property
@@ -118,6 +120,7 @@ STAGES = (
             lambda dimensions: dimensions,
             reads=("int_dimensions",),
             checks=(_HAS_AREA, _AREA_ONCE),
+            is_lookup=True,
         ),
         Model(
             "fct_reservoir_weekly",

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tailrace.functions.dates import DateRange, Days
+from tailrace.operators.joins import split_by_keys
 from tailrace.operators.merge import union_all, with_types_of
 from tailrace.sources.filesystem import Location, OwnFolder
 
@@ -115,11 +116,17 @@ class Table:
 
         self.rewrite(replace, self.periods_in(days))
 
-    def merge(self, batch: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
+    def merge(
+        self,
+        batch: DataFrame,
+        combine: Callable[[DataFrame, DataFrame], DataFrame],
+        key: Sequence[str] = (),
+    ) -> None:
         """Store ``combine(stored, batch)`` for the partitions that ``batch`` touches.
 
         The table is created if missing. A batch with new columns or types rewrites every
-        partition, so that all files keep sharing one schema.
+        partition, so that all files keep sharing one schema. A ``key`` promises that ``combine``
+        leaves alone the stored rows of keys that the batch lacks, which are then not shuffled.
         """
         if not self.exists():
             self.overwrite(combine(batch.limit(0), batch))
@@ -127,7 +134,15 @@ class Table:
         periods = self.periods_of(batch)
         if periods is not None and not set(batch.dtypes) <= self.column_types().items():
             periods = None
-        self.rewrite(lambda stored: combine(with_types_of(stored, batch), batch), periods)
+
+        def merged(stored: DataFrame) -> DataFrame:
+            stored = with_types_of(stored, batch)
+            if not key:
+                return combine(stored, batch)
+            near, far = split_by_keys(stored, batch.select(*key))
+            return union_all([self.gathered(combine(near, batch)), far])
+
+        self.rewrite(merged, periods, gather=not key)
 
     def compact(self, days: DateRange, order: Sequence[str]) -> None:
         """Store the rows of the partitions of a range again, sorted and in files of even size."""

@@ -4,9 +4,10 @@ import pytest
 
 from tailrace.functions.dates import DateRange
 from tailrace.ingest import corrections
+from tailrace.operators.merge import replace_by_key
 from tailrace.sources.partitioned import PartitionedTable
 from tailrace.streaming.jobs import STREAM_JOBS
-from tests.builders import day, frame, land_all, observed, reading, response
+from tests.builders import day, frame, land_all, observed, reading, reservoir_week, response
 from tests.compare import bag
 
 
@@ -48,3 +49,13 @@ def test_claims_are_settled_in_a_row_per_month(spark):
         (day("2024-02-01"), 2, 1): 1,
         (day("2024-02-01"), 1, 2**29 - 2): 1,
     }
+
+
+def test_a_merge_shuffles_only_the_rows_of_its_keys(spark, inputs, warehouse, gathered):
+    land_all(inputs, reservoir_stats=[reservoir_week("2024-01-01", 0.5, n) for n in range(20)])
+    warehouse.import_tables(inputs, ["reservoir_stats"])
+    weeks = [reservoir_week("2024-01-01", 0.7, n) for n in (3, 99)]
+    table, key = warehouse.raw("reservoir_stats"), ["dato_id", "omr_type", "omrnr"]
+    table.merge(frame(spark, "reservoir_stats", weeks), lambda *two: replace_by_key(*two, key), key)
+    assert bag(table.read(), "fyllingsgrad") == {(0.5,): 19, (0.7,): 2}
+    assert gathered == {"reservoir_stats": 2}
