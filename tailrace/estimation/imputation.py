@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tailrace.ingest.corrections import STATION_DAY
 from tailrace.models.staging import VERIFIED_QUALITY_CODE
+from tailrace.operators.spreading import spread_by
 from tailrace.sources.scratch import materialize
 
 HOLD_OUT_EVERY = 20
@@ -24,17 +25,22 @@ def impute_readings(precipitation: DataFrame, hold_out_every: int = HOLD_OUT_EVE
     station's adjacent days. No held-out value is used anywhere.
     """
     days = materialize(_station_days(precipitation, hold_out_every))
-    area_days = (
-        days.where(F.col("role").isNull())
-        .groupBy("area", "reference_time")
-        .agg((F.avg(F.sqrt(F.col("actual_mm") / F.col("usual_mm"))) ** 2).alias("wetness"))
+    # Shuffling by month keeps a station's days next to each other, where they compress well.
+    block = ["area", "month"]
+    dated = days.withColumn("month", F.trunc("reference_time", "month"))
+    is_usable = F.col("role").isNull()
+    compact = dated.withColumns(
+        {name: F.when(~is_usable, F.col(name)) for name in ("station_id", "adjacent_mm")}
     )
-    estimate = F.coalesce(F.col("wetness") * F.col("usual_mm"), "adjacent_mm", F.lit(0.0))
-    # There can be as many area-days as readings, however small their files are.
+    is_neighbour = is_usable & F.col("reference_time").isNotNull()
+    relative = F.when(is_neighbour, F.sqrt(F.col("actual_mm") / F.col("usual_mm")))
+    wetness = F.avg(relative).over(Window.partitionBy(*block, "reference_time")) ** 2
+    estimate = F.coalesce(wetness * F.col("usual_mm"), "adjacent_mm", F.lit(0.0))
     return (
-        days.where(F.col("role").isNotNull())
-        .join(area_days.hint("merge"), ["area", "reference_time"], "left")
-        .select(*STATION_DAY, "role", "actual_mm", F.round(estimate, 3).alias("estimated_mm"))
+        spread_by(compact, *block)
+        .withColumn("estimate", estimate)
+        .where(~is_usable)
+        .select(*STATION_DAY, "role", "actual_mm", F.round("estimate", 3).alias("estimated_mm"))
     )
 
 
@@ -42,10 +48,17 @@ def _station_days(precipitation: DataFrame, hold_out_every: int) -> DataFrame:
     """A row per station and day. Those without a ``role`` are the ones that estimates may use."""
     reading, actual = F.col("precipitation_mm"), F.col("actual_mm")
     is_verified = (F.col("quality_code") == VERIFIED_QUALITY_CODE) & reading.isNotNull()
-    days = precipitation.groupBy(*STATION_DAY).agg(
+    readings = precipitation.select(
+        *STATION_DAY,
         # The area only groups stations, and a number keeps this a hash aggregation.
-        F.min(F.xxhash64("el_area")).alias("area"),
-        F.avg(F.when(is_verified, F.greatest(reading, F.lit(0.0)))).alias("actual_mm"),
+        F.xxhash64("el_area").alias("area"),
+        F.when(is_verified, F.greatest(reading, F.lit(0.0))).alias("actual_mm"),
+    )
+    # Few readings share a day, so one shuffle by station serves both the days and the windows.
+    days = (
+        spread_by(readings, "station_id")
+        .groupBy(*STATION_DAY)
+        .agg(F.min("area").alias("area"), F.avg(actual).alias("actual_mm"))
     )
 
     record = Window.partitionBy("station_id").orderBy("reference_time")

@@ -19,6 +19,10 @@ class Location:
     def is_file(self) -> bool:
         return self._fs.isFile(self._path)
 
+    def size(self) -> int:
+        """The bytes in this file."""
+        return self._fs.getFileStatus(self._path).getLen()
+
     def has_match(self, pattern: str) -> bool:
         """Whether anything in this folder matches a glob pattern."""
         return len(self._glob(pattern)) > 0

@@ -1,10 +1,13 @@
 """Rows that need not move are not shuffled, and tasks multiply with the input."""
 
+import re
+
 import pytest
 
 from tailrace.functions.dates import DateRange
 from tailrace.ingest import corrections
 from tailrace.operators.merge import replace_by_key
+from tailrace.query_index import all_queries
 from tailrace.sources.partitioned import PartitionedTable
 from tailrace.streaming.jobs import STREAM_JOBS
 from tests.builders import day, frame, land_all, observed, reading, reservoir_week, response
@@ -25,6 +28,29 @@ def gathered(monkeypatch) -> dict[str, int]:
     return counts
 
 
+@pytest.fixture
+def large_plan(spark, awkward_inputs, monkeypatch, capsys, set_conf):
+    """A query's plan when its input counts as large. Its rows must be those that it has if not."""
+
+    def explain(name: str, storing_module: str | None = None) -> str:
+        query = all_queries()[name]
+        expected = bag(query(spark, awkward_inputs.folder))
+        share = min(map(awkward_inputs.size_in_bytes, ["precipitation", "reservoir_stats"])) // 9
+        monkeypatch.setattr("tailrace.operators.spreading.INPUT_BYTES_PER_TASK", share)
+        set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
+        assert bag(query(spark, awkward_inputs.folder)) == expected
+        if storing_module:
+            monkeypatch.setattr(f"{storing_module}.materialize", lambda rows: rows)
+        query(spark, awkward_inputs.folder).explain()
+        return capsys.readouterr().out
+
+    return explain
+
+
+def shuffle_sizes(plan: str) -> list[int]:
+    return [int(tasks) for tasks in re.findall(r"Exchange \w+\(.*, (\d+)\), [A-Z]", plan)]
+
+
 def test_a_correction_shuffles_only_its_own_station_month(inputs, warehouse, gathered):
     days = DateRange.parse("2024-01-30/2024-02-03").days()
     stored = [reading(station, on, 1.0) for station in "ABC" for on in days]
@@ -59,3 +85,8 @@ def test_a_merge_shuffles_only_the_rows_of_its_keys(spark, inputs, warehouse, ga
     table.merge(frame(spark, "reservoir_stats", weeks), lambda *two: replace_by_key(*two, key), key)
     assert bag(table.read(), "fyllingsgrad") == {(0.5,): 19, (0.7,): 2}
     assert gathered == {"reservoir_stats": 2}
+
+
+def test_imputation_takes_two_shuffles_that_grow_with_the_input(large_plan):
+    sizes = shuffle_sizes(large_plan("impute_missing_readings", "tailrace.estimation.imputation"))
+    assert len(sizes) == 2 and min(sizes) > 8
