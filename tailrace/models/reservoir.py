@@ -9,6 +9,7 @@ from tailrace.models.areas import with_area_name
 from tailrace.models.precipitation import MOVING_AVERAGE_WEEKS
 from tailrace.models.staging import PERCENT_PLACES as PLACES
 from tailrace.operators.series import same_week_last_year, trailing_rows, year_to_date
+from tailrace.operators.spreading import spread_by
 
 # How many percentage points fill may lie from the seasonal median and still be normal.
 NORMAL_MARGIN = 10.0
@@ -30,11 +31,23 @@ def undated_weeks(stats: DataFrame) -> DataFrame:
 
 
 def with_bands(weeks: DataFrame, bands: DataFrame) -> DataFrame:
-    """Add the seasonal band of the area and week number, and the distance from its median."""
+    """Add the seasonal band of the area and week number, and the distance from its median.
+
+    An area's bands are joined as one row, so weeks that are spread by area stay where they are.
+    """
     historic = bands.withColumnsRenamed({name.removeprefix("hist_"): name for name in BAND_COLUMNS})
     vs_median = exact.difference("fill_pct", "hist_median_fill_pct", PLACES)
-    return weeks.join(historic, ["el_area", "iso_week"], "left").select(
-        *weeks.columns, *BAND_COLUMNS, vs_median.alias("fill_pct_vs_median")
+    seasons = (
+        historic.where(F.col("iso_week").isNotNull())
+        .groupBy("el_area", "iso_week")
+        .agg(F.collect_list(F.struct(*BAND_COLUMNS)).alias("bands"))
+        .groupBy("el_area")
+        .agg(F.map_from_entries(F.collect_list(F.struct("iso_week", "bands"))).alias("_season"))
+    )
+    return (
+        weeks.join(seasons, "el_area", "left")
+        .select(*weeks.columns, F.inline_outer(F.try_element_at("_season", "iso_week")))
+        .withColumn("fill_pct_vs_median", vs_median)
     )
 
 
@@ -84,8 +97,9 @@ def with_year_to_date(weeks: DataFrame) -> DataFrame:
 
 def enriched_weeks(stats: DataFrame, bands: DataFrame) -> DataFrame:
     """Every dated staged row with its band, its status and the year before."""
-    # One shuffle by area serves this window and those of the trends.
-    banded = with_bands(dated_weeks(stats), bands).repartition("el_area")
+    # One shuffle by area serves the join, this window and those of the trends.
+    dated = spread_by(dated_weeks(stats), "el_area", beside=[bands])
+    banded = with_bands(dated, spread_by(bands, "el_area", beside=[stats]))
     weeks = with_last_year(with_fill_status(banded))
     return weeks.select(
         *stats.columns, *BAND_COLUMNS, *_LAST_YEAR_COLUMNS, "fill_pct_vs_median", "fill_status"
@@ -107,8 +121,8 @@ def weekly_fact(enriched: DataFrame) -> DataFrame:
 
 def reservoir_trends(fact: DataFrame, areas: DataFrame) -> DataFrame:
     """The fact with area names, year-to-date extremes and the moving average."""
-    # The moving average goes first: its shuffle by area also serves the other window.
-    trends = with_year_to_date(with_moving_average(fact)).select(
+    # One shuffle serves both windows. Spark drops it if the fact is already spread this way.
+    trends = with_year_to_date(with_moving_average(spread_by(fact, "el_area"))).select(
         "el_area",
         "iso_year",
         "iso_week",

@@ -5,6 +5,7 @@ Time series compress so well that such a task can hold gigabytes once it sorts o
 """
 
 import math
+from collections.abc import Sequence
 from statistics import fmean
 from urllib.parse import unquote
 
@@ -19,12 +20,13 @@ _MAX_TASKS = 200_000
 _MAX_FILES_MEASURED = 64
 
 
-def task_count(rows: DataFrame) -> int | None:
-    """The tasks that the files behind some rows call for, estimated without running a job.
+def task_count(*tables: DataFrame) -> int | None:
+    """The tasks that the files behind some tables call for, estimated without running a job.
 
     ``None`` leaves the choice to Spark: there are no files, or too few bytes to fill every core.
     """
-    spark, files = rows.sparkSession, sorted(rows.inputFiles())
+    spark = tables[0].sparkSession
+    files = sorted({file for table in tables for file in table.inputFiles()})
     if not files:
         return None
     measured = files[:: math.ceil(len(files) / _MAX_FILES_MEASURED)]
@@ -33,7 +35,7 @@ def task_count(rows: DataFrame) -> int | None:
     return wanted if wanted > spark.sparkContext.defaultParallelism else None
 
 
-def spread_by(rows: DataFrame, *keys: str) -> DataFrame:
-    """Bring the rows of each key together, in ``task_count`` tasks."""
-    tasks = task_count(rows)
+def spread_by(rows: DataFrame, *keys: str, beside: Sequence[DataFrame] = ()) -> DataFrame:
+    """Bring the rows of each key together, in enough tasks for them and the tables ``beside``."""
+    tasks = task_count(rows, *beside)
     return rows.repartition(tasks, *keys) if tasks else rows.repartition(*keys)

@@ -90,3 +90,10 @@ def test_a_merge_shuffles_only_the_rows_of_its_keys(spark, inputs, warehouse, ga
 def test_imputation_takes_two_shuffles_that_grow_with_the_input(large_plan):
     sizes = shuffle_sizes(large_plan("impute_missing_readings", "tailrace.estimation.imputation"))
     assert len(sizes) == 2 and min(sizes) > 8
+
+
+def test_reservoir_weeks_take_one_shuffle_that_grows_with_the_input(large_plan):
+    above_the_weeks, _, scans = large_plan("rpt_reservoir_trends").partition("FileScan")
+    assert "dato_id" in scans.splitlines()[0]
+    (tasks,) = shuffle_sizes(above_the_weeks)
+    assert tasks > 8
