@@ -39,3 +39,10 @@ def spread_by(rows: DataFrame, *keys: str, beside: Sequence[DataFrame] = ()) ->
     """Bring the rows of each key together, in enough tasks for them and the tables ``beside``."""
     tasks = task_count(rows, *beside)
     return rows.repartition(tasks, *keys) if tasks else rows.repartition(*keys)
+
+
+def sort_by(rows: DataFrame, *order: str) -> DataFrame:
+    """``orderBy``, in ``task_count`` tasks."""
+    if tasks := task_count(rows):
+        return rows.repartitionByRange(tasks, *order).sortWithinPartitions(*order)
+    return rows.orderBy(*order)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tailrace.concurrency import map_concurrently
 from tailrace.operators.merge import union_all
+from tailrace.operators.spreading import sort_by
 from tailrace.reports import changes, options, overview, precipitation, reservoir
 from tailrace.reports.selection import Selection
 from tailrace.sources.literals import literal_rows
@@ -28,7 +29,7 @@ class Extract:
         return output.table(f"extracts/{self.name}")
 
     def rows(self, mart: DataFrame) -> DataFrame:
-        return mart.drop(*self.without).orderBy(*filter(None, ["el_area", self.date_column]))
+        return sort_by(mart.drop(*self.without), *filter(None, ["el_area", self.date_column]))
 
 
 AREAS = Extract("areas", "dim_el_area")

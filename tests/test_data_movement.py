@@ -97,3 +97,11 @@ def test_reservoir_weeks_take_one_shuffle_that_grows_with_the_input(large_plan):
     assert "dato_id" in scans.splitlines()[0]
     (tasks,) = shuffle_sizes(above_the_weeks)
     assert tasks > 8
+
+
+def test_an_extract_is_sorted_in_tasks_that_grow_with_the_input(spark, awkward_inputs, large_plan):
+    sizes = shuffle_sizes(large_plan("extract_reservoir_trends").partition("FileScan")[0])
+    assert len(sizes) == 2 and min(sizes) > 8
+    rows = all_queries()["extract_reservoir_trends"](spark, awkward_inputs.folder).collect()
+    keys = [(row.el_area, row.observation_date) for row in rows]
+    assert keys and keys == sorted(keys)
