@@ -179,7 +179,8 @@ def pages(
 ) -> bool:
     """Write the data of the four report pages."""
     site, selection = Warehouse(warehouse.spark, output), Selection(area_name, from_year, to_year)
-    publish.write_pages(open_models(warehouse, warehouse), site, selection).show(100)
+    stored = all(warehouse.mart(extract.mart).exists() for extract in publish.EXTRACTS)
+    publish.write_pages(open_models(warehouse, warehouse), site, selection, stored).show(100)
     return True
 
 

@@ -10,7 +10,9 @@ from statistics import fmean
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from tailrace.session import set_unless_configured
 from tailrace.sources.filesystem import Location
 
 # So much Parquet is some 300,000 weekly rows or 1.5 million daily readings.
@@ -46,3 +48,13 @@ def sort_by(rows: DataFrame, *order: str) -> DataFrame:
     if tasks := task_count(rows):
         return rows.repartitionByRange(tasks, *order).sortWithinPartitions(*order)
     return rows.orderBy(*order)
+
+
+def is_read_together(stored: DataFrame, key: str) -> bool:
+    """Whether every scan of a stored table gives all rows of a key to one task."""
+    spark = stored.sparkSession
+    # Files would otherwise be cut at other places once executors come or go.
+    cores = str(spark.sparkContext.defaultParallelism)
+    set_unless_configured(spark, {"spark.sql.files.minPartitionNum": cores})
+    pieces = stored.select(key, "_metadata.file_path", "_metadata.file_block_start").distinct()
+    return pieces.groupBy(key).count().where(F.col("count") > 1).isEmpty()

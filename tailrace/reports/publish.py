@@ -1,14 +1,14 @@
 """Write what the report site reads: four sorted extracts, and the data of every page."""
 
-from collections.abc import Mapping
-from dataclasses import dataclass
+from collections.abc import Collection, Mapping
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tailrace.concurrency import map_concurrently
 from tailrace.operators.merge import union_all
-from tailrace.operators.spreading import sort_by
+from tailrace.operators.spreading import is_read_together, sort_by
 from tailrace.reports import changes, options, overview, precipitation, reservoir
 from tailrace.reports.selection import Selection
 from tailrace.sources.literals import literal_rows
@@ -61,11 +61,18 @@ def write_extracts(marts: Mapping[str, DataFrame], output: Warehouse) -> DataFra
     return union_all(map_concurrently(output.spark, write, EXTRACTS))
 
 
-def page_data(marts: Mapping[str, DataFrame], selection: Selection) -> dict[str, DataFrame]:
-    """The data sets of the four pages, as ``<page>/<data set>``."""
+def page_data(
+    marts: Mapping[str, DataFrame], selection: Selection, grouped: Collection[str] = ()
+) -> dict[str, DataFrame]:
+    """The data sets of the four pages, as ``<page>/<data set>``.
+
+    The marts named in ``grouped`` have all rows of an area in one task.
+    """
     fill = marts[RESERVOIR_TRENDS.mart]
     rain = marts[PRECIPITATION_TRENDS.mart]
     events = marts[BIGGEST_CHANGES.mart]
+    of_fill = replace(selection, grouped_by_area=RESERVOIR_TRENDS.mart in grouped)
+    of_rain = replace(selection, grouped_by_area=PRECIPITATION_TRENDS.mart in grouped)
     return {
         "overview/area_options": options.area_options(fill),
         "overview/latest_reservoir": overview.latest_reservoir(fill),
@@ -77,37 +84,40 @@ def page_data(marts: Mapping[str, DataFrame], selection: Selection) -> dict[str,
         "reservoir/area_options": options.area_options(fill),
         "reservoir/year_options": options.year_options(fill),
         "reservoir/year_range": options.year_range(fill),
-        "reservoir/timeline": reservoir.timeline(fill, selection),
-        "reservoir/year_overlay": reservoir.year_overlay(fill, selection),
+        "reservoir/timeline": reservoir.timeline(fill, of_fill),
+        "reservoir/year_overlay": reservoir.year_overlay(fill, of_fill),
         "reservoir/key_figures": reservoir.key_figures(fill, selection),
         "precipitation/area_options": options.area_options(rain),
         "precipitation/year_options": options.year_options(rain),
-        "precipitation/timeline": precipitation.timeline(rain, selection),
-        "precipitation/year_over_year": precipitation.year_over_year(rain, selection),
+        "precipitation/timeline": precipitation.timeline(rain, of_rain),
+        "precipitation/year_over_year": precipitation.year_over_year(rain, of_rain),
         "precipitation/weekly_overlay": precipitation.year_overlay(
-            rain, selection, [precipitation.WEEKLY]
+            rain, of_rain, [precipitation.WEEKLY]
         ),
         "precipitation/cumulative_overlay": precipitation.year_overlay(
-            rain, selection, [precipitation.CUMULATIVE]
+            rain, of_rain, [precipitation.CUMULATIVE]
         ),
         "precipitation/key_figures": precipitation.key_figures(rain, selection),
         "changes/area_options": options.area_options(events),
         "changes/year_options": options.year_options(events),
         "changes/top_fill_changes": changes.top_fill_changes(events, selection),
         "changes/top_precipitation_weeks": changes.top_precipitation_weeks(events, selection),
-        "changes/timeline": changes.timeline(fill, selection),
+        "changes/timeline": changes.timeline(fill, of_fill),
     }
 
 
 def write_pages(
-    marts: Mapping[str, DataFrame], output: Warehouse, selection: Selection
+    marts: Mapping[str, DataFrame], output: Warehouse, selection: Selection, stored: bool = False
 ) -> DataFrame:
     """Replace the data sets under ``pages/``, and list each with its size as read back.
 
     A data set holds all selected areas, told apart by ``area_name``, so that the number of jobs
-    and files does not grow with the number of areas.
+    and files does not grow with the number of areas. If the marts are plain scans of ``stored``
+    tables whose files keep each area whole, as a build leaves them, series are not shuffled.
     """
-    data_sets = page_data(marts, selection)
+    trends = (RESERVOIR_TRENDS.mart, PRECIPITATION_TRENDS.mart)
+    grouped = [name for name in trends if stored and is_read_together(marts[name], "el_area")]
+    data_sets = page_data(marts, selection, grouped)
 
     def write(name: str) -> tuple[str, str, int, int]:
         table = output.table(f"pages/{name}")

@@ -237,7 +237,7 @@ def publish_report_pages(
 ) -> DataFrame:
     """Build the marts, write the 25 data sets of the four pages, and give the size of each."""
     warehouse = _built_warehouse(spark, data_dir)
-    return publish.write_pages(stored_marts(warehouse), warehouse, selection)
+    return publish.write_pages(stored_marts(warehouse), warehouse, selection, stored=True)
 
 
 def _built_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:

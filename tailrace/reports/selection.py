@@ -13,11 +13,13 @@ class Selection:
     """One area name, or every named area, and a range of ISO years with both ends included.
 
     A selection only picks rows. Averages and comparisons in them still draw on all history.
+    Where rows come ``grouped_by_area``, each area's in one task, series need no shuffle.
     """
 
     area_name: str | None = None
     from_year: int | None = None
     to_year: int | None = None
+    grouped_by_area: bool = False
 
     def of_areas(self, rows: DataFrame) -> DataFrame:
         name = F.col("area_name")
@@ -35,8 +37,10 @@ class Selection:
 
     def series(self, rows: DataFrame, order: list[str], *columns: Column | str) -> DataFrame:
         """The selected rows as chart series: each area's rows together and in ``order``."""
-        by_area = self.rows(rows).repartition("el_area").sortWithinPartitions("el_area", *order)
-        return by_area.select("el_area", "area_name", *columns)
+        chosen = self.rows(rows)
+        by_area = chosen if self.grouped_by_area else chosen.repartition("el_area")
+        in_order = by_area.sortWithinPartitions("el_area", *order)
+        return in_order.select("el_area", "area_name", *columns)
 
     def summary(self, rows: DataFrame, *figures: Column) -> DataFrame:
         """Aggregates per selected name. A name without rows in the years gets nulls."""

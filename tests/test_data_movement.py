@@ -1,13 +1,16 @@
 """Rows that need not move are not shuffled, and tasks multiply with the input."""
 
 import re
+from itertools import groupby
 
 import pytest
 
 from tailrace.functions.dates import DateRange
 from tailrace.ingest import corrections
 from tailrace.operators.merge import replace_by_key
+from tailrace.operators.spreading import is_read_together
 from tailrace.query_index import all_queries
+from tailrace.reports import publish
 from tailrace.sources.partitioned import PartitionedTable
 from tailrace.streaming.jobs import STREAM_JOBS
 from tests.builders import day, frame, land_all, observed, reading, reservoir_week, response
@@ -51,6 +54,11 @@ def shuffle_sizes(plan: str) -> list[int]:
     return [int(tasks) for tasks in re.findall(r"Exchange \w+\(.*, (\d+)\), [A-Z]", plan)]
 
 
+def area_runs(series) -> list[list]:
+    runs = [list(run) for _, run in groupby(series.collect(), lambda row: row.el_area)]
+    return sorted(runs, key=lambda run: run[0].el_area)
+
+
 def test_a_correction_shuffles_only_its_own_station_month(inputs, warehouse, gathered):
     days = DateRange.parse("2024-01-30/2024-02-03").days()
     stored = [reading(station, on, 1.0) for station in "ABC" for on in days]
@@ -105,3 +113,29 @@ def test_an_extract_is_sorted_in_tasks_that_grow_with_the_input(spark, awkward_i
     rows = all_queries()["extract_reservoir_trends"](spark, awkward_inputs.folder).collect()
     keys = [(row.el_area, row.observation_date) for row in rows]
     assert keys and keys == sorted(keys)
+
+
+def test_series_of_built_marts_are_not_shuffled(spark, awkward_inputs, monkeypatch, capsys):
+    series, shuffled, page_data = {}, {}, publish.page_data
+
+    def only_series(marts, selection, *others):
+        shuffled.update(page_data(marts, selection))
+        for name, rows in page_data(marts, selection, *others).items():
+            if re.search("timeline|overlay|year_over_year", name):
+                series[name] = rows
+        return series
+
+    monkeypatch.setattr(publish, "page_data", only_series)
+    assert all_queries()["publish_report_pages"](spark, awkward_inputs.folder).count() == 7
+    for name, rows in series.items():
+        rows.explain()
+        assert "Exchange" not in capsys.readouterr().out
+        assert area_runs(rows) == area_runs(shuffled[name])
+
+
+def test_an_area_in_two_files_is_not_taken_to_be_read_together(spark, warehouse):
+    table, rows = warehouse.mart("weeks"), frame(spark, "el_area string", [("NO1",), ("NO2",)])
+    table.append(rows)
+    assert is_read_together(table.read(), "el_area")
+    table.append(rows.limit(1))
+    assert not is_read_together(table.read(), "el_area")
