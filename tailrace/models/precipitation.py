@@ -20,6 +20,7 @@ from tailrace.operators.series import (
     weeks_earlier,
     year_to_date,
 )
+from tailrace.operators.spreading import spread_by
 
 AREA_WEEK = ["el_area", "iso_year", "iso_week"]
 TALLY_KEY = ["el_area", "station_id", "monday"]
@@ -117,7 +118,8 @@ def with_earlier_totals(
         monday_of("week_start_date").alias("_monday"),
         F.col("weekly_precipitation_mm").alias("_total"),
     )
-    timeline = union_all([rows.withColumn("_monday", monday_of("observation_date")), totals])
+    both = union_all([rows.withColumn("_monday", monday_of("observation_date")), totals])
+    timeline = spread_by(both, "el_area")
     earlier = (
         F.max("_total").over(weeks_earlier(count, ["el_area"], "_monday")).alias(name)
         for name, count in weeks_back.items()

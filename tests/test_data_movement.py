@@ -139,3 +139,8 @@ def test_an_area_in_two_files_is_not_taken_to_be_read_together(spark, warehouse)
     assert is_read_together(table.read(), "el_area")
     table.append(rows.limit(1))
     assert not is_read_together(table.read(), "el_area")
+
+
+def test_the_forecast_windows_run_in_tasks_that_grow_with_the_input(large_plan):
+    plan = large_plan("forecast_reservoir_fill", "tailrace.estimation.fill")
+    assert shuffle_sizes(plan[plan.index("Window ") :])[0] > 8
